@@ -22,6 +22,7 @@ PERMIT_STATUSES = (*PERMIT_PATH, "REJEITADA", "CANCELADA")
 PERMIT_IN_PROGRESS = ("SOLICITADA", "APROVADA", "EM_EXECUCAO")
 PERMIT_ACTIVE = ("APROVADA", "EM_EXECUCAO")
 PERMIT_CANCELLABLE = ("SOLICITADA", "APROVADA")
+PERMIT_DECISIONS = ("APROVADA", "REJEITADA")
 PERMIT_FINAL = ("ENCERRADA", "REJEITADA", "CANCELADA")
 
 # People: roles in the order in which screens list them, and the roles that may decide a permit.

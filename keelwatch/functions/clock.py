@@ -4,6 +4,7 @@ Spark's date functions and day intervals follow the session's time zone. These h
 microseconds instead, so a job gives the same days and windows wherever it runs.
 """
 
+from calendar import monthrange
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -11,17 +12,19 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.numbers import floor_divide
 
-# No job reads the wall clock: each takes its "now" as `as_of`, which defaults to this instant.
+# Batch jobs never read the wall clock: each takes its "now" as `as_of`, which defaults to this instant.
 DEFAULT_AS_OF = datetime(2025, 6, 30, 18, tzinfo=UTC)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
 def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def day_of(instant: datetime) -> date:
@@ -32,6 +35,12 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
+def years_before(instant: datetime, years: int) -> datetime:
+    """The same day and time in an earlier year; the 28th for a leap day that the year lacks."""
+    year = instant.year - years
+    return instant.replace(year=year, day=min(instant.day, monthrange(year, instant.month)[1]))
+
+
 def shift(instant: Column | str, span: timedelta, times: Column | None = None) -> Column:
     """The instant moved by `span`, or by `times` spans."""
     distance = micros(span) if times is None else times.cast("long") * micros(span)
@@ -46,9 +55,13 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / micros(HOUR)
 
 
-def whole_days_before(instant: Column | str, origin: datetime) -> Column:
-    """The largest n for which the instant is at or before `origin` minus n days."""
-    return floor_divide(micros(origin - EPOCH) - F.unix_micros(instant), micros(DAY))
+def cutoffs_before(instant: Column | str, first: datetime, days: int) -> Column:
+    """How many of the `days` daily cutoffs from `first` on lie strictly before the instant; all, if it is null.
+
+    Numbering the cutoffs from 0, that is the first one by which the instant has come.
+    """
+    elapsed_days = -floor_divide(micros(first - EPOCH) - F.unix_micros(instant), micros(DAY))
+    return F.greatest(F.least(elapsed_days, F.lit(days)), F.lit(0)).cast("int")
 
 
 def window_start(instant: Column | str, length: timedelta) -> Column:

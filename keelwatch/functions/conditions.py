@@ -49,3 +49,9 @@ def equals_given(**filters: object) -> Column:
     """Equality on each named column whose filter isn't None."""
     given = (F.col(column) == value for column, value in filters.items() if value is not None)
     return reduce(and_, given, F.lit(True))
+
+
+def in_range(column: str, start: object | None, end: object | None) -> Column:
+    """From `start` up to but not including `end`; None leaves that side open."""
+    after_start = F.lit(True) if start is None else F.col(column) >= start
+    return after_start if end is None else after_start & (F.col(column) < end)

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In units of the last digit kept: far above the noise of a floating-point sum, far below any real difference.
+TIE_TOLERANCE = 1e-9
+
 
 def finite(column: str) -> Column:
     """The value, or null for NaN and the infinities (Spark orders NaN above infinity)."""
@@ -15,6 +18,11 @@ def floor_divide(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
 
 
+def rounded(value: Column, digits: int) -> Column:
+    """Round halves away from zero, also when the order of a sum left the value a hair short of the half."""
+    return F.rint(value * 10**digits + F.signum(value) * TIE_TOLERANCE) / 10**digits + 0.0
+
+
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
     """An exact decimal over a whole number, rounded once, halves away from zero; null over zero.
 

@@ -1,4 +1,4 @@
-"""What the statuses of orders and the moves of the audit log mean."""
+"""What the statuses of orders, permits and lockouts and the moves of the audit log mean."""
 
 from collections import defaultdict
 from collections.abc import Iterable
@@ -30,6 +30,16 @@ def ended_at() -> Column:
     return F.when(~is_open(), F.coalesce("data_conclusao", "atualizado_em"))
 
 
+def needs_lockout() -> Column:
+    """Permits older than the lockout flag have none, and need no lockout."""
+    return F.coalesce("requer_loto", F.lit(False))
+
+
+def is_locked() -> Column:
+    """A lockout is active until its padlock is taken off."""
+    return F.col("removido_em").isNull()
+
+
 def is_status_event() -> Column:
     """Whether an audit row records a change of status rather than a padlock."""
     return ~is_in("para_status", LOCKOUT_EVENTS)

@@ -7,9 +7,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def _literal_pattern(term: str) -> str:
-    return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in term)
+LIKE_WILDCARDS = {"%": ".*", "_": "."}
 
 
 def mentions(columns: Iterable[str], term: str, wildcards: bool = False) -> Column:
@@ -17,9 +15,9 @@ def mentions(columns: Iterable[str], term: str, wildcards: bool = False) -> Colu
 
     With `wildcards`, `%` and `_` in the term work as in SQL's LIKE.
     """
-    if wildcards:
-        return reduce(or_, (F.col(column).ilike(f"%{term}%") for column in columns))
-    return reduce(or_, (F.col(column).rlike(f"(?iu){_literal_pattern(term)}") for column in columns))
+    special = LIKE_WILDCARDS if wildcards else {}
+    pattern = "".join(char if char.isalnum() else special.get(char, f"\\x{{{ord(char):x}}}") for char in term)
+    return reduce(or_, (F.col(column).rlike(f"(?isu){pattern}") for column in columns))
 
 
 def json_strings(column: str) -> Column:

@@ -54,21 +54,31 @@ def images(pairs: DataFrame, before: Column, after: Column, keep: Sequence[str]
 
 def diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The feed that turns one version of a table into another."""
-    return _compare(old, new, key, "full", any_difference)
+    return _compare(old, new, key, "full", any_difference, F.lit(True))
 
 
 def merge_changes(
-    stored: DataFrame, offered: DataFrame, key: Sequence[str], replace_if: ReplaceRule = any_difference
+    stored: DataFrame,
+    offered: DataFrame,
+    key: Sequence[str],
+    replace_if: ReplaceRule = any_difference,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """The feed of an upsert: new keys are inserted, matches replaced by the rule, nothing is deleted."""
-    return _compare(stored, offered, key, "left", replace_if)
+    """The feed of an upsert: new keys are inserted and matches are replaced by the rule.
 
+    An offered row for which `keep` isn't true deletes its match instead. Other stored rows stay.
+    """
+    return _compare(stored, offered, key, "left", replace_if, F.lit(True) if keep is None else keep)
 
-def _compare(old: DataFrame, new: DataFrame, key: Sequence[str], how: str, replace_if: ReplaceRule) -> DataFrame:
+
+def _compare(
+    old: DataFrame, new: DataFrame, key: Sequence[str], how: str, replace_if: ReplaceRule, keep: Column
+) -> DataFrame:
     values = F.struct(*(column for column in old.columns if column not in key))
-    pairs = new.select(*key, values.alias("_new")).join(old.select(*key, values.alias("_old")), list(key), how)
+    offered = new.select(*key, F.when(keep, values).alias("_new"))
+    pairs = offered.join(old.select(*key, values.alias("_old")), list(key), how)
     before, after = F.col("_old"), F.col("_new")
-    changed = pairs.where(before.isNull() | after.isNull() | replace_if(before, after))
+    changed = pairs.where((before.isNull() != after.isNull()) | replace_if(before, after))
     return images(changed, before, after, keep=key).select(*old.columns, CHANGE_TYPE)
 
 

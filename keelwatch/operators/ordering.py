@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.operators.scratch import checkpoint
-from keelwatch.operators.skew import find_hot_keys
+from keelwatch.operators.skew import find_hot_keys, max_group_rows
 
 Order = Sequence[Column | str]
+Measures = Mapping[str, Column]
 
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
 ROW_INDEX_BITS = 33
@@ -35,13 +36,13 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("posicao")
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 without gaps: sort them in slices, then add up the sizes of the slices."""
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Number all rows without gaps: sort them in slices, then add up the sizes of the slices."""
     sliced = _sorted_slices(rows, order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_slice]")
-    return sliced.withColumn(name, start + F.col("_index")).drop("_slice", "_index")
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")
+    return sliced.withColumn(name, offset + F.col("_index")).drop("_slice", "_index")
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
@@ -65,61 +66,73 @@ class OrderedGroups:
     is_hot: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "OrderedGroups":
-        """Look for hot groups once; the result serves these rows and any derived from them."""
-        return cls(keys, order, find_hot_keys(rows, keys))
-
-    def previous(self, rows: DataFrame, **columns: str) -> DataFrame:
-        """Add, under each given name, that column's value on the row before; null on a first row."""
-        return self._scan(rows, previous=columns)
-
-    def totals(
-        self, rows: DataFrame, running: Mapping[str, Column], overall: Mapping[str, Column] | None = None
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order, at_most: int | None = None) -> "OrderedGroups":
+        """Look for hot groups once; the result serves these rows and any derived from them.
+
+        There is no need to look if the rows are known to be `at_most` as many as one task can take.
+        """
+        is_small = at_most is not None and at_most <= max_group_rows(rows.sparkSession)
+        return cls(keys, order, None if is_small else find_hot_keys(rows, keys))
+
+    def scan(
+        self,
+        rows: DataFrame,
+        running: Measures | None = None,
+        overall: Measures | None = None,
+        previous: Measures | None = None,
     ) -> DataFrame:
-        """Add `running` sums up to and including each row, and `overall` sums over its group."""
-        return self._scan(rows, running=running, overall=overall)
+        """Add a column per measure.
+
+        `running` sums up to and including the row, `overall` sums its whole group, and `previous` is the
+        last non-null value on an earlier row.
+        """
+        measures = running or {}, overall or {}, previous or {}
+        if self.is_hot is None:
+            return self._windowed(rows, self.keys, *measures)
+        ordinary = self._windowed(rows.where(~self.is_hot), self.keys, *measures)
+        return ordinary.unionByName(self._sliced(rows.where(self.is_hot), *measures))
 
     def positions(self, rows: DataFrame, size: str | None = None) -> DataFrame:
         """Number each group's rows from 1 as `posicao`; `size` names a column for the group's size."""
-        return self.totals(rows, {"posicao": F.lit(1)}, {size: F.lit(1)} if size else None)
+        numbered = self.scan(rows, {"posicao": F.lit(1)}, {size: F.lit(1)} if size else None)
+        return numbered.withColumn("posicao", F.col("posicao").cast("int"))
 
-    def _scan(self, rows: DataFrame, running=None, overall=None, previous=None) -> DataFrame:
-        outputs = running or {}, overall or {}, previous or {}
-        if self.is_hot is None:
-            return self._windowed(rows, self.keys, *outputs)
-        ordinary = self._windowed(rows.where(~self.is_hot), self.keys, *outputs)
-        return ordinary.unionByName(self._sliced(rows.where(self.is_hot), *outputs))
-
-    def _windowed(self, rows: DataFrame, keys: Sequence[str], running, overall, previous) -> DataFrame:
+    def _windowed(
+        self, rows: DataFrame, keys: Sequence[str], running: Measures, overall: Measures, previous: Measures
+    ) -> DataFrame:
         group = Window.partitionBy(*keys).orderBy(*self.order)
         so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
         return rows.withColumns(
             {name: F.sum(value).over(so_far) for name, value in running.items()}
             | {name: F.sum(value).over(whole) for name, value in overall.items()}
-            | {name: F.lag(column).over(group) for name, column in previous.items()}
+            | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()}
         )
 
-    def _sliced(self, rows: DataFrame, running, overall, previous) -> DataFrame:
+    def _sliced(self, rows: DataFrame, running: Measures, overall: Measures, previous: Measures) -> DataFrame:
         # Packed in a struct, null keys join like any other.
         sliced = _sorted_slices(rows, [*self.keys, *self.order]).withColumn("_group", F.struct(*self.keys))
         part = ["_group", "_slice"]
         summaries = sliced.groupBy(*part).agg(
             *(F.sum(value).alias(name) for name, value in {**running, **overall}.items()),
-            *(F.max_by(column, "_index").alias(name) for name, column in previous.items()),
+            *(
+                F.max_by(value, F.when(value.isNotNull(), F.col("_index"))).alias(name)
+                for name, value in previous.items()
+            ),
         )
-        slices = Window.partitionBy("_group").orderBy("_slice")
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+        group = Window.partitionBy("_group")
+        earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(
             *(F.sum(name).over(earlier).alias(name) for name in running),
-            *(F.sum(name).over(Window.partitionBy("_group")).alias(name) for name in overall),
-            *(F.lag(name).over(slices).alias(name) for name in previous),
+            *(F.sum(name).over(group).alias(name) for name in overall),
+            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous),
         )
-        local = self._windowed(sliced, part, {**running, "_row": F.lit(1)}, {}, previous)
+        local = self._windowed(sliced, part, running, {}, previous)
         carried = F.col("_carry")
         corrected = local.join(summaries.select(*part, carry.alias("_carry")), part).withColumns(
             {name: F.coalesce(carried[name] + F.col(name), carried[name], name) for name in running}
             | {name: carried[name] for name in overall}
-            | {name: F.when(F.col("_row") == 1, carried[name]).otherwise(F.col(name)) for name in previous}
+            | {name: F.coalesce(name, carried[name]) for name in previous}
         )
-        return corrected.drop(*part, "_index", "_row", "_carry")
+        return corrected.drop(*part, "_index", "_carry")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from keelwatch.functions.numbers import floor_divide
 from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.scratch import checkpoint_measuring
-from keelwatch.operators.skew import find_hot_keys, max_group_rows
 
 
 def locate_values(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
@@ -21,10 +20,9 @@ def locate_values(histogram: DataFrame, keys: Sequence[str], value: str, count:
     Rows with a null value take no position; they pass through so that their group and counters survive.
     """
     histogram, measured = checkpoint_measuring(histogram, bins=F.count("*"))
-    may_be_hot = measured["bins"] > max_group_rows(histogram.sparkSession)
-    groups = OrderedGroups(keys, [value], find_hot_keys(histogram, keys) if may_be_hot else None)
+    groups = OrderedGroups.of(histogram, keys, [value], at_most=measured["bins"])
     weight = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)
-    located = groups.totals(histogram, running={"_through": weight}, overall={"_size": weight})
+    located = groups.scan(histogram, running={"_through": weight}, overall={"_size": weight})
     return located.withColumn("_value", F.col(value))
 
 

@@ -24,9 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a folder on shared storage that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measuring(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and take global aggregates of them in the same pass."""
     observation = Observation()
     saved = checkpoint(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))

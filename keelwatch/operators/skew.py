@@ -51,6 +51,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
 
 
+def look_up(
+    facts: DataFrame, reference: Column | str, dimension: DataFrame, key: str, name: str, how: str = "left"
+) -> DataFrame:
+    """Attach the dimension row that each fact refers to as the struct `name`, null if there is none.
+
+    Joining on a field of the struct gives the dimension a shuffle of its own even if it is an aggregate,
+    so adaptive execution can split a hot reference (null included) or broadcast a small dimension.
+    """
+    packed = dimension.select(F.struct(*dimension.columns).alias(name))
+    reference = F.col(reference) if isinstance(reference, str) else reference
+    return facts.join(packed, reference == F.col(f"{name}.{key}"), how)
+
+
+def narrow_to(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
+    """Ahead of a join, drop the rows that cannot match, if `at_most` numeric ids are few enough to broadcast."""
+    if at_most * FIXED_FIELD_BYTES * len(ids.columns) > _broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(ids), ids.columns, "left_semi")
+
+
 def join_spread(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a dimension with few rows per key, salting the keys that are hot among the facts.
 

@@ -38,6 +38,12 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def field(self, column: str) -> T.StructField:
+        return self.schema[column]
+
+    def named(self, name: str) -> "Table":
+        return replace(self, name=name)
+
     def with_fields(self, *fields: T.StructField) -> "Table":
         return replace(self, fields=[*self.fields, *fields])
 

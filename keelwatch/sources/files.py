@@ -12,6 +12,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -26,12 +30,18 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def publish(self, draft: str, path: str) -> bool:
+        """Make a finished file or folder appear whole under its real name. False if that is already taken."""
+        return not self.exists(path) and self._system.rename(self._path(draft), self._path(path))
+
     def publish_text(self, path: str, text: str) -> bool:
-        """Make a new file appear whole, by renaming a draft. False if the name is already taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(path) and self._system.rename(draft, self._path(path))
+        return self.publish(draft, path)

@@ -5,7 +5,9 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.schemas import Table
+from keelwatch.schemas import INPUT_TABLES, Table
+from keelwatch.sources.files import Files
+from keelwatch.sources.store import Store
 
 Source = str | PathLike | Mapping[str, DataFrame]
 """A folder with one `<table>.parquet` file or folder per table, or DataFrames by table name."""
@@ -26,3 +28,25 @@ def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, source, table) for table in tables]
+
+
+def open_store(spark: SparkSession, source: Source, target: str | None, *tables: Table) -> Store:
+    """The store at `target`. Those of the tables that it doesn't hold yet start out as the source's."""
+    store = Store(spark, target)
+    with store.transaction() as transaction:
+        for table in tables:
+            if store.exists(table):
+                continue
+            if path := table_path(source, table):
+                transaction.clone(table, path)
+            else:
+                transaction.replace(table, read_table(spark, source, table))
+    return store
+
+
+def current_tables(store: Store, folder: str) -> Source:
+    """A source with the store's tables where it has them and the folder's otherwise, to query what jobs left."""
+    files = Files(store.spark, str(folder))
+    present = (table for table in INPUT_TABLES if files.exists(table_path(folder, table)))
+    given = {table.name: read_table(store.spark, folder, table) for table in present}
+    return given | {table.name: store.read(table) for table in INPUT_TABLES if store.exists(table)}

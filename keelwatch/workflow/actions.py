@@ -1,0 +1,363 @@
+"""What each kind of request needs in order to pass, and what it then does, as SQL over the request's row.
+
+Beside the request's own columns, the expressions see the rows that it is about, as the structs that `context`
+attaches: `person`, `assignee`, `machine`, `work_order`, `permit`, `lockout` and `padlock`.
+"""
+
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from keelwatch import codes
+from keelwatch.functions.clock import HOUR, micros
+from keelwatch.schemas import LOCKOUTS, WORK_ORDERS, WORK_PERMITS, Table
+
+APPLIED = "applied"
+
+# Columns that hold the id and business number drawn for the row that a request creates.
+NEW_ID = "novo_id"
+NEW_NUMBER = "novo_numero"
+
+
+class Event(NamedTuple):
+    """An entry for the audit log. Who and when are the request's."""
+
+    entidade: str
+    entidade_id: str
+    de_status: str
+    para_status: str
+    comentario: str
+
+
+@dataclass(frozen=True, eq=False)
+class Effect:
+    """Set `values` on the row of `table` with the id `row_id`, if `when` holds."""
+
+    table: Table
+    row_id: str
+    values: Mapping[str, str]
+    event: Event | None = None
+    when: str = "true"
+    skip_nulls: bool = False
+
+    @property
+    def creates(self) -> bool:
+        return self.row_id == NEW_ID
+
+
+@dataclass(frozen=True, eq=False)
+class Action:
+    """A kind of request. It is refused for the first of `refusals` that holds.
+
+    Of the requests in one batch that pass and name the same `contested` thing, only the first is applied;
+    the others are refused as `outrun`.
+    """
+
+    codes: tuple[str, ...]
+    needs: set[str]
+    refusals: Mapping[str, str]
+    effects: tuple[Effect, ...]
+    contested: str | None = None
+    outrun: str = "conflict"
+
+    @property
+    def is_meant(self) -> str:
+        return f"acao IN {listed(self.codes)}"
+
+
+def listed(values: Iterable[str]) -> str:
+    return "(" + ", ".join(f"'{value}'" for value in values) + ")"
+
+
+def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
+    """SQL for the value of the first branch whose condition holds."""
+    tests = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
+    return f"CASE {tests} ELSE {otherwise} END"
+
+
+def verdict(actions: Iterable[Action]) -> str:
+    """SQL for the reason to refuse a request, or `APPLIED`."""
+
+    def judge(action: Action) -> str:
+        return case(((test, f"'{reason}'") for reason, test in action.refusals.items()), f"'{APPLIED}'")
+
+    return case((action.is_meant, judge(action)) for action in actions)
+
+
+def is_editable(status: str) -> str:
+    return f"{status} NOT IN {listed(codes.ORDER_FINAL)}"
+
+
+def is_manual_move(origin: str, destination: str) -> str:
+    moves = (f"{origin} = '{start}' AND {destination} = '{end}'" for start, end in codes.MANUAL_ORDER_MOVES)
+    return f"({' OR '.join(moves)})"
+
+
+def _unless(*requirements: str) -> str:
+    return f"({' AND '.join(requirements)}) IS NOT TRUE"
+
+
+def _between(value: str, limits: tuple[int, int]) -> str:
+    return f"({value} >= {limits[0]} AND {value} <= {limits[1]})"
+
+
+def _order_event(row_id: str, origin: str, destination: str, comment: str = "comentario") -> Event:
+    return Event(f"'{codes.ORDER_ENTITY}'", row_id, origin, destination, comment)
+
+
+def _permit_event(row_id: str, origin: str, destination: str, comment: str = "comentario") -> Event:
+    return Event(f"'{codes.PERMIT_ENTITY}'", row_id, origin, destination, comment)
+
+
+def _move_permit(destination: str, comment: str = "comentario", **values: str) -> Effect:
+    event = _permit_event("permit.id", "permit.status", destination, comment)
+    return Effect(WORK_PERMITS, "permit.id", {"status": destination, **NEXT_VERSION, **values}, event)
+
+
+def _carry_order(origin: str, destination: str, comment: str, **values: str) -> Effect:
+    """A permit takes its order along if that is waiting in `origin`, whatever the order's version."""
+    values |= {"status": f"'{destination}'", "version": "work_order.version + 1", "atualizado_em": "recebido_em"}
+    event = _order_event("work_order.id", f"'{origin}'", f"'{destination}'", comment)
+    return Effect(WORK_ORDERS, "work_order.id", values, event, when=f"work_order.status = '{origin}'")
+
+
+def _copied(*columns: str) -> dict[str, str]:
+    return {column: column for column in columns}
+
+
+FIRST_VERSION = {"numero": NEW_NUMBER, "solicitante_id": "usuario_id", "version": "1", "atualizado_em": "recebido_em"}
+NEXT_VERSION = {"version": "version + 1", "atualizado_em": "recebido_em"}
+
+ACTIVE_USER = {"bad_user": "person IS NULL"}
+CURRENT_ORDER = {**ACTIVE_USER, "not_found": "work_order IS NULL", "stale": "version != work_order.version"}
+CURRENT_PERMIT = {**ACTIVE_USER, "not_found": "work_order IS NULL", "stale": "version != permit.version"}
+TITLE_FITS = _between("length(titulo)", codes.TITLE_LENGTH)
+
+CREATE_ORDER = Action(
+    codes=("criar_os",),
+    needs={"machine"},
+    refusals={
+        "invalid": _unless(
+            "equipamento_tag IS NOT NULL",
+            f"tipo IN {listed(codes.ORDER_TYPES)}",
+            f"prioridade IN {listed(codes.PRIORITIES)}",
+            TITLE_FITS,
+        ),
+        "unknown_equipment": "machine.unidade IS NULL",
+        **ACTIVE_USER,
+    },
+    effects=(
+        Effect(
+            WORK_ORDERS,
+            NEW_ID,
+            {
+                **FIRST_VERSION,
+                **_copied("equipamento_tag", "tipo", "prioridade", "titulo", "descricao", "data_prevista"),
+                "unidade": "machine.unidade",
+                "status": "'ABERTA'",
+                "origem": f"'{codes.MANUAL_ORIGIN}'",
+                "data_abertura": "recebido_em",
+            },
+            _order_event(NEW_ID, "NULL", "'ABERTA'"),
+        ),
+    ),
+)
+
+EDITABLE = ("titulo", "descricao", "prioridade", "responsavel_id", "data_prevista")
+POINTLESS_EDIT = {
+    "bad_assignee": "responsavel_id IS NOT NULL AND assignee IS NULL",
+    "empty": " AND ".join(f"{column} IS NULL" for column in EDITABLE),
+}
+EDIT_ORDER = Action(
+    codes=("editar_os",),
+    needs={"work_order", "assignee"},
+    refusals={
+        "invalid": f"version IS NULL OR NOT {TITLE_FITS} OR prioridade NOT IN {listed(codes.PRIORITIES)}",
+        **CURRENT_ORDER,
+        "final": _unless(is_editable("work_order.status")),
+        **POINTLESS_EDIT,
+    },
+    effects=(Effect(WORK_ORDERS, "work_order.id", {**_copied(*EDITABLE), **NEXT_VERSION}, skip_nulls=True),),
+    contested="work_order.id",
+)
+
+MOVE_ORDER = Action(
+    codes=("mudar_os",),
+    needs={"work_order"},
+    refusals={
+        "invalid": "version IS NULL OR para_status IS NULL",
+        **CURRENT_ORDER,
+        "illegal": _unless(is_manual_move("work_order.status", "para_status")),
+    },
+    effects=(
+        Effect(
+            WORK_ORDERS,
+            "work_order.id",
+            {"status": "para_status", **NEXT_VERSION},
+            _order_event("work_order.id", "work_order.status", "para_status"),
+        ),
+    ),
+    contested="work_order.id",
+)
+
+# What cancelling an order does to each of its pending permits.
+CANCEL_PERMIT = _move_permit("'CANCELADA'", comment="'OS cancelada'")
+
+REQUEST_PERMIT = Action(
+    codes=("criar_pt",),
+    needs={"work_order", "permit_counts"},
+    refusals={
+        "invalid": _unless(
+            f"tipo IN {listed(codes.PERMIT_TYPES)}", f"{_between('validade_horas', codes.VALIDITY_HOURS)} IS NOT FALSE"
+        ),
+        **ACTIVE_USER,
+        "not_found": "work_order IS NULL",
+        "wrong_status": f"work_order.status NOT IN {listed(codes.ORDER_READY_FOR_PERMIT)}",
+        "in_progress": "work_order.permits_in_progress > 0",
+    },
+    effects=(
+        Effect(
+            WORK_PERMITS,
+            NEW_ID,
+            {
+                **FIRST_VERSION,
+                **_copied("ordem_id", "tipo"),
+                "status": "'SOLICITADA'",
+                "riscos": "coalesce(to_json(riscos), '[]')",
+                "validade_horas": f"coalesce(validade_horas, {codes.DEFAULT_VALIDITY_HOURS})",
+                "criada_em": "recebido_em",
+                "requer_loto": "requer_loto IS TRUE",
+            },
+            _permit_event(NEW_ID, "NULL", "'SOLICITADA'", "NULL"),
+        ),
+        _carry_order("PLANEJADA", "AGUARDANDO_PT", "'PT solicitada'"),
+    ),
+    contested="work_order.id",
+    outrun="in_progress",
+)
+
+APPROVES = "acao = 'aprovar'"
+VALID_UNTIL = f"timestamp_micros(unix_micros(recebido_em) + permit.validade_horas * {micros(HOUR)})"
+DECIDE_PERMIT = Action(
+    codes=("aprovar", "rejeitar"),
+    needs={"permit", "work_order", "permit_counts"},
+    refusals={
+        "invalid": "version IS NULL",
+        **CURRENT_PERMIT,
+        "wrong_status": "permit.status != 'SOLICITADA'",
+        "not_approver": f"person.papel NOT IN {listed(codes.APPROVER_ROLES)}",
+        "no_reason": f"NOT {APPROVES} AND coalesce(comentario, '') = ''",
+        "own_permit": "usuario_id = permit.solicitante_id",
+        "already_active": f"{APPROVES} AND work_order.permits_active > 0",
+    },
+    effects=(
+        _move_permit(
+            f"if({APPROVES}, 'APROVADA', 'REJEITADA')",
+            aprovador_id="usuario_id",
+            comentario_decisao="comentario",
+            decidida_em="recebido_em",
+            validade_inicio=f"if({APPROVES}, recebido_em, NULL)",
+            validade_fim=f"if({APPROVES}, {VALID_UNTIL}, NULL)",
+        ),
+    ),
+    contested="work_order.id",
+)
+
+START_PERMIT = Action(
+    codes=("iniciar",),
+    needs={"permit", "work_order", "lockout_counts"},
+    refusals={
+        "invalid": "version IS NULL",
+        **CURRENT_PERMIT,
+        "wrong_status": "permit.status != 'APROVADA'",
+        "expired": "recebido_em > permit.validade_fim",
+        "no_lockout": "permit.requer_loto AND permit.bloqueios_ativos < 1",
+    },
+    effects=(
+        _carry_order(
+            "AGUARDANDO_PT", "EM_EXECUCAO", "'Início autorizado pela ' || permit.numero", data_inicio="recebido_em"
+        ),
+        _move_permit("'EM_EXECUCAO'"),
+    ),
+    contested="work_order.id",
+)
+
+MICROS_WORKED = "CAST(unix_micros(recebido_em) - unix_micros(work_order.data_inicio) AS decimal(20, 0))"
+HOURS_WORKED = f"try_cast({MICROS_WORKED} / {micros(HOUR)} AS decimal(8, 2))"
+CLOSE_PERMIT = Action(
+    codes=("encerrar",),
+    needs={"permit", "work_order", "lockout_counts"},
+    refusals={
+        "invalid": "version IS NULL OR horas_indisponivel < 0",
+        **CURRENT_PERMIT,
+        "wrong_status": "permit.status != 'EM_EXECUCAO'",
+        "locked": "permit.bloqueios_ativos > 0",
+    },
+    effects=(
+        _carry_order(
+            "EM_EXECUCAO",
+            "CONCLUIDA",
+            "comentario",
+            data_conclusao="recebido_em",
+            horas_indisponivel=f"coalesce(horas_indisponivel, {HOURS_WORKED})",
+        ),
+        _move_permit("'ENCERRADA'"),
+    ),
+    contested="work_order.id",
+)
+
+APPLY_LOCKOUT = Action(
+    codes=("aplicar_bloqueio",),
+    needs={"permit", "padlock"},
+    refusals={
+        "invalid": _unless(
+            "length(ponto_isolamento) >= 2", "cadeado_numero != ''", f"tipo_energia IN {listed(codes.ENERGY_TYPES)}"
+        ),
+        **ACTIVE_USER,
+        "not_found": "permit IS NULL",
+        "wrong_status": f"permit.status NOT IN {listed(codes.PERMIT_ACTIVE)}",
+        "in_use": "padlock.uses > 0",
+    },
+    effects=(
+        Effect(
+            LOCKOUTS,
+            NEW_ID,
+            {
+                **_copied("permissao_id", "ponto_isolamento", "tipo_energia", "cadeado_numero"),
+                "aplicado_por": "usuario_id",
+                "aplicado_em": "recebido_em",
+            },
+            _permit_event(
+                "permissao_id", "NULL", "'LOTO_APLICADO'", "'Cadeado ' || cadeado_numero || ' em ' || ponto_isolamento"
+            ),
+        ),
+    ),
+    contested="cadeado_numero",
+    outrun="in_use",
+)
+
+REMOVE_LOCKOUT = Action(
+    codes=("remover_bloqueio",),
+    needs={"lockout"},
+    refusals={
+        **ACTIVE_USER,
+        "not_found": _unless("lockout.permissao_id = permissao_id"),
+        "already_removed": "lockout.removido_em IS NOT NULL",
+    },
+    effects=(
+        Effect(
+            LOCKOUTS,
+            "lockout.id",
+            {"removido_por": "usuario_id", "removido_em": "recebido_em"},
+            _permit_event(
+                "permissao_id", "NULL", "'LOTO_REMOVIDO'", "'Cadeado ' || lockout.cadeado_numero || ' removido'"
+            ),
+        ),
+    ),
+    contested="lockout.id",
+    outrun="already_removed",
+)
+
+ORDER_CHANGES = (EDIT_ORDER, MOVE_ORDER)
+PERMIT_ACTIONS = (REQUEST_PERMIT, DECIDE_PERMIT, START_PERMIT, CLOSE_PERMIT)
+ALL_ACTIONS = (CREATE_ORDER, *ORDER_CHANGES, *PERMIT_ACTIONS, APPLY_LOCKOUT, REMOVE_LOCKOUT)

@@ -1,0 +1,79 @@
+"""Attaching to each request the stored rows against which it is judged."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keelwatch.codes import PERMIT_ACTIVE, PERMIT_IN_PROGRESS
+from keelwatch.functions.conditions import is_in
+from keelwatch.functions.status import is_locked
+from keelwatch.operators.skew import look_up
+from keelwatch.plans.permits import with_active_lockouts
+from keelwatch.schemas import EQUIPMENT, LOCKOUTS, PEOPLE, WORK_ORDERS, WORK_PERMITS
+from keelwatch.sources.store import Store
+from keelwatch.sources.tables import Source, read_table
+from keelwatch.workflow.actions import Action
+
+ORDER_FACTS = ["id", "status", "version", "data_inicio"]
+PERMIT_FACTS = [
+    "id",
+    "numero",
+    "ordem_id",
+    "status",
+    "version",
+    "solicitante_id",
+    "validade_horas",
+    "validade_fim",
+    "requer_loto",
+]
+LOCKOUT_FACTS = ["id", "permissao_id", "cadeado_numero", "removido_em"]
+
+
+def with_context(requests: DataFrame, actions: Sequence[Action], store: Store, source: Source) -> DataFrame:
+    """Add a struct for each thing that the actions need, null where a request names none that exists.
+
+    People and machines come from the source; orders, permits and lockouts from the store.
+    """
+    needs = set().union(*(action.needs for action in actions))
+
+    def concerns(need: str) -> Column:
+        return is_in("acao", [code for action in actions if need in action.needs for code in action.codes])
+
+    people = read_table(store.spark, source, PEOPLE)
+    rows = look_up(requests, "usuario_id", people.where("ativo").select("id", "papel"), "id", "person")
+    if "assignee" in needs:
+        rows = look_up(rows, "responsavel_id", people.select("id"), "id", "assignee")
+    if "machine" in needs:
+        machines = read_table(store.spark, source, EQUIPMENT).select("tag", "unidade")
+        rows = look_up(rows, "equipamento_tag", machines, "tag", "machine")
+    order_id = F.col("ordem_id")
+    if "permit" in needs:
+        rows = look_up(rows, F.when(concerns("permit"), F.col("permissao_id")), _permits(store, needs), "id", "permit")
+        order_id = F.when(concerns("permit"), F.col("permit.ordem_id")).otherwise(order_id)
+    if "work_order" in needs:
+        rows = look_up(rows, order_id, _orders(store, needs), "id", "work_order")
+    if "lockout" in needs:
+        lockouts = store.read(LOCKOUTS).select(*LOCKOUT_FACTS)
+        rows = look_up(rows, F.when(concerns("lockout"), F.col("bloqueio_id")), lockouts, "id", "lockout")
+    if "padlock" in needs:
+        in_use = store.read(LOCKOUTS).where(is_locked()).groupBy("cadeado_numero").agg(F.count("*").alias("uses"))
+        rows = look_up(rows, "cadeado_numero", in_use, "cadeado_numero", "padlock")
+        rows = rows.withColumn("padlock", F.struct(F.zeroifnull("padlock.uses").alias("uses")))
+    return rows
+
+
+def _permits(store: Store, needs: set[str]) -> DataFrame:
+    permits = store.read(WORK_PERMITS).select(*PERMIT_FACTS)
+    return with_active_lockouts(permits, store.read(LOCKOUTS)) if "lockout_counts" in needs else permits
+
+
+def _orders(store: Store, needs: set[str]) -> DataFrame:
+    orders = store.read(WORK_ORDERS).select(*ORDER_FACTS)
+    if "permit_counts" not in needs:
+        return orders
+    in_progress = store.read(WORK_PERMITS).where(is_in("status", PERMIT_IN_PROGRESS))
+    counts = in_progress.groupBy(F.col("ordem_id").alias("id")).agg(
+        F.count("*").alias("permits_in_progress"), F.count_if(is_in("status", PERMIT_ACTIVE)).alias("permits_active")
+    )
+    return orders.join(counts, "id", "left").fillna(0, ["permits_in_progress", "permits_active"])
