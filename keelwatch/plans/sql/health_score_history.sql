@@ -19,8 +19,8 @@ open_then AS (
 ),
 scores AS (
     SELECT tag, cutoff::DATE AS data,
-           if(count(n) < 4, 100, round(greatest(100 - 60 * max(n) - 15 * avg(n) - 5 * coalesce(orders, 0), 0), 1))
-               AS health_score,
+           60 * max(n) + 15 * avg(n) + 5 * coalesce(orders, 0) AS penalty,
+           if(count(n) < 4, 100, round(greatest(100 - penalty, 0)::DECIMAL(13, 10), 1)::DOUBLE) AS health_score,
            CASE WHEN health_score >= 80 THEN 'BAIXO' WHEN health_score >= 60 THEN 'MEDIO'
                 WHEN health_score >= 40 THEN 'ALTO' ELSE 'CRITICO' END AS risco
     FROM severities LEFT JOIN open_then USING (tag, cutoff)

@@ -14,7 +14,7 @@ counted AS (
 )
 SELECT tag, nome, unidade, ultima_leitura, os_corretivas_abertas, sinais_ausentes, pior_desvio,
        60 * pior_desvio + 15 * mean_severity + 5 * os_corretivas_abertas AS penalty,
-       if(sinais_ausentes > 0, 100, round(greatest(100 - penalty, 0), 1)) AS health_score,
+       if(sinais_ausentes > 0, 100, round(greatest(100 - penalty, 0)::DECIMAL(13, 10), 1)::DOUBLE) AS health_score,
        CASE WHEN health_score >= 80 THEN 'BAIXO' WHEN health_score >= 60 THEN 'MEDIO'
             WHEN health_score >= 40 THEN 'ALTO' ELSE 'CRITICO' END AS risco,
        exp((45 - health_score) / 8) AS odds,

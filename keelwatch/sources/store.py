@@ -39,6 +39,8 @@ MAX_FOLDERS = 32
 # Patches are worth a rewrite of the whole table once they reach this share of its bytes.
 REWRITE_SHARE = 0.25
 
+FILE_BYTES = 128 * 2**20
+
 
 class Store:
     """The tables under one folder, as of the commit that was last seen or made through this object."""
@@ -108,17 +110,24 @@ class Store:
                 self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Gather the table in fewer folders, sparing the large ones. Rows, version and feed stay the same."""
+        """Gather the table in fewer folders and files, sparing the large ones. Rows, version and feed stay."""
         state = self._state(table)
-        size = {folder: self._size(folder) for folder in state.snapshot + state.patches}
-        if sum(map(size.get, state.patches)) >= REWRITE_SHARE * sum(map(size.get, state.snapshot)):
-            state = replace(state, snapshot=[self._save(table, self.read(table, with_version=True))], patches=[])
+        sizes = {folder: self._size(folder) for folder in state.snapshot + state.patches}
+
+        def size(folders: list[str]) -> int:
+            return sum(map(sizes.get, folders))
+
+        def gathered(rows: DataFrame, folders: list[str]) -> str:
+            return self._save(table, rows.coalesce(size(folders) // FILE_BYTES + 1))
+
+        if size(state.patches) >= REWRITE_SHARE * size(state.snapshot):
+            state = replace(state, snapshot=[gathered(self.read(table, with_version=True), list(sizes))], patches=[])
         elif len(state.patches) > len(state.snapshot):
-            state = replace(state, patches=[self._save(table, self._net_patches(table))])
+            state = replace(state, patches=[gathered(self._net_patches(table), state.patches)])
         else:
-            by_size = sorted(state.snapshot, key=size.get, reverse=True)
+            by_size = sorted(state.snapshot, key=sizes.get, reverse=True)
             large, small = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
-            state = replace(state, snapshot=[*large, self._save(table, self._scan(table, small))])
+            state = replace(state, snapshot=[*large, gathered(self._scan(table, small), small)])
         self._commit({table.name: state}, {})
 
     def _state(self, table: Table) -> TableState:

@@ -19,7 +19,7 @@ class Intake:
     """Where a streaming job gets its rows and how long it goes on.
 
     With a `landing` folder, the job follows the Parquet files that appear there, one batch every `pause_seconds`,
-    for `duration_seconds`: 0 takes what is there and stops, infinity never stops. Without one, the source's
+    for `duration_seconds`, which may be infinite; then it takes what is left and stops. Without one, the source's
     recorded table is replayed in `deliveries` parts, and the job is restarted for each.
     """
 
@@ -61,14 +61,13 @@ class StreamJob:
             .option("checkpointLocation", f"{store.root}/streams/{self.name}/checkpoint")
             .foreachBatch(lambda batch, number: self.commit_batch(store, batch, number))
         )
-        if not intake.duration_seconds:
-            writer.trigger(availableNow=True).start().awaitTermination()
-            return
-        query = writer.trigger(processingTime=f"{intake.pause_seconds} seconds").start()
-        try:
-            query.awaitTermination(None if math.isinf(intake.duration_seconds) else intake.duration_seconds)
-        finally:
-            query.stop()
+        if intake.duration_seconds:
+            query = writer.trigger(processingTime=f"{intake.pause_seconds} seconds").start()
+            try:
+                query.awaitTermination(None if math.isinf(intake.duration_seconds) else intake.duration_seconds)
+            finally:
+                query.stop()
+        writer.trigger(availableNow=True).start().awaitTermination()
 
     def commit_batch(self, store: Store, batch: DataFrame, number: int) -> None:
         """Commit a batch's writes with its number. After a crash Spark offers the last batch again."""
