@@ -1,7 +1,9 @@
-"""Run a query or job: `python -m keelwatch NAME --source FOLDER [options]`."""
+"""Run a query or job: `python -m keelwatch NAME --source FOLDER [options]`.
+
+Every keyword parameter of a query is an option of its command, so the two cannot drift apart.
+"""
 
 import argparse
-import dataclasses
 import inspect
 import logging
 import typing
@@ -9,15 +11,63 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from types import NoneType, UnionType
 
+from pyspark.sql import SparkSession
+
 from keelwatch.catalog import Query, catalog
 from keelwatch.session import build_session
+from keelwatch.sources.database import Database
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import current_tables
+from keelwatch.sources.tables import Source, from_catalog, with_database, with_store
+from keelwatch.streaming.runner import Intake
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("keelwatch").setLevel(logging.INFO)
+    queries = catalog()
+    given = build_parser(queries).parse_args(arguments)
+    spark = build_session(given.master)
+    query = queries[given.command]
+    result = query(spark, _source(spark, given), **_keywords(query, given))
+    if given.output:
+        result.write.parquet(given.output)
+    else:
+        result.show(given.rows, truncate=40)
+
+
+def build_parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    lake = common.add_mutually_exclusive_group(required=True)
+    lake.add_argument("--source", metavar="FOLDER", help="folder with one <table>.parquet per input table")
+    lake.add_argument("--catalog-schema", metavar="SCHEMA", help="catalog schema that holds the input tables")
+    common.add_argument(
+        "--database", metavar="JSON", type=database, help="read the application's tables live from this database"
+    )
+    common.add_argument("--overlay", metavar="STORE", help="store whose tables take the place of the input tables")
+    common.add_argument("--output", metavar="FOLDER", help="new folder for the whole result, as Parquet")
+    common.add_argument("--rows", type=int, default=20, help="how many rows to show without --output")
+    common.add_argument("--master", help="Spark master, unless spark-submit names one")
+
+    parser = argparse.ArgumentParser(prog="keelwatch", description="Maintenance analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", metavar="NAME", required=True)
+    for name, query in queries.items():
+        description = inspect.getdoc(query)
+        command = commands.add_parser(
+            name,
+            parents=[common],
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        for option in _options(query):
+            for parameter in _options(Intake) if option.annotation is Intake else [option]:
+                _add_option(command, parameter)
+    return parser
 
 
 def instant(text: str) -> datetime:
-    """An ISO 8601 time, taken for UTC if it names no zone."""
-    parsed = datetime.fromisoformat(text)
+    """`now`, or an ISO 8601 time, which is taken for UTC if it names no zone."""
+    parsed = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
@@ -27,35 +77,18 @@ def period(text: str) -> tuple[datetime | None, datetime | None]:
     return start, end
 
 
-def build_parser(queries: dict[str, Query]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="keelwatch", description="Maintenance analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", metavar="NAME", required=True)
-    for name, query in sorted(queries.items()):
-        description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--source", required=True, help="folder with one <table>.parquet per input table")
-        command.add_argument("--overlay", help="store whose tables take the place of the source's")
-        command.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
-        command.add_argument("--master", help="Spark master, unless spark-submit names one")
-        for option in _options(query):
-            for parameter in _options(option.annotation) if dataclasses.is_dataclass(option.annotation) else [option]:
-                _add_option(command, parameter)
-    return parser
+def database(path: str) -> Database:
+    try:
+        return Database.from_file(path)
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
-    logging.getLogger("keelwatch").setLevel(logging.INFO)
-    queries = catalog()
-    given = build_parser(queries).parse_args(arguments)
-    spark = build_session(given.master)
-    source = current_tables(Store(spark, given.overlay), given.source) if given.overlay else given.source
-    query = queries[given.command]
-    result = query(spark, source, **_values(query, given))
-    if given.output:
-        result.write.parquet(given.output)
-    else:
-        result.show(truncate=40)
+def _source(spark: SparkSession, given: argparse.Namespace) -> Source:
+    source = given.source or from_catalog(spark, given.catalog_schema)
+    if given.database:
+        source = with_database(spark, source, given.database)
+    return with_store(source, Store(spark, given.overlay)) if given.overlay else source
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:
@@ -63,11 +96,9 @@ def _options(function: Callable) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.default is not parameter.empty]
 
 
-def _values(function: Callable, given: argparse.Namespace) -> dict[str, object]:
+def _keywords(function: Callable, given: argparse.Namespace) -> dict[str, object]:
     return {
-        option.name: option.annotation(**_values(option.annotation, given))
-        if dataclasses.is_dataclass(option.annotation)
-        else getattr(given, option.name)
+        option.name: Intake(**_keywords(Intake, given)) if option.annotation is Intake else getattr(given, option.name)
         for option in _options(function)
     }
 
@@ -86,6 +117,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _parser(kind: type) -> Callable[[str], object]:
+    """What turns an option's text into its type. For an optional value, empty text means None."""
     if typing.get_origin(kind) is UnionType:
         (present,) = set(typing.get_args(kind)) - {NoneType}
 
@@ -93,4 +125,4 @@ def _parser(kind: type) -> Callable[[str], object]:
             return _parser(present)(text) if text else None
 
         return optional
-    return {datetime: instant, tuple: period}.get(typing.get_origin(kind) or kind, kind)
+    return {datetime: instant, tuple: period, Database: database}.get(typing.get_origin(kind) or kind, kind)

@@ -32,22 +32,56 @@ APPROVER_ROLES = ("SUPERVISOR", "SEGURANCA")
 # Lockouts: the kinds of energy that a padlock isolates.
 ENERGY_TYPES = ("ELETRICA", "HIDRAULICA", "PNEUMATICA", "MECANICA", "QUIMICA")
 
-# Audit log: the two kinds of entity, and the entries that record a padlock rather than a status.
+# Audit log: the two kinds of entity.
 ORDER_ENTITY = "OS"
 PERMIT_ENTITY = "PT"
-LOCKOUT_EVENTS = ("LOTO_APLICADO", "LOTO_REMOVIDO")
+
+# Requests: the actions that people can ask for.
+CREATE_ORDER = "criar_os"
+EDIT_ORDER = "editar_os"
+MOVE_ORDER = "mudar_os"
+REQUEST_PERMIT = "criar_pt"
+APPROVE_PERMIT = "aprovar"
+REJECT_PERMIT = "rejeitar"
+START_PERMIT = "iniciar"
+CLOSE_PERMIT = "encerrar"
+APPLY_LOCKOUT = "aplicar_bloqueio"
+REMOVE_LOCKOUT = "remover_bloqueio"
+ORDER_CHANGES = (EDIT_ORDER, MOVE_ORDER)
+
+# The status that each step gives a permit, and the audit entry that each lockout action leaves.
+PERMIT_STEPS = {
+    APPROVE_PERMIT: "APROVADA",
+    REJECT_PERMIT: "REJEITADA",
+    START_PERMIT: "EM_EXECUCAO",
+    CLOSE_PERMIT: "ENCERRADA",
+}
+LOCKOUT_ACTIONS = {APPLY_LOCKOUT: "LOTO_APLICADO", REMOVE_LOCKOUT: "LOTO_REMOVIDO"}
+LOCKOUT_EVENTS = tuple(LOCKOUT_ACTIONS.values())
+ALL_ACTIONS = (CREATE_ORDER, *ORDER_CHANGES, REQUEST_PERMIT, *PERMIT_STEPS, *LOCKOUT_ACTIONS)
+
+# The fields of an order that an edit may change.
+EDITABLE_FIELDS = ("titulo", "descricao", "prioridade", "responsavel_id", "data_prevista")
 
 # Field limits, both ends included.
 TITLE_LENGTH = (3, 200)
+MIN_ISOLATION_POINT_LENGTH = 2
 VALIDITY_HOURS = (1, 24)
 DEFAULT_VALIDITY_HOURS = 8
 MAX_DOWNTIME_HOURS = 999_999.99
 
-# Workflows as (from, to) moves; an entity's first move comes from None.
+# The (from, to) moves that people may make by hand, and those by which a permit's request carries its order along.
 MANUAL_ORDER_MOVES = (
     *pairwise(ORDER_CANCELLABLE),
     *((status, "CANCELADA") for status in ORDER_CANCELLABLE),
 )
+CARRIED_ORDER_MOVES = {
+    REQUEST_PERMIT: ("PLANEJADA", "AGUARDANDO_PT"),
+    START_PERMIT: ("AGUARDANDO_PT", "EM_EXECUCAO"),
+    CLOSE_PERMIT: ("EM_EXECUCAO", "CONCLUIDA"),
+}
+
+# All legal moves per kind of entity; an entity's first move comes from None.
 WORKFLOWS = {
     ORDER_ENTITY: (
         *pairwise((None, *ORDER_PATH)),

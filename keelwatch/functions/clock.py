@@ -5,6 +5,7 @@ microseconds instead, so a job gives the same days and windows wherever it runs.
 """
 
 from calendar import monthrange
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -74,6 +75,13 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_divide(F.unix_micros(instant), micros(DAY)).cast("int"))
 
 
+def falls_on(instant: str, days: Collection[date]) -> Column:
+    """Whether the instant lies on one of the UTC days. The bound on the raw column lets a scan skip older files."""
+    if not days:
+        return F.lit(False)
+    return (F.col(instant) >= midnight(min(days))) & utc_date(instant).isin(*days)
+
+
 def local_date(instant: Column | str, zone: str) -> Column:
     return utc_date(F.from_utc_timestamp(instant, zone))
 

@@ -2,19 +2,17 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keelwatch.codes import LOCKOUT_EVENTS, ORDER_FINAL, WORKFLOWS
-from keelwatch.functions.conditions import is_in
+from keelwatch.functions.conditions import any_of, is_in
 
 
-def is_open() -> Column:
+def is_open(status: str = "status") -> Column:
     """An order is open until it is concluded or cancelled, so an unknown status is open too."""
-    return ~is_in("status", ORDER_FINAL)
+    return ~is_in(status, ORDER_FINAL)
 
 
 def is_corrective() -> Column:
@@ -45,19 +43,22 @@ def is_status_event() -> Column:
     return ~is_in("para_status", LOCKOUT_EVENTS)
 
 
-def is_move_in(moves: Iterable[tuple[str | None, str]], origin: str, destination: str) -> Column:
-    """Whether the two columns hold one of the (from, to) moves."""
+def is_action(*actions: str) -> Column:
+    """Whether a request asks for one of the actions."""
+    return is_in("acao", actions)
+
+
+def is_move_in(moves: Iterable[tuple[str | None, str]], origin: Column, destination: Column) -> Column:
+    """Whether going from `origin` to `destination` is one of the (from, to) moves."""
     reachable = defaultdict(list)
     for start, end in moves:
         reachable[start].append(end)
-    matches = (F.col(origin).eqNullSafe(start) & is_in(destination, ends) for start, ends in reachable.items())
-    return reduce(or_, matches)
+    return any_of(origin.eqNullSafe(start) & destination.isin(ends) for start, ends in reachable.items())
 
 
 def is_legal_move() -> Column:
     """Whether an audit row follows the workflow of its kind of entity."""
-    per_entity = (
-        (F.col("entidade") == entity) & is_move_in(moves, "de_status", "para_status")
+    return any_of(
+        (F.col("entidade") == entity) & is_move_in(moves, F.col("de_status"), F.col("para_status"))
         for entity, moves in WORKFLOWS.items()
     )
-    return reduce(or_, per_entity)

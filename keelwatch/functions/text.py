@@ -1,12 +1,12 @@
 """Searching, parsing and composing text."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keelwatch.functions.conditions import any_of
+
 LIKE_WILDCARDS = {"%": ".*", "_": "."}
 
 
@@ -17,7 +17,7 @@ def mentions(columns: Iterable[str], term: str, wildcards: bool = False) -> Colu
     """
     special = LIKE_WILDCARDS if wildcards else {}
     pattern = "".join(char if char.isalnum() else special.get(char, f"\\x{{{ord(char):x}}}") for char in term)
-    return reduce(or_, (F.col(column).rlike(f"(?isu){pattern}") for column in columns))
+    return any_of(F.col(column).rlike(f"(?isu){pattern}") for column in columns)
 
 
 def json_strings(column: str) -> Column:

@@ -1 +1,5 @@
-"""Batch jobs that keep tables in a store. Each can be stopped at any point and run again."""
+"""Batch jobs that keep tables in a store. Each can be stopped at any point and run again.
+
+A job's `target` is the folder of its store. Without one it starts from scratch in the cluster's checkpoint folder,
+which suits a trial run. The source is never written to.
+"""

@@ -43,7 +43,12 @@ UNDATED_ORDER_SPAN = 6 * HOUR
 def backfill_missing_permits(
     spark: SparkSession, source: Source, *, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Create the permit that each order past the permit step should have but lacks."""
+    """Create the permit that each order past the permit step should have but lacks, and return the new permits.
+
+    Its status follows from the order's, its type from the machine's, and its times from when the order was opened
+    and started. It is approved by the first active supervisor of the unit other than the requester. Orders of
+    unknown machines, or without such a supervisor, get none.
+    """
     store = open_store(spark, source, target, WORK_ORDERS, WORK_PERMITS)
     equipment, people = read_tables(spark, source, EQUIPMENT, PEOPLE)
     orders = store.read(WORK_ORDERS).where(is_in("status", IMPLIED_PERMIT_STATUS)).withColumnRenamed("id", "ordem_id")
@@ -81,16 +86,20 @@ def backfill_missing_permits(
 def _with_supervisor(orders: DataFrame, people: DataFrame) -> DataFrame:
     """The orders that someone may approve, with the first supervisor of their unit who isn't the requester."""
     first_two = top_per_group(active_in_role(people, "SUPERVISOR").select("unidade", "id"), ["unidade"], ["id"], 2)
-    by_unit = first_two.groupBy("unidade").agg(F.collect_list("id").alias("ids"))
-    supervisor = F.array_min(F.array_remove("supervisors.ids", F.col("solicitante_id")))
-    supervised = look_up(orders, "unidade", by_unit, "unidade", "supervisors", "inner")
+    by_unit = first_two.groupBy("unidade").agg(F.array(F.min("id"), F.max("id")).alias("supervisors"))
+    supervisor = F.array_min(F.array_remove("supervisors", F.col("solicitante_id")))
+    supervised = look_up(orders, by_unit, "unidade", "inner")
     return supervised.withColumn("supervisor_id", supervisor).dropna(subset="supervisor_id")
 
 
 def backfill_order_audit(
     spark: SparkSession, source: Source, *, target: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Give orders without any audit event the trail that leads to their status, evenly spaced over their life."""
+    """Give orders without any audit event the trail that leads to their status, and return the new events.
+
+    The steps are spaced evenly from the opening to the last date that the order has. A status off the main path is
+    taken for a cancellation right after opening.
+    """
     store = open_store(spark, source, target, WORK_ORDERS, STATUS_HISTORY)
     logged = store.read(STATUS_HISTORY).where(F.col("entidade") == ORDER_ENTITY).selectExpr("entidade_id AS id")
     orders = store.read(WORK_ORDERS).join(logged.distinct(), "id", "left_anti")
@@ -117,7 +126,11 @@ def backfill_order_audit(
 
 
 def backfill_permit_audit(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Turn each permit's milestones into audit events and add those that the log lacks, marked by `faltava`."""
+    """Turn each permit's milestones into audit events and add those that the log lacks.
+
+    Request and decision are dated by the permit, start and close by its order. Returns all such events; `faltava`
+    marks the ones that this run added.
+    """
     store = open_store(spark, source, target, WORK_ORDERS, WORK_PERMITS, STATUS_HISTORY)
     work = store.read(WORK_ORDERS).select(F.col("id").alias("ordem_id"), "data_inicio", "data_conclusao")
     status = F.col("status")

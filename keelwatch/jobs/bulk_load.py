@@ -9,7 +9,6 @@ from keelwatch.codes import MAX_DOWNTIME_HOURS
 from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.functions.conditions import first_match
 from keelwatch.operators.ordering import number_rows
-from keelwatch.operators.skew import look_up
 from keelwatch.plans.integrity import import_breaches
 from keelwatch.schemas import LONG, ORDER_IMPORTS, PEOPLE, STRING, WORK_ORDERS, Table, required
 from keelwatch.sources.tables import Source, open_store, read_tables
@@ -38,7 +37,8 @@ def order_history_bulk_load(
 ) -> DataFrame:
     """Append the valid lines of an order import, with gapless ids in order of opening, and quarantine the rest.
 
-    What became of each line is committed with the orders, so running the same import again loads nothing twice.
+    What became of each line is committed with the orders under the import's `name`, so running the same import
+    again loads nothing twice. Returns each loaded line with the order that it became.
     """
     imports, people = read_tables(spark, source, ORDER_IMPORTS, PEOPLE)
     store = open_store(spark, source, target, WORK_ORDERS)
@@ -46,8 +46,8 @@ def order_history_bulk_load(
     for handled in (LOADED_LINES, REFUSED_LINES):
         if not store.is_blank(handled):
             pending = pending.join(store.read(handled), LINE, "left_anti")
-    checked = look_up(pending, "solicitante_id", people.select("id"), "id", "requester")
-    checked = checked.withColumn("motivo", _refusal()).drop("requester")
+    requesters = people.selectExpr("id AS solicitante_id", "true AS requester_exists")
+    checked = pending.join(requesters, "solicitante_id", "left").withColumn("motivo", _refusal())
 
     highest = store.read(WORK_ORDERS).agg(F.max("id")).first()[0] or 0
     valid = number_rows(checked.where(F.col("motivo").isNull()), ["data_abertura", "linha"], "id", start=highest + 1)
@@ -69,7 +69,7 @@ def order_history_bulk_load(
 def _refusal() -> Column:
     """The table's own constraints. They are laxer than the forms' rules on titles and negative hours."""
     breaches = import_breaches()
-    breaches["solicitante_id"]["unknown"] = F.col("requester").isNull()
+    breaches["solicitante_id"]["unknown"] = F.isnull("requester_exists")
     breaches["horas_indisponivel"] = {"range": F.abs("horas_indisponivel") > MAX_DOWNTIME_HOURS}
     return first_match(
         {f"{column}: {rule}": broken for column, rules in breaches.items() for rule, broken in rules.items()}

@@ -1,32 +1,46 @@
 """One turn of the loop from readings to served insight, at a cost that follows what is new.
 
 The lake's telemetry only grows, and its change feed tells which readings the gold tables haven't seen. Daily
-means are redone from the oldest of those on. Baselines are kept as sums to which readings are added as they
-come of age, so a turn never reads the years behind them again.
+means are redone for the days of those readings. Baselines are kept as sums to which readings are added as they
+come of age. So a turn reads a few daily partitions, and never again the years behind them.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import EPOCH, MICROSECOND
-from keelwatch.jobs.gold import EQUIPMENT_HEALTH, GOLD_TABLES, UNIT_KPIS, merge_daily, merge_kpis
+from keelwatch.functions.clock import shift, utc_date
+from keelwatch.functions.conditions import fails
+from keelwatch.jobs.gold import merge_daily, refresh_kpis
 from keelwatch.jobs.serving import sync
-from keelwatch.operators.changes import COMMIT_VERSION, POSTIMAGE, as_changes
-from keelwatch.operators.scratch import checkpoint_measuring
+from keelwatch.operators.changes import COMMIT_VERSION
+from keelwatch.operators.reshape import union_all
+from keelwatch.operators.scratch import checkpoint
 from keelwatch.operators.skew import join_summary
-from keelwatch.plans.drift import BASELINE_AGE, baseline_of, is_baseline, is_recent, last_seen, recent_of, with_drifts
+from keelwatch.plans.drift import (
+    BASELINE_AGE,
+    RECENT_SPAN,
+    baseline_of,
+    is_baseline,
+    is_recent,
+    last_seen,
+    recent_of,
+    with_drifts,
+)
 from keelwatch.plans.health import assess
 from keelwatch.plans.panel import latest_kpis
-from keelwatch.plans.telemetry import usable_readings
+from keelwatch.plans.telemetry import measured_days, usable_readings
 from keelwatch.schemas import (
     DOUBLE,
     EQUIPMENT,
+    EQUIPMENT_HEALTH,
+    GOLD_TABLES,
     LONG,
     STRING,
     TELEMETRY,
     TIMESTAMP,
+    UNIT_KPIS,
     WORK_ORDERS,
     Table,
     optional,
@@ -51,6 +65,7 @@ SIGNAL_WINDOWS = Table(
     ],
 )
 
+# The mark that holds the last version of the lake's telemetry to have reached the gold tables.
 DIGESTED = "digested:telemetry"
 
 
@@ -63,8 +78,7 @@ def run_turn(lake: Store, serving: Store, source: Source, as_of: datetime) -> di
     equipment, orders = read_tables(lake.spark, source, EQUIPMENT, WORK_ORDERS)
     with lake.transaction() as transaction:
         transaction.merge(EQUIPMENT_HEALTH, assess(stored_drifts(lake), equipment, orders, as_of))
-    with lake.transaction() as transaction:
-        merge_kpis(transaction, source, as_of)
+    refresh_kpis(lake, source, as_of)
     return sync(lake, serving, GOLD_TABLES)
 
 
@@ -78,6 +92,7 @@ def take_readings(lake: Store, serving: Store, source: Source, readings: DataFra
 
 
 def stored_drifts(lake: Store) -> DataFrame:
+    """Each machine's signal drifts as of the last turn."""
     baselines = {baseline_of(signal): F.try_divide(f"soma_{signal.column}", f"n_{signal.column}") for signal in SIGNALS}
     return with_drifts(lake.read(SIGNAL_WINDOWS).withColumns(baselines))
 
@@ -94,44 +109,57 @@ def served_summary(serving: Store) -> DataFrame:
 
 
 def _digest_readings(lake: Store) -> None:
+    """Bring daily means and signal windows up to the lake's telemetry, from scratch if its feed has a gap."""
     digested, version = lake.mark(DIGESTED), lake.version(TELEMETRY)
     if digested == version:
         return
     arrivals = None if digested is None else lake.changes(TELEMETRY, after=digested)
     with lake.transaction() as transaction:
-        merge_daily(transaction, lake.read(TELEMETRY), arrivals)
         if arrivals is None:
-            readings = usable_readings(lake.read(TELEMETRY))
-            anchored = join_summary(readings, last_seen(readings), ["tag"])
-            transaction.replace(SIGNAL_WINDOWS, _window_totals(anchored.withColumn("counted", F.lit(False))))
+            merge_daily(transaction, lake.read(TELEMETRY))
+            _start_windows(transaction)
         else:
-            _advance_windows(transaction, usable_readings(arrivals), digested)
+            days = measured_days(arrivals)
+            merge_daily(transaction, lake.read(TELEMETRY, days=days), days)
+            _advance_windows(transaction, arrivals, digested)
         transaction.marks[DIGESTED] = version
 
 
+def _start_windows(transaction: Transaction) -> None:
+    readings = usable_readings(transaction.store.read(TELEMETRY))
+    anchored = join_summary(readings, last_seen(readings), ["tag"])
+    transaction.replace(SIGNAL_WINDOWS, _window_totals(anchored.withColumn("counted", F.lit(False))))
+
+
 def _advance_windows(transaction: Transaction, arrivals: DataFrame, digested: int) -> None:
     """Move the windows of the machines that reported, adding to their baselines what has newly come of age."""
     lake = transaction.store
     before = lake.read(SIGNAL_WINDOWS).select("tag", F.struct("*").alias("before"))
-    machines = last_seen(arrivals).join(before, "tag", "left")
-    machines, measured = checkpoint_measuring(machines, oldest=F.min(F.unix_micros("before.ultima_leitura")))
+    machines = checkpoint(last_seen(usable_readings(arrivals)).join(before, "tag", "left"))
     anchors = machines.select(
         "tag",
         F.greatest("ultima_leitura", "before.ultima_leitura").alias("ultima_leitura"),
         F.col("before.ultima_leitura").alias("previous"),
     )
 
-    is_new = F.col(COMMIT_VERSION) > digested
-    may_matter = is_new
-    if measured["oldest"] is not None:
-        may_matter |= F.col("leitura_em") >= EPOCH + measured["oldest"] * MICROSECOND - BASELINE_AGE
-    readings = usable_readings(lake.read(TELEMETRY, with_version=True).where(may_matter))
-    counted = F.when(is_new, False).otherwise(is_baseline("previous"))
-    additions = _window_totals(join_summary(readings, anchors, ["tag"]).withColumn("counted", counted))
+    was_seen = fails(F.col(COMMIT_VERSION) > digested)
+    earlier = lake.read(TELEMETRY, days=_days_to_revisit(anchors), with_version=True).where(was_seen)
+    anchored = join_summary(usable_readings(union_all([arrivals, earlier])), anchors, ["tag"])
+    additions = _window_totals(anchored.withColumn("counted", was_seen & is_baseline("previous")))
 
     totals = {field.name: F.zeroifnull(field.name) + F.zeroifnull(f"before.{field.name}") for field in BASELINE_TOTALS}
-    advanced = additions.join(machines.select("tag", "before"), "tag").withColumns(totals)
-    transaction.change(SIGNAL_WINDOWS, as_changes(advanced, POSTIMAGE))
+    transaction.upsert(SIGNAL_WINDOWS, additions.join(machines.select("tag", "before"), "tag").withColumns(totals))
+
+
+def _days_to_revisit(anchors: DataFrame) -> list[date]:
+    """The days of the earlier readings that come of age, or are still recent, as last readings move on."""
+    moves = anchors.dropna(subset="previous").select(
+        utc_date(shift("previous", -BASELINE_AGE)).alias("first_due"),
+        utc_date(F.least("previous", shift("ultima_leitura", -BASELINE_AGE))).alias("last_due"),
+        F.array(utc_date(shift("previous", -RECENT_SPAN)), utc_date("previous")).alias("recent"),
+    )
+    days = moves.select(F.explode(F.concat(F.sequence("first_due", "last_due"), "recent")).alias("day"))
+    return sorted(row.day for row in days.distinct().collect())
 
 
 def _window_totals(anchored: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Bringing the historian's readings into the lake."""
+"""Bringing the historian's readings into the lake, where they are partitioned by the day of measurement."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -11,15 +11,17 @@ from keelwatch.functions.conditions import in_range
 from keelwatch.jobs.gold import PREVIOUS_RUN
 from keelwatch.operators.ordering import first_per_group
 from keelwatch.operators.reshape import union_all
-from keelwatch.plans.telemetry import has_key, usable_readings, with_finite_signals
+from keelwatch.plans.telemetry import has_key, measured_days, usable_readings, with_finite_signals
 from keelwatch.schemas import EQUIPMENT, STRING, TELEMETRY, Table, required
 from keelwatch.signals import SIGNAL_COLUMNS
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table, read_tables
 
 LABELS = ["unidade", "tipo"]
-BAD_READINGS = TELEMETRY.named("telemetry_quarantine").with_fields(required("motivo", STRING, "Why it was set aside"))
-UNIQUE_READINGS = Table("unique_readings", ["tag", "leitura_em"], TELEMETRY.without(*LABELS).fields)
+BAD_READINGS = Table("telemetry_quarantine", [], [*TELEMETRY.fields, required("motivo", STRING, "Why it is set aside")])
+UNIQUE_READINGS = Table(
+    "unique_readings", ["tag", "leitura_em"], TELEMETRY.without(*LABELS).fields, dated_by="leitura_em"
+)
 
 Delivery = tuple[datetime | None, datetime | None]
 """The readings received from one instant up to another; None leaves that side open."""
@@ -30,7 +32,9 @@ OVERLAPPING_DELIVERIES = ((None, PREVIOUS_RUN), (datetime(2025, 6, 26, tzinfo=UT
 def telemetry_load(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Replace the lake's telemetry with the landed readings, labelled from the master, and count what went where.
 
-    A reading without tag or time, or of an unknown machine, goes to quarantine as it came.
+    A reading without tag or time, or of an unknown machine, goes to quarantine as it came. The others are stored,
+    repeats included, with the master's unit and type and with non-finite signals as nulls. The counts of readings
+    and finite values per destination, unit and day are taken from the written tables.
     """
     landed, equipment = read_tables(spark, source, TELEMETRY, EQUIPMENT)
     labelled = usable_readings(landed).drop(*LABELS).join(equipment.select("tag", *LABELS), "tag")
@@ -50,19 +54,6 @@ def telemetry_load(spark: SparkSession, source: Source, *, target: str | None =
     )
 
 
-def append_delivery(store: Store, delivery: DataFrame) -> int:
-    """Store the readings of machines and instants not seen before, and return how many there were.
-
-    Of rivals within the delivery the first to arrive wins. Stored readings older than all of it aren't read.
-    """
-    readings = usable_readings(delivery).select(*UNIQUE_READINGS.columns)
-    firsts = first_per_group(readings, UNIQUE_READINGS.key, ["recebido_em", *map(F.asc_nulls_last, SIGNAL_COLUMNS)])
-    overlap = F.col("leitura_em") >= delivery.agg(F.min("leitura_em")).scalar()
-    with store.transaction() as transaction:
-        transaction.append_new(UNIQUE_READINGS, firsts, within=overlap)
-    return transaction.row_counts[UNIQUE_READINGS.name]
-
-
 def telemetry_append_new(
     spark: SparkSession,
     source: Source,
@@ -70,9 +61,26 @@ def telemetry_append_new(
     target: str | None = None,
     deliveries: Sequence[Delivery] = OVERLAPPING_DELIVERIES,
 ) -> DataFrame:
-    """Append overlapping deliveries of readings so that each machine and instant is stored once."""
+    """Append overlapping deliveries of readings so that each machine and instant is stored once.
+
+    A historian resends what it isn't sure has arrived. A stored reading never changes, so sending a delivery again
+    adds nothing. Returns the stored table.
+    """
     telemetry = read_table(spark, source, TELEMETRY)
     store = Store(spark, target)
     for start, end in deliveries:
         append_delivery(store, telemetry.where(in_range("recebido_em", start, end)))
     return store.read(UNIQUE_READINGS)
+
+
+def append_delivery(store: Store, delivery: DataFrame) -> int:
+    """Store the readings of machines and instants not seen before, and return how many there were.
+
+    Of rivals within the delivery the first to arrive wins. Only the stored days that it touches are read.
+    """
+    readings = usable_readings(delivery).select(*UNIQUE_READINGS.columns)
+    firsts = first_per_group(readings, UNIQUE_READINGS.key, ["recebido_em", *map(F.asc_nulls_last, SIGNAL_COLUMNS)])
+    days = None if store.is_blank(UNIQUE_READINGS) else measured_days(delivery)
+    with store.transaction() as transaction:
+        transaction.append_new(UNIQUE_READINGS, firsts, days)
+    return transaction.row_counts[UNIQUE_READINGS.name]

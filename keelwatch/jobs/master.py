@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.functions.conditions import fails
 from keelwatch.jobs.serving import publish_snapshot, serving_side
 from keelwatch.operators.changes import CHANGE_TYPE, COMMIT_VERSION, DELETE, apply_changes, merge_changes, net_changes
+from keelwatch.operators.ordering import OrderedGroups
+from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint, new_folder
+from keelwatch.operators.skew import find_hot_keys
 from keelwatch.plans.equipment import search_machines
 from keelwatch.schemas import EQUIPMENT, EQUIPMENT_CHANGES, EQUIPMENT_CSV, STRING, Table, required
 from keelwatch.sources.csv_export import newest_records, parse_lines, read_lines, write_lines
@@ -27,9 +31,11 @@ def as_feed(equipment_changes: DataFrame) -> DataFrame:
 def equipment_master_load(
     spark: SparkSession, source: Source, *, target: str | None = None, export: str | None = None
 ) -> DataFrame:
-    """Merge a CSV export into the stored master by tag, set bad lines aside, and tell what became of each machine.
+    """Merge a CSV export into the stored master by tag, set bad lines aside, and return the master.
 
-    `export` is a folder of CSV files. Without one, the source's archived export is unpacked into files first.
+    A tag's last good line replaces all of its machine's columns; machines that the export leaves out stay. `efeito`
+    tells whether a machine was inserted, updated or kept. `export` is a folder of CSV files. Without one, the
+    source's archived export is unpacked into files first.
     """
     store = open_store(spark, source, target, EQUIPMENT)
     if export is None:
@@ -48,7 +54,8 @@ def equipment_master_load(
 def equipment_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Derive the net change feed between the master and the master after all of its published changes.
 
-    Only machines that the changes mention can differ, so the new version is never built.
+    Each machine that differs gives an insert, a delete, or the two images of an update, so changes that cancel out
+    leave no trace. Only machines that the changes mention can differ, so the new version is never built.
     """
     equipment, changes = read_tables(spark, source, EQUIPMENT, EQUIPMENT_CHANGES)
     deciding = net_changes(as_feed(changes), EQUIPMENT.key)
@@ -56,10 +63,44 @@ def equipment_change_feed(spark: SparkSession, source: Source) -> DataFrame:
     return feed.withColumnRenamed(CHANGE_TYPE, "change_type")
 
 
+def equipment_master_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Turn the master and its published changes into one row per machine and period in which it stayed the same.
+
+    With it, an old order or reading can be joined to the machine as it was then. A period includes its start and
+    not its end. It has no start if it began before the feed, and no end while it lasts. Updates that change
+    nothing begin no period, and a deleted machine has none until it returns.
+    """
+    equipment, changes = read_tables(spark, source, EQUIPMENT, EQUIPMENT_CHANGES)
+    values = EQUIPMENT.without("tag").columns
+    exists = fails(F.col(CHANGE_TYPE) == DELETE)
+    versions = union_all([equipment, net_changes(as_feed(changes), ["tag", COMMIT_VERSION])]).select(
+        "tag", COMMIT_VERSION, "commit_ts", F.struct(F.when(exists, F.struct(*values)).alias("machine")).alias("state")
+    )
+    is_hot = find_hot_keys(changes, ["tag"])
+    forwards = OrderedGroups(["tag"], [F.asc_nulls_first(COMMIT_VERSION)], is_hot)
+    backwards = OrderedGroups(["tag"], [F.desc_nulls_last(COMMIT_VERSION)], is_hot)
+
+    compared = forwards.scan(versions, previous={"before": F.col("state")})
+    effective = compared.where(~F.col("state.machine").eqNullSafe(F.col("before.machine")))
+    next_change = {"ate_versao": F.col(COMMIT_VERSION), "valido_ate": F.col("commit_ts")}
+    periods = backwards.scan(effective, previous=next_change)
+    return periods.where(F.isnotnull("state.machine")).select(
+        "tag",
+        "state.machine.*",
+        F.col(COMMIT_VERSION).alias("desde_versao"),
+        F.col("commit_ts").alias("valido_desde"),
+        "ate_versao",
+        "valido_ate",
+    )
+
+
 def sync_master_snapshot(
     spark: SparkSession, source: Source, *, target: str | None = None, through_version: int = 200
 ) -> DataFrame:
-    """Serve the master as a full copy, advance it through a version of its changes, and serve it anew."""
+    """Serve the master as a full copy, advance it through a version of its changes, and serve it anew.
+
+    Each copy replaces the one before in a single commit, so readers never see a mix. Returns the last copy.
+    """
     equipment, changes = read_tables(spark, source, EQUIPMENT, EQUIPMENT_CHANGES)
     serving = serving_side(Store(spark, target))
     publish_snapshot(serving, EQUIPMENT, equipment)
@@ -80,7 +121,11 @@ def served_machines(serving: Store, export_lines: DataFrame) -> DataFrame:
 def equipment_search_with_fallback(
     spark: SparkSession, source: Source, *, target: str | None = None, term: str = "bomba"
 ) -> DataFrame:
-    """Search the machines before and after the master is served, to compare the fallback with the real answer."""
+    """Search the machines before and after the master is served, to compare the fallback with the real answer.
+
+    Until a serving copy exists, the search reads the CSV export instead of failing. `fonte` tells which of the two
+    gave each row.
+    """
     equipment, export_lines = read_tables(spark, source, EQUIPMENT, EQUIPMENT_CSV)
     serving = serving_side(Store(spark, target))
     before = search_machines(served_machines(serving, export_lines), term)

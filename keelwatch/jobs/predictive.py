@@ -9,7 +9,7 @@ from keelwatch.codes import ORDER_ENTITY, PREDICTIVE_ORIGIN
 from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.functions.conditions import lookup
 from keelwatch.functions.status import is_open
-from keelwatch.plans.health import current_health
+from keelwatch.plans.health import health_records
 from keelwatch.plans.people import active_in_role
 from keelwatch.schemas import EQUIPMENT, PEOPLE, STATUS_HISTORY, WORK_ORDERS
 from keelwatch.sources.tables import Source, open_store, read_tables
@@ -50,12 +50,15 @@ def predictive_orders(
     source: Source,
     *,
     target: str | None = None,
+    gold: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     tag: str | None = None,
 ) -> DataFrame:
-    """Open a predictive order for each machine at risk that has none open, or for `tag` whatever its risk.
+    """Open a predictive order for each machine at risk that has none open, and return the new orders.
 
-    The orders are raised in the name of the first active planner; without one, none is.
+    The risk sets the priority, and the diagnosis words the title and description. A machine without a score counts
+    as at medium risk, since nobody is watching it. With `tag`, only that machine gets an order, whatever its risk.
+    Orders are raised in the name of the first active planner; without one, none is.
     """
     store = open_store(spark, source, target, WORK_ORDERS, STATUS_HISTORY)
     equipment, people = read_tables(spark, source, EQUIPMENT, PEOPLE)
@@ -65,7 +68,7 @@ def predictive_orders(
     wanted = F.col("risco") != "BAIXO" if tag is None else F.col("equipamento_tag") == tag
     planner = active_in_role(people, "PLANEJADOR").agg(F.min("id")).scalar()
     drafts = (
-        draft_orders(machines, current_health(spark, source, as_of))
+        draft_orders(machines, health_records(spark, source, gold, as_of))
         .where(wanted)
         .drop("risco")
         .withColumn("solicitante_id", planner)

@@ -1,20 +1,28 @@
-"""Serving copies of lake tables: whole snapshots, or only the changes since the last sync."""
+"""Serving copies of lake tables: whole snapshots, or only the changes since the last sync.
+
+The application reads these copies and never the lake, so a slow or failed refresh cannot disturb it.
+"""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.jobs.gold import DAILY_TELEMETRY, PREVIOUS_RUN, daily_runs
-from keelwatch.operators.changes import COMMIT_VERSION, net_changes
-from keelwatch.schemas import INT, TELEMETRY, Table, optional
+from keelwatch.functions.clock import DEFAULT_AS_OF
+from keelwatch.functions.conditions import any_of
+from keelwatch.jobs.gold import PREVIOUS_RUN, daily_run, refresh_gold
+from keelwatch.operators.changes import CHANGE_TYPE, COMMIT_VERSION, PREIMAGE, diff, net_changes
+from keelwatch.operators.reshape import union_all
+from keelwatch.schemas import DAILY_TELEMETRY, EQUIPMENT, GOLD_TABLES, INT, Table, optional
+from keelwatch.sources.database import Database
+from keelwatch.sources.database_copy import sync_to_database
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import Source, read_table
+from keelwatch.sources.tables import Source, open_store
 
 LAKE_VERSION = optional("versao", INT, "Version of the lake table that last changed the row")
+
+# When the first run of the daily table took place, unless a caller says otherwise.
 FIRST_RUN = datetime(2025, 6, 20, 6, tzinfo=UTC)
 
 
@@ -22,22 +30,68 @@ class BadKeyError(ValueError):
     """A table to be served has a null or repeated key."""
 
 
+def sync_gold_triggered(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    cutoffs: Sequence[datetime] = (FIRST_RUN, PREVIOUS_RUN),
+) -> DataFrame:
+    """Serve the daily table after its first run, then catch up with all later runs from their change feed.
+
+    The runs are those of `gold_daily_telemetry`. Returns the serving copy, in which `versao` is the version of the
+    daily table that last changed the row.
+    """
+    lake = Store(spark, target)
+    serving = serving_side(lake)
+    first_run, last_run = 1, len(cutoffs) + 1
+    for run in range(first_run, last_run + 1):
+        daily_run(lake, source, cutoffs, run)
+        if run in (first_run, last_run):
+            sync(lake, serving, [DAILY_TELEMETRY])
+    return serving.read(DAILY_TELEMETRY)
+
+
+def sync_serving_copies(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    serving_database: Database | None = None,
+) -> DataFrame:
+    """Sync the master and the gold tables to the serving side, and reconcile each copy with the lake.
+
+    A store without gold tables is refreshed first. With `serving_database`, the copies in there are synced too.
+    One row per table tells how many rows this sync sent, how many are served, and how many differ from the lake's,
+    which should be none.
+    """
+    lake = open_store(spark, source, target, EQUIPMENT)
+    if not all(map(lake.exists, GOLD_TABLES)):
+        refresh_gold(spark, source, target=lake.root, as_of=as_of)
+        lake.refresh()
+    serving, tables = serving_side(lake), [EQUIPMENT, *GOLD_TABLES]
+    sent = sync(lake, serving, tables)
+    if serving_database:
+        sync_to_database(lake, serving_database, tables)
+    return union_all(
+        reconcile(lake, serving, table).withColumn("enviadas", F.lit(sent.get(table.name, 0)).cast("long"))
+        for table in tables
+    )
+
+
 def serving_side(lake: Store) -> Store:
     """The store of serving copies that belongs to a lake."""
     return Store(lake.spark, f"{lake.root}/serving")
 
 
-def require_key(rows: DataFrame, key: Sequence[str]) -> None:
-    is_bad = reduce(or_, map(F.isnull, key)) | (F.col("count") > 1)
-    if example := rows.groupBy(*key).count().where(is_bad).first():
-        raise BadKeyError(f"Null or repeated key: {example.asDict()}")
-
-
 def publish_snapshot(serving: Store, table: Table, rows: DataFrame) -> None:
     """Replace the serving copy whole. A source with a bad key is refused, and the old copy stays."""
+    is_bad = any_of(map(F.isnull, table.key)) | (F.col("count") > 1)
+    if example := rows.groupBy(*table.key).count().where(is_bad).first():
+        raise BadKeyError(f"Null or repeated key in {table.name}: {example.asDict()}")
     with serving.transaction() as transaction:
-        transaction.replace(table, rows.dropna(subset=table.key))
-        require_key(rows, table.key)
+        transaction.replace(table, rows)
 
 
 def sync(lake: Store, serving: Store, tables: Sequence[Table]) -> dict[str, int]:
@@ -62,21 +116,17 @@ def sync(lake: Store, serving: Store, tables: Sequence[Table]) -> dict[str, int]
     return transaction.row_counts
 
 
-def _stamped(rows: DataFrame) -> DataFrame:
-    return rows.withColumnRenamed(COMMIT_VERSION, LAKE_VERSION.name)
+def reconcile(lake: Store, serving: Store, table: Table) -> DataFrame:
+    """One row that counts a copy's rows, and the keys that it lacks, has too many or holds other values for."""
+    original = lake.read(table)
+    copy = serving.read(table).select(*original.columns)
+    differences = diff(copy, original, table.key).where(F.col(CHANGE_TYPE) != PREIMAGE)
+    return union_all([copy, differences]).select(
+        F.lit(table.name).alias("tabela"),
+        F.count_if(F.isnull(CHANGE_TYPE)).alias("servidas"),
+        F.count(CHANGE_TYPE).alias("divergentes"),
+    )
 
 
-def sync_gold_triggered(
-    spark: SparkSession,
-    source: Source,
-    *,
-    target: str | None = None,
-    cutoffs: Sequence[datetime] = (FIRST_RUN, PREVIOUS_RUN),
-) -> DataFrame:
-    """Serve the daily table after its first run, then catch up with all later runs from their change feed."""
-    lake = Store(spark, target)
-    serving = serving_side(lake)
-    for run in daily_runs(lake, read_table(spark, source, TELEMETRY), cutoffs):
-        if run in (1, len(cutoffs) + 1):
-            sync(lake, serving, [DAILY_TELEMETRY])
-    return serving.read(DAILY_TELEMETRY)
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed(COMMIT_VERSION, LAKE_VERSION.name)

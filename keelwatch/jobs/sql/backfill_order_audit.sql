@@ -8,5 +8,6 @@ WITH lacking AS (
 )
 SELECT id AS ordem_id, passo::INT AS passo, path[passo - 1] AS de_status, path[passo] AS para_status,
        solicitante_id AS usuario_id,
-       data_abertura + to_microseconds(if(passo = 1, 0, floor(span * (passo - 1) / (len(path) - 1)))::BIGINT) AS criado_em
+       data_abertura + to_microseconds(if(passo = 1, 0, floor(span * (passo - 1) / (len(path) - 1)))::BIGINT)
+           AS criado_em
 FROM (SELECT *, generate_subscripts(path, 1) AS passo FROM lacking)

@@ -11,8 +11,4 @@ FROM (
     FROM {{gold_unit_kpis}}
 )
 UNION ALL
-FROM (
-    WITH telemetry AS (FROM all_readings WHERE recebido_em <= TIMESTAMPTZ '2025-06-30 18:00:00Z'),
-    work_orders AS (FROM all_orders WHERE data_abertura <= TIMESTAMPTZ '2025-06-30 18:00:00Z')
-    FROM {{gold_unit_kpis}}
-)
+FROM {{refresh_gold}}

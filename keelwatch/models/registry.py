@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from typing import TypeVar
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import functions as F
 
 from keelwatch.operators.reshape import one_row_each
 from keelwatch.operators.scratch import unique_name

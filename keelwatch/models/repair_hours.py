@@ -4,12 +4,13 @@ Downtimes are long-tailed and their causes multiply, so the model is linear in t
 hours it estimates the median, which is what keeps the absolute error low.
 """
 
-import math
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.status import is_concluded
@@ -21,7 +22,6 @@ from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_tables
 
 TRAINED_UNTIL = datetime(2025, 1, 1, tzinfo=UTC)
-FACTORS = ["tipo", "machine_type"]
 
 # Hashing gives an unseen or missing value no effect instead of an error.
 HASHED_FEATURES = 512
@@ -31,34 +31,53 @@ SHORTEST_HOURS = 0.01
 
 
 def repair_hours_model(
-    spark: SparkSession, source: Source, *, target: str | None = None, trained_until: datetime = TRAINED_UNTIL
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    trained_until: datetime = TRAINED_UNTIL,
+    factors: Sequence[str] = ("tipo", "machine_type"),
 ) -> DataFrame:
     """Learn downtimes from the orders concluded before `trained_until`, and predict those of the later ones.
 
-    Orders that agree in all factors are condensed to their median first, so the regression sees one weighted
-    row per combination however many orders there are.
+    The `factors` can be any of `tipo`, `prioridade`, `origem`, `unidade`, `machine_type` and `criticidade`. The
+    model is saved in the store at `target`, with its error on the later orders beside that of the plain median.
     """
     orders, equipment = read_tables(spark, source, WORK_ORDERS, EQUIPMENT)
     machines = equipment.selectExpr("tag AS equipamento_tag", "tipo AS machine_type", "criticidade")
-    timed = orders.where(is_concluded()).withColumn("hours", F.col("horas_indisponivel").cast("double"))
-    examples = timed.where(F.col("horas_indisponivel").isNotNull()).join(machines, "equipamento_tag", "left")
+    examples = (
+        orders.where(is_concluded() & F.isnotnull("horas_indisponivel"))
+        .join(machines, "equipamento_tag", "left")
+        .withColumn("hours", F.col("horas_indisponivel").cast("double"))
+    )
     is_past = F.col("data_conclusao") < trained_until
+    past, held_out = examples.where(is_past), examples.where(~is_past)
 
-    typical = F.percentile_approx("hours", 0.5)
-    cells = examples.where(is_past).groupBy(*FACTORS)
-    medians = cells.agg(F.log(F.greatest(typical, F.lit(SHORTEST_HOURS))).alias("label"), F.count("*").alias("weight"))
-    overall = examples.where(is_past).agg(typical).first()[0] or 0.0
-    # One featureless row at the overall median keeps the fit defined when there is nothing to learn from.
-    prior = spark.range(1, numPartitions=1).selectExpr(f"{math.log(max(overall, SHORTEST_HOURS))}D AS label", "1 AS weight")
-    hasher = FeatureHasher(inputCols=FACTORS, outputCol="features", numFeatures=HASHED_FEATURES)
-    learner = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
+    overall_median = past.agg(_median_hours()).first()[0] or 0.0
     store = Store(spark, target)
-    model, folder = save_model(store, "repair-hours", learner.fit(hasher.transform(checkpoint(union_all([medians, prior])))))
+    model, folder = save_model(store, "repair-hours", _fit(past, list(factors), overall_median))
 
-    predicted = model.transform(hasher.transform(examples.where(~is_past))).withColumn("horas_previstas", F.exp("prediction"))
+    predicted = model.transform(held_out).withColumn("horas_previstas", F.exp("prediction"))
     errors = predicted.agg(
         F.avg(F.abs(F.col("hours") - F.col("horas_previstas"))).alias("mean_absolute_error"),
-        F.avg(F.abs(F.col("hours") - overall)).alias("mean_absolute_error_of_median"),
+        F.avg(F.abs(F.col("hours") - overall_median)).alias("mean_absolute_error_of_median"),
     )
     report_quality(store, folder, errors.first().asDict())
     return predicted.select("id", F.col("horas_indisponivel").alias("horas_reais"), "horas_previstas")
+
+
+def _fit(examples: DataFrame, factors: list[str], overall_median: float) -> PipelineModel:
+    """Condense orders that agree in all factors to their median, and regress on one weighted row for each."""
+    medians = examples.groupBy(*factors).agg(_median_hours().alias("hours"), F.count("*").alias("weight"))
+    # One featureless row at the overall median keeps the fit defined when there is nothing to learn from.
+    prior = examples.sparkSession.range(1, numPartitions=1).select(
+        F.lit(overall_median).alias("hours"), F.lit(1).alias("weight")
+    )
+    cells = union_all([medians, prior]).withColumn("label", F.log(F.greatest("hours", F.lit(SHORTEST_HOURS))))
+    hasher = FeatureHasher(inputCols=factors, outputCol="features", numFeatures=HASHED_FEATURES)
+    learner = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
+    return PipelineModel([hasher, learner.fit(hasher.transform(checkpoint(cells)))])
+
+
+def _median_hours() -> Column:
+    return F.percentile_approx("hours", 0.5)

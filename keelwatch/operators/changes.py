@@ -4,13 +4,11 @@ A feed has the table's columns and `_change_type`; one that spans several commit
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.conditions import is_in, position_in
+from keelwatch.functions.conditions import any_of, is_in, position_in
 from keelwatch.operators.ordering import first_per_group
 
 CHANGE_TYPE = "_change_type"
@@ -20,7 +18,6 @@ INSERT = "insert"
 PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 DELETE = "delete"
-CHANGE_TYPES = (INSERT, PREIMAGE, POSTIMAGE, DELETE)
 
 # Within one commit a later entry beats an earlier one: a row can be deleted, put back, then updated.
 PRECEDENCE = (DELETE, INSERT, POSTIMAGE)
@@ -36,22 +33,13 @@ def any_difference(stored: Column, offered: Column) -> Column:
 
 def known_difference(columns: Sequence[str]) -> ReplaceRule:
     """Replace a row only if one of the columns has a value on both sides and the two differ."""
-    return lambda stored, offered: reduce(or_, (stored[column] != offered[column] for column in columns))
+    return lambda stored, offered: any_of(stored[column] != offered[column] for column in columns)
 
 
 def as_changes(rows: DataFrame, change_type: str) -> DataFrame:
     return rows.withColumn(CHANGE_TYPE, F.lit(change_type))
 
 
-def images(pairs: DataFrame, before: Column, after: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn pairs of row structs into feed rows; a null struct stands for a row that doesn't exist."""
-    outgoing = F.when(after.isNull(), DELETE).otherwise(PREIMAGE)
-    incoming = F.when(before.isNull(), INSERT).otherwise(POSTIMAGE)
-    both = F.array(before.withField(CHANGE_TYPE, outgoing), after.withField(CHANGE_TYPE, incoming))
-    exploded = pairs.select(*keep, F.explode(both).alias("_image"))
-    return exploded.where(F.col("_image").isNotNull()).select(*keep, "_image.*")
-
-
 def diff(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The feed that turns one version of a table into another."""
     return _compare(old, new, key, "full", any_difference, F.lit(True))
@@ -71,17 +59,6 @@ def merge_changes(
     return _compare(stored, offered, key, "left", replace_if, F.lit(True) if keep is None else keep)
 
 
-def _compare(
-    old: DataFrame, new: DataFrame, key: Sequence[str], how: str, replace_if: ReplaceRule, keep: Column
-) -> DataFrame:
-    values = F.struct(*(column for column in old.columns if column not in key))
-    offered = new.select(*key, F.when(keep, values).alias("_new"))
-    pairs = offered.join(old.select(*key, values.alias("_old")), list(key), how)
-    before, after = F.col("_old"), F.col("_new")
-    changed = pairs.where((before.isNull() != after.isNull()) | replace_if(before, after))
-    return images(changed, before, after, keep=key).select(*old.columns, CHANGE_TYPE)
-
-
 def precedence() -> Column:
     return position_in(CHANGE_TYPE, PRECEDENCE)
 
@@ -96,3 +73,25 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Da
     """The table after changes that decide each key at most once: one commit's, or `net_changes`."""
     written = changes.where(is_in(CHANGE_TYPE, (INSERT, POSTIMAGE))).select(*rows.columns)
     return rows.join(changes.select(*key), list(key), "left_anti").select(*rows.columns).unionByName(written)
+
+
+def _compare(
+    old: DataFrame, new: DataFrame, key: Sequence[str], how: str, replace_if: ReplaceRule, keep: Column
+) -> DataFrame:
+    """Pair the two versions of each row as structs, null where one doesn't exist, and list those that differ."""
+    values = F.struct(*(column for column in old.columns if column not in key))
+    offered = new.select(*key, F.when(keep, values).alias("_after"))
+    pairs = offered.join(old.select(*key, values.alias("_before")), list(key), how)
+
+    before, after = F.col("_before"), F.col("_after")
+    images = F.array(
+        before.withField(CHANGE_TYPE, F.when(after.isNull(), DELETE).otherwise(PREIMAGE)),
+        after.withField(CHANGE_TYPE, F.when(before.isNull(), INSERT).otherwise(POSTIMAGE)),
+    )
+    return (
+        pairs.where((before.isNull() != after.isNull()) | replace_if(before, after))
+        .select(*key, F.explode(images).alias("_image"))
+        .where(F.col("_image").isNotNull())
+        .select(*key, "_image.*")
+        .select(*old.columns, CHANGE_TYPE)
+    )

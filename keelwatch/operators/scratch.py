@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where the loss of an executor cannot reach them."""
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -11,12 +10,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a session on a single machine may go without one, and gets a temporary folder instead.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="keelwatch-")
     if not in_use:

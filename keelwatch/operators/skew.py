@@ -3,6 +3,9 @@
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. A join against
 an aggregate on the same key doesn't qualify, and that is the commonest shape here: readings against a
 summary per machine, requests against the state of their target.
+
+This is also the only module that asks for a broadcast, and it does so only after checking the size against
+the session's `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 import re
@@ -21,8 +24,9 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 # Hot keys are counted on a sample in which a key at the limit shows up about this often.
-SAMPLED_ROWS_AT_LIMIT = 1_000
+SAMPLED_ROWS_AT_LIMIT = 100
 
+# A generous estimate of what one fixed-width field takes in a broadcast hash table.
 FIXED_FIELD_BYTES = 16
 
 
@@ -31,37 +35,40 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with too many rows, or None if there are none.
+def key_sample(rows: DataFrame) -> DataFrame:
+    """A sample that is just large enough for `hot_keys_in` to notice a key with too many rows."""
+    return rows.sample(_sampled_share(rows.sparkSession), seed=0)
+
 
-    It only chooses between two routes to the same result, so counting on a sample is enough.
+def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with too many rows, or None if a `key_sample` shows none.
+
+    The condition only chooses between two routes to the same result, so an estimate is good enough.
     """
-    limit = max_group_rows(rows.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+    spark = sample.sparkSession
     fingerprint = F.xxhash64(*keys)
     heaviest = (
-        rows.select(fingerprint.alias("fingerprint"))
-        .sample(fraction, seed=0)
-        .groupBy("fingerprint")
+        sample.groupBy(fingerprint.alias("fingerprint"))
         .count()
-        .where(F.col("count") > limit * fraction)
+        .where(F.col("count") > max_group_rows(spark) * _sampled_share(spark))
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
     return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
 
 
-def look_up(
-    facts: DataFrame, reference: Column | str, dimension: DataFrame, key: str, name: str, how: str = "left"
-) -> DataFrame:
-    """Attach the dimension row that each fact refers to as the struct `name`, null if there is none.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with too many of the rows, or None if there are none."""
+    return hot_keys_in(key_sample(rows.select(*keys)), keys)
+
 
-    Joining on a field of the struct gives the dimension a shuffle of its own even if it is an aggregate,
-    so adaptive execution can split a hot reference (null included) or broadcast a small dimension.
+def look_up(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+    """Join facts to a dimension that may be an aggregate, in a way that adaptive execution can split.
+
+    `coalesce` moves no rows here. It makes the planner forget that the dimension is already partitioned by
+    the key, so both sides get a shuffle of their own and a hot key, null included, is cut into several tasks.
     """
-    packed = dimension.select(F.struct(*dimension.columns).alias(name))
-    reference = F.col(reference) if isinstance(reference, str) else reference
-    return facts.join(packed, reference == F.col(f"{name}.{key}"), how)
+    return facts.join(dimension.coalesce(_shuffle_partitions(facts.sparkSession)), key, how)
 
 
 def narrow_to(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
@@ -80,7 +87,7 @@ def join_spread(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     is_hot = find_hot_keys(facts, keys)
     if is_hot is None:
         return facts.join(dimension, list(keys), how)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -99,6 +106,10 @@ def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_spread(facts, summary, keys, how)
 
 
+def _sampled_share(spark: SparkSession) -> float:
+    return min(1.0, SAMPLED_ROWS_AT_LIMIT / max_group_rows(spark))
+
+
 def _row_bytes(schema: T.StructType) -> Column:
     size = F.lit(FIXED_FIELD_BYTES * len(schema))
     for field in schema:
@@ -109,6 +120,10 @@ def _row_bytes(schema: T.StructType) -> Column:
     return size
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

@@ -36,7 +36,11 @@ def breaks_chain() -> Column:
 
 
 def permit_decision_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure how many hours permits wait for a decision, per unit and permit type."""
+    """Measure how many hours permits wait for a decision, per unit and permit type.
+
+    The wait runs from a permit's first request to its first approval or rejection in the audit log, in whole
+    seconds. A decided permit whose request wasn't logged is counted, but has no wait to average.
+    """
     history, permits, orders = read_tables(spark, source, STATUS_HISTORY, WORK_PERMITS, WORK_ORDERS)
     asks, decides = F.col("para_status") == "SOLICITADA", is_in("para_status", PERMIT_DECISIONS)
     second = F.unix_seconds("criado_em")
@@ -54,7 +58,12 @@ def permit_decision_time(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def time_in_status(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the workflow's bottlenecks: how many hours orders and permits stay in each status."""
+    """Find the workflow's bottlenecks: how many hours orders and permits stay in each status.
+
+    A stay lasts from the event that leads into a status to the next that leads elsewhere, so an event logged twice
+    begins none. Per kind of entity and status, the result counts ended and ongoing stays and gives the mean, exact
+    median and maximum of the ended ones.
+    """
     events = status_events(read_table(spark, source, STATUS_HISTORY))
     trails = OrderedGroups.of(events, ENTITY, EVENT_ORDER)
     followed = trails.scan(events, previous={"left": F.col("para_status")})
@@ -80,7 +89,12 @@ def time_in_status(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_transitions(spark: SparkSession, source: Source) -> DataFrame:
-    """Check the audit log against the workflows: illegal moves, broken chains and missing first events."""
+    """Check the audit log against the workflows, giving one row per event and `problema`.
+
+    - `illegal_move`: the workflow has no such move.
+    - `missing_start`: an entity's first event claims to come from some status.
+    - `broken_chain`: a later event doesn't start where the one before it ended.
+    """
     events = with_previous_status(status_events(read_table(spark, source, STATUS_HISTORY)))
     gap = F.when(F.col("status_anterior").isNull(), "missing_start").otherwise("broken_chain")
     problems = F.array(F.when(fails(is_legal_move()), "illegal_move"), F.when(breaks_chain(), gap))
@@ -91,7 +105,11 @@ def check_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_status_against_history(spark: SparkSession, source: Source) -> DataFrame:
-    """List the orders and permits whose stored status isn't the last word of the audit log."""
+    """List the orders and permits whose stored status isn't the last word of the audit log.
+
+    The `problema` is `no_history` if the log has no status for one, `no_row` if only the log knows it, and
+    otherwise `mismatch`.
+    """
     orders, permits, history = read_tables(spark, source, WORK_ORDERS, WORK_PERMITS, STATUS_HISTORY)
     stored = orders.select(F.lit(ORDER_ENTITY), "id", "status").union(
         permits.select(F.lit(PERMIT_ENTITY), "id", "status")

@@ -27,7 +27,11 @@ def timed_repairs(orders: DataFrame) -> DataFrame:
 
 
 def backlog_by_unit(spark: SparkSession, source: Source) -> DataFrame:
-    """Show each unit's open orders, how many are urgent or under way, and how many came from health scores."""
+    """Show each unit's open orders, how many are urgent or under way, and how many came from health scores.
+
+    `criticas` are the open orders of priority P1 or P2. Orders raised from health scores count whatever their
+    status.
+    """
     orders = read_table(spark, source, WORK_ORDERS)
     return orders.groupBy("unidade").agg(
         F.count_if(is_open()).alias("backlog"),
@@ -48,7 +52,11 @@ def backlog_mttr_by_equipment(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def slowest_repairs(spark: SparkSession, source: Source, *, count: int = 10) -> DataFrame:
-    """Rank the machines whose concluded orders took longest from start to end."""
+    """Rank the machines whose concluded orders took longest from start to end.
+
+    Unlike the other repair times, this `mttr` is the mean of elapsed hours, not of the downtime that people
+    recorded.
+    """
     repairs = timed_repairs(read_table(spark, source, WORK_ORDERS))
     # Whole microseconds add up exactly, so machines that tie do so on every run.
     mean_hours = F.avg(micros_between("data_inicio", "data_conclusao")) / micros(HOUR)

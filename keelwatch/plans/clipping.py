@@ -1,13 +1,14 @@
 """Signal baselines with the spikes removed by repeated sigma clipping.
 
 The series of an ordinary machine fits in an array, so it is shuffled once and clipped in place. A machine with
-too many readings for that is clipped in rounds of aggregations, in which its readings stay spread out and only
+too many readings for that is clipped by one aggregation per pass, in which its readings stay spread out and only
 the bounds of what is still kept travel.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.functions.conditions import any_of
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import join_summary, max_group_rows
 from keelwatch.plans.drift import is_baseline
@@ -20,7 +21,12 @@ SERIES = ["tag", "sinal"]
 
 
 def robust_baseline(spark: SparkSession, source: Source, *, sigmas: float = 3.0, passes: int = 10) -> DataFrame:
-    """Compute each machine's signal baselines, dropping values far from the mean until none is left to drop."""
+    """Compute each machine's signal baselines so that a few sensor spikes cannot shift them.
+
+    A pass drops, for good, the values more than `sigmas` sample deviations from the mean of those still kept. It
+    is repeated until it drops nothing, at most `passes` times. One row per machine and signal gives the numbers of
+    kept and dropped values, their clipped mean `base`, and the plain mean `base_bruta`.
+    """
     readings = usable_readings(read_table(spark, source, TELEMETRY))
     machines = readings.groupBy("tag").agg(
         F.max("leitura_em").alias("ultima_leitura"), (F.count("*") > max_group_rows(spark)).alias("is_hot")
@@ -40,10 +46,10 @@ def _clip_in_arrays(readings: DataFrame, sigmas: float, passes: int) -> DataFram
 
     def clip_again(state: Column, _: Column) -> Column:
         size = F.size(state.kept)
-        clipped = F.struct(_clip_once(state.kept, sigmas).alias("kept"), size.alias("before"))
-        return F.when(size == state.before, state).otherwise(clipped)
+        clipped = F.struct(_clip_once(state.kept, sigmas).alias("kept"), size.alias("size_before"))
+        return F.when(size == state.size_before, state).otherwise(clipped)
 
-    untouched = F.struct(F.col("values").alias("kept"), F.lit(-1).alias("before"))
+    untouched = F.struct(F.col("values").alias("kept"), F.lit(-1).alias("size_before"))
     outcome = F.aggregate(F.array_repeat(F.lit(0), passes), untouched, clip_again)
     return series.withColumn("kept", outcome["kept"]).select(
         *SERIES,
@@ -74,33 +80,41 @@ def _clip_once(values: Column, sigmas: float) -> Column:
 
 
 def _clip_spread_out(readings: DataFrame, sigmas: float, passes: int) -> DataFrame:
-    value = F.col("value")
-    values = checkpoint(readings.unpivot("tag", SIGNAL_COLUMNS, "sinal", "value").where(value.isNotNull()))
-    everything, unsettled = _describe(values, sigmas)
+    readings = checkpoint(readings.select("tag", *SIGNAL_COLUMNS))
+    summaries = [f"summary_{column}" for column in SIGNAL_COLUMNS]
+    summarised = [_summary(column, sigmas).alias(f"summary_{column}") for column in SIGNAL_COLUMNS]
+    still_kept = {
+        column: F.expr(f"if({column} BETWEEN summary_{column}.low AND summary_{column}.high, {column}, NULL)")
+        for column in SIGNAL_COLUMNS
+    }
+    unsettled = F.count_if(any_of(F.col(summary)["drops_more"] for summary in summaries))
+
+    everything, measured = checkpoint_measuring(readings.groupBy("tag").agg(*summarised), unsettled=unsettled)
     kept = everything
     for _ in range(passes):
-        if not unsettled:
+        if not measured["unsettled"]:
             break
-        bounded = join_summary(values, kept.select(*SERIES, "low", "high"), SERIES)
-        kept, unsettled = _describe(bounded.where(value.between(F.col("low"), F.col("high"))), sigmas)
-    raw = everything.select(*SERIES, F.col("mantidas").alias("total"), F.col("base").alias("base_bruta"))
-    return raw.join(kept.select(*SERIES, "mantidas", "base"), SERIES)
-
-
-def _describe(values: DataFrame, sigmas: float) -> tuple[DataFrame, int]:
-    """Per series its size, mean and the bounds of the next pass; and how many series that pass would shorten."""
-    stats = values.groupBy(*SERIES).agg(
-        F.count("*").alias("mantidas"),
-        F.avg("value").alias("base"),
-        (F.nullifzero(F.stddev_samp("value")) * sigmas).alias("reach"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
-    )
+        remaining = join_summary(readings, kept, ["tag"]).withColumns(still_kept)
+        kept, measured = checkpoint_measuring(remaining.groupBy("tag").agg(*summarised), unsettled=unsettled)
+
+    def per_series(machines: DataFrame, count: str, mean: str) -> DataFrame:
+        series = machines.toDF("tag", *SIGNAL_COLUMNS).unpivot("tag", SIGNAL_COLUMNS, "sinal", "summary")
+        return series.selectExpr(*SERIES, f"summary.count AS {count}", f"summary.mean AS {mean}")
+
+    raw = per_series(everything, "total", "base_bruta").where(F.col("total") > 0)
+    return raw.join(per_series(kept, "mantidas", "base"), SERIES)
+
+
+def _summary(column: str, sigmas: float) -> Column:
+    """An aggregate: the values' count and mean, the bounds of the next pass, and whether that would drop any."""
+    mean, lowest, highest = F.avg(column), F.min(column), F.max(column)
+    reach = F.when(lowest < highest, F.stddev_samp(column) * sigmas)
     # Never wider than what is still kept, so that a dropped value stays dropped.
-    bounds = {
-        "low": F.greatest(F.col("base") - F.col("reach"), "lowest"),
-        "high": F.least(F.col("base") + F.col("reach"), "highest"),
-    }
-    shortens = (F.col("low") > F.col("lowest")) | (F.col("high") < F.col("highest"))
-    described, measured = checkpoint_measuring(stats.withColumns(bounds), unsettled=F.count_if(shortens))
-    return described, measured["unsettled"]
+    low, high = F.greatest(mean - reach, lowest), F.least(mean + reach, highest)
+    return F.struct(
+        F.count(column).alias("count"),
+        mean.alias("mean"),
+        low.alias("low"),
+        high.alias("high"),
+        ((low > lowest) | (high < highest)).alias("drops_more"),
+    )

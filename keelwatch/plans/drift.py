@@ -4,13 +4,13 @@ Both windows hang from the machine's own last reading, so a machine that fell si
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DAY, HOUR, shift
+from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, HOUR, shift
+from keelwatch.functions.conditions import any_of, first_match
 from keelwatch.functions.numbers import relative_change, rounded
 from keelwatch.operators.reshape import one_row_each
 from keelwatch.operators.skew import join_summary
@@ -51,7 +51,8 @@ def severity(signal: Signal) -> Column:
 
 
 def is_degrading() -> Column:
-    return reduce(or_, (F.abs(drift_of(signal)) > limit for signal, limit in DRIFT_LIMITS.items()))
+    """Whether any of the watched signals has drifted beyond its limit."""
+    return any_of(F.abs(drift_of(signal)) > limit for signal, limit in DRIFT_LIMITS.items())
 
 
 def last_seen(readings: DataFrame) -> DataFrame:
@@ -81,7 +82,11 @@ def signal_drifts(readings: DataFrame, signals: Sequence[Signal] = SIGNALS) -> D
 
 
 def signal_deviation(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare every machine's last six hours with its own baseline, one row per signal."""
+    """Compare every machine's last six hours with its own baseline, one row per signal.
+
+    `desvio` is the signed drift as a fraction of the baseline, and `normalizado` its size in units of the signal's
+    sensitivity. Machines that the master doesn't know are included.
+    """
     drifts = signal_drifts(usable_readings(read_table(spark, source, TELEMETRY)))
     per_signal = one_row_each(
         {
@@ -98,7 +103,10 @@ def signal_deviation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def degrading_equipment(spark: SparkSession, source: Source) -> DataFrame:
-    """Find machines whose vibration or temperature has left its baseline, with their open orders counted."""
+    """Find machines whose vibration or temperature has left its baseline, with their open orders counted.
+
+    One drift beyond its limit, in either direction, is enough. Both drifts are given as signed percentages.
+    """
     telemetry, equipment, orders = read_tables(spark, source, TELEMETRY, EQUIPMENT, WORK_ORDERS)
     degrading = signal_drifts(usable_readings(telemetry), list(DRIFT_LIMITS)).where(is_degrading())
     return with_open_orders(degrading.join(equipment, "tag"), orders, "os_abertas").select(
@@ -115,3 +123,29 @@ def degrading_equipment(spark: SparkSession, source: Source) -> DataFrame:
 def degrading_without_order(spark: SparkSession, source: Source) -> DataFrame:
     """List the degrading machines that nobody is working on yet."""
     return degrading_equipment(spark, source).where(F.col("os_abertas") == 0).drop("os_abertas")
+
+
+def sensor_faults(
+    spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, silent_hours: int = 24
+) -> DataFrame:
+    """List the signals of the master's machines that cannot be judged, with the reason why.
+
+    Such a signal makes its machine look perfectly healthy, or leaves it with an old score, so this is the
+    instrument technician's work list. One row per machine and signal with a `problema`.
+    """
+    telemetry, equipment = read_tables(spark, source, TELEMETRY, EQUIPMENT)
+    machines = equipment.join(signal_drifts(usable_readings(telemetry)), "tag", "left")
+
+    def fault(signal: Signal) -> Column:
+        return first_match(
+            {
+                "never_reported": F.isnull("ultima_leitura"),
+                "silent": F.col("ultima_leitura") < as_of - silent_hours * HOUR,
+                "no_recent_values": F.isnull(recent_of(signal)),
+                "no_baseline": F.isnull(baseline_of(signal)),
+                "zero_baseline": F.col(baseline_of(signal)) == 0,
+            }
+        )
+
+    per_signal = one_row_each({"sinal": signal.column, "problema": fault(signal)} for signal in SIGNALS)
+    return machines.select("tag", "unidade", per_signal, "ultima_leitura").dropna(subset="problema")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import DEFAULT_AS_OF
@@ -11,9 +11,9 @@ from keelwatch.functions.lists import or_empty, sorted_list
 from keelwatch.functions.text import mentions
 from keelwatch.operators.ordering import number_rows, top_per_group
 from keelwatch.plans.backlog import with_open_orders
-from keelwatch.plans.health import current_health, risk_class
-from keelwatch.plans.telemetry import daily_means, usable_readings
-from keelwatch.schemas import EQUIPMENT, TELEMETRY, WORK_ORDERS
+from keelwatch.plans.health import health_records, risk_class
+from keelwatch.plans.telemetry import daily_trends
+from keelwatch.schemas import EQUIPMENT, WORK_ORDERS
 from keelwatch.signals import SIGNAL_COLUMNS
 from keelwatch.sources.tables import Source, read_table, read_tables
 
@@ -29,14 +29,19 @@ def equipment_health_view(
     spark: SparkSession,
     source: Source,
     *,
+    gold: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     unit: str | None = None,
     risk: str | None = None,
     term: str | None = None,
 ) -> DataFrame:
-    """Serve the machine list, worst health first and unscored machines last, with risk and open orders."""
+    """Serve the machine list, worst health first and unscored machines last, with risk and open orders.
+
+    Scores come from the store at `gold`, or are computed afresh. `risco_tela` is the screen's own colouring of the
+    score, and `atualizado_em`, the same on every row, tells how fresh the scores are.
+    """
     equipment, orders = read_tables(spark, source, EQUIPMENT, WORK_ORDERS)
-    health = current_health(spark, source, as_of)
+    health = health_records(spark, source, gold, as_of)
     machines = search_machines(equipment, term).select("tag", "nome", "unidade")
     listed = machines.join(
         health.select("tag", "health_score", "risco", "prob_falha_30d", "atualizado_em"), "tag", "left"
@@ -58,11 +63,15 @@ def equipment_health_view(
 
 
 def equipment_detail_view(
-    spark: SparkSession, source: Source, *, tag: str | None = None, order_count: int = 20
+    spark: SparkSession, source: Source, *, gold: str | None = None, tag: str | None = None, order_count: int = 20
 ) -> DataFrame:
-    """Build the detail page of every machine, or of one: master data, daily trend and newest orders."""
-    equipment, telemetry, orders = read_tables(spark, source, EQUIPMENT, TELEMETRY, WORK_ORDERS)
-    daily = daily_means(usable_readings(telemetry))
+    """Build the detail page of every machine, or of one: master data, daily trend and newest orders.
+
+    `tendencia` lists the daily means, oldest first, and `ordens` the newest orders of any status. Either is empty,
+    not null, for a machine that has none.
+    """
+    equipment, orders = read_tables(spark, source, EQUIPMENT, WORK_ORDERS)
+    daily = daily_trends(spark, source, gold)
     trends = daily.groupBy("tag").agg(sorted_list(["data", *SIGNAL_COLUMNS], by=["data"]).alias("tendencia"))
 
     shown = ["id", "numero", "status", "data_abertura"]
@@ -78,9 +87,13 @@ def equipment_detail_view(
 
 
 def fleet_composition(spark: SparkSession, source: Source) -> DataFrame:
-    """Count machines per unit and type, with the units numbered as a person would sort their names."""
+    """Count machines per unit and type, with the units numbered as a person would sort their names.
+
+    That order ignores case and accents. Machines without a unit or type form groups of their own.
+    """
     counts = read_table(spark, source, EQUIPMENT).groupBy("unidade", "tipo").agg(F.count("*").alias("equipamentos"))
-    has_unit = F.col("unidade").isNotNull()
-    # The window sees one row per unit and type, however many machines there are.
-    alphabetical = Window.partitionBy(has_unit).orderBy(F.collate("unidade", "UNICODE_CI_AI"), "unidade")
-    return counts.withColumn("posicao_unidade", F.when(has_unit, F.dense_rank().over(alphabetical)))
+    units = counts.select("unidade").dropna().distinct()
+    alphabetical = number_rows(units, [F.collate("unidade", "UNICODE_CI_AI"), "unidade"], "position")
+    return counts.join(alphabetical, "unidade", "left").select(
+        *counts.columns, F.col("position").cast("int").alias("posicao_unidade")
+    )

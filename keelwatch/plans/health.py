@@ -1,4 +1,9 @@
-"""Health scores, risk classes and diagnoses from signal drift and open corrective work."""
+"""Health scores, risk classes and diagnoses from signal drift and open corrective work.
+
+A signal's severity is the size of its drift in units of its sensitivity. A machine starts at 100 and loses points
+for its worst severity, its mean severity and each open corrective order, down to 0. Risk class and failure
+probability follow from that score, rounded to one decimal.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -15,8 +20,9 @@ from keelwatch.functions.status import is_corrective
 from keelwatch.plans.backlog import with_open_orders
 from keelwatch.plans.drift import drift_of, severity, signal_drifts
 from keelwatch.plans.telemetry import usable_readings
-from keelwatch.schemas import EQUIPMENT, TELEMETRY, WORK_ORDERS
+from keelwatch.schemas import EQUIPMENT, EQUIPMENT_HEALTH, TELEMETRY, WORK_ORDERS
 from keelwatch.signals import SIGNALS
+from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_tables
 
 # Points off a perfect 100: per unit of the worst severity, of the mean severity, and per open corrective order.
@@ -44,6 +50,7 @@ def risk_class(score: Column, floors: Mapping[str, float] = RISK_FLOORS) -> Colu
 
 
 def failure_probability(score: Column) -> Column:
+    """The chance of a failure within 30 days, as a logistic curve of the score."""
     return rounded(1 / (1 + F.exp((score - EVEN_ODDS_SCORE) / ODDS_SCALE)), 3)
 
 
@@ -90,7 +97,7 @@ def with_diagnosis(scored: DataFrame) -> DataFrame:
 
 def assess(drifts: DataFrame, equipment: DataFrame, orders: DataFrame, as_of: datetime) -> DataFrame:
     """The full health record of every machine that is in the master and has drifts."""
-    machines = drifts.join(equipment.select("tag", "nome", "unidade"), "tag")
+    machines = drifts.join(equipment.select("tag", "unidade"), "tag")
     scored = with_score(with_open_orders(machines, orders.where(is_corrective()), "os_corretivas_abertas"))
     return with_diagnosis(scored).withColumns(
         {"prob_falha_30d": failure_probability(F.col("health_score")), "atualizado_em": F.lit(as_of)}
@@ -103,8 +110,17 @@ def current_health(spark: SparkSession, source: Source, as_of: datetime = DEFAUL
     return assess(signal_drifts(usable_readings(telemetry)), equipment, orders, as_of)
 
 
+def health_records(spark: SparkSession, source: Source, gold: str | None, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The health records as kept in the store at `gold` or, without one, computed afresh from the source."""
+    return Store(spark, gold).read(EQUIPMENT_HEALTH) if gold else current_health(spark, source, as_of)
+
+
 def health_strict_missing(spark: SparkSession, source: Source) -> DataFrame:
-    """Score every machine, but give no score where a dead sensor or a short history would pass for perfect."""
+    """Score every machine, but give no score where a dead sensor or a short history would pass for perfect.
+
+    `sinais_ausentes` counts the signals that cannot be judged, and `pior_desvio` is the worst severity among the
+    others.
+    """
     telemetry, equipment, orders = read_tables(spark, source, TELEMETRY, EQUIPMENT, WORK_ORDERS)
     machines = equipment.select("tag").join(signal_drifts(usable_readings(telemetry)), "tag", "left")
     scored = with_score(with_open_orders(machines, orders.where(is_corrective()), "os_corretivas_abertas"))

@@ -1,23 +1,19 @@
 """Health scores as they stood at a series of daily cutoffs, from two passes over the readings.
 
-As the cutoff advances, a reading is first unseen, then recent, then neither, and at last part of the
-baseline for good. So three cutoff numbers say all there is to say about it, and readings that agree in them
-are summed before anything is repeated per cutoff.
+As the cutoff advances, a reading is first unseen, then recent for at most two cutoffs, then neither, and at last
+part of the baseline for good. So it is entered only where it is recent and where it joins the baseline, and a
+running total carries the baseline on from there. The cost doesn't grow with the number of cutoffs.
 """
 
-from collections.abc import Iterable, Sequence
 from datetime import datetime
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, cutoffs_before, day_of
-from keelwatch.functions.conditions import fails
+from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, cutoffs_before, day_of, shift
 from keelwatch.functions.status import ended_at, is_corrective
 from keelwatch.operators.skew import join_summary
-from keelwatch.plans.drift import baseline_of, is_baseline, is_recent, recent_of, with_drifts
+from keelwatch.plans.drift import BASELINE_AGE, RECENT_SPAN, baseline_of, recent_of, with_drifts
 from keelwatch.plans.health import with_score
 from keelwatch.plans.telemetry import usable_readings
 from keelwatch.schemas import EQUIPMENT, TELEMETRY, WORK_ORDERS
@@ -28,7 +24,11 @@ from keelwatch.sources.tables import Source, read_tables
 def health_score_history(
     spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, days: int = 14
 ) -> DataFrame:
-    """Backfill each machine's daily health score, to see when its risk changed."""
+    """Backfill each machine's daily health score, to see when its risk changed.
+
+    On each of the last days, at the time of day of `as_of`, a machine is scored from the readings measured by then
+    and the corrective orders that were open then. `risco_anterior` is its risk on the day before.
+    """
     telemetry, equipment, orders = read_tables(spark, source, TELEMETRY, EQUIPMENT, WORK_ORDERS)
     first = as_of - (days - 1) * DAY
     drifts = drifts_at_cutoffs(usable_readings(telemetry), first, days)
@@ -48,46 +48,49 @@ def health_score_history(
 
 def drifts_at_cutoffs(readings: DataFrame, first: datetime, days: int) -> DataFrame:
     """Signal drifts per machine and `cutoff`, numbered from 0, from the readings measured by then."""
-    measured_at = F.col("leitura_em")
-    readings = readings.where(measured_at <= first + (days - 1) * DAY)
-    ends = [f"end_{cutoff}" for cutoff in range(days)]
-    last_readings = readings.groupBy("tag").agg(
-        *(F.max(F.when(measured_at <= first + cutoff * DAY, measured_at)).alias(end) for cutoff, end in enumerate(ends))
-    )
-    cohorts = _cohorts(join_summary(readings, last_readings, ["tag"]), first, ends)
-
-    cutoff = F.col("cutoff")
-    seen = cohorts.withColumn("cutoff", F.explode(F.sequence("seen_from", F.lit(days - 1))))
-    in_baseline, in_recent = cutoff >= F.col("baseline_from"), cutoff < F.col("recent_until")
-    means = seen.groupBy("tag", "cutoff").agg(
-        *(_pooled_mean(signal.column, in_baseline).alias(baseline_of(signal)) for signal in SIGNALS),
-        *(_pooled_mean(signal.column, in_recent).alias(recent_of(signal)) for signal in SIGNALS),
+    is_recent = F.col("is_recent")
+    entries = _window_entries(readings.where(F.col("leitura_em") <= first + (days - 1) * DAY), first, days)
+    totals = entries.groupBy("tag", "cutoff").agg(
+        F.bool_or(is_recent).alias("reported"),
+        *(F.avg(F.when(is_recent, F.col(signal.column))).alias(recent_of(signal)) for signal in SIGNALS),
+        *(F.sum(F.when(~is_recent, F.col(column))).alias(f"sum_{column}") for column in SIGNAL_COLUMNS),
+        *(F.count(F.when(~is_recent, F.col(column))).alias(f"count_{column}") for column in SIGNAL_COLUMNS),
     )
-    return with_drifts(means)
-
-
-def _cohorts(anchored: DataFrame, first: datetime, ends: Sequence[str]) -> DataFrame:
-    """Sum the readings that enter and leave the two windows at the same cutoffs."""
-    return anchored.groupBy(
-        "tag",
-        cutoffs_before("leitura_em", first, len(ends)).alias("seen_from"),
-        _how_many(fails(~is_recent(end)) for end in ends).alias("recent_until"),
-        _how_many(fails(is_baseline(end)) for end in ends).alias("baseline_from"),
-    ).agg(
-        *(F.sum(column).alias(f"sum_{column}") for column in SIGNAL_COLUMNS),
-        *(F.count(column).alias(f"count_{column}") for column in SIGNAL_COLUMNS),
+    so_far = Window.partitionBy("tag").orderBy("cutoff")
+
+    def baseline(column: str) -> Column:
+        return F.try_divide(F.sum(f"sum_{column}").over(so_far), F.sum(f"count_{column}").over(so_far))
+
+    means = totals.withColumns({baseline_of(signal): baseline(signal.column) for signal in SIGNALS}).where("reported")
+    # Both windows hang from the last reading, so nothing moves while a machine is silent.
+    spans = with_drifts(means).withColumn("next_report", F.lead("cutoff", default=days).over(so_far))
+    return spans.withColumn("cutoff", F.explode(F.sequence("cutoff", F.col("next_report") - 1)))
+
+
+def _window_entries(readings: DataFrame, first: datetime, days: int) -> DataFrame:
+    """Each reading at the `cutoff` where it joins the baseline, and at each where it `is_recent`.
+
+    Only cutoffs by which its machine has reported anew get recent entries.
+    """
+    readings = readings.withColumn("seen_at", cutoffs_before("leitura_em", first, days))
+    reports = readings.groupBy("tag", "seen_at").agg(F.max("leitura_em").alias("last"))
+    machines = reports.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("seen_at", "last"))).alias("last"))
+
+    def if_recent(cutoff: Column) -> Column:
+        return F.when(F.try_element_at("last", cutoff) <= shift("leitura_em", RECENT_SPAN), cutoff)
+
+    comes_of_age, due_at = shift("leitura_em", BASELINE_AGE), F.col("due_at")
+    joins_baseline = F.when(F.try_element_at("last", due_at) > comes_of_age, due_at).otherwise(due_at + 1)
+    cutoffs = F.array(joins_baseline, if_recent(F.col("seen_at")), if_recent(F.col("seen_at") + 1))
+    return (
+        join_summary(readings, machines, ["tag"])
+        .withColumn("due_at", cutoffs_before(comes_of_age, first, days))
+        .select("tag", *SIGNAL_COLUMNS, F.posexplode(cutoffs).alias("entry", "cutoff"))
+        .where(F.col("cutoff") < days)
+        .withColumn("is_recent", F.col("entry") > 0)
     )
 
 
-def _how_many(conditions: Iterable[Column]) -> Column:
-    return reduce(add, (condition.cast("int") for condition in conditions))
-
-
-def _pooled_mean(column: str, included: Column) -> Column:
-    total, count = (F.sum(F.when(included, F.col(f"{part}_{column}"))) for part in ("sum", "count"))
-    return F.try_divide(total, count)
-
-
 def _open_at_cutoffs(orders: DataFrame, first: datetime, days: int) -> DataFrame:
     spans = orders.select(
         F.col("equipamento_tag").alias("tag"),

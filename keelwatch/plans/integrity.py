@@ -73,14 +73,17 @@ def find_repeats(rows: DataFrame, column: str) -> DataFrame:
 
 
 def find_orphans(rows: DataFrame, columns: Sequence[str], parent_keys: DataFrame) -> DataFrame:
-    """The non-null references in the columns that aren't among the parent's keys."""
-    references = rows.unpivot("id", list(columns), "coluna", "valor").where(F.col("valor").isNotNull())
-    orphans = references.join(parent_keys.toDF("valor"), "valor", "left_anti")
+    """The non-null values in the foreign key columns that aren't among the parent's keys."""
+    keys = rows.unpivot("id", list(columns), "coluna", "valor").where(F.col("valor").isNotNull())
+    orphans = keys.join(parent_keys.toDF("valor"), "valor", "left_anti")
     return orphans.select("coluna", "id", F.col("valor").cast("string"))
 
 
 def check_import_domains(spark: SparkSession, source: Source) -> DataFrame:
-    """Report every field of an order import that breaks a required, code, length or range rule."""
+    """Report every field of an order import that breaks a required, code, length or range rule.
+
+    One row per line and column, so that the sender can mend a file in one go before it is loaded.
+    """
     breaches = import_breaches()
     breaches["titulo"]["length"] = ~F.length("titulo").between(*codes.TITLE_LENGTH)
     breaches["horas_indisponivel"] = {"range": ~F.col("horas_indisponivel").between(0, codes.MAX_DOWNTIME_HOURS)}
@@ -111,7 +114,10 @@ def check_stored_domains(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_unique_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """Find repeated business numbers and e-mails, orders with two active permits and padlocks in two places."""
+    """Find repeated business numbers and e-mails, orders with two active permits and padlocks in two places.
+
+    One row per rule and value that several rows hold, with their number and their lowest and highest id.
+    """
     orders, permits, lockouts, people = read_tables(spark, source, WORK_ORDERS, WORK_PERMITS, LOCKOUTS, PEOPLE)
     repeats = {
         "order_numero": find_repeats(orders, "numero"),
@@ -127,10 +133,13 @@ def check_unique_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find rows that refer to a person, machine, order or permit that doesn't exist."""
+    """Find rows that refer to a person, machine, order or permit that doesn't exist.
+
+    One row per table, column and row id, with the missing value as text. Nulls pass, as they do in a database.
+    """
     equipment, people, orders, permits, lockouts, history = read_tables(spark, source, EQUIPMENT, *APPLICATION_TABLES)
     person_ids, order_ids, permit_ids = (rows.select("id") for rows in (people, orders, permits))
-    references = [
+    foreign_keys = [
         (WORK_ORDERS, orders, ["solicitante_id", "responsavel_id"], person_ids),
         (WORK_ORDERS, orders, ["equipamento_tag"], equipment.select("tag")),
         (WORK_PERMITS, permits, ["solicitante_id", "aprovador_id"], person_ids),
@@ -141,7 +150,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         (STATUS_HISTORY, history.where(F.col("entidade") == codes.ORDER_ENTITY), ["entidade_id"], order_ids),
         (STATUS_HISTORY, history.where(F.col("entidade") == codes.PERMIT_ENTITY), ["entidade_id"], permit_ids),
     ]
-    return union_all(_from_table(table, find_orphans(*reference)) for table, *reference in references)
+    return union_all(_from_table(table, find_orphans(*foreign_key)) for table, *foreign_key in foreign_keys)
 
 
 def table_inventory(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,7 +14,8 @@ from keelwatch.functions.status import is_open, needs_lockout
 from keelwatch.functions.text import mentions
 from keelwatch.operators.ordering import OrderedGroups, first_per_group, top, top_per_group
 from keelwatch.operators.scratch import checkpoint
-from keelwatch.operators.skew import narrow_to
+from keelwatch.operators.skew import hot_keys_in, key_sample, narrow_to
+from keelwatch.plans.audit import ENTITY, EVENT_ORDER
 from keelwatch.plans.people import with_name
 from keelwatch.schemas import APP_REQUESTS, EQUIPMENT, LOCKOUTS, PEOPLE, STATUS_HISTORY, WORK_ORDERS, WORK_PERMITS
 from keelwatch.sources.tables import Source, read_table, read_tables
@@ -40,7 +41,11 @@ def with_permit_in_progress(orders: DataFrame, permits: DataFrame, at_most: int
 
 
 def order_serving_view(spark: SparkSession, source: Source) -> DataFrame:
-    """Serve every order with its people, its machine's name and its permit in progress."""
+    """Serve every order with its people, its machine's name and its permit in progress.
+
+    An order whose requester is unknown isn't shown. Should it have several permits in progress, `pt_ativa` is the
+    newest; without any it is null.
+    """
     orders, people, equipment, permits = read_tables(spark, source, WORK_ORDERS, PEOPLE, EQUIPMENT, WORK_PERMITS)
     machines = equipment.select(F.col("tag").alias("equipamento_tag"), F.col("nome").alias("equipamento_nome"))
     named = with_name(with_name(orders, people, "solicitante_id", "inner"), people, "responsavel_id")
@@ -63,7 +68,9 @@ def order_list_page(
 ) -> DataFrame:
     """Return one page of the order list, newest first, with the number of all matches and of pages.
 
-    The page is cut before anything is joined, so names and permits are looked up for its rows alone.
+    A filter that is None doesn't restrict. The term is looked for in number, title and tag, in any case and with
+    SQL's wildcards. The page is cut before anything is joined, so names and permits are looked up for its rows
+    alone.
     """
     orders, people, permits = read_tables(spark, source, WORK_ORDERS, PEOPLE, WORK_PERMITS)
     matches = orders.where(equals_given(status=status, unidade=unit, prioridade=priority, equipamento_tag=tag))
@@ -88,7 +95,10 @@ def order_list_page(
 def order_title_search(
     spark: SparkSession, source: Source, *, terms: Sequence[str] = COMMON_TERMS, count: int = 50
 ) -> DataFrame:
-    """Find the newest orders whose title mentions each of the terms, in one pass for all of them."""
+    """Find the newest orders whose title mentions each of the terms, in one pass for all of them.
+
+    A term matches anywhere in a title and in any case, but only with the same accents.
+    """
     shown = ["id", "numero", "titulo", "data_abertura"]
     found = F.array(*(F.when(mentions(["titulo"], term), term) for term in dict.fromkeys(terms)))
     hits = read_table(spark, source, WORK_ORDERS).select(F.explode(found).alias("termo"), *shown)
@@ -117,13 +127,19 @@ def order_lookup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def order_timeline(spark: SparkSession, source: Source, *, order_id: int | None = None) -> DataFrame:
-    """Merge the audit events of every order, or of one, with those of its permits into a numbered timeline."""
+    """Merge the audit events of every order, or of one, with those of its permits into a numbered timeline.
+
+    Padlock entries are included. Events of orders and permits that no longer exist aren't.
+    """
     orders, permits, history, people = read_tables(spark, source, WORK_ORDERS, WORK_PERMITS, STATUS_HISTORY, PEOPLE)
     wanted = orders.where(equals_given(id=order_id)).select(F.col("id").alias("ordem_id"))
     own = wanted.select(F.lit(ORDER_ENTITY).alias("entidade"), F.col("ordem_id").alias("entidade_id"), "ordem_id")
     of_permits = permits.join(wanted, "ordem_id", "left_semi").select(F.lit(PERMIT_ENTITY), "id", "ordem_id")
-    events = history.drop("comentario").join(own.union(of_permits), ["entidade", "entidade_id"])
-    numbered = OrderedGroups.of(events, ["ordem_id"], ["criado_em", "id"]).positions(events)
+    owners = own.union(of_permits)
+    # Sampling ahead of the join spares shuffling the whole log just to find the hot orders.
+    is_hot = hot_keys_in(key_sample(history.select(*ENTITY)).join(owners, ENTITY), ["ordem_id"])
+    events = history.drop("comentario").join(owners, ENTITY)
+    numbered = OrderedGroups(["ordem_id"], EVENT_ORDER, is_hot).positions(events)
     return with_name(numbered, people, "usuario_id").select(
         F.col("id").alias("evento_id"),
         "ordem_id",
@@ -138,7 +154,11 @@ def order_timeline(spark: SparkSession, source: Source, *, order_id: int | None
 
 
 def order_detail_view(spark: SparkSession, source: Source, *, order_id: int | None = None) -> DataFrame:
-    """Build the record of every order, or of one, with its permits and their lockouts nested inside."""
+    """Build the record of every order, or of one, with its permits and their lockouts nested inside.
+
+    Permits are listed newest first and lockouts oldest first. A record is one row, so it must fit in memory;
+    `order_timeline` and `permit_serving_view` tell the same in flat rows.
+    """
     orders, permits, lockouts, people = read_tables(spark, source, WORK_ORDERS, WORK_PERMITS, LOCKOUTS, PEOPLE)
     lockout_fields = ["id", "cadeado_numero", "aplicado_por_nome", "removido_em"]
     lockouts_by_permit = (

@@ -12,9 +12,10 @@ from keelwatch.functions.conditions import band, is_in, position_in
 from keelwatch.functions.status import is_concluded, is_open
 from keelwatch.operators.ordering import first_per_group, top
 from keelwatch.operators.reshape import one_row_each, union_all
-from keelwatch.plans.health import current_health
+from keelwatch.plans.health import health_records
 from keelwatch.plans.kpis import unit_kpi_history
-from keelwatch.schemas import WORK_ORDERS, WORK_PERMITS
+from keelwatch.schemas import EQUIPMENT, UNIT_KPIS, WORK_ORDERS, WORK_PERMITS
+from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table, read_tables
 
 LOCAL_ZONE = "America/Sao_Paulo"
@@ -33,7 +34,11 @@ LIVE_COUNTERS = (
 
 
 def panel_live_counts(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Give the dashboard's six live counters in one row, from one pass over orders and one over permits."""
+    """Give the dashboard's six live counters in one row, from one pass over orders and one over permits.
+
+    They count the open, running and P1 orders, those concluded in the last week, the permits that await a decision,
+    and the permits that are approved or running.
+    """
     orders, permits = read_tables(spark, source, WORK_ORDERS, WORK_PERMITS)
     just_concluded = is_concluded() & (F.col("data_conclusao") > as_of - 7 * DAY)
     order_flags = orders.where(is_open() | just_concluded).select(
@@ -75,25 +80,36 @@ def unit_cards(kpis: DataFrame) -> DataFrame:
     )
 
 
-def panel_unit_cards(spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Show each unit's latest KPIs with an availability band. Only the last day of the history is needed."""
-    return unit_cards(unit_kpi_history(spark, source, as_of=as_of, days=1))
+def panel_unit_cards(
+    spark: SparkSession, source: Source, *, gold: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Show each unit's latest KPIs, with its availability banded as good, warning or bad.
+
+    The KPIs come from the store at `gold`. Without one, only the last day of the history is computed.
+    """
+    kpis = Store(spark, gold).read(UNIT_KPIS) if gold else unit_kpi_history(spark, source, as_of=as_of, days=1)
+    return unit_cards(kpis)
 
 
 def worst_machines(health: DataFrame, count: int = 5) -> DataFrame:
     return top(health, ["health_score", "tag"], count)
 
 
-def panel_worst_equipment(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
-    """Show the machines in the worst health."""
-    columns = ["tag", "nome", "unidade", "health_score", "risco", "principal_sinal"]
-    return worst_machines(current_health(spark, source).select(*columns), count).select("posicao", *columns)
+def panel_worst_equipment(spark: SparkSession, source: Source, *, gold: str | None = None, count: int = 5) -> DataFrame:
+    """Show the scored machines in the worst health, with the signal that is most to blame."""
+    verdict = ["health_score", "risco", "principal_sinal"]
+    worst = worst_machines(health_records(spark, source, gold).select("tag", *verdict), count)
+    named = worst.join(read_table(spark, source, EQUIPMENT), "tag", "left")
+    return named.select("posicao", "tag", "nome", "unidade", *verdict)
 
 
 def orders_opened_closed_daily(
     spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, days: int = 30, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Count the orders opened and ended on each of the last local days, quiet days included."""
+    """Count the orders opened and ended on each of the last days, quiet days included.
+
+    Days are calendar days in `zone`, where the crews work, whatever the session's time zone.
+    """
     last = as_of.astimezone(ZoneInfo(zone)).date()
     first = last - (days - 1) * DAY
     # No zone is a day ahead of UTC, and a bound on the raw columns reaches the scan.

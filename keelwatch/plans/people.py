@@ -17,14 +17,17 @@ def active_in_role(people: DataFrame, role: str) -> DataFrame:
     return people.where(F.col("ativo") & (F.col("papel") == role))
 
 
-def with_name(rows: DataFrame, people: DataFrame, reference: str, how: str = "left") -> DataFrame:
+def with_name(rows: DataFrame, people: DataFrame, column: str, how: str = "left") -> DataFrame:
     """Add the name of the person that a column refers to: `solicitante_id` gives `solicitante_nome`."""
-    name = f"{reference.removesuffix('_id')}_nome"
-    return rows.join(people.select(F.col("id").alias(reference), F.col("nome").alias(name)), reference, how)
+    name = f"{column.removesuffix('_id')}_nome"
+    return rows.join(people.select(F.col("id").alias(column), F.col("nome").alias(name)), column, how)
 
 
 def people_workload(spark: SparkSession, source: Source) -> DataFrame:
-    """List active people by role and name, with the open orders and active permits that each one carries."""
+    """List active people by role and name, with the open work that each one carries.
+
+    That is the open orders that they asked for, those assigned to them, and the active permits that they approved.
+    """
     people, orders, permits = read_tables(spark, source, PEOPLE, WORK_ORDERS, WORK_PERMITS)
     order_duties = {"os_solicitadas": "solicitante_id", "os_atribuidas": "responsavel_id"}
     permit_duty = "pts_aprovadas_ativas"
@@ -57,8 +60,8 @@ def assign_technician(spark: SparkSession, source: Source, *, seed: int = 0) ->
     crews = technicians.groupBy("unidade").count()
 
     waiting = orders.where(is_open() & F.col("responsavel_id").isNull()).select("id", "unidade")
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.col("crew.count")) + 1
-    drawn = look_up(waiting, "unidade", crews, "unidade", "crew").withColumn("posicao", draw)
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.col("count")) + 1
+    drawn = look_up(waiting, crews, "unidade").withColumn("posicao", draw)
     return drawn.join(roster, ["unidade", "posicao"], "left").select(
-        "id", "unidade", F.zeroifnull("crew.count").alias("candidatos"), "tecnico_id"
+        "id", "unidade", F.zeroifnull("count").alias("candidatos"), "tecnico_id"
     )

@@ -11,6 +11,7 @@ from keelwatch.functions.conditions import equals_given, first_match, is_in
 from keelwatch.functions.status import is_locked, needs_lockout
 from keelwatch.functions.text import json_strings, mentions
 from keelwatch.operators.ordering import OrderedGroups, top, top_per_group
+from keelwatch.operators.scratch import checkpoint_measuring
 from keelwatch.plans.people import with_name
 from keelwatch.schemas import LOCKOUTS, PEOPLE, WORK_ORDERS, WORK_PERMITS
 from keelwatch.sources.tables import Source, read_table, read_tables
@@ -43,6 +44,32 @@ def with_active_lockouts(permits: DataFrame, lockouts: DataFrame) -> DataFrame:
     return permits.join(counts, "id", "left").fillna(0, ["bloqueios_ativos"])
 
 
+def permit_serving_view(spark: SparkSession, source: Source, *, permit_id: int | None = None) -> DataFrame:
+    """Serve every permit, or one, as its card shows it: order, people, hazards as a list and padlocks still on.
+
+    As on all permit screens, a permit whose order or requester is missing isn't shown.
+    """
+    permits, orders, lockouts, people = read_tables(spark, source, WORK_PERMITS, WORK_ORDERS, LOCKOUTS, PEOPLE)
+    described = with_order(with_active_lockouts(permits.where(equals_given(id=permit_id)), lockouts), orders)
+    return with_name(with_name(described, people, "solicitante_id", "inner"), people, "aprovador_id").select(
+        "id",
+        "numero",
+        "tipo",
+        "status",
+        "ordem_numero",
+        "ordem_titulo",
+        "equipamento_tag",
+        "unidade",
+        "solicitante_nome",
+        "aprovador_nome",
+        F.coalesce(json_strings("riscos"), F.array()).alias("riscos"),
+        "medidas_controle",
+        "validade_fim",
+        needs_lockout().alias("requer_loto"),
+        "bloqueios_ativos",
+    )
+
+
 def permit_list_recent(
     spark: SparkSession,
     source: Source,
@@ -74,9 +101,10 @@ def permit_search(spark: SparkSession, source: Source, *, term: str = " 100% ")
 
 
 def permit_board(spark: SparkSession, source: Source, *, finished_count: int = 12) -> DataFrame:
-    """Lay out each unit's permit board.
+    """Lay out each unit's permit board: one row per card, with its column and its position there.
 
-    Waiting permits queue oldest first, running ones by expiry, and only the latest finished ones are shown.
+    Waiting permits queue oldest first and running ones by expiry. Of the finished ones only the latest are shown,
+    but `total_coluna` counts them all.
     """
     permits, orders = read_tables(spark, source, WORK_PERMITS, WORK_ORDERS)
     moment = (
@@ -88,10 +116,12 @@ def permit_board(spark: SparkSession, source: Source, *, finished_count: int = 1
     cards = with_order(permits, orders).select(
         "id", "unidade", "numero", "status", column.alias("coluna"), moment.alias("moment")
     )
+    is_live = is_in("status", PERMIT_IN_PROGRESS)
+    cards, measured = checkpoint_measuring(cards, live=F.count_if(is_live))
     lane = ["unidade", "coluna"]
 
-    live = cards.where(is_in("status", PERMIT_IN_PROGRESS))
-    queues = OrderedGroups.of(live, lane, [F.asc_nulls_first("moment"), F.desc("id")])
+    live = cards.where(is_live)
+    queues = OrderedGroups.of(live, lane, [F.asc_nulls_first("moment"), F.desc("id")], at_most=measured["live"])
     queued = queues.positions(live, size="total_coluna")
 
     finished = cards.where(is_in("status", PERMIT_FINAL))
@@ -111,7 +141,11 @@ def permit_expiry(spark: SparkSession, source: Source, *, as_of: datetime = DEFA
 
 
 def lockout_gate(spark: SparkSession, source: Source) -> DataFrame:
-    """Flag active permits that lack a required padlock, and ended ones that still carry a padlock."""
+    """Count the padlocks on under every permit that is active or still has one, and flag the unsafe cases.
+
+    `falta_loto` marks a permit that needs a padlock and has none, `cadeado_esquecido` one that ended with a padlock
+    on.
+    """
     permits, lockouts = read_tables(spark, source, WORK_PERMITS, LOCKOUTS)
     has_padlock = F.col("bloqueios_ativos") > 0
     watched = with_active_lockouts(permits, lockouts).where(is_in("status", PERMIT_ACTIVE) | has_padlock)
@@ -127,7 +161,8 @@ def lockout_gate(spark: SparkSession, source: Source) -> DataFrame:
 def permit_hazard_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Count the permits, and the rejected ones, that name each hazard, per permit type.
 
-    Hazard lists repeat a lot, so permits are counted per list first and each list is parsed only once.
+    A permit whose hazard list is empty or unreadable counts under a null hazard. Lists repeat a lot, so permits are
+    counted per list first and each list is parsed only once.
     """
     permits = read_table(spark, source, WORK_PERMITS)
     lists = permits.groupBy("tipo", "riscos").agg(

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import MINUTE, window_start
+from keelwatch.functions.clock import MINUTE, SECOND, micros, micros_between, shift, window_start
 from keelwatch.functions.numbers import finite, rounded
-from keelwatch.operators.ordering import top
+from keelwatch.operators.ordering import number_rows, top
 from keelwatch.operators.quantiles import locate_values, median, percentile_by_rank
+from keelwatch.operators.scratch import checkpoint
+from keelwatch.operators.skew import join_summary
 from keelwatch.schemas import QUERY_LATENCY
 from keelwatch.sources.tables import Source, read_table
 
@@ -31,7 +33,11 @@ def latency_histogram(log: DataFrame, groups: Sequence[Column | str]) -> DataFra
 
 
 def read_load_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarise a load test per query: runs, errors, mean, median and exact p50 and p95."""
+    """Summarise a load test per query: runs, errors, mean, median and exact p50 and p95.
+
+    The percentiles are measured values, picked by rank, so p50 can differ from the median of an even number of
+    samples.
+    """
     histogram = latency_histogram(read_table(spark, source, QUERY_LATENCY), ["consulta"])
     mean = F.try_divide(F.sum(F.col("ms") * F.col("amostras")), F.sum("amostras"))
     durations = locate_values(histogram, ["consulta"], "ms", "amostras")
@@ -45,6 +51,47 @@ def read_load_report(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def read_load_runs(spark: SparkSession, source: Source, *, pause_minutes: int = 5) -> DataFrame:
+    """Tell the runs in a load test's log apart and give each one's throughput, errors and exact p50 and p95.
+
+    A run ends where `pause_minutes` whole minutes pass without a query. Only the distinct minutes are put in
+    sequence to find those pauses, never the queries themselves.
+    """
+    log = read_table(spark, source, QUERY_LATENCY).withColumn("minute", window_start("ts", MINUTE))
+    activity = checkpoint(log.groupBy("minute", "conexao").agg(F.min("ts").alias("first"), F.max("ts").alias("last")))
+    runs = _runs_of(activity.select("minute").distinct(), pause_minutes)
+
+    spans = (
+        activity.join(runs, "minute")
+        .groupBy("run")
+        .agg(F.min("first").alias("inicio"), F.max("last").alias("fim"), F.count_distinct("conexao").alias("conexoes"))
+    )
+    histogram = latency_histogram(join_summary(log, runs, ["minute"]), ["run"])
+    totals = (
+        locate_values(histogram, ["run"], "ms", "amostras")
+        .groupBy("run")
+        .agg(
+            F.sum("amostras").alias("execucoes"),
+            F.sum("erros").alias("erros"),
+            percentile_by_rank(50).alias("p50_ms"),
+            percentile_by_rank(95).alias("p95_ms"),
+        )
+    )
+    rate = F.try_divide("execucoes", micros_between("inicio", "fim") / micros(SECOND)).alias("consultas_por_s")
+    return spans.join(totals, "run").select("inicio", "fim", "conexoes", "execucoes", "erros", rate, "p50_ms", "p95_ms")
+
+
+def _runs_of(minutes: DataFrame, pause_minutes: int) -> DataFrame:
+    """Label busy minutes, and the quiet ones that don't yet make a pause, with their `run`.
+
+    Among consecutive minutes, the minute less its rank is constant, and it jumps at every gap.
+    """
+    step = F.explode(F.sequence(F.lit(0), F.lit(pause_minutes - 1)))
+    covered = minutes.withColumn("step", step).select(shift("minute", MINUTE, F.col("step")).alias("minute")).distinct()
+    ranked = number_rows(covered, ["minute"], "rank")
+    return ranked.select("minute", shift("minute", -MINUTE, F.col("rank")).alias("run"))
+
+
 def latency_percentiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate p50 and p95 per query and minute in one pass; a null minute stands for the whole log."""
     log = read_table(spark, source, QUERY_LATENCY).where(F.col("ok") & sample_ms().isNotNull())

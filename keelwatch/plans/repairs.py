@@ -8,9 +8,10 @@ many readings costs their sum, not their product, and no total is ever subtracte
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DAY, MICROSECOND, shift, utc_date
+from keelwatch.functions.clock import DAY, MICROSECOND, MINUTE, shift, utc_date, window_start
 from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.reshape import one_row_each, union_all
+from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import join_summary
 from keelwatch.plans.backlog import timed_repairs
 from keelwatch.plans.telemetry import usable_readings
@@ -23,17 +24,23 @@ SWEEP = ["tag", "day", "direction"]
 
 
 def repair_effect(spark: SparkSession, source: Source) -> DataFrame:
-    """Check whether repairs worked: mean vibration in the day after each one, against the day before."""
+    """Check whether repairs worked: mean vibration in the day after each one, against the day before.
+
+    One row per concluded order whose machine was measured both in the 24 hours before work started and in the
+    24 hours after it ended. A `razao` below 1 means that the machine runs more smoothly than before.
+    """
     orders, telemetry = read_tables(spark, source, WORK_ORDERS, TELEMETRY)
     samples = usable_readings(telemetry).select("tag", "leitura_em", F.col(VIBRATION.column).alias("value"))
+    # Orders are kept for years and readings aren't, so most repairs are older than any reading.
+    repairs = timed_repairs(orders).where(F.col("data_inicio") > telemetry.agg(F.min("leitura_em")).scalar())
     starts = {"antes": shift("data_inicio", -DAY), "depois": shift("data_conclusao", MICROSECOND)}
-    periods = timed_repairs(orders).select(
+    periods = repairs.select(
         "id",
         F.col("equipamento_tag").alias("tag"),
         "tipo",
         one_row_each({"period": period, "start": start} for period, start in starts.items()),
     )
-    parts = day_long_totals(periods, samples.where(F.col("value").isNotNull()))
+    parts = day_long_totals(checkpoint(periods), samples.where(F.col("value").isNotNull()))
 
     def total(period: str, column: str) -> Column:
         return F.sum(F.when(F.col("period") == period, F.col(column)))
@@ -50,21 +57,22 @@ def day_long_totals(periods: DataFrame, samples: DataFrame) -> DataFrame:
     """The `sum` and `count` of a machine's samples in the 24 hours from `start`, in up to two parts per period."""
     edges = {BACKWARDS: F.col("start"), FORWARDS: shift("start", DAY)}
     probes = periods.select(
-        "*",
-        one_row_each(
-            {"day": utc_date(edge), "direction": direction, "at": F.unix_micros(edge) * direction}
-            for direction, edge in edges.items()
-        ),
-    ).drop("start")
-    sweeps = probes.select(*SWEEP).distinct()
-    swept = join_summary(samples.withColumn("day", utc_date("leitura_em")), sweeps, ["tag", "day"]).select(
-        *SWEEP, (F.unix_micros("leitura_em") * F.col("direction")).alias("at"), "value"
+        "*", one_row_each({"day": utc_date(at), "direction": direction, "at": at} for direction, at in edges.items())
     )
+    stops, measured = checkpoint_measuring(union_all([_condensed(samples, probes), probes]), rows=F.count("*"))
 
     # At an edge, a tail includes the samples of that very instant and a head leaves them out.
-    is_probe = F.col("value").isNull()
-    order = ["at", F.when(is_probe, -F.col("direction")).otherwise(0)]
-    stops = union_all([swept, probes])
-    running = {"sum": F.col("value"), "count": F.when(~is_probe, 1)}
-    totals = OrderedGroups.of(stops, SWEEP, order).scan(stops, running)
-    return totals.where(is_probe & F.col("count").isNotNull())
+    is_probe, direction = F.col("start").isNotNull(), F.col("direction")
+    order = [F.unix_micros("at") * direction, F.when(is_probe, -direction).otherwise(0)]
+    sweeps = OrderedGroups.of(stops, SWEEP, order, at_most=measured["rows"])
+    totals = sweeps.scan(stops, running={"sum": F.col("value"), "count": F.col("samples")})
+    return totals.where(is_probe & F.col("count").isNotNull()).select(*periods.columns, "sum", "count")
+
+
+def _condensed(samples: DataFrame, probes: DataFrame) -> DataFrame:
+    """The samples on the way of each sweep, added up per minute, or per instant in a minute that an edge cuts."""
+    sweeps = probes.groupBy(*SWEEP).agg(F.collect_set(window_start("at", MINUTE)).alias("cut_minutes"))
+    swept = join_summary(samples.withColumn("day", utc_date("leitura_em")), sweeps, ["tag", "day"])
+    minute = window_start("leitura_em", MINUTE)
+    at = F.when(F.array_contains("cut_minutes", minute), F.col("leitura_em")).otherwise(minute)
+    return swept.groupBy(*SWEEP, at.alias("at")).agg(F.sum("value").alias("value"), F.count("*").alias("samples"))

@@ -5,5 +5,6 @@ FROM (
     UNION ALL
     SELECT *, 'missing_start' FROM events WHERE status_anterior IS NULL AND de_status IS NOT NULL
     UNION ALL
-    SELECT *, 'broken_chain' FROM events WHERE status_anterior IS NOT NULL AND de_status IS DISTINCT FROM status_anterior
+    SELECT *, 'broken_chain' FROM events
+    WHERE status_anterior IS NOT NULL AND de_status IS DISTINCT FROM status_anterior
 )

@@ -26,4 +26,4 @@ scores AS (
     FROM severities LEFT JOIN open_then USING (tag, cutoff)
     GROUP BY tag, cutoff, orders
 )
-SELECT *, lag(risco) OVER (PARTITION BY tag ORDER BY data) AS risco_anterior FROM scores
+SELECT tag, data, health_score, risco, lag(risco) OVER (PARTITION BY tag ORDER BY data) AS risco_anterior FROM scores

@@ -8,6 +8,7 @@ waits AS (
     SELECT entidade_id, decision.second - request.second AS seconds
     FROM (FROM firsts WHERE NOT asks) decision LEFT JOIN (FROM firsts WHERE asks) request USING (entidade_id)
 )
-SELECT unidade, p.tipo, count(*) AS pts_decididas, round(sum(seconds) / (36 * count(seconds))) / 100 AS horas_ate_decisao
+SELECT unidade, p.tipo, count(*) AS pts_decididas,
+       round(sum(seconds) / (36 * count(seconds))) / 100 AS horas_ate_decisao
 FROM waits JOIN work_permits p ON p.id = entidade_id JOIN work_orders o ON o.id = ordem_id
 GROUP BY ALL

@@ -1,6 +1,6 @@
 """Sensor readings by day and by machine: trends, coverage and operating bands."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, day_of, last_days, mid
 from keelwatch.functions.numbers import finite, rounded
 from keelwatch.operators.ordering import top_per_group
 from keelwatch.operators.reshape import one_row_each
-from keelwatch.schemas import EQUIPMENT, TELEMETRY
+from keelwatch.schemas import DAILY_TELEMETRY, EQUIPMENT, TELEMETRY
 from keelwatch.signals import SIGNAL_COLUMNS, SIGNALS, VIBRATION
+from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table, read_tables
 
 BAND_LEVELS = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -35,17 +36,36 @@ def usable_readings(telemetry: DataFrame) -> DataFrame:
     return with_finite_signals(telemetry.where(has_key()))
 
 
+def measured_days(telemetry: DataFrame) -> list[date]:
+    """The UTC days on which any of the readings was measured. The calendar bounds the list, not the row count."""
+    days = telemetry.select(utc_date("leitura_em").alias("day")).dropna().distinct()
+    return sorted(row.day for row in days.collect())
+
+
+def daily_figures() -> list[Column]:
+    """The aggregates of one machine's day: the number of readings and each signal's rounded mean."""
+    means = (rounded(F.avg(signal.column), signal.daily_digits).alias(signal.column) for signal in SIGNALS)
+    return [F.count("*").alias("leituras"), *means]
+
+
 def daily_means(readings: DataFrame) -> DataFrame:
-    """Per machine and UTC day, the number of readings and each signal's rounded mean. Works on streams too."""
-    return readings.groupBy("tag", utc_date("leitura_em").alias("data")).agg(
-        F.count("*").alias("leituras"),
-        *(rounded(F.avg(signal.column), signal.daily_digits).alias(signal.column) for signal in SIGNALS),
-    )
+    """The daily figures per machine and UTC day."""
+    return readings.groupBy("tag", utc_date("leitura_em").alias("data")).agg(*daily_figures())
+
 
+def daily_trends(spark: SparkSession, source: Source, gold: str | None) -> DataFrame:
+    """The daily means as kept in the store at `gold` or, without one, computed afresh from the source."""
+    if gold:
+        return Store(spark, gold).read(DAILY_TELEMETRY)
+    return daily_means(usable_readings(read_table(spark, source, TELEMETRY)))
 
-def equipment_trend_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Summarise each machine's daily trend per signal: lowest, highest, mean and latest day."""
-    daily = daily_means(usable_readings(read_table(spark, source, TELEMETRY)))
+
+def equipment_trend_summary(spark: SparkSession, source: Source, *, gold: str | None = None) -> DataFrame:
+    """Summarise each machine's daily trend per signal: lowest, highest, mean and latest day.
+
+    Every day weighs the same, however many readings it has, and days without a value for the signal are skipped.
+    """
+    daily = daily_trends(spark, source, gold)
     values = daily.unpivot(["tag", "data"], SIGNAL_COLUMNS, "sinal", "valor").where(F.col("valor").isNotNull())
     return values.groupBy("tag", "sinal").agg(
         F.count("*").alias("dias"),
@@ -69,7 +89,11 @@ def last_readings_per_machine(
 def telemetry_coverage(
     spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, days: int = 30
 ) -> DataFrame:
-    """Show for every machine and day how many instants were measured, how many twice, and how long it was silent."""
+    """Lay every machine of the master against each of the last days, to show missing and repeated telemetry.
+
+    `instantes` counts the distinct times measured, `repetidas` the rows beyond one per time, and `dias_sem_dados`
+    the silent days in a row that end on this one.
+    """
     telemetry, equipment = read_tables(spark, source, TELEMETRY, EQUIPMENT)
     last = day_of(as_of)
     eve = last - days * DAY

@@ -1,4 +1,4 @@
-"""Declared layouts of the input tables. Jobs declare the tables that they write beside their code."""
+"""Declared layouts of the input and gold tables. A table that only one job writes is declared beside that job."""
 
 from dataclasses import dataclass, replace
 
@@ -24,11 +24,15 @@ def optional(name: str, data_type: T.DataType, comment: str) -> T.StructField:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, primary key (empty for a plain log) and commented columns."""
+    """A table's name, primary key (empty for a plain log) and commented columns.
+
+    A large table can be `dated_by` a timestamp column: a store then partitions its files by that column's UTC day.
+    """
 
     name: str
     key: list[str]
     fields: list[T.StructField]
+    dated_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -69,6 +73,7 @@ TELEMETRY = Table(
         *SIGNAL_FIELDS,
         required("recebido_em", TIMESTAMP, "When the reading landed"),
     ],
+    dated_by="leitura_em",
 )
 
 EQUIPMENT = Table(
@@ -268,7 +273,46 @@ QUERY_LATENCY = Table(
     ],
 )
 
+DAILY_TELEMETRY = Table(
+    "daily_telemetry",
+    ["tag", "data"],
+    [required("tag", STRING, "Machine"), required("data", DATE, "UTC day of the readings"), *SIGNAL_FIELDS],
+)
+
+EQUIPMENT_HEALTH = Table(
+    "equipment_health",
+    ["tag"],
+    [
+        required("tag", STRING, "Machine"),
+        optional("unidade", STRING, "Unit of the machine"),
+        required("health_score", DOUBLE, "0 to 100, where 100 is healthy"),
+        required("risco", STRING, "BAIXO, MEDIO, ALTO or CRITICO"),
+        required("prob_falha_30d", DOUBLE, "Probability of a failure within 30 days"),
+        optional("principal_sinal", STRING, "The worst signal, in words"),
+        optional("recomendacao", STRING, "What to inspect"),
+        required("os_corretivas_abertas", LONG, "Open corrective orders"),
+        required("ultima_leitura", TIMESTAMP, "Latest reading"),
+        required("atualizado_em", TIMESTAMP, "When the score was computed"),
+    ],
+)
+
+UNIT_KPIS = Table(
+    "unit_kpis",
+    ["unidade", "data_referencia"],
+    [
+        required("unidade", STRING, "Unit"),
+        required("data_referencia", DATE, "UTC day of the run"),
+        required("disponibilidade_pct", DOUBLE, "Share of machine hours without downtime over 30 days, percent"),
+        optional("mttr_horas", DOUBLE, "Mean downtime of the corrective orders concluded in 30 days"),
+        required("backlog_os", LONG, "Open orders"),
+        required("equipamentos_risco_alto", LONG, "Machines at high or critical risk"),
+        optional("health_score_medio", DOUBLE, "Mean health score"),
+        required("atualizado_em", TIMESTAMP, "When the KPIs were computed"),
+    ],
+)
+
 LAKE_TABLES = (TELEMETRY, EQUIPMENT)
 APPLICATION_TABLES = (PEOPLE, WORK_ORDERS, WORK_PERMITS, LOCKOUTS, STATUS_HISTORY)
 FEED_TABLES = (EQUIPMENT_CSV, EQUIPMENT_CHANGES, ORDER_IMPORTS, APP_REQUESTS, QUERY_LATENCY)
 INPUT_TABLES = (*LAKE_TABLES, *APPLICATION_TABLES, *FEED_TABLES)
+GOLD_TABLES = (DAILY_TELEMETRY, EQUIPMENT_HEALTH, UNIT_KPIS)

@@ -35,9 +35,9 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     text = F.col("texto")
     header = rf'\A("?){table.columns[0]}\1(,|\z)'
     as_text = ", ".join(f"{column} string" for column in table.columns)
+    parts = {"_fields": F.from_csv(text, as_text, DIALECT), "_bare": F.regexp_replace(text, QUOTED_FIELD, "_")}
     # Through a generator, so that later filters aren't pushed down as further parses of the same line.
-    parts = one_row_each([{"_fields": F.from_csv(text, as_text, DIALECT), "_bare": F.regexp_replace(text, QUOTED_FIELD, "_")}])
-    split = lines.where((text != "") & ~text.rlike(header)).select("linha", "texto", parts)
+    split = lines.where((text != "") & ~text.rlike(header)).select("linha", "texto", one_row_each([parts]))
 
     typed = {field.name: _typed(F.col("_fields")[field.name], field.dataType) for field in table.fields}
     unreadable = {

@@ -1,26 +1,36 @@
 """Parquet tables that change together or not at all, and remember what changed.
 
-Plain Parquet has no MERGE and no transactions. So every write goes to a fresh folder, and one manifest,
-published last, makes the folders part of their tables. A job that stops halfway leaves only files that no
-reader sees. A merge writes just the rows that it changes, and that folder doubles as the change feed.
+The jobs need merges, change feeds and commits across tables, and plain Parquet has none of them. So every write
+is an ordinary Spark write to a fresh folder, and one manifest, published last, makes the folders part of their
+tables. A job that stops halfway leaves only files that no reader sees. A merge writes just the rows that it
+changes, and that folder doubles as the change feed. No file is ever modified or removed.
+
+    store = Store(spark, "hdfs:///maintenance/lake")
+    with store.transaction() as transaction:
+        transaction.merge(WORK_ORDERS, orders)
+        transaction.append(STATUS_HISTORY, events)
+    store.read(WORK_ORDERS)
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keelwatch.functions.clock import falls_on, utc_date
 from keelwatch.operators.changes import (
     CHANGE_TYPE,
     COMMIT_VERSION,
     DELETE,
     INSERT,
+    POSTIMAGE,
     ReplaceRule,
     any_difference,
     apply_changes,
@@ -28,19 +38,22 @@ from keelwatch.operators.changes import (
     merge_changes,
     net_changes,
 )
+from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import new_folder
-from keelwatch.schemas import Table
+from keelwatch.schemas import DATE, LONG, STRING, Table
 from keelwatch.sources.files import Files
 from keelwatch.sources.manifest import Manifest, TableState
 
+# Files lie in `<table>/write_id=<id>`, and those of a dated table one level down, in `utc_day=<date>`.
+WRITE_ID = "write_id"
+UTC_DAY = "utc_day"
+
 # A table that has collected more folders than this is compacted after the commit.
 MAX_FOLDERS = 32
 
 # Patches are worth a rewrite of the whole table once they reach this share of its bytes.
 REWRITE_SHARE = 0.25
 
-FILE_BYTES = 128 * 2**20
-
 
 class Store:
     """The tables under one folder, as of the commit that was last seen or made through this object."""
@@ -53,6 +66,7 @@ class Store:
         self.refresh()
 
     def refresh(self) -> None:
+        """Catch up with what others have committed."""
         self._manifest = Manifest.latest(self._files, self.root)
 
     def exists(self, table: Table) -> bool:
@@ -60,31 +74,42 @@ class Store:
 
     def is_blank(self, table: Table) -> bool:
         """Whether the table is absent or has never been given a row."""
-        return not self.exists(table) or not (self._state(table).snapshot or self._state(table).patches)
+        return not self.exists(table) or not self.state(table).folders
+
+    def state(self, table: Table) -> TableState:
+        if not self.exists(table):
+            raise LookupError(f"There is no table {table.name} in {self.root}")
+        return self._manifest.tables[table.name]
 
     def layout(self, table: Table) -> Table:
-        """The key and columns with which the table is stored."""
-        state = self._state(table)
-        return Table(table.name, state.key, T.StructType.fromJson(state.schema).fields)
+        """The key, columns and partitioning with which the table is stored."""
+        state = self.state(table)
+        return Table(table.name, state.key, T.StructType.fromJson(state.schema).fields, state.dated_by)
 
     def version(self, table: Table) -> int:
         """How many times the table has been written to."""
-        return self._state(table).version
+        return self.state(table).version
 
     def mark(self, name: str) -> int | None:
+        """A number that a job committed along with its rows, to remember how far it got."""
         return self._manifest.marks.get(name)
 
-    def read(self, table: Table, with_version: bool = False) -> DataFrame:
-        """The table's rows; `with_version` adds the `_commit_version` that last wrote each."""
-        state = self._state(table)
-        rows = self._scan(table, state.snapshot).drop(CHANGE_TYPE)
+    def read(self, table: Table, *, days: Collection[date] | None = None, with_version: bool = False) -> DataFrame:
+        """The table's rows, or those of some `days` of a dated table.
+
+        `with_version` adds the `_commit_version` that last wrote each row.
+        """
+        state = self.state(table)
+        rows = self._scan(table, state.snapshot, days).drop(CHANGE_TYPE)
         if state.patches:
             rows = apply_changes(rows, self._net_patches(table), state.key)
+        if days is not None:
+            rows = rows.where(falls_on(state.dated_by, days))
         return rows if with_version else rows.drop(COMMIT_VERSION)
 
     def changes(self, table: Table, after: int) -> DataFrame | None:
         """The change feed of the versions above `after`; None if it doesn't reach back that far."""
-        state = self._state(table)
+        state = self.state(table)
         skipped = len(state.feed) - (state.version - after)
         if not 0 <= skipped <= len(state.feed):
             return None
@@ -105,63 +130,73 @@ class Store:
             tables = transaction.wait()
         self._commit(tables, transaction.marks)
         for table in transaction.written:
-            state = self._state(table)
-            if len(state.snapshot) + len(state.patches) > MAX_FOLDERS:
+            if len(self.state(table).folders) > MAX_FOLDERS:
                 self.compact(table)
 
     def compact(self, table: Table) -> None:
         """Gather the table in fewer folders and files, sparing the large ones. Rows, version and feed stay."""
-        state = self._state(table)
-        sizes = {folder: self._size(folder) for folder in state.snapshot + state.patches}
+        state = self.state(table)
+        sizes = {folder: self._size(folder) for folder in state.folders}
 
-        def size(folders: list[str]) -> int:
-            return sum(map(sizes.get, folders))
+        def gathered(rows: DataFrame) -> str:
+            balanced = rows if state.dated_by else rows.hint("rebalance")
+            return self.write_folder(table.name, balanced, state.dated_by)[0]
 
-        def gathered(rows: DataFrame, folders: list[str]) -> str:
-            return self._save(table, rows.coalesce(size(folders) // FILE_BYTES + 1))
-
-        if size(state.patches) >= REWRITE_SHARE * size(state.snapshot):
-            state = replace(state, snapshot=[gathered(self.read(table, with_version=True), list(sizes))], patches=[])
+        if sum(map(sizes.get, state.patches)) >= REWRITE_SHARE * sum(map(sizes.get, state.snapshot)):
+            state = replace(state, snapshot=[gathered(self.read(table, with_version=True))], patches=[])
         elif len(state.patches) > len(state.snapshot):
-            state = replace(state, patches=[gathered(self._net_patches(table), state.patches)])
+            state = replace(state, patches=[gathered(self._net_patches(table))])
         else:
             by_size = sorted(state.snapshot, key=sizes.get, reverse=True)
             large, small = by_size[: len(by_size) // 2], by_size[len(by_size) // 2 :]
-            state = replace(state, snapshot=[*large, gathered(self._scan(table, small), small)])
+            state = replace(state, snapshot=[*large, gathered(self._scan(table, small))])
         self._commit({table.name: state}, {})
 
-    def _state(self, table: Table) -> TableState:
-        if not self.exists(table):
-            raise LookupError(f"There is no table {table.name} in {self.root}")
-        return self._manifest.tables[table.name]
+    def write_folder(self, name: str, rows: DataFrame, dated_by: str | None) -> tuple[str, int]:
+        """Write rows to a new folder of the named table and count them. No reader sees them before a commit."""
+        folder = f"{name}/{WRITE_ID}={uuid.uuid4().hex}"
+        if dated_by:
+            # Rebalancing gives a quiet day one file and a busy day as many as it needs.
+            rows = rows.withColumn(UTC_DAY, utc_date(dated_by)).hint("rebalance", UTC_DAY)
+        written = Observation()
+        writer = rows.observe(written, F.count("*").alias("rows")).write
+        writer.parquet(self._location(folder), partitionBy=UTC_DAY if dated_by else None)
+        return folder, written.get["rows"]
 
     def _location(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.root}/{folder}"
+        return folder if _is_cloned(folder) else f"{self.root}/{folder}"
 
     def _size(self, folder: str) -> int:
         location = self._location(folder)
         return Files(self.spark, location).size(location)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        fields = self.layout(table).fields
-        schema = T.StructType(list(fields)).add(CHANGE_TYPE, T.StringType()).add(COMMIT_VERSION, T.LongType())
-        rows = self.spark.read.schema(schema).parquet(*map(self._location, folders))
-        defaults = {field.name: field.metadata["default"] for field in fields if "default" in field.metadata}
-        if defaults:
-            rows = rows.fillna(defaults)
-        # The optimizer removes joins against a relation that it knows to be empty.
-        return rows if folders else rows.limit(0)
+    def _scan(self, table: Table, folders: list[str], days: Collection[date] | None = None) -> DataFrame:
+        """The rows in the folders, with their change type and version. Partitions outside `days` aren't read."""
+        layout = self.layout(table)
+        schema = T.StructType(list(layout.fields)).add(CHANGE_TYPE, STRING).add(COMMIT_VERSION, LONG)
+        dated = [folder for folder in folders if layout.dated_by and not _is_cloned(folder)]
+        plain = [folder for folder in folders if folder not in dated]
+
+        rows = self.spark.read.schema(schema).parquet(*map(self._location, plain))
+        if not plain:
+            # The optimizer removes joins and unions with a relation that it knows to be empty.
+            rows = rows.limit(0)
+        if dated:
+            partitioned = T.StructType(list(schema)).add(WRITE_ID, STRING).add(UTC_DAY, DATE)
+            reader = self.spark.read.schema(partitioned).option("basePath", self._location(table.name))
+            by_day = reader.parquet(*map(self._location, dated))
+            if days is not None:
+                by_day = by_day.where(F.col(UTC_DAY).isin(*days))
+            rows = union_all([rows, by_day.drop(WRITE_ID, UTC_DAY)])
+
+        defaults = {field.name: field.metadata["default"] for field in layout.fields if "default" in field.metadata}
+        return rows.fillna(defaults) if defaults else rows
 
     def _net_patches(self, table: Table) -> DataFrame:
-        state = self._state(table)
+        state = self.state(table)
         patches = self._scan(table, state.patches)
         return net_changes(patches, state.key) if len(state.patches) > 1 else patches
 
-    def _save(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows.write.parquet(self._location(folder))
-        return folder
-
     def _commit(self, tables: dict[str, TableState], marks: dict[str, int]) -> None:
         if tables or marks:
             manifest = self._manifest.followed_by(tables, marks)
@@ -170,7 +205,11 @@ class Store:
 
 
 class Transaction:
-    """Writes to a store, at most one per table. A write creates its table if that is absent."""
+    """Writes to a store, at most one per table. A write creates its table if that is absent.
+
+    Entries put into `marks` are committed with the rows. Afterwards, `row_counts` tells how many rows each
+    table's write held.
+    """
 
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
         self.store = store
@@ -187,7 +226,7 @@ class Transaction:
             self._states.setdefault(table.name, self._state(table))
 
     def clone(self, table: Table, path: str) -> None:
-        """Start the table from existing Parquet files without copying them. They are never modified."""
+        """Start the table from existing Parquet files without copying them. They must stay as they are."""
         self._states[table.name] = self._state(table).replaced(Files(self.store.spark, path).qualified(path))
 
     def add_column(self, table: Table, field: T.StructField, default: bool | int | float | str) -> None:
@@ -200,22 +239,26 @@ class Transaction:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows, key and columns."""
-        self._states[table.name] = replace(self._state(table), schema=table.schema.jsonValue(), key=table.key)
+        self._states[table.name] = replace(_declared(table), version=self._state(table).version)
         self._start(table, as_changes(rows, INSERT), TableState.replaced)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys, if the table has any, are known to be new."""
         self._start(table, as_changes(rows, INSERT), TableState.appended)
 
-    def append_new(self, table: Table, rows: DataFrame, within: Column | None = None) -> None:
+    def append_new(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Add those of the rows, one per key, whose key isn't stored yet.
 
-        `within` is a condition on the key that all of the rows meet. It spares reading the rest of the table.
+        For a table that is dated by a key column, naming the `days` of the rows spares reading all others.
         """
         if not self.store.is_blank(table):
-            rows = rows.join(self._stored(table, within), table.key, "left_anti")
+            rows = rows.join(self.store.read(table, days=days), table.key, "left_anti")
         self.append(table, rows)
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Let rows, one per key, take the place of whatever has their key, without reading the table."""
+        self.change(table, as_changes(rows, POSTIMAGE))
+
     def merge(
         self,
         table: Table,
@@ -224,11 +267,15 @@ class Transaction:
         keep: Column | None = None,
         within: Column | None = None,
     ) -> None:
-        """Upsert rows, one per key, writing only what changes. See `merge_changes` and `append_new`."""
+        """Upsert rows, one per key, writing only those that change something. See `merge_changes`.
+
+        `within` is a condition on the key that all of the rows meet. It spares reading the rest of the table.
+        """
         if self.store.is_blank(table):
             self.append(table, rows if keep is None else rows.where(keep))
         else:
-            self.change(table, merge_changes(self._stored(table, within), rows, table.key, replace_if, keep))
+            stored = self.store.read(table) if within is None else self.store.read(table).where(within)
+            self.change(table, merge_changes(stored, rows, table.key, replace_if, keep))
 
     def delete(self, table: Table, condition: Column) -> None:
         """Delete the rows of a keyed table for which the condition is true."""
@@ -241,40 +288,42 @@ class Transaction:
         self._start(table, feed, TableState.patched)
 
     def wait(self) -> dict[str, TableState]:
+        """Wait for all writes, and return the new state of each table."""
         return self._states | {name: write.result() for name, write in self._running.items()}
 
-    def _stored(self, table: Table, within: Column | None) -> DataFrame:
-        rows = self.store.read(table)
-        return rows if within is None else rows.where(within)
-
     def _state(self, table: Table) -> TableState:
         if table.name in self._states:
             return self._states[table.name]
-        if self.store.exists(table):
-            return self.store._state(table)
-        return TableState(table.schema.jsonValue(), table.key)
+        return self.store.state(table) if self.store.exists(table) else _declared(table)
 
     def _start(self, table: Table, feed: DataFrame, advance: Callable[[TableState, str | None], TableState]) -> None:
         if table.name in self._running:
             raise ValueError(f"{table.name} is written twice in one transaction")
         state = self._state(table)
         columns = (_conforming(field, feed.columns) for field in T.StructType.fromJson(state.schema))
-        observation = Observation()
         rows = feed.selectExpr(*columns, CHANGE_TYPE, f"{state.version + 1}L AS {COMMIT_VERSION}")
-        rows = rows.observe(observation, F.count("*").alias("rows"))
 
         @inheritable_thread_target(self.store.spark)
         def write() -> TableState:
-            folder = self.store._save(table, rows)
-            count = self.row_counts[table.name] = observation.get["rows"]
+            folder, count = self.store.write_folder(table.name, rows, state.dated_by)
+            self.row_counts[table.name] = count
             return advance(state, folder if count else None)
 
         self.written.append(table)
         self._running[table.name] = self._pool.submit(write)
 
 
+def _declared(table: Table) -> TableState:
+    return TableState(table.schema.jsonValue(), table.key, table.dated_by)
+
+
+def _is_cloned(folder: str) -> bool:
+    """The store's own folders are listed relative to its root, and cloned ones by their full URI."""
+    return ":/" in folder
+
+
 def _conforming(field: T.StructField, given: list[str]) -> str:
-    """SQL for the column in its stored type, null if it isn't given. A null that may not be fails the write."""
+    """SQL for the column in its stored type, null if it isn't given. A null in a required column fails the write."""
     offered = f"`{field.name}`" if field.name in given else "NULL"
     value = f"CAST({offered} AS {field.dataType.simpleString()})"
     if not field.nullable and "default" not in field.metadata:

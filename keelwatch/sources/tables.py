@@ -1,52 +1,72 @@
-"""Reading input tables by their declared layout."""
+"""Reading input tables by their declared layout, wherever they lie."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.schemas import INPUT_TABLES, Table
-from keelwatch.sources.files import Files
+from keelwatch.schemas import APPLICATION_TABLES, Table
+from keelwatch.sources.database import Database
 from keelwatch.sources.store import Store
 
-Source = str | PathLike | Mapping[str, DataFrame]
-"""A folder with one `<table>.parquet` file or folder per table, or DataFrames by table name."""
+Source = str | PathLike | Mapping[str, DataFrame] | Callable[[Table], DataFrame]
+"""Where a query finds its tables.
 
-
-def table_path(source: Source, table: Table) -> str | None:
-    """Where the table's Parquet files lie; None if the source isn't a folder."""
-    return None if isinstance(source, Mapping) else f"{source}/{table.name}.parquet"
+That is a folder with one `<table>.parquet` file or folder per table, DataFrames by table name, or a function that
+reads a table on demand, as `from_catalog`, `with_database` and `with_store` make.
+"""
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """The table's declared columns. Declaring them spares the job that would infer the schema."""
-    path = table_path(source, table)
-    if path is None:
-        return source[table.name].select(*table.columns)
-    return spark.read.schema(table.schema).parquet(path)
+    if path := _table_path(source, table):
+        return spark.read.schema(table.schema).parquet(path)
+    rows = source[table.name] if isinstance(source, Mapping) else source(table)
+    return rows.select(*(rows[field.name].cast(field.dataType) for field in table.fields))
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, source, table) for table in tables]
 
 
+def from_catalog(spark: SparkSession, schema: str) -> Source:
+    """The tables of one schema in the session's catalog, whatever their format."""
+    return lambda table: spark.read.table(f"{schema}.{table.name}")
+
+
+def with_database(spark: SparkSession, lake: Source, database: Database) -> Source:
+    """The application's tables read live from its database, and all others from the lake."""
+    live = {table.name for table in APPLICATION_TABLES}
+
+    def read(table: Table) -> DataFrame:
+        if table.name in live:
+            return database.read(spark, database.name_of(table))
+        return read_table(spark, lake, table)
+
+    return read
+
+
+def with_store(source: Source, store: Store) -> Source:
+    """The store's tables where it has them and the source's otherwise, to query what jobs have left."""
+    return lambda table: store.read(table) if store.exists(table) else read_table(store.spark, source, table)
+
+
 def open_store(spark: SparkSession, source: Source, target: str | None, *tables: Table) -> Store:
-    """The store at `target`. Those of the tables that it doesn't hold yet start out as the source's."""
+    """The store at `target`. Those of the tables that it doesn't hold yet start out as the source's.
+
+    Tables in a folder aren't copied: the store builds on their files, and writes only its changes.
+    """
     store = Store(spark, target)
     with store.transaction() as transaction:
         for table in tables:
             if store.exists(table):
                 continue
-            if path := table_path(source, table):
+            if path := _table_path(source, table):
                 transaction.clone(table, path)
             else:
                 transaction.replace(table, read_table(spark, source, table))
     return store
 
 
-def current_tables(store: Store, folder: str) -> Source:
-    """A source with the store's tables where it has them and the folder's otherwise, to query what jobs left."""
-    files = Files(store.spark, str(folder))
-    present = (table for table in INPUT_TABLES if files.exists(table_path(folder, table)))
-    given = {table.name: read_table(store.spark, folder, table) for table in present}
-    return given | {table.name: store.read(table) for table in INPUT_TABLES if store.exists(table)}
+def _table_path(source: Source, table: Table) -> str | None:
+    return f"{source}/{table.name}.parquet" if isinstance(source, str | PathLike) else None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keelwatch.codes import ORDER_ENTITY, URGENT_PRIORITIES
 from keelwatch.functions.conditions import fails, is_in
 from keelwatch.functions.status import is_legal_move, is_open
-from keelwatch.operators.changes import POSTIMAGE, apply_changes, as_changes, merge_changes
+from keelwatch.operators.changes import apply_changes, merge_changes
 from keelwatch.operators.scratch import checkpoint
 from keelwatch.plans.audit import ENTITY, EVENT_ORDER, breaks_chain, status_events, with_previous_status
 from keelwatch.schemas import BOOLEAN, LONG, STATUS_HISTORY, STRING, WORK_ORDERS, Table, required
@@ -49,14 +49,16 @@ LIVE_BACKLOG = Table(
 def stream_audit_validate(
     spark: SparkSession, source: Source, *, target: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
-    """Keep each order's and permit's status and its count of workflow violations up to date.
+    """Keep each order's and permit's status and its count of workflow violations up to date from the audit stream.
 
-    A late event can fall between any two earlier ones, so the events are kept in a table rather than in one
-    state entry per entity, and each batch judges anew the entities that it touches.
+    The rules are those of `check_transitions`. A late event can fall between any two earlier ones and mend or break
+    the chain, so the events are kept in a table rather than in one state entry per entity, and each batch judges
+    anew the entities that it touches. Returns the stored verdicts.
     """
     store = Store(spark, target)
     store.create(VERDICTS)
-    StreamJob(VERDICTS.name, EVENTS, "id", status_events, _revise_verdicts).run(store, source, intake)
+    job = StreamJob(VERDICTS.name, EVENTS, arrival="id", plan=status_events, step=_revise_verdicts)
+    job.run(store, source, intake)
     return store.read(VERDICTS)
 
 
@@ -69,16 +71,16 @@ def _revise_verdicts(transaction: Transaction, events: DataFrame) -> None:
         F.count_if(fails(is_legal_move())).alias("ilegais"),
         F.count_if(breaks_chain()).alias("quebras"),
     )
-    transaction.change(VERDICTS, as_changes(verdicts, POSTIMAGE))
+    transaction.upsert(VERDICTS, verdicts)
 
 
 def stream_live_backlog(
     spark: SparkSession, source: Source, *, target: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
-    """Keep live counts of open orders per unit and status from the audit stream.
+    """Keep live counts of open orders per unit and status from the audit stream, and return them.
 
-    Spark's state remembers each order's latest event. The counts are published anew after each batch from a
-    table of the open orders alone.
+    Spark's state remembers each order's latest event, so a late older one changes nothing. The counts are published
+    anew after each batch from a table of the open orders alone, and a group that has emptied disappears.
     """
     store = Store(spark, target)
     store.create(OPEN_ORDERS, LIVE_BACKLOG)
@@ -86,15 +88,16 @@ def stream_live_backlog(
     def publish(transaction: Transaction, statuses: DataFrame) -> None:
         urgent = is_in("prioridade", URGENT_PRIORITIES).alias("critica")
         orders = read_table(spark, source, WORK_ORDERS).select("id", "unidade", urgent)
-        counts = is_open() & F.col("unidade").isNotNull()
+        # An outer join, so that the batch is computed, and the state advances, even without any order.
+        touched = statuses.join(orders, "id", "left")
         before = store.read(OPEN_ORDERS)
-        changes = checkpoint(merge_changes(before, statuses.join(orders, "id", "left"), OPEN_ORDERS.key, keep=counts))
+        changes = checkpoint(merge_changes(before, touched, OPEN_ORDERS.key, keep=is_open() & F.isnotnull("unidade")))
         transaction.change(OPEN_ORDERS, changes)
         groups = apply_changes(before, changes, OPEN_ORDERS.key).groupBy(*LIVE_BACKLOG.key)
         totals = groups.agg(F.count("*").alias("ordens"), F.count_if("critica").alias("criticas"))
         transaction.replace(LIVE_BACKLOG, totals)
 
-    job = StreamJob(LIVE_BACKLOG.name, EVENTS.without("de_status"), "id", _latest_statuses, publish)
+    job = StreamJob(LIVE_BACKLOG.name, EVENTS.without("de_status"), arrival="id", plan=_latest_statuses, step=publish)
     job.run(store, source, intake)
     return store.read(LIVE_BACKLOG)
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.jobs.enrichment import run_turn, served_summary
-from keelwatch.jobs.gold import UNIT_KPIS
 from keelwatch.jobs.serving import serving_side
-from keelwatch.schemas import LONG, TELEMETRY, Table, required
+from keelwatch.schemas import GOLD_TABLES, LONG, TELEMETRY, UNIT_KPIS, Table, required
+from keelwatch.sources.database import Database
+from keelwatch.sources.database_copy import sync_to_database
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source
 from keelwatch.streaming.runner import REPLAY, Intake, StreamJob
@@ -33,7 +34,7 @@ TURN_REPORTS = Table(
 TAKE_IN_READINGS = StreamJob(
     TELEMETRY.name,
     TELEMETRY,
-    "recebido_em",
+    arrival="recebido_em",
     plan=lambda readings: readings,
     step=lambda transaction, readings: transaction.append(TELEMETRY, readings),
 )
@@ -46,11 +47,14 @@ def continuous_enrichment(
     target: str | None = None,
     intake: Intake = REPLAY,
     as_of: datetime | None = None,
+    serving_database: Database | None = None,
 ) -> DataFrame:
-    """Keep the gold tables and their serving copies fresh, turn after turn, and return the last summary.
+    """Keep the gold tables and their serving copies fresh, turn after turn, and return the last summary per unit.
 
-    A turn runs even without new readings, since orders change too. One that fails is logged and its work falls
-    to the next; only a failure of the last is raised. Without `as_of`, a live loop goes by the clock.
+    A turn takes in the new readings, refreshes the three tables, syncs their changes, also to `serving_database` if
+    there is one, and stores a summary. It runs even without new readings, since orders change too. A turn that
+    fails is logged and its work falls to the next; only a failure of the last is raised. Without `as_of`, a live
+    loop goes by the clock.
     """
     lake = Store(spark, target)
     lake.create(TELEMETRY, TURN_REPORTS)
@@ -63,6 +67,8 @@ def continuous_enrichment(
     for landing in turns:
         try:
             _turn(lake, serving, source, landing, as_of or datetime.now(UTC))
+            if serving_database:
+                sync_to_database(lake, serving_database, GOLD_TABLES)
             failure = None
         except Exception as error:
             log.exception("A turn failed; the next one takes up its work")

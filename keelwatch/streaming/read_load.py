@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import SECOND, window_start
-from keelwatch.operators.changes import POSTIMAGE, as_changes
 from keelwatch.operators.quantiles import locate_values, percentile_by_rank
 from keelwatch.operators.scratch import checkpoint
 from keelwatch.plans.read_load import latency_histogram
@@ -51,7 +50,8 @@ def stream_load_metrics(
     store = Store(spark, target)
     store.create(LOAD_METRICS)
     timings = QUERY_LATENCY.without("consulta", "conexao", "comando")
-    StreamJob(LOAD_METRICS.name, timings, "ts", _in_windows, _revise_metrics).run(store, source, intake)
+    job = StreamJob(LOAD_METRICS.name, timings, arrival="ts", plan=_in_windows, step=_revise_metrics)
+    job.run(store, source, intake)
     return store.read(LOAD_METRICS)
 
 
@@ -71,4 +71,4 @@ def _revise_metrics(transaction: Transaction, timings: DataFrame) -> None:
         F.zeroifnull(percentile_by_rank(95)).alias("p95_ms"),
         F.sum("erros").alias("erros"),
     )
-    transaction.change(LOAD_METRICS, as_changes(metrics, POSTIMAGE))
+    transaction.upsert(LOAD_METRICS, metrics)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.scratch import unique_name
+from keelwatch.operators.skew import look_up
 from keelwatch.schemas import Table
 from keelwatch.sources.files import Files
 from keelwatch.sources.store import Store, Transaction
@@ -19,13 +20,15 @@ class Intake:
     """Where a streaming job gets its rows and how long it goes on.
 
     With a `landing` folder, the job follows the Parquet files that appear there, one batch every `pause_seconds`,
-    for `duration_seconds`, which may be infinite; then it takes what is left and stops. Without one, the source's
-    recorded table is replayed in `deliveries` parts, and the job is restarted for each.
+    for `duration_seconds`, which may be infinite; then it takes what is left and stops. A backlog is worked off
+    `files_per_batch` at a time. Without a landing folder, the source's recorded table is replayed in `deliveries`
+    parts, and the job is stopped and restarted after each.
     """
 
     landing: str | None = None
     pause_seconds: float = 60
     duration_seconds: float = 0
+    files_per_batch: int = 10_000
     deliveries: int = 3
 
 
@@ -54,7 +57,9 @@ class StreamJob:
 
     def follow(self, store: Store, intake: Intake) -> None:
         """Resume from the checkpoint, which lives in the store so that the two are kept or lost together."""
-        reader = store.spark.readStream.schema(self.table.schema).option("recursiveFileLookup", True)
+        reader = store.spark.readStream.schema(self.table.schema).options(
+            recursiveFileLookup=True, maxFilesPerTrigger=intake.files_per_batch
+        )
         writer = (
             self.plan(reader.parquet(str(intake.landing)))
             .writeStream.outputMode("update")
@@ -109,4 +114,4 @@ def with_earlier_rows(store: Store, table: Table, batch: DataFrame, keys: list[s
     if store.is_blank(table):
         return batch
     candidates = store.read(table).where(F.col(keys[-1]) >= batch.agg(F.min(keys[-1])).scalar())
-    return candidates.join(batch.select(*keys).distinct(), keys, "left_semi").unionByName(batch)
+    return look_up(candidates, batch.select(*keys).distinct(), keys, "left_semi").unionByName(batch)

@@ -31,7 +31,7 @@ def stream_sync_continuous(
     job = StreamJob(
         LIVE_EQUIPMENT.name,
         EQUIPMENT_CHANGES,
-        "commit_ts",
+        arrival="commit_ts",
         plan=_deciding_changes,
         step=lambda transaction, changes: transaction.change(LIVE_EQUIPMENT, changes),
     )

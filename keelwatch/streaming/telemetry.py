@@ -1,20 +1,30 @@
 """Daily means and degradation alerts from the stream of readings.
 
-Spark's state holds the running means, and each batch writes only the groups that it touched. There is no
-watermark, because a reading must count however late it comes.
+Spark's state holds the running means, and each batch writes only the groups that it touched. By default a reading
+counts however late it comes, so the state keeps every window. `max_lateness`, such as "30 days", sets a watermark
+instead: older windows leave the state, and readings that come later still may be ignored.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DEFAULT_AS_OF, window_start
-from keelwatch.jobs.gold import DAILY_TELEMETRY
-from keelwatch.operators.changes import POSTIMAGE, as_changes
+from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, SECOND, utc_date
 from keelwatch.plans.drift import BASELINE_AGE, RECENT_SPAN, baseline_of, drift_of, is_degrading, recent_of, with_drifts
-from keelwatch.plans.telemetry import daily_means, usable_readings
-from keelwatch.schemas import DOUBLE, LONG, SIGNAL_FIELDS, STRING, TELEMETRY, TIMESTAMP, Table, optional, required
+from keelwatch.plans.telemetry import daily_figures, usable_readings
+from keelwatch.schemas import (
+    DAILY_TELEMETRY,
+    DOUBLE,
+    LONG,
+    SIGNAL_FIELDS,
+    STRING,
+    TELEMETRY,
+    TIMESTAMP,
+    Table,
+    optional,
+    required,
+)
 from keelwatch.signals import CURRENT, DRIFT_LIMITS, PRESSURE, TEMPERATURE, VIBRATION
 from keelwatch.sources.store import Store, Transaction
 from keelwatch.sources.tables import Source, read_table
@@ -50,17 +60,30 @@ ALERTS = Table(
 
 
 def stream_daily_telemetry(
-    spark: SparkSession, source: Source, *, target: str | None = None, intake: Intake = REPLAY
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    intake: Intake = REPLAY,
+    max_lateness: str | None = None,
 ) -> DataFrame:
-    """Keep daily signal means per machine up to date from a stream of readings."""
+    """Keep daily signal means per machine up to date from a stream of readings, and return the stored table.
+
+    A late reading revises its day, so the table ends like one computed from all readings at once.
+    """
     store = Store(spark, target)
     store.create(LIVE_DAILY)
+
+    def running_days(stream: DataFrame) -> DataFrame:
+        days = _machine_windows(stream, DAY, max_lateness).agg(*daily_figures())
+        return days.withColumn("data", utc_date("window.start"))
+
     job = StreamJob(
         LIVE_DAILY.name,
         READINGS,
-        "recebido_em",
-        plan=lambda stream: daily_means(usable_readings(stream)),
-        step=lambda transaction, days: transaction.change(LIVE_DAILY, as_changes(days, POSTIMAGE)),
+        arrival="recebido_em",
+        plan=running_days,
+        step=lambda transaction, days: transaction.upsert(LIVE_DAILY, days),
     )
     job.run(store, source, intake)
     return store.read(LIVE_DAILY)
@@ -73,40 +96,47 @@ def stream_degradation_alerts(
     target: str | None = None,
     intake: Intake = REPLAY,
     watch_from: datetime = DEFAULT_AS_OF - BASELINE_AGE,
+    max_lateness: str | None = None,
 ) -> DataFrame:
     """Raise an alert for each six hours in which a machine's vibration or temperature left its baseline.
 
     The baselines are learned once, from the source's readings before `watch_from`. A late reading revises its
-    window and may withdraw the alert.
+    window and may withdraw the alert. Returns the alerts that stand.
     """
     store = Store(spark, target)
     recorded = read_table(spark, source, TELEMETRY)
     is_watched = F.col("leitura_em") >= watch_from
     if not store.exists(ALERT_BASELINES):
         means = (F.avg(signal.column).alias(baseline_of(signal)) for signal in DRIFT_LIMITS)
+        baselines = usable_readings(recorded.where(~is_watched)).groupBy("tag").agg(*means)
         with store.transaction() as transaction:
-            transaction.replace(ALERT_BASELINES, usable_readings(recorded.where(~is_watched)).groupBy("tag").agg(*means))
+            transaction.replace(ALERT_BASELINES, baselines)
             transaction.create(ALERTS)
 
-    job = StreamJob(
-        ALERTS.name,
-        READINGS.without(PRESSURE.column, CURRENT.column),
-        "recebido_em",
-        plan=lambda stream: _window_means(usable_readings(stream.where(is_watched))),
-        step=_revise_alerts,
-    )
+    def running_windows(stream: DataFrame) -> DataFrame:
+        return _machine_windows(stream.where(is_watched), RECENT_SPAN, max_lateness).agg(
+            F.count("*").alias("leituras"), *(F.avg(signal.column).alias(recent_of(signal)) for signal in DRIFT_LIMITS)
+        )
+
+    watched_signals = READINGS.without(PRESSURE.column, CURRENT.column)
+    job = StreamJob(ALERTS.name, watched_signals, arrival="recebido_em", plan=running_windows, step=_revise_alerts)
     job.run(store, {TELEMETRY.name: recorded.where(is_watched)}, intake)
     return store.read(ALERTS)
 
 
-def _window_means(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("tag", window_start("leitura_em", RECENT_SPAN).alias("inicio")).agg(
-        F.count("*").alias("leituras"), *(F.avg(signal.column).alias(recent_of(signal)) for signal in DRIFT_LIMITS)
-    )
+def _machine_windows(stream: DataFrame, length: timedelta, max_lateness: str | None) -> GroupedData:
+    readings = usable_readings(stream)
+    if max_lateness:
+        readings = readings.withWatermark("leitura_em", max_lateness)
+    return readings.groupBy("tag", F.window("leitura_em", f"{length // SECOND} seconds"))
 
 
 def _revise_alerts(transaction: Transaction, windows: DataFrame) -> None:
     # An outer join, so that the batch is computed, and the state advances, even without any baseline.
     drifts = with_drifts(windows.join(transaction.store.read(ALERT_BASELINES), "tag", "left"), list(DRIFT_LIMITS))
-    shown = {"desvio_vibracao": F.col(drift_of(VIBRATION)), "desvio_temperatura": F.col(drift_of(TEMPERATURE))}
+    shown = {
+        "inicio": F.col("window.start"),
+        "desvio_vibracao": F.col(drift_of(VIBRATION)),
+        "desvio_temperatura": F.col(drift_of(TEMPERATURE)),
+    }
     transaction.merge(ALERTS, drifts.withColumns(shown), keep=is_degrading())

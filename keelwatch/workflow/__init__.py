@@ -1,5 +1,7 @@
 """The application's write rules, applied to whole queues of requests.
 
-`actions` states the rules as data. `batch` and `replay` decide which requests pass them, and `ledger` stores
-the consequences.
+A queue passes through four steps. `facts` joins each request to what is stored about its sender and its target,
+`rules` accepts or refuses it on those facts, `effects` turns the accepted ones into rows, and `ledger` commits
+the rows together with their audit events. The jobs are in `batch`, which judges one kind of request against the
+tables as they stand, and in `replay`, where every request meets what the earlier ones left.
 """

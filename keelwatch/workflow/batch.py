@@ -1,162 +1,213 @@
 """Applying one kind of request as a batch: all are judged against the tables as they stood before it.
 
-Each job stores the changed rows, their audit events and the refused requests together, and returns one row per
-request. A request that an earlier run has dealt with keeps its outcome and isn't applied again.
+Each job commits the changed rows, their audit events and the refused requests together to the store at `target`,
+and returns one row per request. Its `resultado` is `applied` or the reason for refusing it, as `rules` lists them.
+A request that an earlier run has dealt with keeps its outcome and isn't applied again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.codes import PERMIT_ENTITY
-from keelwatch.functions.status import is_locked
-from keelwatch.operators.changes import CHANGE_TYPE, POSTIMAGE
+from keelwatch import codes
+from keelwatch.functions.status import is_action, is_locked
 from keelwatch.operators.reshape import union_all
-from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
+from keelwatch.operators.scratch import checkpoint
 from keelwatch.operators.skew import look_up
-from keelwatch.schemas import LOCKOUTS, STATUS_HISTORY, WORK_ORDERS, WORK_PERMITS, Table
+from keelwatch.schemas import APP_REQUESTS, LOCKOUTS, STATUS_HISTORY, WORK_ORDERS, WORK_PERMITS, Table
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import Source
-from keelwatch.workflow import actions, ledger
-from keelwatch.workflow.actions import APPLIED, NEW_ID, Action, verdict
-from keelwatch.workflow.context import with_context
-
-
-def apply_batch(store: Store, source: Source, action: Action, only: Column | None = None) -> None:
-    """Judge the source's queued requests for one action, or `only` some of them, and commit the consequences."""
-    requests = ledger.pending_requests(store, source, [action])
-    requests = with_context(requests if only is None else requests.where(only), [action], store, source)
-    judged = requests.selectExpr("*", f"{verdict([action])} AS resultado")
-    if subject := next((need for need in ("permit", "work_order") if need in action.needs), None):
-        judged = judged.selectExpr("*", f"{subject}.status AS de_status", f"{subject}.version AS versao_atual")
-    if action.contested:
-        judged = _settle_rivals(checkpoint(judged), action)
-    judged, measured = checkpoint_measuring(judged, applied=F.count_if(F.col("resultado") == APPLIED))
-    ledger.record(store, judged, [action], measured["applied"])
-
-
-def _settle_rivals(judged: DataFrame, action: Action) -> DataFrame:
-    """Let the first passing request for each contested thing win. An aggregate finds it, however many rivals."""
-    passes = F.col("resultado") == APPLIED
-    contested = F.expr(action.contested)
-    winners = judged.where(passes).groupBy(contested.alias("contested")).agg(F.min("request_id").alias("request_id"))
-    settled = look_up(judged, contested, winners, "contested", "winner")
-    if action in actions.ORDER_CHANGES:
-        settled = settled.withColumn("versao_atual", F.col("versao_atual") + F.col("winner").isNotNull().cast("int"))
-    outrun = passes & (F.col("request_id") != F.col("winner.request_id"))
-    return settled.withColumn("resultado", F.when(outrun, action.outrun).otherwise(F.col("resultado"))).drop("winner")
-
-
-class Receipts:
-    """The stored outcomes of an action's requests: applied ones show stored rows, refused ones show nulls."""
-
-    def __init__(self, store: Store, action: Action):
+from keelwatch.sources.tables import Source, read_table
+from keelwatch.workflow import ledger
+from keelwatch.workflow.facts import with_facts
+from keelwatch.workflow.rules import is_applied, verdict
+
+# Per action, the column in which two requests of one batch must differ, and why the later one is refused if not.
+CONTESTS = {
+    **dict.fromkeys([*codes.ORDER_CHANGES, *codes.PERMIT_STEPS], ("order_id", "conflict")),
+    codes.REQUEST_PERMIT: ("order_id", "in_progress"),
+    codes.APPLY_LOCKOUT: ("cadeado_numero", "in_use"),
+    codes.REMOVE_LOCKOUT: ("bloqueio_id", "already_removed"),
+}
+
+# The column by which a request's outcome points to a row of each table.
+ID_COLUMNS = {WORK_ORDERS: "ordem_id", WORK_PERMITS: "permissao_id", LOCKOUTS: "bloqueio_id"}
+
+
+def apply_batch(store: Store, source: Source, queue: DataFrame, actions: Sequence[str]) -> None:
+    """Judge the queue's requests for actions that compete for the same thing, and commit the consequences."""
+    requests = with_facts(ledger.pending(store, queue.where(is_action(*actions))), actions, store, source)
+    judged = requests.withColumn("resultado", verdict(actions))
+    if contest := CONTESTS.get(actions[0]):
+        judged = _refuse_later_rivals(checkpoint(judged), *contest)
+    ledger.record(store, judged, actions)
+
+
+def _refuse_later_rivals(judged: DataFrame, contested: str, reason: str) -> DataFrame:
+    """Let the first passing request for each contested value win. An aggregate finds it, however many rivals."""
+    winners = judged.where(is_applied()).groupBy(contested).agg(F.min("request_id").alias("winner"))
+    is_outrun = is_applied() & (F.col("request_id") != F.col("winner"))
+    # Whoever is refused a change to an order should try again with the version that the winner leaves.
+    order_changed = is_action(*codes.ORDER_CHANGES) & F.isnotnull("winner")
+    return look_up(judged, winners, contested).withColumns(
+        {
+            "resultado": F.when(is_outrun, reason).otherwise(F.col("resultado")),
+            "order_version": F.col("order_version") + order_changed.cast("int"),
+        }
+    )
+
+
+class Outcomes:
+    """What the store says about the requests for some actions, after their batch."""
+
+    def __init__(self, store: Store, actions: Sequence[str]):
         self.store = store
-        self.applied = ledger.applied_requests(store, [action])
-        self.refused = ledger.refused_requests(store, [action])
+        self.applied = store.read(ledger.APPLIED_REQUESTS).where(is_action(*actions))
+        self.refused = store.read(ledger.REFUSED_REQUESTS).where(is_action(*actions))
 
-    def stored(self, table: Table, known_as: str, *columns: str) -> DataFrame:
-        """Columns of a table after the batch, ready to be joined on its id under the name `known_as`."""
-        return self.store.read(table).selectExpr(f"id AS {known_as}", *columns)
+    def stored(self, table: Table, *columns: str) -> DataFrame:
+        """SQL expressions over a table, after its id under the name by which outcomes point to it."""
+        return self.store.read(table).selectExpr(f"id AS {ID_COLUMNS[table]}", *columns)
 
-    def report(self, applied: DataFrame, *columns: str) -> DataFrame:
+    def with_applied_rows(self, *stored: DataFrame, showing: Sequence[str] = ()) -> DataFrame:
+        """Every request: applied ones are `showing` own columns and their `stored` rows, refused ones nulls."""
         outcome = ["request_id", "resultado"]
-        return union_all([applied.selectExpr(*outcome, *columns), self.refused.select(*outcome)])
+        applied, columns = self.applied, [*outcome, *showing]
+        for rows in stored:
+            key, *others = rows.columns
+            applied, columns = applied.join(rows, key), [*columns, *others]
+        return union_all([applied.select(*columns), self.refused.select(*outcome)])
 
     def with_current_order(self, *columns: str) -> DataFrame:
         """Every request, refused ones too, with the order that it names as that now is."""
-        orders = self.stored(WORK_ORDERS, "ordem_id", *columns, "version", "atualizado_em")
-        named = union_all([self.applied, self.refused]).select("request_id", "resultado", "de_status", "ordem_id")
-        shown = (f"work_order.{column}" for column in orders.columns[1:])
-        return look_up(named, "ordem_id", orders, "ordem_id", "work_order").select(*named.columns[:-1], *shown)
-
-    def with_permit_and_order(self, *order_columns: str) -> DataFrame:
-        permits = self.stored(WORK_PERMITS, "permissao_id", "ordem_id", "version")
-        orders = self.stored(WORK_ORDERS, "ordem_id", "status AS ordem_status", *order_columns)
-        joined = self.applied.drop("ordem_id").join(permits, "permissao_id").join(orders, "ordem_id")
-        return self.report(joined, "version", *orders.columns[1:])
+        named = union_all([self.applied, self.refused]).select("ordem_id", "request_id", "resultado", "de_status")
+        orders = self.stored(WORK_ORDERS, *columns, "version", "atualizado_em")
+        return look_up(named, orders, "ordem_id").drop("ordem_id")
 
 
-def _run(spark: SparkSession, source: Source, target: str | None, action: Action) -> Receipts:
+def _run(spark: SparkSession, source: Source, target: str | None, *actions: str) -> Outcomes:
     store = ledger.open_ledger(spark, source, target)
-    apply_batch(store, source, action)
-    return Receipts(store, action)
+    apply_batch(store, source, read_table(spark, source, APP_REQUESTS), actions)
+    return Outcomes(store, actions)
 
 
 def create_orders(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Apply the queued new-order requests, checking fields, machine and requester."""
-    batch = _run(spark, source, target, actions.CREATE_ORDER)
-    shown = ["numero", "unidade", "status", "origem", "version", "data_abertura"]
-    created = batch.applied.join(batch.stored(WORK_ORDERS, NEW_ID, *shown), NEW_ID)
-    return batch.report(created, f"{NEW_ID} AS ordem_id", *shown)
+    """Apply the queued new-order requests, checking fields, machine and requester.
+
+    An accepted request opens a manual order in its machine's unit, with a fresh id and business number, and shows
+    that order. Two requests with the same content open two orders.
+    """
+    outcomes = _run(spark, source, target, codes.CREATE_ORDER)
+    orders = outcomes.stored(WORK_ORDERS, "numero", "unidade", "status", "origem", "version", "data_abertura")
+    return outcomes.with_applied_rows(orders, showing=["ordem_id"])
 
 
 def edit_orders_versioned(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Apply the queued order edits under optimistic locking, and show every request its order as it now is."""
-    return _run(spark, source, target, actions.EDIT_ORDER).with_current_order(*actions.EDITABLE).drop("de_status")
+    """Apply the queued order edits under optimistic locking.
+
+    An edit must name the current version of an open order, and overwrites the fields that it sends. Of several
+    such edits of one order the first wins. Every request is shown its order as it now is, so that a refused
+    sender can start again from there.
+    """
+    return _run(spark, source, target, codes.EDIT_ORDER).with_current_order(*codes.EDITABLE_FIELDS).drop("de_status")
 
 
 def apply_order_transitions(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Apply the queued manual status changes, following the workflow and the version lock."""
-    return _run(spark, source, target, actions.MOVE_ORDER).with_current_order("status")
+    """Apply the queued manual status changes, following the workflow and the version lock.
+
+    By hand an order can only be planned, sent to wait for its permit, or cancelled before work starts, and it
+    moves once per batch. Every request is shown its order's status before the batch and the order as it now is.
+    """
+    return _run(spark, source, target, codes.MOVE_ORDER).with_current_order("status")
 
 
 def cascade_cancel_permits(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Apply the queued cancellations of orders ahead of other moves, and list the permits cancelled with them."""
+    """Apply the queued cancellations of orders ahead of other moves, and list the permits cancelled with them.
+
+    No permit may stay asked for or approved once its order is off. Returns one row for each such permit of this
+    run, with its audit event.
+    """
     store = ledger.open_ledger(spark, source, target)
     permits_version, log_version = store.version(WORK_PERMITS), store.version(STATUS_HISTORY)
-    apply_batch(store, source, actions.MOVE_ORDER, only=F.col("para_status") == "CANCELADA")
-    permits = store.changes(WORK_PERMITS, after=permits_version).where(F.col(CHANGE_TYPE) == POSTIMAGE)
-    events = store.changes(STATUS_HISTORY, after=log_version).where(F.col("entidade") == PERMIT_ENTITY).drop("id")
-    shown = ["ordem_id", "de_status", "status", "version", "usuario_id", "comentario", "atualizado_em"]
-    return permits.join(events, F.col("id") == F.col("entidade_id")).selectExpr("id AS permissao_id", *shown)
+    cancellations = read_table(spark, source, APP_REQUESTS).where(F.col("para_status") == "CANCELADA")
+    apply_batch(store, source, cancellations, [codes.MOVE_ORDER])
+
+    permits = store.changes(WORK_PERMITS, after=permits_version).withColumnRenamed("id", "permissao_id")
+    events = store.changes(STATUS_HISTORY, after=log_version).where(F.col("entidade") == codes.PERMIT_ENTITY)
+    return permits.join(events, F.col("permissao_id") == F.col("entidade_id")).select(
+        "permissao_id", "ordem_id", "de_status", "status", "version", "usuario_id", "comentario", "atualizado_em"
+    )
 
 
 def request_permits(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Apply the queued permit requests: the order must be ready and have no permit in progress."""
-    batch = _run(spark, source, target, actions.REQUEST_PERMIT)
-    permits = batch.stored(WORK_PERMITS, NEW_ID, "validade_horas", "requer_loto", "riscos")
-    return batch.report(
-        batch.applied.join(permits, NEW_ID).join(batch.stored(WORK_ORDERS, "ordem_id", "version"), "ordem_id"),
-        f"{NEW_ID} AS permissao_id",
-        "validade_horas",
-        "requer_loto",
-        "from_json(riscos, 'array<string>') AS riscos",
-        "version AS ordem_version",
+    """Apply the queued permit requests: the order must be ready and have no permit in progress.
+
+    An accepted request creates a permit that awaits its decision, and sends a planned order to wait for it. It
+    shows the new permit and the version that its order now has.
+    """
+    outcomes = _run(spark, source, target, codes.REQUEST_PERMIT)
+    return outcomes.with_applied_rows(
+        outcomes.stored(WORK_PERMITS, "validade_horas", "requer_loto", "from_json(riscos, 'array<string>') AS riscos"),
+        outcomes.stored(WORK_ORDERS, "version AS ordem_version"),
+        showing=["permissao_id"],
     )
 
 
 def decide_permits(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Approve or reject permits, enforcing roles, separation of duties and one active permit per order."""
-    batch = _run(spark, source, target, actions.DECIDE_PERMIT)
+    """Approve or reject permits, enforcing roles, separation of duties and one active permit per order.
+
+    Only supervisors and safety officers decide, never on their own permit, and a rejection needs a comment. An
+    approval starts the permit's validity. Applied requests show the decided permit.
+    """
+    outcomes = _run(spark, source, target, codes.APPROVE_PERMIT, codes.REJECT_PERMIT)
     shown = ["status", "aprovador_id", "decidida_em", "validade_inicio", "validade_fim", "version"]
-    return batch.report(batch.applied.join(batch.stored(WORK_PERMITS, "permissao_id", *shown), "permissao_id"), *shown)
+    return outcomes.with_applied_rows(outcomes.stored(WORK_PERMITS, *shown))
 
 
 def start_permits(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Start approved permits that are still valid and locked out, moving their orders into execution."""
-    batch = _run(spark, source, target, actions.START_PERMIT)
-    return batch.with_permit_and_order("version AS ordem_version", "data_inicio")
+    """Start approved permits that are still valid and, where required, locked out.
+
+    An order that was waiting for its permit goes into execution with it. Applied requests show the permit's new
+    version and the order as it now is.
+    """
+    outcomes = _run(spark, source, target, codes.START_PERMIT)
+    return outcomes.with_applied_rows(
+        outcomes.stored(WORK_PERMITS, "version"),
+        outcomes.stored(WORK_ORDERS, "status AS ordem_status", "version AS ordem_version", "data_inicio"),
+    )
 
 
 def close_permits(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Close running permits whose padlocks are all off, concluding their orders with the downtime."""
-    batch = _run(spark, source, target, actions.CLOSE_PERMIT)
-    return batch.with_permit_and_order("data_conclusao", "horas_indisponivel")
+    """Close running permits whose padlocks are all off, concluding their orders.
+
+    The order's downtime is the one reported, or else the time since work started. Applied requests show the
+    permit's new version and the order as it now is.
+    """
+    outcomes = _run(spark, source, target, codes.CLOSE_PERMIT)
+    return outcomes.with_applied_rows(
+        outcomes.stored(WORK_PERMITS, "version"),
+        outcomes.stored(WORK_ORDERS, "status AS ordem_status", "data_conclusao", "horas_indisponivel"),
+    )
 
 
 def apply_lockouts(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Put padlocks on isolation points, never one padlock in two places."""
-    batch = _run(spark, source, target, actions.APPLY_LOCKOUT)
-    shown = ["cadeado_numero", "aplicado_por", "aplicado_em"]
-    created = batch.applied.join(batch.stored(LOCKOUTS, NEW_ID, *shown), NEW_ID)
-    return batch.report(created, f"{NEW_ID} AS bloqueio_id", "permissao_id", *shown)
+    """Put padlocks on isolation points, never one padlock in two places.
+
+    The permit must be approved or running, and may take several padlocks. Applied requests show the new lockout.
+    """
+    outcomes = _run(spark, source, target, codes.APPLY_LOCKOUT)
+    lockouts = outcomes.stored(LOCKOUTS, "cadeado_numero", "aplicado_por", "aplicado_em")
+    return outcomes.with_applied_rows(lockouts, showing=["bloqueio_id", "permissao_id"])
 
 
 def remove_lockouts(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Take padlocks off, each at most once, and tell how many remain on under the same permit."""
-    batch = _run(spark, source, target, actions.REMOVE_LOCKOUT)
-    shown = ["cadeado_numero", "removido_por", "removido_em"]
-    removed = batch.applied.join(batch.stored(LOCKOUTS, "bloqueio_id", *shown), "bloqueio_id")
-    still_on = batch.store.read(LOCKOUTS).where(is_locked()).groupBy("permissao_id").count()
-    counted = look_up(removed, "permissao_id", still_on, "permissao_id", "still_on")
-    return batch.report(counted, "bloqueio_id", *shown, "coalesce(still_on.count, 0) AS restantes")
+    """Take padlocks off, each at most once, whatever the status of their permit.
+
+    Applied requests show the lockout and, as `restantes`, how many padlocks are still on under the same permit.
+    """
+    outcomes = _run(spark, source, target, codes.REMOVE_LOCKOUT)
+    lockouts = outcomes.stored(LOCKOUTS, "cadeado_numero", "removido_por", "removido_em")
+    removals = outcomes.with_applied_rows(lockouts, showing=["permissao_id", "bloqueio_id"])
+    still_on = outcomes.store.read(LOCKOUTS).where(is_locked()).groupBy("permissao_id").count()
+    counted = look_up(removals, still_on, "permissao_id")
+    return counted.withColumn("restantes", F.when(is_applied(), F.zeroifnull("count"))).drop("permissao_id", "count")

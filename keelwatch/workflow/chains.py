@@ -1,76 +1,85 @@
-"""Following each order's version through a run of edits and moves.
+"""Following each order's status and version through a run of changes.
 
 Whether a change applies depends on all those before it, so an order's changes are folded in sequence. A fold
 takes at most `FOLD_LENGTH` of them. An order with more goes on in a further pass, which first skips everything
-that can no longer apply, so a crowd of rivals costs one pass and not one per thousand.
+that can no longer apply, so a crowd of rivals for one version costs one pass and not one per thousand.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.codes import CARRIED_ORDER_MOVES, MANUAL_ORDER_MOVES, ORDER_FINAL
+from keelwatch.functions.conditions import fails
 from keelwatch.functions.lists import sorted_list
+from keelwatch.functions.status import is_move_in
 from keelwatch.operators.ordering import top_per_group
 from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
-from keelwatch.operators.skew import look_up, max_group_rows
-from keelwatch.workflow.actions import is_editable, is_manual_move
+from keelwatch.operators.skew import join_summary, max_group_rows
 
 # Up to this length, Spark cuts each order's changes short before it shuffles them.
 FOLD_LENGTH = 1_000
 
-CHANGE = ["request_id", "version", "para_status"]
-
-APPLIES = f"""
-    change.version IS NULL OR change.version = state.version AND if(
-        change.para_status IS NULL,
-        {is_editable("state.status")},
-        {is_manual_move("state.status", "change.para_status")}
-    )"""
-
-FOLD = f"""
-    aggregate(
-        changes,
-        struct(start.status, start.version, CAST(array() AS array<bigint>) AS applied),
-        (state, change) -> if(
-            {APPLIES},
-            struct(
-                coalesce(change.para_status, state.status) AS status,
-                state.version + 1 AS version,
-                array_append(state.applied, change.request_id) AS applied
-            ),
-            state
-        )
-    )"""
+CHANGE = ["request_id", "version", "destination"]
 
 
 def applicable_changes(changes: DataFrame) -> DataFrame:
     """The `request_id`s of the changes that apply when each meets its order as the earlier ones left it.
 
-    A change has `ordem_id`, the order's first `state` (status and version), `request_id`, `version` and
-    `para_status`. One without `para_status` is an edit; one without `version` applies unconditionally.
+    A change has `order_id`, the order's stored `state` (a struct of status and version), `request_id`, the
+    `version` that its sender saw and the `destination` status. One without a destination is an edit. One without
+    a version is a permit carrying its order along, which needs only the right status.
     """
     length = min(FOLD_LENGTH, max_group_rows(changes.sparkSession))
     found = []
     while True:
-        ahead = top_per_group(changes, ["ordem_id"], ["request_id"], length).groupBy("ordem_id")
-        gathered = ahead.agg(F.first("state").alias("start"), sorted_list(CHANGE, by=["request_id"]).alias("changes"))
-        folded = gathered.selectExpr("ordem_id", f"{FOLD} AS state", f"get(changes, {length - 1}).request_id AS cut")
-        folded, measured = checkpoint_measuring(folded, unfinished=F.count("cut"))
-        found.append(folded.select(F.explode("state.applied").alias("request_id")))
+        ahead = top_per_group(changes, ["order_id"], ["request_id"], length).groupBy("order_id")
+        gathered = ahead.agg(F.first("state").alias("state"), sorted_list(CHANGE, by=["request_id"]).alias("changes"))
+        folded = gathered.select(
+            "order_id",
+            _fold(F.col("changes"), F.col("state")).alias("outcome"),
+            F.get("changes", length - 1)["request_id"].alias("cut_after"),
+        )
+        folded, measured = checkpoint_measuring(folded, unfinished=F.count("cut_after"))
+        found.append(folded.select(F.explode("outcome.applied").alias("request_id")))
         if not measured["unfinished"]:
             return union_all(found)
         changes = checkpoint(_still_possible(changes, folded))
 
 
+def _applies(change: Column, order: Column) -> Column:
+    is_current = change["version"] == order["version"]
+    is_carried_move = is_move_in(CARRIED_ORDER_MOVES.values(), order["status"], change["destination"])
+    return (
+        F.when(change["version"].isNull(), is_carried_move)
+        .when(change["destination"].isNull(), is_current & ~order["status"].isin(*ORDER_FINAL))
+        .otherwise(is_current & is_move_in(MANUAL_ORDER_MOVES, order["status"], change["destination"]))
+    )
+
+
+def _fold(changes: Column, stored: Column) -> Column:
+    """The order's status and version after an array of changes, and the requests that were `applied` on the way."""
+
+    def step(order: Column, change: Column) -> Column:
+        advanced = F.struct(
+            F.coalesce(change["destination"], order["status"]).alias("status"),
+            (order["version"] + 1).alias("version"),
+            F.array_append(order["applied"], change["request_id"]).alias("applied"),
+        )
+        return F.when(_applies(change, order), advanced).otherwise(order)
+
+    return F.aggregate(changes, stored.withField("applied", F.array().cast("array<bigint>")), step)
+
+
 def _still_possible(changes: DataFrame, folded: DataFrame) -> DataFrame:
     """The changes behind each cut, from the first one that applies to the state reached."""
-    cuts = folded.dropna(subset="cut").selectExpr("ordem_id", "cut", "struct(state.status, state.version) AS state")
-    rest = (
-        look_up(changes, "ordem_id", cuts, "ordem_id", "reached", "inner")
-        .where("request_id > reached.cut AND (version < reached.state.version) IS NOT TRUE")
-        .select("ordem_id", "reached.state", *CHANGE)
+    cuts = folded.dropna(subset="cut_after").select(
+        "order_id", "cut_after", F.struct("outcome.status", "outcome.version").alias("state")
+    )
+    rest = join_summary(changes.drop("state"), cuts, ["order_id"]).where(
+        (F.col("request_id") > F.col("cut_after")) & fails(F.col("version") < F.col("state.version"))
     )
-    applicable = rest.withColumn("change", F.struct(*CHANGE)).where(APPLIES)
-    firsts = applicable.groupBy("ordem_id").agg(F.min("request_id").alias("request_id"))
-    resumed = look_up(rest, "ordem_id", firsts, "ordem_id", "first", "inner")
-    return resumed.where(F.col("request_id") >= F.col("first.request_id")).drop("first")
+    applicable = rest.where(_applies(F.struct(*CHANGE), F.col("state")))
+    firsts = applicable.groupBy("order_id").agg(F.min("request_id").alias("resume_at"))
+    resumed = join_summary(rest, firsts, ["order_id"]).where(F.col("request_id") >= F.col("resume_at"))
+    return resumed.select("order_id", "state", *CHANGE)

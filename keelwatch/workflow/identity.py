@@ -14,12 +14,16 @@ NUMBER_FORMATS = {WORK_ORDERS: ("OS", 6), WORK_PERMITS: ("PT", 5)}
 
 
 def number_for(table: Table, serial: Column, issued_at: Column | str) -> Column:
+    """The business number of an order or permit, such as OS-2025-000042."""
     prefix, width = NUMBER_FORMATS[table]
     return business_number(prefix, F.year(utc_date(issued_at)), serial, width)
 
 
 def with_new_ids(rows: DataFrame, store: Store, table: Table, order: Order, name: str = "id") -> DataFrame:
-    """Add consecutive ids above all of the table's ids and serials, so that an id can serve as a serial too."""
+    """Add consecutive ids above all of the table's ids and serials, so that an id can serve as a serial too.
+
+    Two jobs that draw ids at once get the same ones, but the store lets only one of them commit.
+    """
     taken = [F.max("id"), F.lit(0)]
     if table in NUMBER_FORMATS:
         taken.append(F.max(serial_of("numero")))

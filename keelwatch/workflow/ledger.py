@@ -1,17 +1,19 @@
-"""Storing what judged requests do: changed rows, audit events and every request's outcome, in one commit."""
+"""Storing what judged requests do: changed rows, audit events and every request's outcome, in one commit.
 
-from collections.abc import Sequence
+The outcomes are what makes a job safe to repeat: a request that has one is never judged again.
+"""
+
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.codes import PERMIT_CANCELLABLE
-from keelwatch.functions.conditions import is_in
-from keelwatch.operators.changes import images
-from keelwatch.operators.ordering import first_per_group
+from keelwatch import codes
+from keelwatch.functions.status import is_action
+from keelwatch.operators.changes import INSERT, POSTIMAGE, apply_changes, as_changes
 from keelwatch.operators.reshape import union_all
-from keelwatch.operators.scratch import checkpoint_measuring
+from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import narrow_to
 from keelwatch.schemas import (
     APP_REQUESTS,
@@ -26,160 +28,147 @@ from keelwatch.schemas import (
     optional,
     required,
 )
-from keelwatch.sources.store import Store, Transaction
-from keelwatch.sources.tables import Source, open_store, read_table
-from keelwatch.workflow.actions import APPLIED, CANCEL_PERMIT, MOVE_ORDER, NEW_ID, NEW_NUMBER, Action, Effect
-from keelwatch.workflow.identity import NUMBER_FORMATS, append_events, number_for, with_new_ids
+from keelwatch.sources.store import Store
+from keelwatch.sources.tables import Source, open_store
+from keelwatch.workflow import effects
+from keelwatch.workflow.identity import append_events, with_new_ids
+from keelwatch.workflow.rules import is_applied
 
 OUTCOME_FIELDS = [
     required("resultado", STRING, "Why the request was refused, or that it was applied"),
-    optional("de_status", STRING, "Status in which the request met its order or permit"),
+    optional("de_status", STRING, "Status in which the request met the permit or order that it names"),
 ]
 APPLIED_REQUESTS = Table(
     "applied_requests",
     ["request_id"],
     [
-        *map(APP_REQUESTS.field, ["request_id", "acao", "usuario_id", "ordem_id", "permissao_id", "bloqueio_id"]),
+        *map(APP_REQUESTS.field, ["request_id", "acao", "usuario_id"]),
+        optional("ordem_id", LONG, "The order that it created or concerned"),
+        optional("permissao_id", LONG, "The permit that it created or concerned"),
+        optional("bloqueio_id", LONG, "The lockout that it created or concerned"),
         *OUTCOME_FIELDS,
-        optional(NEW_ID, LONG, "The order, permit or lockout that the request created"),
     ],
 )
 REFUSED_REQUESTS = Table(
     "refused_requests",
     ["request_id"],
-    [*APP_REQUESTS.fields, *OUTCOME_FIELDS, optional("versao_atual", INT, "Version that its order or permit had")],
+    [*APP_REQUESTS.fields, *OUTCOME_FIELDS, optional("versao_atual", INT, "Version with which to try again")],
 )
 
-CHANGEABLE_TABLES = (WORK_ORDERS, WORK_PERMITS, LOCKOUTS)
-
 
-class Step(NamedTuple):
-    """An effect, the requests that have it, and an upper bound on their number."""
-
-    effect: Effect
-    requests: DataFrame
-    at_most: int
+class Writer(NamedTuple):
+    """How requests reach one table: the column that holds the row's id, and what creates and changes rows."""
+
+    id_column: str
+    created_by: str
+    new_rows: Callable[[DataFrame], DataFrame]
+    changed_by: Collection[str]
+    changed_rows: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+WRITERS = {
+    WORK_ORDERS: Writer(
+        id_column="order_id",
+        created_by=codes.CREATE_ORDER,
+        new_rows=effects.new_orders,
+        changed_by=(*codes.ORDER_CHANGES, *codes.CARRIED_ORDER_MOVES),
+        changed_rows=effects.changed_orders,
+    ),
+    WORK_PERMITS: Writer(
+        id_column="permit_id",
+        created_by=codes.REQUEST_PERMIT,
+        new_rows=effects.new_permits,
+        changed_by=codes.PERMIT_STEPS,
+        changed_rows=effects.changed_permits,
+    ),
+    LOCKOUTS: Writer(
+        id_column="bloqueio_id",
+        created_by=codes.APPLY_LOCKOUT,
+        new_rows=effects.new_lockouts,
+        changed_by=(codes.REMOVE_LOCKOUT,),
+        changed_rows=effects.changed_lockouts,
+    ),
+}
 
 
 def open_ledger(spark: SparkSession, source: Source, target: str | None) -> Store:
-    return open_store(spark, source, target, *CHANGEABLE_TABLES, STATUS_HISTORY)
-
-
-def pending_requests(store: Store, source: Source, actions: Sequence[Action]) -> DataFrame:
-    """The queued requests for the actions, each once, without those that an earlier run has dealt with."""
-    queued = _for_actions(read_table(store.spark, source, APP_REQUESTS), actions).dropDuplicates(["request_id"])
-    if not store.exists(APPLIED_REQUESTS):
-        return queued
-    return queued.join(outcomes(store, actions), "request_id", "left_anti")
-
+    """The store at `target`, whose orders, permits, lockouts and audit log start out as the source's."""
+    return open_store(spark, source, target, *WRITERS, STATUS_HISTORY)
 
-def applied_requests(store: Store, actions: Sequence[Action]) -> DataFrame:
-    return _for_actions(store.read(APPLIED_REQUESTS), actions)
 
+def outcomes(store: Store) -> DataFrame:
+    """Every request that has been dealt with, applied or refused."""
+    return union_all([store.read(APPLIED_REQUESTS), store.read(REFUSED_REQUESTS)])
 
-def refused_requests(store: Store, actions: Sequence[Action]) -> DataFrame:
-    return _for_actions(store.read(REFUSED_REQUESTS), actions)
 
+def pending(store: Store, queue: DataFrame) -> DataFrame:
+    """The queued requests, each once, without those that an earlier run has dealt with."""
+    requests = queue.dropDuplicates(["request_id"])
+    if not store.exists(APPLIED_REQUESTS):
+        return requests
+    return requests.join(outcomes(store), "request_id", "left_anti")
 
-def outcomes(store: Store, actions: Sequence[Action]) -> DataFrame:
-    return union_all([applied_requests(store, actions), refused_requests(store, actions)])
 
+def record(store: Store, judged: DataFrame, actions: Collection[str]) -> None:
+    """Commit the outcomes of judged requests for the actions, and the effects of those that are applied."""
+    judged = judged.withColumns(
+        {
+            "de_status": F.coalesce("permit_status", "order_status"),
+            "versao_atual": F.coalesce("permit_version", "order_version"),
+        }
+    )
+    judged, measured = checkpoint_measuring(judged, applied=F.count_if(is_applied()))
+    applied = _with_drawn_ids(judged.where(is_applied()), actions, store)
+
+    def stored(table: Table, ids: DataFrame) -> DataFrame:
+        return narrow_to(store.read(table), ids, at_most=measured["applied"])
+
+    created, changed = {}, {}
+    for table, writer in WRITERS.items():
+        if writer.created_by in actions:
+            created[table] = writer.new_rows(applied)
+        if not set(writer.changed_by).isdisjoint(actions):
+            targets = stored(table, applied.select(F.col(writer.id_column).alias("id")))
+            changed[table] = as_changes(writer.changed_rows(targets, applied), POSTIMAGE)
+            if table in created:
+                changed[table] = union_all([changed[table], as_changes(created.pop(table), INSERT)])
+
+    events = effects.request_events(applied)
+    if codes.MOVE_ORDER in actions:
+        permits = stored(WORK_PERMITS, effects.cancellations(applied).select("ordem_id"))
+        cancelled, changed[WORK_PERMITS] = _cascade(permits, changed.get(WORK_PERMITS), applied)
+        events = events.unionByName(effects.cancellation_events(cancelled))
 
-def record(store: Store, judged: DataFrame, actions: Sequence[Action], at_most: int) -> None:
-    """Commit the effects of the requests whose `resultado` is applied, `at_most` many, in order of `request_id`."""
-    applied = {action: _applied(store, judged, action) for action in actions}
-    steps = [
-        Step(effect, requests.where(effect.when), at_most)
-        for action, requests in applied.items()
-        for effect in action.effects
-    ]
-    if MOVE_ORDER in applied:
-        steps.insert(0, _cascade(store, applied[MOVE_ORDER], steps))
     with store.transaction() as transaction:
-        for table in CHANGEABLE_TABLES:
-            if own_steps := [step for step in steps if step.effect.table is table]:
-                _write(transaction, table, own_steps)
-        transaction.append(APPLIED_REQUESTS, union_all(applied.values()))
-        transaction.append(REFUSED_REQUESTS, judged.where(F.col("resultado") != APPLIED))
-        if events := [_events(step, rank) for rank, step in enumerate(steps) if step.effect.event]:
-            append_events(transaction, union_all(events), ["request_id", "rank", "entidade_id"])
-
-
-def _for_actions(requests: DataFrame, actions: Sequence[Action]) -> DataFrame:
-    return requests.where(" OR ".join(action.is_meant for action in actions))
-
-
-def _applied(store: Store, judged: DataFrame, action: Action) -> DataFrame:
-    """The action's applied requests, with an id and a business number for the row that each creates."""
-    requests = judged.where(f"{action.is_meant} AND resultado = '{APPLIED}'")
-    for table in (effect.table for effect in action.effects if effect.creates):
-        requests = with_new_ids(requests, store, table, ["request_id"], NEW_ID)
-        if table in NUMBER_FORMATS:
-            requests = requests.withColumn(NEW_NUMBER, number_for(table, F.col(NEW_ID), "recebido_em"))
-    return requests
-
-
-def _cascade(store: Store, moves: DataFrame, steps: Sequence[Step]) -> Step:
-    """The permits that were pending when their order was cancelled, each with the cancelling request.
-
-    After a cancellation no request makes a permit pending or ends its wait, so its last state tells.
+        for table, rows in created.items():
+            transaction.append(table, rows)
+        for table, feed in changed.items():
+            transaction.change(table, feed)
+        concerned = {"ordem_id": F.col("order_id"), "permissao_id": F.col("permit_id")}
+        transaction.append(APPLIED_REQUESTS, applied.withColumns(concerned))
+        transaction.append(REFUSED_REQUESTS, judged.where(~is_applied()))
+        if set(actions) != {codes.EDIT_ORDER}:
+            append_events(transaction, events, effects.EVENT_ORDER)
+
+
+def _with_drawn_ids(applied: DataFrame, actions: Collection[str], store: Store) -> DataFrame:
+    """Give each request that creates a row the id of that row, in order of submission."""
+    parts, others = [], applied
+    for table, writer in WRITERS.items():
+        if writer.created_by in actions:
+            creates = is_action(writer.created_by)
+            parts.append(with_new_ids(applied.where(creates), store, table, ["request_id"], writer.id_column))
+            others = others.where(~creates)
+    return union_all(parts if len(parts) == len(actions) else [*parts, others])
+
+
+def _cascade(permits: DataFrame, changes: DataFrame | None, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The permits that are cancelled with their orders, and the permit `changes` with those cancellations on top.
+
+    No request can change a pending permit after its order is cancelled, so the cascade always comes last.
     """
-    states = [store.read(WORK_PERMITS).select("id", "ordem_id", "status", "version")]
-    states += (
-        requests.selectExpr(
-            f"{effect.row_id} AS id",
-            "work_order.id AS ordem_id",
-            f"{effect.values['status']} AS status",
-            f"{effect.values['version']} AS version",
-        )
-        for effect, requests, _ in steps
-        if effect.table is WORK_PERMITS
-    )
-    cancellations = moves.where("para_status = 'CANCELADA'").select("ordem_id", "request_id", "usuario_id", "recebido_em")
-    permits = union_all(states).join(cancellations, "ordem_id")
-    if len(states) > 1:
-        permits = first_per_group(permits, ["id"], [F.desc("version")])
-    pending = permits.where(is_in("status", PERMIT_CANCELLABLE)).withColumn("permit", F.struct("id", "status"))
-    pending, measured = checkpoint_measuring(pending, rows=F.count("*"))
-    return Step(CANCEL_PERMIT, pending, measured["rows"])
-
-
-def _write(transaction: Transaction, table: Table, steps: Sequence[Step]) -> None:
-    if all(step.effect.creates for step in steps):
-        transaction.append(table, union_all(map(_new_rows, steps)))
-        return
-    edits = union_all(map(_edits, steps))
-    edited = [column for column in edits.columns if column != "id"]
-    latest = edits.groupBy("id").agg(*(F.max(column).alias(column) for column in edited))
-    stored = narrow_to(transaction.store.read(table), edits.select("id"), sum(step.at_most for step in steps))
-    values = table.without("id").columns
-    pairs = latest.join(stored.select("id", F.struct(*values).alias("before")), "id", "left")
-    after = ", ".join(
-        f"if({column} IS NULL, before.{column}, {column}.value) AS {column}" if column in edited else f"before.{column}"
-        for column in values
-    )
-    pairs = pairs.selectExpr("id", "before", f"struct({after}) AS after")
-    transaction.change(table, images(pairs, F.col("before"), F.col("after"), keep=["id"]))
-
-
-def _new_rows(step: Step) -> DataFrame:
-    values = (f"{value} AS {column}" for column, value in step.effect.values.items())
-    return step.requests.selectExpr(f"{NEW_ID} AS id", *values)
-
-
-def _edits(step: Step) -> DataFrame:
-    """Per request, each value that it writes, paired with the `request_id` so that the last one is the largest."""
-    effect = step.effect
-
-    def stamped(column: str, value: str) -> str:
-        typed = f"CAST({value} AS {effect.table.field(column).dataType.simpleString()})"
-        pair = f"struct(request_id, {typed} AS value)"
-        return f"if({value} IS NULL, NULL, {pair})" if effect.skip_nulls else pair
-
-    values = (f"{stamped(column, value)} AS {column}" for column, value in effect.values.items())
-    return step.requests.selectExpr(f"{effect.row_id} AS id", *values)
-
-
-def _events(step: Step, rank: int) -> DataFrame:
-    what = (f"{value} AS {column}" for column, value in step.effect.event._asdict().items())
-    return step.requests.selectExpr(*what, "usuario_id", "recebido_em AS criado_em", "request_id", f"{rank} AS rank")
+    if changes is not None:
+        permits = apply_changes(permits, changes, WORK_PERMITS.key)
+    cancelled = checkpoint(effects.cancelled_permits(permits, applied))
+    feed = as_changes(cancelled, POSTIMAGE)
+    return cancelled, feed if changes is None else apply_changes(changes, feed, WORK_PERMITS.key)

@@ -1,97 +1,81 @@
 """Replaying a queue as if one request ran after another, without running them one after another.
 
-Given a guess at which requests apply, windows tell what each request would meet: the last status and version
-written to its order and permit, the padlocks on by then. Judging all requests against that gives a better guess.
+Given a guess at which requests apply, windows tell what each request would meet: the last status written to its
+order and permit, their versions, the padlocks on by then. Judging all requests against that gives a better guess.
 A request is judged right as soon as the earlier ones that it depends on are, so the guesses settle, on the
-sequential outcome, after about as many passes as the longest chain of dependencies has links. Runs of changes
-to one order, the only chains that grow long, are resolved at once by `chains`.
+sequential outcome, after about as many passes as the longest chain of dependencies has links. A permit's whole
+life is a handful of links. Runs of changes to one order can be far longer, and `chains` resolves those at once.
 
 Ids are drawn once the outcome is known, so a request cannot name a row that the same replay creates.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.codes import PERMIT_ACTIVE, PERMIT_CANCELLABLE, PERMIT_IN_PROGRESS
+from keelwatch import codes
+from keelwatch.functions.conditions import any_of, is_in, lookup
+from keelwatch.functions.status import is_action
 from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint_measuring
-from keelwatch.schemas import WORK_ORDERS, WORK_PERMITS
+from keelwatch.schemas import APP_REQUESTS, WORK_ORDERS
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import Source
+from keelwatch.sources.tables import Source, read_table
 from keelwatch.workflow import ledger
-from keelwatch.workflow.actions import (
-    ALL_ACTIONS,
-    APPLIED,
-    APPLY_LOCKOUT,
-    CREATE_ORDER,
-    EDIT_ORDER,
-    MOVE_ORDER,
-    NEW_ID,
-    ORDER_CHANGES,
-    POINTLESS_EDIT,
-    REMOVE_LOCKOUT,
-    Action,
-    case,
-    listed,
-    verdict,
-)
 from keelwatch.workflow.chains import applicable_changes
-from keelwatch.workflow.context import with_context
+from keelwatch.workflow.effects import approval_end
+from keelwatch.workflow.facts import with_facts
+from keelwatch.workflow.rules import LASTING_REFUSALS, edit_content_refusals, is_applied, verdict
 
-# These requests get the same verdict whatever comes before them, and change nothing that others meet.
-IS_INDEPENDENT = f"{CREATE_ORDER.is_meant} OR resultado IN ('invalid', 'bad_user', 'not_found')"
+# What an applied request adds to the counts that later ones are judged by.
+PERMITS_IN_PROGRESS = {codes.REQUEST_PERMIT: 1, codes.REJECT_PERMIT: -1, codes.CLOSE_PERMIT: -1}
+PERMITS_ACTIVE = {codes.APPROVE_PERMIT: 1, codes.CLOSE_PERMIT: -1}
+PADLOCKS = {codes.APPLY_LOCKOUT: 1, codes.REMOVE_LOCKOUT: -1}
 
-CHANGES_ORDER = f"({EDIT_ORDER.is_meant} OR {MOVE_ORDER.is_meant})"
 
-# A pending permit whose order was cancelled earlier in the replay has been cancelled with it.
-IS_CASCADED = f"""
-    work_order.status = 'CANCELADA' AND stored.work_order.status != 'CANCELADA'
-    AND permit.status IN {listed(PERMIT_CANCELLABLE)}"""
+@dataclass(frozen=True, eq=False)
+class SharedFacts:
+    """Facts that a request changes for the later requests of its group.
 
-
-@dataclass(frozen=True)
-class Shared:
-    """A struct of the context that is shared by the requests that agree in `keys`.
-
-    Both mappings give SQL for a field of the struct: what an applied request `writes` to it, null for nothing,
-    and what it `adds` to it.
+    Per fact, `sets` has the value that a request writes and `adds` the amount that it adds; null is no change.
     """
 
-    struct: str
-    keys: dict[str, str]
-    writes: dict[str, str] = field(default_factory=dict)
-    adds: dict[str, str] = field(default_factory=dict)
+    groups: OrderedGroups
+    sets: Mapping[str, Column] = field(default_factory=dict)
+    adds: Mapping[str, Column] = field(default_factory=dict)
 
+    def remember(self, requests: DataFrame) -> DataFrame:
+        """Keep a copy of the facts as they are stored, from which every guess starts anew."""
+        return requests.withColumns({f"stored_{fact}": F.col(fact) for fact in [*self.sets, *self.adds]})
 
-def replay(store: Store, source: Source, actions: Sequence[Action]) -> None:
-    """Apply the source's queued requests for `ORDER_CHANGES` or `ALL_ACTIONS` in order of `request_id`."""
-    # Taking a padlock off asks nothing of the permit, but changes what later requests find there.
-    widened = [replace(each, needs=each.needs | {"permit"}) if each is REMOVE_LOCKOUT else each for each in actions]
-    requests = with_context(ledger.pending_requests(store, source, actions), widened, store, source)
-    requests, measured = checkpoint_measuring(
-        requests.selectExpr("*", f"{verdict(actions)} AS resultado"), rows=F.count("*")
-    )
-    settled = _settle(requests.where(f"NOT ({IS_INDEPENDENT})"), actions, measured["rows"])
-    judged = union_all([settled.select(*requests.columns), requests.where(IS_INDEPENDENT)])
-    subjects = [struct for struct in ("permit", "work_order") if struct in judged.columns]
-    met = {
-        name: F.coalesce(*(f"{struct}.{fact}" for struct in subjects))
-        for name, fact in {"de_status": "status", "versao_atual": "version"}.items()
-    }
-    ledger.record(store, judged.withColumns(met), actions, measured["rows"])
+    def meet(self, requests: DataFrame) -> DataFrame:
+        """Give each request the stored facts as changed by the earlier requests of its group."""
+        scanned = self.groups.scan(
+            requests,
+            running={f"added_{fact}": amount for fact, amount in self.adds.items()},
+            previous={f"set_{fact}": value for fact, value in self.sets.items()},
+        )
+        met = {fact: F.coalesce(f"set_{fact}", f"stored_{fact}") for fact in self.sets}
+        for fact, own_amount in self.adds.items():
+            met[fact] = F.col(f"stored_{fact}") + F.zeroifnull(f"added_{fact}") - F.zeroifnull(own_amount)
+        return scanned.withColumns(met).selectExpr(*requests.columns)
 
 
 def replay_order_requests(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
-    """Replay queued edits and status changes in sequence, and return each named order as it ends up."""
+    """Replay queued edits and status changes in sequence, and return each named order as it ends up.
+
+    Unlike in a batch, a request meets the version that the one before it left, so a whole run of changes to one
+    order can apply. `aplicadas` and `recusadas` count the order's applied and refused requests.
+    """
     store = ledger.open_ledger(spark, source, target)
-    replay(store, source, ORDER_CHANGES)
-    was_applied = F.col("resultado") == APPLIED
-    by_order = ledger.outcomes(store, ORDER_CHANGES).groupBy(F.col("ordem_id").alias("id"))
-    tally = by_order.agg(F.count_if(was_applied).alias("aplicadas"), F.count_if(~was_applied).alias("recusadas"))
+    replay_order_changes(store, source, read_table(spark, source, APP_REQUESTS))
+    outcomes = ledger.outcomes(store).where(is_action(*codes.ORDER_CHANGES))
+    tally = outcomes.groupBy(F.col("ordem_id").alias("id")).agg(
+        F.count_if(is_applied()).alias("aplicadas"), F.count_if(~is_applied()).alias("recusadas")
+    )
     shown = ["id", "status", "titulo", "prioridade", "responsavel_id", "data_prevista", "version", "atualizado_em"]
     return store.read(WORK_ORDERS).select(*shown).join(tally, "id")
 
@@ -99,115 +83,140 @@ def replay_order_requests(spark: SparkSession, source: Source, *, target: str |
 def replay_all_requests(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
     """Replay the whole queue in sequence across orders, permits and lockouts, and return each request's outcome.
 
-    The store ends with the tables and the audit log that the application would have.
+    The store ends with the tables and the audit log that the application would have. An applied request shows
+    the order, permit and lockout that it created or concerned; a refused one shows those that it named.
     """
     store = ledger.open_ledger(spark, source, target)
-    replay(store, source, ALL_ACTIONS)
-    shown = ["request_id", "acao", "resultado", "ordem_id", "permissao_id", "bloqueio_id", "de_status", NEW_ID]
-    return ledger.outcomes(store, ALL_ACTIONS).select(*shown)
-
-
-def _settle(requests: DataFrame, actions: Sequence[Action], at_most: int) -> DataFrame:
-    """The requests with the context that each really meets, and the `resultado` that follows from it."""
-    shared = _shared_state(actions)
-    keys = {name: key for state in shared for name, key in state.keys.items()}
-    guess = requests.selectExpr(
-        "*",
-        f"struct({', '.join(state.struct for state in shared)}) AS stored",
-        *(f"{key} AS {name}" for name, key in keys.items()),
-    )
-    queues = [OrderedGroups.of(guess, list(state.keys), ["request_id"], at_most) for state in shared]
-    deeds = F.expr(_deeds(shared))
-    changed = {"orders": True}
-    while True:
-        if changed["orders"]:
-            guess = _follow_orders(guess, shared[0])
-        met = _meet(guess.withColumn("guessed", deeds), shared, queues)
-        judged = met.withColumn("resultado", F.expr(verdict(actions))).withColumn("done", deeds)
-        guess, changed = checkpoint_measuring(
-            judged,
-            anything=F.expr("count_if(guessed IS DISTINCT FROM done)"),
-            orders=F.expr("count_if(guessed.work_order.version IS DISTINCT FROM done.work_order.version)"),
+    replay_queue(store, source, read_table(spark, source, APP_REQUESTS))
+    return ledger.outcomes(store).select(*ledger.APPLIED_REQUESTS.columns)
+
+
+def replay_order_changes(store: Store, source: Source, queue: DataFrame) -> None:
+    """Commit the queue's edits and manual moves in order of submission. They need no guessing."""
+    actions = codes.ORDER_CHANGES
+    outcome = verdict(actions)
+    pending = ledger.pending(store, queue.where(is_action(*actions)))
+    settled, contenders, count = _triage(with_facts(pending, actions, store, source), outcome)
+    orders = _order_facts(contenders, count)
+    contenders = orders.remember(contenders)
+    met = orders.meet(contenders.join(_order_changes(contenders), "request_id", "left"))
+    judged = met.withColumn("resultado", outcome)
+    ledger.record(store, union_all([settled, judged.select(*settled.columns)]), actions)
+
+
+def replay_queue(store: Store, source: Source, queue: DataFrame) -> None:
+    """Commit all of the queue's requests in order of submission."""
+    outcome = verdict(codes.ALL_ACTIONS)
+    pending = ledger.pending(store, queue)
+    settled, guess, count = _triage(with_facts(pending, codes.ALL_ACTIONS, store, source), outcome)
+
+    padlock = F.when(is_action(codes.APPLY_LOCKOUT), F.col("cadeado_numero")).otherwise(F.col("lockout_padlock"))
+    guess = guess.withColumn("padlock", padlock)
+    handles_padlock = is_action(*codes.LOCKOUT_ACTIONS)
+    padlocks, lockouts = _padlock_facts(guess.where(handles_padlock), count)
+    orders, permits = _order_facts(guess, count), _permit_facts(guess, count)
+    for shared in (padlocks, lockouts, orders, permits):
+        guess = shared.remember(guess)
+    cascade = _cancelled_with_order()
+
+    # Edits and moves aren't guessed: they follow from the requests by which permits carry their orders along.
+    is_revised = (F.col("guessed") != is_applied()) & ~is_action(*codes.ORDER_CHANGES)
+    revised = {"requests": True, "carriers": True}
+    while revised["requests"]:
+        met = lockouts.meet(padlocks.meet(guess.where(handles_padlock))).union(guess.where(~handles_padlock))
+        if revised["carriers"]:
+            met = met.drop("changes_order").join(_order_changes(guess), "request_id", "left")
+        met = permits.meet(orders.meet(met)).withColumns(cascade)
+        guess, revised = checkpoint_measuring(
+            met.withColumns({"guessed": is_applied(), "resultado": outcome}),
+            requests=F.count_if(is_revised),
+            carriers=F.count_if(is_revised & is_action(*codes.CARRIED_ORDER_MOVES)),
         )
-        if not changed["anything"]:
-            return guess
+    ledger.record(store, union_all([settled, guess.select(*settled.columns)]), codes.ALL_ACTIONS)
 
 
-def _shared_state(actions: Sequence[Action]) -> list[Shared]:
-    """What requests can change for later ones, the order first."""
-    effects = [(f"{action.is_meant} AND {effect.when}", effect) for action in actions for effect in action.effects]
+def _triage(requests: DataFrame, outcome: Column) -> tuple[DataFrame, DataFrame, int]:
+    """Judge requests against the stored tables, and split off those for which the sequence doesn't matter.
 
-    def written(struct: str, *facts: str) -> dict[str, str]:
-        own = [(test, effect.values) for test, effect in effects if effect.row_id == f"{struct}.id"]
-        return {fact: case((test, values[fact]) for test, values in own if fact in values) for fact in facts}
+    Returns these, the others with that verdict as a first guess, and how many there are in all.
+    """
+    requests, measured = checkpoint_measuring(requests.withColumn("resultado", outcome), rows=F.count("*"))
+    is_settled = is_action(codes.CREATE_ORDER) | is_in("resultado", LASTING_REFUSALS)
+    return requests.where(is_settled), requests.where(~is_settled), measured["rows"]
 
-    def permits_gained(statuses: Sequence[str]) -> str:
-        before = f"if(permit.status IN {listed(statuses)}, 1, 0)"
-        return case(
-            (test, f"if({effect.values['status']} IN {listed(statuses)}, 1, 0) - {before}")
-            for test, effect in effects
-            if effect.table is WORK_PERMITS
-        )
 
-    if set(actions) == set(ORDER_CHANGES):
-        return [Shared("work_order", {"order_key": "work_order.id"}, written("work_order", "status", "version"))]
-
-    # Each second key extends the one before it, so two shuffles serve the four windows.
-    order = {"order_key": "coalesce(work_order.id, permit.ordem_id, permissao_id)"}
-    permit = order | {"permit_key": "permit.id"}
-    number = case([(APPLY_LOCKOUT.is_meant, "cadeado_numero"), (REMOVE_LOCKOUT.is_meant, "lockout.cadeado_numero")])
-    padlock = {"padlock_key": f"coalesce('padlock ' || {number}, 'none ' || request_id)"}
-    lockout = padlock | {"lockout_key": "lockout.id"}
-    permits = {"permits_in_progress": permits_gained(PERMIT_IN_PROGRESS), "permits_active": permits_gained(PERMIT_ACTIVE)}
-    padlocks = case([(APPLY_LOCKOUT.is_meant, "1"), (REMOVE_LOCKOUT.is_meant, "-1")])
-    return [
-        Shared("work_order", order, written("work_order", "status", "version", "data_inicio"), permits),
-        Shared("permit", permit, written("permit", "status", "version", "validade_fim"), {"bloqueios_ativos": padlocks}),
-        Shared("padlock", padlock, adds={"uses": padlocks}),
-        Shared("lockout", lockout, written("lockout", "removido_em")),
-    ]
-
-
-def _deeds(shared: Sequence[Shared]) -> str:
-    """SQL for all that a request does to the shared state, as a struct of structs; null if it is refused."""
-
-    def struct(fields: dict[str, str]) -> str:
-        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
-
-    deeds = struct({state.struct: struct(state.writes | state.adds) for state in shared})
-    return f"if(resultado = '{APPLIED}', {deeds}, NULL)"
-
-
-def _meet(requests: DataFrame, shared: Sequence[Shared], queues: Sequence[OrderedGroups]) -> DataFrame:
-    """Give each request the stored context as changed by the `guessed` deeds of the requests before it."""
-    for state, queue in zip(shared, queues, strict=True):
-        deed, stored = F.col("guessed")[state.struct], F.col("stored")[state.struct]
-        previous = {f"_{fact}": deed[fact] for fact in state.writes}
-        running = {f"_{fact}": F.zeroifnull(deed[fact]) for fact in state.adds}
-        current = stored
-        for fact in state.writes:
-            current = current.withField(fact, F.coalesce(f"_{fact}", stored[fact]))
-        for fact in state.adds:
-            current = current.withField(fact, stored[fact] + F.col(f"_{fact}") - running[f"_{fact}"])
-        scanned = queue.scan(requests, running, previous=previous)
-        requests = scanned.withColumn(state.struct, current).drop(*previous, *running)
-    if "permit" not in requests.columns:
-        return requests
-    permit = F.col("permit")
-    cancelled = permit.withField("status", F.lit("CANCELADA")).withField("version", permit["version"] + 1)
-    return requests.withColumn("permit", F.when(F.expr(IS_CASCADED), cancelled).otherwise(permit))
-
-
-def _follow_orders(guess: DataFrame, order: Shared) -> DataFrame:
-    """Redo the guess on edits and moves, taking for granted the guessed moves that permits cause."""
-    is_pointless = f"{EDIT_ORDER.is_meant} AND ({' OR '.join(POINTLESS_EDIT.values())})"
-    carries_order = f"resultado = '{APPLIED}' AND {order.writes['status']} IS NOT NULL"
-    changes = guess.where(f"if({CHANGES_ORDER}, NOT ({is_pointless}), {carries_order})").selectExpr(
-        "work_order.id AS ordem_id",
-        "struct(stored.work_order.status, stored.work_order.version) AS state",
+def _order_changes(requests: DataFrame) -> DataFrame:
+    """The requests that really change their order, if the guess on the permits' requests is right."""
+    may_change_order = (
+        (is_action(codes.EDIT_ORDER) & ~any_of(edit_content_refusals().values()))
+        | is_action(codes.MOVE_ORDER)
+        | (is_action(*codes.CARRIED_ORDER_MOVES) & is_applied())
+    )
+    changes = requests.where(may_change_order).select(
+        "order_id",
+        F.expr("struct(stored_order_status AS status, stored_order_version AS version) AS state"),
         "request_id",
-        f"if({CHANGES_ORDER}, version, NULL) AS version",
-        f"{order.writes['status']} AS para_status",
+        F.when(is_action(*codes.ORDER_CHANGES), F.col("version")).alias("version"),
+        _wanted_order_status().alias("destination"),
+    )
+    return applicable_changes(changes).withColumn("changes_order", F.lit(True))
+
+
+def _order_facts(requests: DataFrame, at_most: int) -> SharedFacts:
+    return SharedFacts(
+        _in_sequence(requests, ["order_id"], at_most),
+        sets={"order_status": F.when(F.col("changes_order"), _wanted_order_status())},
+        adds={
+            "order_version": F.col("changes_order").cast("int"),
+            "order_permits_in_progress": _if_applied(PERMITS_IN_PROGRESS),
+            "order_permits_active": _if_applied(PERMITS_ACTIVE),
+        },
+    )
+
+
+def _permit_facts(requests: DataFrame, at_most: int) -> SharedFacts:
+    """Permits are grouped within their order, so that they need no shuffle of their own."""
+    return SharedFacts(
+        _in_sequence(requests, ["order_id", "permit_id"], at_most),
+        sets={
+            "permit_status": _if_applied(codes.PERMIT_STEPS),
+            "permit_valid_until": F.when(is_applied(), approval_end()),
+        },
+        adds={
+            "permit_version": _if_applied(dict.fromkeys(codes.PERMIT_STEPS, 1)),
+            "permit_padlocks": _if_applied(PADLOCKS),
+        },
     )
-    followed = guess.join(applicable_changes(changes).withColumn("followed", F.lit(APPLIED)), "request_id", "left")
-    return followed.withColumn("resultado", F.expr(f"if({CHANGES_ORDER}, followed, resultado)")).drop("followed")
+
+
+def _padlock_facts(requests: DataFrame, at_most: int) -> tuple[SharedFacts, SharedFacts]:
+    """What requests share per padlock, and per lockout within it."""
+    by_padlock = _in_sequence(requests, ["padlock"], at_most)
+    by_lockout = _in_sequence(requests, ["padlock", "bloqueio_id"], at_most)
+    return (
+        SharedFacts(by_padlock, adds={"padlock_uses": _if_applied(PADLOCKS)}),
+        SharedFacts(by_lockout, sets={"lockout_removed": _if_applied({codes.REMOVE_LOCKOUT: True})}),
+    )
+
+
+def _cancelled_with_order() -> dict[str, Column]:
+    """A permit's facts, given that one still pending when an earlier request cancelled its order went with it."""
+    order_cancelled = (F.col("order_status") == "CANCELADA") & (F.col("stored_order_status") != "CANCELADA")
+    is_cancelled = order_cancelled & is_in("permit_status", codes.PERMIT_CANCELLABLE)
+    return {
+        "permit_status": F.when(is_cancelled, "CANCELADA").otherwise(F.col("permit_status")),
+        "permit_version": F.col("permit_version") + F.when(is_cancelled, 1).otherwise(0),
+    }
+
+
+def _in_sequence(requests: DataFrame, keys: list[str], at_most: int) -> OrderedGroups:
+    return OrderedGroups.of(requests, keys, ["request_id"], at_most)
+
+
+def _if_applied(by_action: Mapping[str, object]) -> Column:
+    return F.when(is_applied(), lookup(F.col("acao"), by_action))
+
+
+def _wanted_order_status() -> Column:
+    carried_to = {action: destination for action, (_, destination) in codes.CARRIED_ORDER_MOVES.items()}
+    return F.when(is_action(codes.MOVE_ORDER), F.col("para_status")).otherwise(lookup(F.col("acao"), carried_to))

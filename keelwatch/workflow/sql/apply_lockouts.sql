@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT r.*, cadeado_numero AS contested, 'in_use' AS outrun,
            CASE WHEN length(coalesce(ponto_isolamento, '')) < 2 OR coalesce(cadeado_numero, '') = ''
-                     OR coalesce(tipo_energia, '') NOT IN ('ELETRICA', 'HIDRAULICA', 'PNEUMATICA', 'MECANICA', 'QUIMICA')
+                     OR coalesce(tipo_energia, '')
+                         NOT IN ('ELETRICA', 'HIDRAULICA', 'PNEUMATICA', 'MECANICA', 'QUIMICA')
                     THEN 'invalid'
                 WHEN papel IS NULL THEN 'bad_user'
                 WHEN p.id IS NULL THEN 'not_found'

@@ -13,8 +13,9 @@ WITH judged AS (
     WHERE acao = 'editar_os'
 ),
 settled AS {{settled_requests}}
-SELECT r.request_id, r.resultado, coalesce(w.titulo, o.titulo) AS titulo, coalesce(w.descricao, o.descricao) AS descricao,
-       coalesce(w.prioridade, o.prioridade) AS prioridade, coalesce(w.responsavel_id, o.responsavel_id) AS responsavel_id,
+SELECT r.request_id, r.resultado, coalesce(w.titulo, o.titulo) AS titulo,
+       coalesce(w.descricao, o.descricao) AS descricao, coalesce(w.prioridade, o.prioridade) AS prioridade,
+       coalesce(w.responsavel_id, o.responsavel_id) AS responsavel_id,
        coalesce(w.data_prevista, o.data_prevista) AS data_prevista, coalesce(w.version + 1, o.version) AS version,
        coalesce(w.recebido_em, o.atualizado_em) AS atualizado_em
 FROM settled r

@@ -1,7 +1,8 @@
 WITH judged AS (
-    SELECT r.*, o.version + (status = 'PLANEJADA')::INT AS ordem_version, ordem_id AS contested, 'in_progress' AS outrun,
-           CASE WHEN coalesce(r.tipo, '') NOT IN ('GERAL', 'TRABALHO_A_QUENTE', 'ELETRICA', 'ESPACO_CONFINADO', 'ALTURA')
-                     OR validade_horas NOT BETWEEN 1 AND 24 THEN 'invalid'
+    SELECT r.*, o.version + (status = 'PLANEJADA')::INT AS ordem_version,
+           ordem_id AS contested, 'in_progress' AS outrun,
+           CASE WHEN r.tipo NOT IN ('GERAL', 'TRABALHO_A_QUENTE', 'ELETRICA', 'ESPACO_CONFINADO', 'ALTURA')
+                     OR r.tipo IS NULL OR validade_horas NOT BETWEEN 1 AND 24 THEN 'invalid'
                 WHEN papel IS NULL THEN 'bad_user'
                 WHEN o.id IS NULL THEN 'not_found'
                 WHEN status NOT IN ('PLANEJADA', 'AGUARDANDO_PT') THEN 'wrong_status'

@@ -21,6 +21,10 @@ def machine(tag: str = "M", **values) -> dict:
     return {"tag": tag, "nome": f"Machine {tag}", "tipo": "BOMBA", "unidade": "North"} | values
 
 
+def change(version: int, change_type: str, tag: str, **values) -> dict:
+    return machine(tag, **values) | {"change_type": change_type, "commit_version": version, "commit_ts": NOW}
+
+
 def reading(tag: str | None = "M", at: datetime | None = NOW, signals: tuple = NORMAL_SIGNALS, **values) -> dict:
     measured = dict(zip(SIGNAL_COLUMNS, signals, strict=True))
     return {"tag": tag, "leitura_em": at, "recebido_em": at or NOW} | measured | values

@@ -31,13 +31,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = rows_of(actual), rows_of(expected)
     for found, wanted in zip(actual, expected, strict=False):
         assert _is_close(found, wanted), f"\n  found {found}\n wanted {wanted}"
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"found {len(actual)} rows, wanted {len(expected)}"
 
 
 def assert_matches_sql(result: DataFrame, folder: Path | str, statement: str) -> None:
     """The same columns, of the same types, and the same rows."""
     expected = connect(folder).sql(statement).to_arrow_table()
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    found, wanted = result.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert found == wanted, f"\n  found {found}\n wanted {wanted}"
     assert_same_rows(result, expected)
 
 

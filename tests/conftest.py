@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         # The tests run thousands of short plans, which never repay the optimising compiler.
         "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={scratch}/derby.log"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
+            f" -Dderby.stream.error.file={scratch}/derby.log"
         ),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }

@@ -39,6 +39,7 @@ class Sequential:
         for request_id in sorted(self.queue):
             self.asked = SimpleNamespace(**self.queue[request_id])
             try:
+                need(self.asked.acao in codes.ALL_ACTIONS, "unknown_action")
                 getattr(self, self.asked.acao)(self.asked)
                 self.outcomes[request_id] = "applied"
             except Refusal as refusal:

@@ -1,19 +1,33 @@
+import json
 from datetime import UTC, datetime
 
 from keelwatch.catalog import catalog
 from keelwatch.cli import build_parser, main
-from keelwatch.schemas import TELEMETRY
-from tests.building import land, order, person, reading, request, values, write_tables
+from keelwatch.functions.clock import MINUTE
+from keelwatch.schemas import TELEMETRY, WORK_ORDERS
+from tests.building import frame, land, order, person, reading, request, values, write_tables
 
 
-def test_options_follow_the_parameters_of_the_query():
-    def parse(line: str):
-        return build_parser(catalog()).parse_args([*line.split(), "--source", "tables"])
+def parse(line: str):
+    return build_parser(catalog()).parse_args([*line.split(), "--source", "tables"])
+
 
-    assert parse("refresh_gold --as-of 2025-01-02T03:00").as_of == datetime(2025, 1, 2, 3, tzinfo=UTC)
+def test_options_follow_the_parameters_of_the_query():
+    instant = datetime(2025, 1, 2, 3, tzinfo=UTC)
+    assert parse("refresh_gold --as-of 2025-01-02T03:00").as_of == instant
+    assert datetime.now(UTC) - parse("refresh_gold --as-of now").as_of < MINUTE
     assert parse("order_list_page --status= --page 1").status is None
     assert parse("order_title_search --terms filtro eixo").terms == ["filtro", "eixo"]
-    assert parse("telemetry_append_new --deliveries ..2025-01-02").deliveries == [(None, datetime(2025, 1, 2, tzinfo=UTC))]
+    assert parse("telemetry_append_new --deliveries ..2025-01-02T03:00").deliveries == [(None, instant)]
+
+
+def test_a_database_is_described_in_a_file_and_never_shows_its_password(tmp_path):
+    # The credentials are made up for the test.
+    settings = {"url": "jdbc:postgresql://db.example.com/app", "options": {"user": "reader", "password": "made-up"}}
+    (tmp_path / "app.json").write_text(json.dumps(settings))
+    database = parse(f"backlog_by_unit --database {tmp_path}/app.json").database
+    assert database.options == settings["options"]
+    assert "made-up" not in repr(database)
 
 
 def test_the_help_describes_every_query():
@@ -23,13 +37,20 @@ def test_the_help_describes_every_query():
 
 def test_a_query_can_read_what_a_job_stored(spark, tmp_path, capsys):
     move = request(1, "mudar_os", ordem_id=1, version=1, para_status="PLANEJADA")
-    source = ["--source", write_tables(tmp_path / "source", people=[person()], work_orders=[order()], app_requests=[move])]
-    main(["apply_order_transitions", *source, "--target", f"{tmp_path}/store"])
+    source = write_tables(tmp_path / "source", people=[person()], work_orders=[order()], app_requests=[move])
+    main(["apply_order_transitions", "--source", source, "--target", f"{tmp_path}/store"])
     assert "applied" in capsys.readouterr().out
-    main(["orders_by_status", *source, "--overlay", f"{tmp_path}/store", "--output", f"{tmp_path}/result"])
+    main(["orders_by_status", "--source", source, "--overlay", f"{tmp_path}/store", "--output", f"{tmp_path}/result"])
     assert values(spark.read.parquet(f"{tmp_path}/result"), "status") == ["PLANEJADA"]
 
 
+def test_a_query_can_read_tables_of_the_catalog(spark, tmp_path):
+    spark.sql(f"CREATE SCHEMA maintenance LOCATION '{tmp_path}/schema'")
+    frame(spark, WORK_ORDERS, [order()]).write.saveAsTable("maintenance.work_orders")
+    main(["backlog_by_unit", "--catalog-schema", "maintenance", "--output", f"{tmp_path}/result"])
+    assert values(spark.read.parquet(f"{tmp_path}/result"), "unidade", "backlog") == [("North", 1)]
+
+
 def test_a_stream_takes_its_intake_from_the_options(spark, tmp_path):
     landing = land(tmp_path / "landing", TELEMETRY, [reading(), reading()])
     main(["stream_daily_telemetry", "--source", str(tmp_path), "--landing", landing, "--output", f"{tmp_path}/result"])

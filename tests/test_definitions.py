@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its SQL definition does."""
 
+import re
+
 import pytest
 
 from keelwatch.catalog import catalog
@@ -10,8 +12,11 @@ QUERIES = {name: query for name, query in catalog().items() if has_definition(na
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, tables, name):
-    assert_matches_sql(QUERIES[name](spark, tables), tables, definition(name))
+def test_on_the_sample_tables(spark, tables, name, capsys):
+    result = QUERIES[name](spark, tables)
+    assert_matches_sql(result, tables, definition(name))
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)

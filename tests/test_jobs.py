@@ -11,15 +11,39 @@ from keelwatch.jobs.bulk_load import REFUSED_LINES, order_history_bulk_load
 from keelwatch.jobs.enrichment import run_turn, take_readings
 from keelwatch.jobs.housekeeping import append_flagged_permits, purge_load_test
 from keelwatch.jobs.ingest import BAD_READINGS, UNIQUE_READINGS, append_delivery, telemetry_load
-from keelwatch.jobs.master import BAD_EXPORT_LINES, equipment_master_load
+from keelwatch.jobs.master import BAD_EXPORT_LINES, equipment_master_history, equipment_master_load
 from keelwatch.jobs.predictive import predictive_orders
 from keelwatch.jobs.serving import serving_side
 from keelwatch.plans.audit import check_transitions
 from keelwatch.plans.health import current_health
-from keelwatch.schemas import EQUIPMENT, LOCKOUTS, STATUS_HISTORY, TELEMETRY, WORK_ORDERS, WORK_PERMITS
+from keelwatch.schemas import (
+    DAILY_TELEMETRY,
+    EQUIPMENT,
+    EQUIPMENT_HEALTH,
+    GOLD_TABLES,
+    LOCKOUTS,
+    STATUS_HISTORY,
+    TELEMETRY,
+    UNIT_KPIS,
+    WORK_ORDERS,
+    WORK_PERMITS,
+)
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import current_tables, open_store
-from tests.building import NOW, drifting, event, frame, machine, order, permit, person, reading, values, write_tables
+from keelwatch.sources.tables import open_store, with_store
+from tests.building import (
+    NOW,
+    change,
+    drifting,
+    event,
+    frame,
+    machine,
+    order,
+    permit,
+    person,
+    reading,
+    values,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -32,8 +56,8 @@ from tests.comparing import assert_same_rows
         (order_history_bulk_load, WORK_ORDERS),
         (predictive_orders, WORK_ORDERS),
         (equipment_master_load, EQUIPMENT),
-        (gold.gold_daily_telemetry, gold.DAILY_TELEMETRY),
-        (gold.gold_unit_kpis, gold.UNIT_KPIS),
+        (gold.gold_daily_telemetry, DAILY_TELEMETRY),
+        (gold.gold_unit_kpis, UNIT_KPIS),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
@@ -52,7 +76,7 @@ def test_a_refresh_that_was_stopped_ends_like_one_that_was_not(store, small_tabl
     gold.gold_refresh_job(store.spark, small_tables, target=store.root)
     store.refresh()
     unbroken.refresh()
-    for table in gold.GOLD_TABLES:
+    for table in GOLD_TABLES:
         assert_same_rows(store.read(table), unbroken.read(table))
         assert store.changes(table, after=0).count() == unbroken.changes(table, after=0).count()
 
@@ -84,7 +108,8 @@ def test_an_export_is_merged_in_file_order_and_its_bad_lines_are_set_aside(store
     export = tmp_path / "export"
     export.mkdir()
     header = ",".join(EQUIPMENT.columns)
-    (export / "1.csv").write_text("\n".join([header, "A,oldest,,,,,,,,", "B,older,,,,,,,,", 'B," 6"", wide\\ ",,,,,,,,']))
+    older = ["A,oldest,,,,,,,,", "B,older,,,,,,,,", 'B," 6"", wide\\ ",,,,,,,,']
+    (export / "1.csv").write_text("\n".join([header, *older]))
     (export / "2.csv").write_text("\n".join([header, "", "A, newest ,,,,,,,-5,2020-02-29", *bad]))
     folder = write_tables(tmp_path / "source", equipment=[machine("A"), machine("C")])
     master = equipment_master_load(store.spark, folder, target=store.root, export=str(export))
@@ -97,6 +122,23 @@ def test_an_export_is_merged_in_file_order_and_its_bad_lines_are_set_aside(store
     assert dict(values(store.read(BAD_EXPORT_LINES))) == bad
 
 
+def test_the_history_of_a_machine_skips_idle_updates_and_the_time_it_was_deleted(spark, tmp_path):
+    changes = [
+        change(1, "update_postimage", "M"),
+        change(2, "update_postimage", "M", nome="Renamed"),
+        change(3, "delete", "M"),
+        change(4, "delete", "M"),
+        change(4, "insert", "M", nome="Renamed"),
+        change(5, "delete", "never there"),
+    ]
+    folder = write_tables(tmp_path, equipment=[machine()], equipment_changes=changes * 2)
+    assert values(equipment_master_history(spark, folder), "ate_versao", "desde_versao", "nome") == [
+        (2, None, "Machine M"),
+        (3, 2, "Renamed"),
+        (None, 4, "Renamed"),
+    ]
+
+
 def test_a_telemetry_load_replaces_an_earlier_table_and_its_columns(store, tmp_path):
     with store.transaction() as transaction:
         transaction.replace(EQUIPMENT.named(TELEMETRY.name), frame(store.spark, EQUIPMENT, [machine("old")]))
@@ -147,12 +189,13 @@ def test_rebuilt_trails_are_legal_and_round_to_the_earlier_microsecond(store, tm
     backfill.backfill_order_audit(store.spark, folder, target=store.root)
     store.refresh()
     assert values(store.read(STATUS_HISTORY), "id") == list(range(1, 9))
-    assert check_transitions(store.spark, current_tables(store, folder)).isEmpty()
+    assert check_transitions(store.spark, with_store(folder, store)).isEmpty()
 
 
 def test_nobody_approves_their_own_backfilled_permit(spark, tmp_path):
     supervisors = [person(1, "SUPERVISOR"), person(2, "SUPERVISOR"), person(3, "SUPERVISOR", unidade="South")]
-    orders = [order(id, "CONCLUIDA", solicitante_id=id, unidade=unit) for id, unit in enumerate(["North", "North", "South"], 1)]
+    units = {1: "North", 2: "North", 3: "South"}
+    orders = [order(id, "CONCLUIDA", solicitante_id=id, unidade=unit) for id, unit in units.items()]
     folder = write_tables(tmp_path, people=supervisors, work_orders=orders, equipment=[machine(tipo=None)])
     assert values(backfill.backfill_missing_permits(spark, folder), "ordem_id", "aprovador_id") == [(1, 2), (2, 1)]
 
@@ -199,6 +242,6 @@ def test_served_scores_follow_new_and_late_readings_like_a_fresh_computation(spa
     run_turn(lake, serving, folder, NOW)
     spike, straggler = reading("A", NOW, vibracao_mm_s=6.0), reading("B", NOW - 40 * DAY, vibracao_mm_s=9.0)
     served = take_readings(lake, serving, folder, frame(spark, TELEMETRY, [spike, straggler, reading("C")]), NOW)
-    columns = gold.EQUIPMENT_HEALTH.columns
-    assert_same_rows(served.select(*columns), current_health(spark, current_tables(lake, folder)).select(*columns))
+    columns = EQUIPMENT_HEALTH.columns
+    assert_same_rows(served.select(*columns), current_health(spark, with_store(folder, lake)).select(*columns))
     assert values(served.where("health_score < score_antes"), "tag", "risco") == [("A", "CRITICO"), ("B", "MEDIO")]

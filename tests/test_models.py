@@ -74,7 +74,8 @@ def test_failure_risk_uses_nothing_from_after_its_cutoff(spark, small_tables):
         "equipment": equipment,
         "work_orders": orders.where(F.col("data_abertura") <= CUTOFF).withColumn("status", F.lit("ABERTA")),
     }
-    knowing, blind = (dict(values(failure_risk_model(spark, given), "tag", "prob_falha")) for given in (small_tables, past_only))
+    knowing = dict(values(failure_risk_model(spark, small_tables), "tag", "prob_falha"))
+    blind = dict(values(failure_risk_model(spark, past_only), "tag", "prob_falha"))
     assert knowing == pytest.approx(blind, abs=1e-6)
 
 

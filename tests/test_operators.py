@@ -83,7 +83,7 @@ class TestUnderStrain:
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
             }
         )
-        assert "skew=true" in final_plan(look_up(facts, "key", facts.groupBy("key").count(), "key", "size"), capsys)
+        assert "skew=true" in final_plan(look_up(facts, facts.groupBy("key").count(), "key"), capsys)
 
 
 def test_a_summary_of_measured_size_is_broadcast(facts, capsys):
@@ -96,9 +96,7 @@ def test_a_page_is_numbered_from_its_offset(facts):
 
 def test_applying_the_difference_gives_the_new_version(spark):
     pick = random.Random(0)
-    old, new = (
-        spark.createDataFrame(pa.table({"id": pick.sample(range(60), 40), "text": pick.choices(["a", "A", None], k=40)}))
-        for _ in range(2)
-    )
+    versions = ({"id": pick.sample(range(60), 40), "text": pick.choices(["a", "A", None], k=40)} for _ in range(2))
+    old, new = (spark.createDataFrame(pa.table(columns)) for columns in versions)
     assert_same_rows(apply_changes(old, diff(old, new, ["id"]), ["id"]), new)
     assert values(diff(new, new, ["id"])) == []

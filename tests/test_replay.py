@@ -90,6 +90,7 @@ def test_a_permit_lives_its_whole_life_in_one_queue(store, tmp_path):
         request(8, "aplicar_bloqueio", permissao_id=2, cadeado_numero="CD-1", **PLACE),
         request(9, "encerrar", permissao_id=1, version=3),
         request(10, "editar_os", ordem_id=1, version=4, titulo="Too late"),
+        request(11, "apagar_os", ordem_id=1, version=4),
     ]
     folder = write_tables(
         tmp_path,
@@ -99,8 +100,9 @@ def test_a_permit_lives_its_whole_life_in_one_queue(store, tmp_path):
         lockouts=[lockout(1)],
         app_requests=requests,
     )
-    refused = {id: outcome for id, outcome in assert_replays_sequentially(store, folder).items() if outcome != "applied"}
-    assert refused == {1: "stale", 3: "in_use", 6: "locked", 10: "final"}
+    outcomes = assert_replays_sequentially(store, folder)
+    refused = {id: outcome for id, outcome in outcomes.items() if outcome != "applied"}
+    assert refused == {1: "stale", 3: "in_use", 6: "locked", 10: "final", 11: "unknown_action"}
 
 
 def test_a_run_of_changes_longer_than_one_fold(spark, tmp_path, configure):

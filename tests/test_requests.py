@@ -146,7 +146,7 @@ def test_closing_takes_the_given_hours_or_else_the_elapsed_ones(run):
     result = run(
         batch.close_permits,
         [request(id, "encerrar", permissao_id=id, version=1, horas_indisponivel=given.get(id)) for id in starts],
-        work_orders=[order(id, "EM_EXECUCAO", data_inicio=at, horas_indisponivel=Decimal(9)) for id, at in starts.items()],
+        work_orders=[order(id, "EM_EXECUCAO", data_inicio=starts[id], horas_indisponivel=Decimal(9)) for id in starts],
         work_permits=[permit(id, "EM_EXECUCAO", ordem_id=id) for id in starts],
     )
     assert values(result, "request_id", "horas_indisponivel") == [(1, 0), (2, Decimal("0.01")), (3, None), (4, None)]

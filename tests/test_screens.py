@@ -5,12 +5,16 @@ import re
 import pytest
 
 from keelwatch.functions.clock import DAY
+from keelwatch.jobs.gold import refresh_gold
 from keelwatch.plans.drift import degrading_equipment
 from keelwatch.plans.equipment import equipment_detail_view, equipment_health_view, fleet_composition
 from keelwatch.plans.orders import order_detail_view, order_list_page, order_timeline
-from keelwatch.plans.panel import orders_opened_closed_daily, panel_live_counts
+from keelwatch.plans.panel import orders_opened_closed_daily, panel_live_counts, panel_unit_cards, panel_worst_equipment
 from keelwatch.plans.permits import permit_expiry, permit_list_recent
+from keelwatch.schemas import EQUIPMENT, WORK_ORDERS
+from keelwatch.sources.tables import read_table
 from tests.building import NOW, drifting, event, machine, order, permit, person, values, write_tables
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +58,13 @@ def test_detail_pages_of_one_machine_or_order(spark, folder):
     assert values(order_timeline(spark, folder, order_id=2), "posicao", "entidade") == [(1, "OS"), (2, "PT")]
 
 
+def test_screens_show_the_same_from_gold_tables_and_then_need_no_telemetry(store, folder):
+    refresh_gold(store.spark, folder, target=store.root)
+    no_telemetry = {table.name: read_table(store.spark, folder, table) for table in (EQUIPMENT, WORK_ORDERS)}
+    for screen in (equipment_health_view, equipment_detail_view, panel_worst_equipment, panel_unit_cards):
+        assert_same_rows(screen(store.spark, no_telemetry, gold=store.root), screen(store.spark, folder))
+
+
 def test_units_sort_as_a_person_would_sort_them(spark, tmp_path):
     units = ["Delta", "Eco", "Éco", "eco", "Écran", "fox"]
     folder = write_tables(tmp_path, equipment=[machine(str(unit), unidade=unit) for unit in [*units, None]])

@@ -1,17 +1,19 @@
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from keelwatch.jobs.serving import BadKeyError, publish_snapshot, serving_side, sync
+from keelwatch.functions.clock import DAY
+from keelwatch.jobs.serving import BadKeyError, publish_snapshot, reconcile, serving_side, sync
 from keelwatch.operators.changes import CHANGE_TYPE, COMMIT_VERSION, known_difference
-from keelwatch.schemas import BOOLEAN, LONG, STRING, Table, optional, required
+from keelwatch.schemas import BOOLEAN, LONG, STRING, TELEMETRY, Table, optional, required
 from keelwatch.sources import manifest
 from keelwatch.sources import store as store_module
 from keelwatch.sources.manifest import ConcurrentCommitError
 from keelwatch.sources.store import Store
-from tests.building import frame, land, values
+from tests.building import NOW, frame, land, reading, values
 
 NOTES = Table("notes", ["id"], [required("id", LONG, "Key"), optional("text", STRING, "What it says")])
 OTHER = NOTES.named("other")
@@ -124,6 +126,22 @@ def test_compaction_bounds_the_folders_and_keeps_rows_and_feed(store, monkeypatc
     assert values(store.changes(NOTES, after=0), COMMIT_VERSION) == list(range(1, store.version(NOTES) + 1))
 
 
+def test_a_dated_table_reads_only_the_days_asked_for(store, tmp_path, capsys):
+    with store.transaction() as transaction:
+        transaction.clone(TELEMETRY, land(tmp_path / "original", TELEMETRY, [reading("cloned"), reading(at=NOW - DAY)]))
+    for rows in ([reading("appended"), reading(at=NOW + DAY), reading(at=None)], [], [reading("later")]):
+        with store.transaction() as transaction:
+            transaction.append(TELEMETRY, frame(store.spark, TELEMETRY, rows))
+    for _ in range(2):
+        today = store.read(TELEMETRY, days=[NOW.date()])
+        assert values(today, "tag") == ["appended", "cloned", "later"]
+        assert values(store.read(TELEMETRY, days=[])) == []
+        assert store.read(TELEMETRY).count() == 6
+        today.explain("formatted")
+        assert re.search(r"PartitionFilters: .*utc_day.*2025-06-30", capsys.readouterr().out)
+        store.compact(TELEMETRY)
+
+
 def test_a_sync_copies_first_and_then_follows_the_feed(store):
     serving = serving_side(store)
     write(store, "merge", (1, "a"), (2, "b"), (3, "c"))
@@ -149,6 +167,14 @@ def test_a_sync_starts_over_when_the_feed_no_longer_covers_it(store, monkeypatch
     assert values(serving.read(NOTES), "id") == [4]
 
 
+def test_reconciling_counts_missing_surplus_and_outdated_rows(store):
+    serving = serving_side(store)
+    write(store, "merge", (1, "a"), (2, "b"), (3, None))
+    sync(store, serving, [NOTES])
+    write(store, "replace", (2, "changed"), (3, None), (4, "d"))
+    assert values(reconcile(store, serving, NOTES)) == [("notes", 3, 3)]
+
+
 @pytest.mark.parametrize("bad", [(None, "no key"), (2, "twice")])
 def test_a_snapshot_with_a_bad_key_leaves_the_old_copy(store, bad):
     publish_snapshot(store, NOTES, notes(store, (1, "a")))

@@ -1,19 +1,35 @@
 """Streams that follow a landing folder: late rows, restarts and failures."""
 
 import threading
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from keelwatch.functions.clock import DAY, HOUR, SECOND
-from keelwatch.schemas import EQUIPMENT_CHANGES, QUERY_LATENCY, STATUS_HISTORY, TELEMETRY
+from keelwatch.schemas import APP_REQUESTS, EQUIPMENT_CHANGES, QUERY_LATENCY, STATUS_HISTORY, TELEMETRY
 from keelwatch.streaming import enrichment
 from keelwatch.streaming.audit import stream_audit_validate, stream_live_backlog
 from keelwatch.streaming.read_load import stream_load_metrics
+from keelwatch.streaming.requests import stream_apply_requests
 from keelwatch.streaming.runner import Intake, StreamJob
 from keelwatch.streaming.sync import stream_sync_continuous
 from keelwatch.streaming.telemetry import stream_daily_telemetry, stream_degradation_alerts
-from tests.building import NOW, drifting, event, land, machine, order, reading, timing, values, write_tables
+from tests.building import (
+    NOW,
+    change,
+    drifting,
+    event,
+    land,
+    machine,
+    order,
+    person,
+    reading,
+    request,
+    timing,
+    values,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -33,10 +49,6 @@ def follow(store, tmp_path):
     return prepare
 
 
-def change(version: int, change_type: str, tag: str, **columns) -> dict:
-    return machine(tag, **columns) | {"change_type": change_type, "commit_version": version, "commit_ts": NOW}
-
-
 def test_a_reading_that_is_years_late_revises_its_day(follow):
     deliver = follow(stream_daily_telemetry, TELEMETRY)
     deliver(reading(at=NOW - 999 * DAY), reading())
@@ -44,6 +56,13 @@ def test_a_reading_that_is_years_late_revises_its_day(follow):
     assert values(daily, "leituras", "vibracao_mm_s") == [(1, 2.0), (2, 2.5)]
 
 
+def test_with_a_limit_on_lateness_an_old_day_is_final(follow):
+    deliver = follow(partial(stream_daily_telemetry, max_lateness="2 days"), TELEMETRY)
+    deliver(reading(at=NOW - 9 * DAY), reading(at=NOW - DAY), reading())
+    daily = deliver(reading(at=NOW - 9 * DAY), reading(at=NOW - DAY))
+    assert [count for _, count in values(daily, "data", "leituras")] == [1, 2, 1]
+
+
 @pytest.mark.parametrize(
     ("job", "table", "row", "column", "expected"),
     [
@@ -107,7 +126,8 @@ def test_a_late_event_mends_a_broken_chain(follow):
 
 def test_the_backlog_drops_emptied_groups_and_ignores_older_events(follow):
     deliver = follow(stream_live_backlog, STATUS_HISTORY, work_orders=[order(1, prioridade="P1")])
-    assert values(deliver(event(1, None, "ABERTA"), event(5, None, "ABERTA", entidade_id=9))) == [("North", "ABERTA", 1, 1)]
+    opened = deliver(event(1, None, "ABERTA"), event(5, None, "ABERTA", entidade_id=9))
+    assert values(opened) == [("North", "ABERTA", 1, 1)]
     assert values(deliver(event(3, "PLANEJADA", "CANCELADA"))) == []
     assert values(deliver(event(2, "ABERTA", "PLANEJADA"))) == []
 
@@ -119,6 +139,14 @@ def test_late_timings_revise_exact_percentiles(follow):
     assert values(metrics) == [(NOW, 0.4, 3.0, 4.0, 0), (NOW + 10 * SECOND, 0.0, 0.0, 0.0, 1)]
 
 
+def test_a_later_batch_of_requests_builds_on_an_earlier_one_and_skips_its_repeats(follow):
+    deliver = follow(stream_apply_requests, APP_REQUESTS, people=[person()], equipment=[machine()])
+    opening = request(1, "criar_os", equipamento_tag="M", tipo="CORRETIVA", prioridade="P1", titulo="Leak")
+    deliver(opening)
+    outcomes = deliver(opening, request(2, "mudar_os", ordem_id=1, version=1, para_status="PLANEJADA"))
+    assert values(outcomes, "request_id", "ordem_id", "resultado") == [(1, 1, "applied"), (2, 1, "applied")]
+
+
 def test_the_loop_survives_a_failed_turn_and_loses_no_reading(store, tmp_path, monkeypatch, caplog):
     run_turn, attempts = enrichment.run_turn, []
 
