@@ -155,6 +155,7 @@ SUBJECTS: dict[str, list[Query]] = {
     "Load tests": [
         read_load.read_load_report,
         read_load.read_load_runs,
+        read_load.read_load_throughput,
         read_load.top_statements,
         read_load.latency_percentiles_approx,
     ],

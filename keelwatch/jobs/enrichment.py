@@ -5,6 +5,7 @@ means are redone for the days of those readings. Baselines are kept as sums to w
 come of age. So a turn reads a few daily partitions, and never again the years behind them.
 """
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ from keelwatch.plans.drift import (
     with_drifts,
 )
 from keelwatch.plans.health import assess
-from keelwatch.plans.panel import latest_kpis
+from keelwatch.plans.panel import latest_kpis, worst_machines
 from keelwatch.plans.telemetry import measured_days, usable_readings
 from keelwatch.schemas import (
     DOUBLE,
@@ -50,6 +51,8 @@ from keelwatch.signals import SIGNAL_COLUMNS, SIGNALS
 from keelwatch.sources.store import Store, Transaction
 from keelwatch.sources.tables import Source, read_tables
 
+log = logging.getLogger(__name__)
+
 BASELINE_TOTALS = [
     *(optional(f"soma_{column}", DOUBLE, "Sum of the baseline's values") for column in SIGNAL_COLUMNS),
     *(required(f"n_{column}", LONG, "Number of the baseline's values") for column in SIGNAL_COLUMNS),
@@ -83,12 +86,18 @@ def run_turn(lake: Store, serving: Store, source: Source, as_of: datetime) -> di
 
 
 def take_readings(lake: Store, serving: Store, source: Source, readings: DataFrame, as_of: datetime) -> DataFrame:
-    """Append readings to a lake that is being served and run a turn; show each served score beside the one before."""
+    """Append readings to a lake that is being served, run a turn, and log the machines now in the worst health.
+
+    Returns the served health table, with each machine's score from before as `score_antes`.
+    """
     before = serving.read(EQUIPMENT_HEALTH).select("tag", F.col("health_score").alias("score_antes"))
     with lake.transaction() as transaction:
         transaction.append(TELEMETRY, readings)
     run_turn(lake, serving, source, as_of)
-    return serving.read(EQUIPMENT_HEALTH).join(before, "tag", "left")
+    served = serving.read(EQUIPMENT_HEALTH)
+    for machine in worst_machines(served).collect():
+        log.info("Worst %d: %s scores %.1f (%s)", machine.posicao, machine.tag, machine.health_score, machine.risco)
+    return served.join(before, "tag", "left")
 
 
 def stored_drifts(lake: Store) -> DataFrame:

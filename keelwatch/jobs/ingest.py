@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import utc_date
-from keelwatch.functions.conditions import in_range
+from keelwatch.functions.conditions import first_match, in_range
 from keelwatch.jobs.gold import PREVIOUS_RUN
 from keelwatch.operators.ordering import first_per_group
 from keelwatch.operators.reshape import union_all
+from keelwatch.operators.skew import join_summary
 from keelwatch.plans.telemetry import has_key, measured_days, usable_readings, with_finite_signals
 from keelwatch.schemas import EQUIPMENT, STRING, TELEMETRY, Table, required
 from keelwatch.signals import SIGNAL_COLUMNS
@@ -38,12 +39,10 @@ def telemetry_load(spark: SparkSession, source: Source, *, target: str | None =
     """
     landed, equipment = read_tables(spark, source, TELEMETRY, EQUIPMENT)
     labelled = usable_readings(landed).drop(*LABELS).join(equipment.select("tag", *LABELS), "tag")
-    unknown = landed.where(has_key()).join(equipment, "tag", "left_anti").withColumn("motivo", F.lit("unknown_tag"))
-    keyless = landed.where(~has_key()).withColumn("motivo", F.lit("null_key"))
     store = Store(spark, target)
     with store.transaction() as transaction:
         transaction.replace(TELEMETRY, labelled)
-        transaction.replace(BAD_READINGS, unknown.unionByName(keyless))
+        transaction.replace(BAD_READINGS, _bad_readings(landed, equipment))
 
     stored = store.read(TELEMETRY).withColumn("motivo", F.lit("stored"))
     set_aside = with_finite_signals(store.read(BAD_READINGS)).drop("unidade")
@@ -84,3 +83,11 @@ def append_delivery(store: Store, delivery: DataFrame) -> int:
     with store.transaction() as transaction:
         transaction.append_new(UNIQUE_READINGS, firsts, days)
     return transaction.row_counts[UNIQUE_READINGS.name]
+
+
+def _bad_readings(landed: DataFrame, equipment: DataFrame) -> DataFrame:
+    """The readings to set aside, with their `motivo`. Unknown tags are usually few even if the master is large."""
+    unknown_tags = landed.select("tag").distinct().join(equipment, "tag", "left_anti")
+    marked = join_summary(landed, unknown_tags.withColumn("is_unknown", F.lit(True)), ["tag"], "left")
+    reason = first_match({"null_key": ~has_key(), "unknown_tag": F.col("is_unknown")})
+    return marked.withColumn("motivo", reason).dropna(subset="motivo")

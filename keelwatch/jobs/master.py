@@ -12,7 +12,7 @@ from keelwatch.operators.scratch import checkpoint, new_folder
 from keelwatch.operators.skew import find_hot_keys
 from keelwatch.plans.equipment import search_machines
 from keelwatch.schemas import EQUIPMENT, EQUIPMENT_CHANGES, EQUIPMENT_CSV, STRING, Table, required
-from keelwatch.sources.csv_export import newest_records, parse_lines, read_lines, write_lines
+from keelwatch.sources.csv_export import newest_records, parse_lines, read_lines, unpack_lines
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, open_store, read_table, read_tables
 
@@ -38,10 +38,11 @@ def equipment_master_load(
     source's archived export is unpacked into files first.
     """
     store = open_store(spark, source, target, EQUIPMENT)
-    if export is None:
-        export = new_folder(spark, "export")
-        write_lines(read_table(spark, source, EQUIPMENT_CSV), export)
-    parsed = checkpoint(parse_lines(read_lines(spark, export), EQUIPMENT))
+    if export:
+        lines = read_lines(spark, export)
+    else:
+        lines = unpack_lines(read_table(spark, source, EQUIPMENT_CSV), new_folder(spark, "export"))
+    parsed = checkpoint(parse_lines(lines, EQUIPMENT))
     exported = newest_records(parsed, EQUIPMENT)
     known = store.read(EQUIPMENT).select("tag", F.lit("updated").alias("efeito"))
     with store.transaction() as transaction:

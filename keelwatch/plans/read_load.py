@@ -15,6 +15,7 @@ from keelwatch.schemas import QUERY_LATENCY
 from keelwatch.sources.tables import Source, read_table
 
 STATEMENT_WIDTH = 90
+THROUGHPUT_WINDOW = 10 * SECOND
 
 # The rank of an estimated percentile is off by at most one part in this many.
 LATENCY_ACCURACY = 1_000
@@ -32,6 +33,27 @@ def latency_histogram(log: DataFrame, groups: Sequence[Column | str]) -> DataFra
     )
 
 
+def window_histogram(log: DataFrame) -> DataFrame:
+    """The latency histogram of each ten seconds, whose start is `inicio`."""
+    return latency_histogram(log, [window_start("ts", THROUGHPUT_WINDOW).alias("inicio")])
+
+
+def window_metrics(histogram: DataFrame) -> DataFrame:
+    """Per window, successful queries per second, their exact p50 and p95 (0 without any), and the failures."""
+    windows = locate_values(histogram, ["inicio"], "ms", "amostras").groupBy("inicio")
+    return windows.agg(
+        (F.sum("amostras") / THROUGHPUT_WINDOW.total_seconds()).alias("consultas_por_s"),
+        F.zeroifnull(percentile_by_rank(50)).alias("p50_ms"),
+        F.zeroifnull(percentile_by_rank(95)).alias("p95_ms"),
+        F.sum("erros").alias("erros"),
+    )
+
+
+def read_load_throughput(spark: SparkSession, source: Source) -> DataFrame:
+    """Chart a finished load test: throughput, exact p50 and p95, and errors for every ten seconds of it."""
+    return window_metrics(window_histogram(read_table(spark, source, QUERY_LATENCY)))
+
+
 def read_load_report(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise a load test per query: runs, errors, mean, median and exact p50 and p95.
 
@@ -81,17 +103,6 @@ def read_load_runs(spark: SparkSession, source: Source, *, pause_minutes: int =
     return spans.join(totals, "run").select("inicio", "fim", "conexoes", "execucoes", "erros", rate, "p50_ms", "p95_ms")
 
 
-def _runs_of(minutes: DataFrame, pause_minutes: int) -> DataFrame:
-    """Label busy minutes, and the quiet ones that don't yet make a pause, with their `run`.
-
-    Among consecutive minutes, the minute less its rank is constant, and it jumps at every gap.
-    """
-    step = F.explode(F.sequence(F.lit(0), F.lit(pause_minutes - 1)))
-    covered = minutes.withColumn("step", step).select(shift("minute", MINUTE, F.col("step")).alias("minute")).distinct()
-    ranked = number_rows(covered, ["minute"], "rank")
-    return ranked.select("minute", shift("minute", -MINUTE, F.col("rank")).alias("run"))
-
-
 def latency_percentiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate p50 and p95 per query and minute in one pass; a null minute stands for the whole log."""
     log = read_table(spark, source, QUERY_LATENCY).where(F.col("ok") & sample_ms().isNotNull())
@@ -119,3 +130,14 @@ def top_statements(spark: SparkSession, source: Source, *, count: int = 10) -> D
         rounded(F.col("total_ms") / F.col("chamadas"), 2).alias("media_ms"),
         rounded(F.col("total_ms") / 1000, 1).alias("total_s"),
     )
+
+
+def _runs_of(minutes: DataFrame, pause_minutes: int) -> DataFrame:
+    """Label busy minutes, and the quiet ones that don't yet make a pause, with their `run`.
+
+    Among consecutive minutes, the minute less its rank is constant, and it jumps at every gap.
+    """
+    step = F.explode(F.sequence(F.lit(0), F.lit(pause_minutes - 1)))
+    covered = minutes.withColumn("step", step).select(shift("minute", MINUTE, F.col("step")).alias("minute")).distinct()
+    ranked = number_rows(covered, ["minute"], "rank")
+    return ranked.select("minute", shift("minute", -MINUTE, F.col("rank")).alias("run"))

@@ -17,17 +17,22 @@ QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"'
 SPELLINGS = {INT: r"\A[+-]?[0-9]+\z", DATE: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the CSV files as `texto`, with a `linha` that orders them by file name and place in the file."""
+def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The lines of the CSV files as `texto`, with a `linha` that orders them by file name and place in the file.
+
+    Without a `line_end`, any of the usual ones ends a line.
+    """
     position = F.struct(
         "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("index")
     )
-    return spark.read.text(str(folder)).select(position.alias("linha"), F.col("value").alias("texto"))
+    lines = spark.read.text(str(folder), lineSep=line_end)
+    return lines.select(position.alias("linha"), F.col("value").alias("texto"))
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write lines as CSV files that `read_lines` gives back in the same order."""
-    lines.orderBy("linha").select("texto").write.text(folder)
+def unpack_lines(archived: DataFrame, folder: str) -> DataFrame:
+    """Write an archived export's lines to CSV files, and read those back in the same order."""
+    archived.orderBy("linha").select("texto").write.text(folder, lineSep="\n")
+    return read_lines(archived.sparkSession, folder, line_end="\n")
 
 
 def parse_lines(lines: DataFrame, table: Table) -> DataFrame:

@@ -35,7 +35,6 @@ TAKE_IN_READINGS = StreamJob(
     TELEMETRY.name,
     TELEMETRY,
     arrival="recebido_em",
-    plan=lambda readings: readings,
     step=lambda transaction, readings: transaction.append(TELEMETRY, readings),
 )
 

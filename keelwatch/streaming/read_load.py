@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import SECOND, window_start
-from keelwatch.operators.quantiles import locate_values, percentile_by_rank
 from keelwatch.operators.scratch import checkpoint
-from keelwatch.plans.read_load import latency_histogram
+from keelwatch.plans.read_load import window_histogram, window_metrics
 from keelwatch.schemas import DOUBLE, LONG, QUERY_LATENCY, TIMESTAMP, Table, optional, required
 from keelwatch.sources.store import Store, Transaction
 from keelwatch.sources.tables import Source
 from keelwatch.streaming.runner import REPLAY, Intake, StreamJob, with_earlier_rows
 
-WINDOW = 10 * SECOND
 WINDOW_START = required("inicio", TIMESTAMP, "Start of the ten-second window")
 ERRORS = required("erros", LONG, "Queries that failed")
 
@@ -50,25 +47,14 @@ def stream_load_metrics(
     store = Store(spark, target)
     store.create(LOAD_METRICS)
     timings = QUERY_LATENCY.without("consulta", "conexao", "comando")
-    job = StreamJob(LOAD_METRICS.name, timings, arrival="ts", plan=_in_windows, step=_revise_metrics)
+    job = StreamJob(LOAD_METRICS.name, timings, arrival="ts", step=_revise_metrics)
     job.run(store, source, intake)
     return store.read(LOAD_METRICS)
 
 
-def _in_windows(timings: DataFrame) -> DataFrame:
-    return timings.withColumn("inicio", window_start("ts", WINDOW))
-
-
 def _revise_metrics(transaction: Transaction, timings: DataFrame) -> None:
-    fresh = checkpoint(latency_histogram(timings, ["inicio"]))
+    fresh = checkpoint(window_histogram(timings))
     transaction.append(DURATIONS, fresh)
     bins = with_earlier_rows(transaction.store, DURATIONS, fresh, ["inicio"]).groupBy("inicio", "ms")
     histogram = bins.agg(F.sum("amostras").alias("amostras"), F.sum("erros").alias("erros"))
-    windows = locate_values(histogram, ["inicio"], "ms", "amostras").groupBy("inicio")
-    metrics = windows.agg(
-        (F.sum("amostras") / WINDOW.total_seconds()).alias("consultas_por_s"),
-        F.zeroifnull(percentile_by_rank(50)).alias("p50_ms"),
-        F.zeroifnull(percentile_by_rank(95)).alias("p95_ms"),
-        F.sum("erros").alias("erros"),
-    )
-    transaction.upsert(LOAD_METRICS, metrics)
+    transaction.upsert(LOAD_METRICS, window_metrics(histogram))

@@ -21,11 +21,7 @@ def stream_apply_requests(
     store = ledger.open_ledger(spark, source, target)
     store.create(ledger.APPLIED_REQUESTS, ledger.REFUSED_REQUESTS)
     job = StreamJob(
-        APP_REQUESTS.name,
-        APP_REQUESTS,
-        arrival="request_id",
-        plan=lambda queue: queue,
-        step=lambda _, queue: replay_queue(store, source, queue),
+        APP_REQUESTS.name, APP_REQUESTS, arrival="request_id", step=lambda _, queue: replay_queue(store, source, queue)
     )
     job.run(store, source, intake)
     return ledger.outcomes(store).select(*ledger.APPLIED_REQUESTS.columns)

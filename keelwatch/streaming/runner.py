@@ -37,16 +37,17 @@ REPLAY = Intake()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of `table` rows, passed through `plan`, whose batches `step` turns into writes.
+    """A stream of `table` rows whose batches `step` turns into writes.
 
+    With a `plan`, such as a running aggregate, `step` gets the rows of its result that each batch updated.
     `arrival` is the column in whose order the rows were recorded.
     """
 
     name: str
     table: Table
     arrival: str
-    plan: Callable[[DataFrame], DataFrame]
     step: Callable[[Transaction, DataFrame], None]
+    plan: Callable[[DataFrame], DataFrame] | None = None
 
     def run(self, store: Store, source: Source, intake: Intake) -> None:
         if intake.landing is None:
@@ -57,11 +58,13 @@ class StreamJob:
 
     def follow(self, store: Store, intake: Intake) -> None:
         """Resume from the checkpoint, which lives in the store so that the two are kept or lost together."""
-        reader = store.spark.readStream.schema(self.table.schema).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=intake.files_per_batch
+        stream = (
+            store.spark.readStream.schema(self.table.schema)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=intake.files_per_batch)
+            .parquet(str(intake.landing))
         )
         writer = (
-            self.plan(reader.parquet(str(intake.landing)))
+            (self.plan(stream) if self.plan else stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.root}/streams/{self.name}/checkpoint")
             .foreachBatch(lambda batch, number: self.commit_batch(store, batch, number))

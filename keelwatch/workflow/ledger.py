@@ -119,32 +119,19 @@ def record(store: Store, judged: DataFrame, actions: Collection[str]) -> None:
     )
     judged, measured = checkpoint_measuring(judged, applied=F.count_if(is_applied()))
     applied = _with_drawn_ids(judged.where(is_applied()), actions, store)
-
-    def stored(table: Table, ids: DataFrame) -> DataFrame:
-        return narrow_to(store.read(table), ids, at_most=measured["applied"])
-
-    created, changed = {}, {}
-    for table, writer in WRITERS.items():
-        if writer.created_by in actions:
-            created[table] = writer.new_rows(applied)
-        if not set(writer.changed_by).isdisjoint(actions):
-            targets = stored(table, applied.select(F.col(writer.id_column).alias("id")))
-            changed[table] = as_changes(writer.changed_rows(targets, applied), POSTIMAGE)
-            if table in created:
-                changed[table] = union_all([changed[table], as_changes(created.pop(table), INSERT)])
-
+    changes = _row_changes(store, applied, actions, at_most=measured["applied"])
     events = effects.request_events(applied)
+
     if codes.MOVE_ORDER in actions:
-        permits = stored(WORK_PERMITS, effects.cancellations(applied).select("ordem_id"))
-        cancelled, changed[WORK_PERMITS] = _cascade(permits, changed.get(WORK_PERMITS), applied)
+        orders = effects.cancellations(applied).select("ordem_id")
+        permits = narrow_to(store.read(WORK_PERMITS), orders, at_most=measured["applied"])
+        cancelled, changes[WORK_PERMITS] = _cascade(permits, changes.get(WORK_PERMITS), applied)
         events = events.unionByName(effects.cancellation_events(cancelled))
 
+    concerned = {"ordem_id": F.col("order_id"), "permissao_id": F.col("permit_id")}
     with store.transaction() as transaction:
-        for table, rows in created.items():
-            transaction.append(table, rows)
-        for table, feed in changed.items():
+        for table, feed in changes.items():
             transaction.change(table, feed)
-        concerned = {"ordem_id": F.col("order_id"), "permissao_id": F.col("permit_id")}
         transaction.append(APPLIED_REQUESTS, applied.withColumns(concerned))
         transaction.append(REFUSED_REQUESTS, judged.where(~is_applied()))
         if set(actions) != {codes.EDIT_ORDER}:
@@ -162,6 +149,21 @@ def _with_drawn_ids(applied: DataFrame, actions: Collection[str], store: Store)
     return union_all(parts if len(parts) == len(actions) else [*parts, others])
 
 
+def _row_changes(store: Store, applied: DataFrame, actions: Collection[str], at_most: int) -> dict[Table, DataFrame]:
+    """A feed of new and changed rows for each table that the actions can write to."""
+    changes = {}
+    for table, writer in WRITERS.items():
+        feeds = []
+        if writer.created_by in actions:
+            feeds.append(as_changes(writer.new_rows(applied), INSERT))
+        if any(action in actions for action in writer.changed_by):
+            targets = narrow_to(store.read(table), applied.select(F.col(writer.id_column).alias("id")), at_most)
+            feeds.append(as_changes(writer.changed_rows(targets, applied), POSTIMAGE))
+        if feeds:
+            changes[table] = union_all(feeds)
+    return changes
+
+
 def _cascade(permits: DataFrame, changes: DataFrame | None, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The permits that are cancelled with their orders, and the permit `changes` with those cancellations on top.
 

@@ -1,28 +1,48 @@
-"""Every query that SQL can state returns what its SQL definition does."""
+"""Every query that SQL can state returns what its SQL definition does.
+
+Each is compared twice: on the sample tables, and on a damaged copy under settings that send it down the routes
+for hot keys and huge tables.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from keelwatch.catalog import catalog
 from keelwatch.definitions import definition, has_definition
 from tests.comparing import assert_matches_sql
+from tests.conftest import STRAINED
 
 QUERIES = {name: query for name, query in catalog().items() if has_definition(name)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, tables, name, capsys):
-    result = QUERIES[name](spark, tables)
-    assert_matches_sql(result, tables, definition(name))
-    result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables, rough_tables):
+    """Run the selected comparisons a few at a time, since each spends most of its time planning on one core."""
+    strained = spark.newSession()
+    for setting, value in STRAINED.items():
+        strained.conf.set(setting, value)
+    conditions = {"sample": (spark, tables), "strained": (strained, rough_tables)}
 
+    def compare(name: str, condition: str) -> DataFrame:
+        session, folder = conditions[condition]
+        result = QUERIES[name](session, folder)
+        assert_matches_sql(result, folder, definition(name))
+        return result
 
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("condition", ["sample", "strained"])
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.usefixtures("strained")
-def test_with_hot_keys_nulls_and_no_broadcasts(spark, rough_tables, name):
-    assert_matches_sql(QUERIES[name](spark, rough_tables), rough_tables, definition(name))
+def test_a_query_equals_its_definition(request, comparisons, capsys, name, condition):
+    comparisons[request.node.name].result().explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 def test_an_unknown_name_has_no_definition():
