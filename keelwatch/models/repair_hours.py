@@ -36,7 +36,7 @@ def repair_hours_model(
     *,
     target: str | None = None,
     trained_until: datetime = TRAINED_UNTIL,
-    factors: Sequence[str] = ("tipo", "machine_type"),
+    factors: Sequence[str] = ("tipo", "machine_type", "unidade"),
 ) -> DataFrame:
     """Learn downtimes from the orders concluded before `trained_until`, and predict those of the later ones.
 

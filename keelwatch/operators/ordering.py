@@ -7,8 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelwatch.operators.reshape import aliased, union_all
 from keelwatch.operators.scratch import checkpoint
-from keelwatch.operators.skew import find_hot_keys, max_group_rows
+from keelwatch.operators.skew import find_hot_keys, max_group_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
 Measures = Mapping[str, Column]
@@ -26,7 +27,8 @@ def top(rows: DataFrame, order: Order, count: int, offset: int = 0) -> DataFrame
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, numbered as `posicao`.
 
-    Spark applies the limit on the map side too, so a hot group shuffles only `count` rows per task.
+    Up to a `count` of 1,000, Spark applies the limit on the map side too, so a hot group shuffles only that many
+    rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("posicao", position).where(F.col("posicao") <= count)
@@ -38,27 +40,19 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps: sort them in slices, then add up the sizes of the slices."""
-    sliced = _sorted_slices(rows, order)
+    sliced = _pin_slices(rows.repartitionByRange(*order), order)
     sizes = dict(sliced.groupBy("_slice").count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")
     return sliced.withColumn(name, offset + F.col("_index")).drop("_slice", "_index")
 
 
-def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Cut the rows into consecutive ranges. The bounds come from a sample, so the result is pinned."""
-    index = F.monotonically_increasing_id().bitwiseAND(2**ROW_INDEX_BITS - 1)
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ranges.withColumns({"_slice": F.spark_partition_id(), "_index": index}))
-
-
 @dataclass(frozen=True, eq=False)
 class OrderedGroups:
     """Window functions over groups of any size.
 
-    Ordinary groups take a plain window. Hot groups are cut into consecutive slices that are windowed
-    separately, and each slice is then corrected by a one-row summary of those before it. The order must
-    be total within a group.
+    Ordinary groups take a plain window. Hot groups are cut into consecutive slices, and each slice is windowed on
+    its own, behind one seed row that stands for the rest of its group. The order must be total within a group.
     """
 
     keys: Sequence[str]
@@ -86,53 +80,60 @@ class OrderedGroups:
         `running` sums up to and including the row, `overall` sums its whole group, and `previous` is the
         last non-null value on an earlier row.
         """
-        measures = running or {}, overall or {}, previous or {}
+        running, overall, previous = running or {}, overall or {}, previous or {}
+        rows = rows.withColumns({**running, **overall, **previous})
+        names = list(running), list(overall), list(previous)
         if self.is_hot is None:
-            return self._windowed(rows, self.keys, *measures)
-        ordinary = self._windowed(rows.where(~self.is_hot), self.keys, *measures)
-        return ordinary.unionByName(self._sliced(rows.where(self.is_hot), *measures))
+            return _windowed(rows, self.keys, self.order, *names)
+        ordinary = _windowed(rows.where(~self.is_hot), self.keys, self.order, *names)
+        return ordinary.unionByName(self._in_slices(rows.where(self.is_hot), *names))
 
     def positions(self, rows: DataFrame, size: str | None = None) -> DataFrame:
         """Number each group's rows from 1 as `posicao`; `size` names a column for the group's size."""
         numbered = self.scan(rows, {"posicao": F.lit(1)}, {size: F.lit(1)} if size else None)
         return numbered.withColumn("posicao", F.col("posicao").cast("int"))
 
-    def _windowed(
-        self, rows: DataFrame, keys: Sequence[str], running: Measures, overall: Measures, previous: Measures
-    ) -> DataFrame:
-        group = Window.partitionBy(*keys).orderBy(*self.order)
-        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumns(
-            {name: F.sum(value).over(so_far) for name, value in running.items()}
-            | {name: F.sum(value).over(whole) for name, value in overall.items()}
-            | {name: F.last(value, ignorenulls=True).over(earlier) for name, value in previous.items()}
-        )
-
-    def _sliced(self, rows: DataFrame, running: Measures, overall: Measures, previous: Measures) -> DataFrame:
-        # Packed in a struct, null keys join like any other.
-        sliced = _sorted_slices(rows, [*self.keys, *self.order]).withColumn("_group", F.struct(*self.keys))
-        part = ["_group", "_slice"]
+    def _in_slices(self, rows: DataFrame, running: list[str], overall: list[str], previous: list[str]) -> DataFrame:
+        slices, order, part = shuffle_partitions(rows.sparkSession), [*self.keys, *self.order], [*self.keys, "_slice"]
+        sliced = _pin_slices(rows.repartitionByRange(slices, *order), order)
         summaries = sliced.groupBy(*part).agg(
-            *(F.sum(value).alias(name) for name, value in {**running, **overall}.items()),
-            *(
-                F.max_by(value, F.when(value.isNotNull(), F.col("_index"))).alias(name)
-                for name, value in previous.items()
-            ),
+            *(F.sum(name).alias(name) for name in [*running, *overall]),
+            *(F.max_by(name, F.when(F.isnotnull(name), F.col("_index"))).alias(name) for name in previous),
         )
-        group = Window.partitionBy("_group")
-        earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.struct(
-            *(F.sum(name).over(earlier).alias(name) for name in running),
-            *(F.sum(name).over(group).alias(name) for name in overall),
-            *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in previous),
-        )
-        local = self._windowed(sliced, part, running, {}, previous)
-        carried = F.col("_carry")
-        corrected = local.join(summaries.select(*part, carry.alias("_carry")), part).withColumns(
-            {name: F.coalesce(carried[name] + F.col(name), carried[name], name) for name in running}
-            | {name: carried[name] for name in overall}
-            | {name: F.coalesce(name, carried[name]) for name in previous}
+
+        in_group = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rest_of_group = (
+            {name: F.sum(name).over(earlier) for name in running}
+            | {name: F.sum(name).over(whole) - F.zeroifnull(name) for name in overall}
+            | {name: F.last(name, ignorenulls=True).over(earlier) for name in previous}
         )
-        return corrected.drop(*part, "_index", "_carry")
+        seeds = summaries.select(*part, F.lit(-1).alias("_index"), *aliased(rest_of_group))
+
+        # One task per slice: hashing and adaptive coalescing could bring the slices of a group together again.
+        seeded = union_all([sliced, seeds]).repartitionById(slices, "_slice")
+        scanned = _windowed(seeded, part, ["_index"], running, overall, previous)
+        return scanned.where(F.col("_index") >= 0).drop("_slice", "_index")
+
+
+def _pin_slices(ranges: DataFrame, order: Order) -> DataFrame:
+    """Sort range partitions and label rows with `_slice` and `_index`. The bounds are sampled, so pin the result."""
+    index = F.monotonically_increasing_id().bitwiseAND(2**ROW_INDEX_BITS - 1)
+    labels = {"_slice": F.spark_partition_id(), "_index": index}
+    return checkpoint(ranges.sortWithinPartitions(*order).withColumns(labels))
+
+
+def _windowed(
+    rows: DataFrame, keys: Sequence[str], order: Order, running: list[str], overall: list[str], previous: list[str]
+) -> DataFrame:
+    """Replace each of the named columns by its window function."""
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: F.sum(name).over(so_far) for name in running}
+        | {name: F.sum(name).over(whole) for name in overall}
+        | {name: F.last(name, ignorenulls=True).over(earlier) for name in previous}
+    )

@@ -35,6 +35,10 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def key_sample(rows: DataFrame) -> DataFrame:
     """A sample that is just large enough for `hot_keys_in` to notice a key with too many rows."""
     return rows.sample(_sampled_share(rows.sparkSession), seed=0)
@@ -68,7 +72,7 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str | list[str], how: s
     `coalesce` moves no rows here. It makes the planner forget that the dimension is already partitioned by
     the key, so both sides get a shuffle of their own and a hot key, null included, is cut into several tasks.
     """
-    return facts.join(dimension.coalesce(_shuffle_partitions(facts.sparkSession)), key, how)
+    return facts.join(dimension.coalesce(shuffle_partitions(facts.sparkSession)), key, how)
 
 
 def narrow_to(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
@@ -87,7 +91,7 @@ def join_spread(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     is_hot = find_hot_keys(facts, keys)
     if is_hot is None:
         return facts.join(dimension, list(keys), how)
-    salts = _shuffle_partitions(facts.sparkSession)
+    salts = shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -120,10 +124,6 @@ def _row_bytes(schema: T.StructType) -> Column:
     return size
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()

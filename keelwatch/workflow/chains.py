@@ -1,8 +1,8 @@
 """Following each order's status and version through a run of changes.
 
 Whether a change applies depends on all those before it, so an order's changes are folded in sequence. A fold
-takes at most `FOLD_LENGTH` of them. An order with more goes on in a further pass, which first skips everything
-that can no longer apply, so a crowd of rivals for one version costs one pass and not one per thousand.
+takes no more of them than one task should hold. An order with more goes on in a further pass, which first skips
+everything that can no longer apply, so a crowd of rivals for one version costs one pass, however large it is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,37 +12,38 @@ from keelwatch.codes import CARRIED_ORDER_MOVES, MANUAL_ORDER_MOVES, ORDER_FINAL
 from keelwatch.functions.conditions import fails
 from keelwatch.functions.lists import sorted_list
 from keelwatch.functions.status import is_move_in
-from keelwatch.operators.ordering import top_per_group
+from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import join_summary, max_group_rows
 
-# Up to this length, Spark cuts each order's changes short before it shuffles them.
-FOLD_LENGTH = 1_000
-
 CHANGE = ["request_id", "version", "destination"]
 
+# Appending to an array copies it, so a fold lists its applied requests in blocks of this many changes.
+BLOCK = 256
+
 
-def applicable_changes(changes: DataFrame) -> DataFrame:
+def applicable_changes(changes: DataFrame, by_order: OrderedGroups) -> DataFrame:
     """The `request_id`s of the changes that apply when each meets its order as the earlier ones left it.
 
     A change has `order_id`, the order's stored `state` (a struct of status and version), `request_id`, the
     `version` that its sender saw and the `destination` status. One without a destination is an edit. One without
     a version is a permit carrying its order along, which needs only the right status.
     """
-    length = min(FOLD_LENGTH, max_group_rows(changes.sparkSession))
+    changes = by_order.positions(changes, size="total").withColumn("resume_at", F.lit(1))
+    cut_at = F.col("resume_at") + max_group_rows(changes.sparkSession)
+    outcome = _fold(F.col("changes"), F.col("state")).alias("outcome")
     found = []
     while True:
-        ahead = top_per_group(changes, ["order_id"], ["request_id"], length).groupBy("order_id")
-        gathered = ahead.agg(F.first("state").alias("state"), sorted_list(CHANGE, by=["request_id"]).alias("changes"))
-        folded = gathered.select(
-            "order_id",
-            _fold(F.col("changes"), F.col("state")).alias("outcome"),
-            F.get("changes", length - 1)["request_id"].alias("cut_after"),
+        ahead = changes.where(F.col("posicao") < cut_at).groupBy("order_id")
+        gathered = ahead.agg(
+            F.first("state").alias("state"),
+            F.first(F.when(cut_at <= F.col("total"), cut_at)).alias("cut_at"),
+            sorted_list(CHANGE, by=["request_id"]).alias("changes"),
         )
-        folded, measured = checkpoint_measuring(folded, unfinished=F.count("cut_after"))
+        folded, measured = checkpoint_measuring(gathered.select("order_id", "cut_at", outcome), cuts=F.count("cut_at"))
         found.append(folded.select(F.explode("outcome.applied").alias("request_id")))
-        if not measured["unfinished"]:
+        if not measured["cuts"]:
             return union_all(found)
         changes = checkpoint(_still_possible(changes, folded))
 
@@ -59,8 +60,9 @@ def _applies(change: Column, order: Column) -> Column:
 
 def _fold(changes: Column, stored: Column) -> Column:
     """The order's status and version after an array of changes, and the requests that were `applied` on the way."""
+    none_applied = F.array().cast("array<bigint>")
 
-    def step(order: Column, change: Column) -> Column:
+    def take_change(order: Column, change: Column) -> Column:
         advanced = F.struct(
             F.coalesce(change["destination"], order["status"]).alias("status"),
             (order["version"] + 1).alias("version"),
@@ -68,18 +70,25 @@ def _fold(changes: Column, stored: Column) -> Column:
         )
         return F.when(_applies(change, order), advanced).otherwise(order)
 
-    return F.aggregate(changes, stored.withField("applied", F.array().cast("array<bigint>")), step)
+    def take_block(before: Column, start: Column) -> Column:
+        return F.aggregate(
+            F.slice(changes, start, BLOCK),
+            before.withField("applied", none_applied),
+            take_change,
+            lambda after: after.withField("applied", F.concat(before["applied"], after["applied"])),
+        )
+
+    block_starts = F.sequence(F.lit(1), F.size(changes), F.lit(BLOCK))
+    return F.aggregate(block_starts, stored.withField("applied", none_applied), take_block)
 
 
 def _still_possible(changes: DataFrame, folded: DataFrame) -> DataFrame:
     """The changes behind each cut, from the first one that applies to the state reached."""
-    cuts = folded.dropna(subset="cut_after").select(
-        "order_id", "cut_after", F.struct("outcome.status", "outcome.version").alias("state")
-    )
-    rest = join_summary(changes.drop("state"), cuts, ["order_id"]).where(
-        (F.col("request_id") > F.col("cut_after")) & fails(F.col("version") < F.col("state.version"))
+    reached = F.struct("outcome.status", "outcome.version").alias("state")
+    cuts = folded.dropna(subset="cut_at").select("order_id", "cut_at", reached)
+    rest = join_summary(changes.drop("state", "resume_at"), cuts, ["order_id"]).where(
+        (F.col("posicao") >= F.col("cut_at")) & fails(F.col("version") < F.col("state.version"))
     )
     applicable = rest.where(_applies(F.struct(*CHANGE), F.col("state")))
-    firsts = applicable.groupBy("order_id").agg(F.min("request_id").alias("resume_at"))
-    resumed = join_summary(rest, firsts, ["order_id"]).where(F.col("request_id") >= F.col("resume_at"))
-    return resumed.select("order_id", "state", *CHANGE)
+    firsts = applicable.groupBy("order_id").agg(F.min("posicao").alias("resume_at"))
+    return join_summary(rest, firsts, ["order_id"]).where(F.col("posicao") >= F.col("resume_at")).drop("cut_at")

@@ -99,7 +99,7 @@ def replay_order_changes(store: Store, source: Source, queue: DataFrame) -> None
     settled, contenders, count = _triage(with_facts(pending, actions, store, source), outcome)
     orders = _order_facts(contenders, count)
     contenders = orders.remember(contenders)
-    met = orders.meet(contenders.join(_order_changes(contenders), "request_id", "left"))
+    met = orders.meet(contenders.join(_order_changes(contenders, orders.groups), "request_id", "left"))
     judged = met.withColumn("resultado", outcome)
     ledger.record(store, union_all([settled, judged.select(*settled.columns)]), actions)
 
@@ -125,7 +125,7 @@ def replay_queue(store: Store, source: Source, queue: DataFrame) -> None:
     while revised["requests"]:
         met = lockouts.meet(padlocks.meet(guess.where(handles_padlock))).union(guess.where(~handles_padlock))
         if revised["carriers"]:
-            met = met.drop("changes_order").join(_order_changes(guess), "request_id", "left")
+            met = met.drop("changes_order").join(_order_changes(guess, orders.groups), "request_id", "left")
         met = permits.meet(orders.meet(met)).withColumns(cascade)
         guess, revised = checkpoint_measuring(
             met.withColumns({"guessed": is_applied(), "resultado": outcome}),
@@ -145,7 +145,7 @@ def _triage(requests: DataFrame, outcome: Column) -> tuple[DataFrame, DataFrame,
     return requests.where(is_settled), requests.where(~is_settled), measured["rows"]
 
 
-def _order_changes(requests: DataFrame) -> DataFrame:
+def _order_changes(requests: DataFrame, by_order: OrderedGroups) -> DataFrame:
     """The requests that really change their order, if the guess on the permits' requests is right."""
     may_change_order = (
         (is_action(codes.EDIT_ORDER) & ~any_of(edit_content_refusals().values()))
@@ -159,7 +159,7 @@ def _order_changes(requests: DataFrame) -> DataFrame:
         F.when(is_action(*codes.ORDER_CHANGES), F.col("version")).alias("version"),
         _wanted_order_status().alias("destination"),
     )
-    return applicable_changes(changes).withColumn("changes_order", F.lit(True))
+    return applicable_changes(changes, by_order).withColumn("changes_order", F.lit(True))
 
 
 def _order_facts(requests: DataFrame, at_most: int) -> SharedFacts:

@@ -47,6 +47,11 @@ class TestUnderStrain:
         sliced = OrderedGroups.of(facts, ["key"], order).scan(facts, *measures)
         assert_same_rows(sliced, OrderedGroups(["key"], order, None).scan(facts, *measures))
 
+    def test_no_task_gets_a_whole_hot_group_even_if_it_is_small_in_bytes(self, facts, configure):
+        configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+        numbered = OrderedGroups.of(facts, ["key"], ["id"]).positions(facts, size="size")
+        assert largest_share(numbered, F.col("size") == HOT_ROWS) <= HOT_ROWS / 3
+
     def test_rows_are_numbered_without_gaps_across_slices(self, facts):
         numbered = number_rows(facts, [F.desc("id")], "n", start=10)
         assert values(numbered, "n", "id") == list(enumerate(reversed(range(3 * HOT_ROWS)), start=10))

@@ -118,3 +118,10 @@ def test_a_run_of_changes_longer_than_one_fold(spark, tmp_path, configure):
     assert values(replay_order_requests(spark, folder), "titulo", "aplicadas", "recusadas") == [
         (f"Edit {applied[-1]}", len(applied), len(requests) - len(applied))
     ]
+
+
+def test_thousands_of_successive_edits_of_one_order(spark, tmp_path):
+    edits = (request(id, "editar_os", ordem_id=1, version=id // 2, titulo=f"Edit {id}") for id in range(2, 10_002))
+    folder = write_tables(tmp_path, people=CREW, work_orders=[order()], app_requests=list(edits))
+    replayed = replay_order_requests(spark, folder)
+    assert values(replayed, "titulo", "version", "recusadas") == [("Edit 10000", 5001, 5000)]
