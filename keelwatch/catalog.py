@@ -125,6 +125,7 @@ SUBJECTS: dict[str, list[Query]] = {
         equipment.equipment_detail_view,
         equipment.fleet_composition,
         orders.order_serving_view,
+        orders.order_list,
         orders.order_list_page,
         orders.order_title_search,
         orders.order_lookup,

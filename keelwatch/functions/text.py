@@ -1,5 +1,6 @@
 """Searching, parsing and composing text."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from keelwatch.functions.conditions import any_of
 
 LIKE_WILDCARDS = {"%": ".*", "_": "."}
 
+# Ignore case, for accented letters too, and let a wildcard span line breaks.
+SEARCH_FLAGS = "(?isu)"
+
 
 def mentions(columns: Iterable[str], term: str, wildcards: bool = False) -> Column:
     """Whether any of the columns contains the term. Case doesn't matter; accents do.
@@ -16,8 +20,8 @@ def mentions(columns: Iterable[str], term: str, wildcards: bool = False) -> Colu
     With `wildcards`, `%` and `_` in the term work as in SQL's LIKE.
     """
     special = LIKE_WILDCARDS if wildcards else {}
-    pattern = "".join(char if char.isalnum() else special.get(char, f"\\x{{{ord(char):x}}}") for char in term)
-    return any_of(F.col(column).rlike(f"(?isu){pattern}") for column in columns)
+    pattern = "".join(special.get(char, re.escape(char)) for char in term)
+    return any_of(F.col(column).rlike(SEARCH_FLAGS + pattern) for column in columns)
 
 
 def json_strings(column: str) -> Column:

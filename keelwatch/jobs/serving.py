@@ -18,7 +18,7 @@ from keelwatch.schemas import DAILY_TELEMETRY, EQUIPMENT, GOLD_TABLES, INT, Tabl
 from keelwatch.sources.database import Database
 from keelwatch.sources.database_copy import sync_to_database
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import Source, open_store
+from keelwatch.sources.tables import Source, read_table
 
 LAKE_VERSION = optional("versao", INT, "Version of the lake table that last changed the row")
 
@@ -60,23 +60,27 @@ def sync_serving_copies(
     as_of: datetime = DEFAULT_AS_OF,
     serving_database: Database | None = None,
 ) -> DataFrame:
-    """Sync the master and the gold tables to the serving side, and reconcile each copy with the lake.
+    """Serve the master whole and the gold tables by their changes, and reconcile each copy with its original.
 
-    A store without gold tables is refreshed first. With `serving_database`, the copies in there are synced too.
-    One row per table tells how many rows this sync sent, how many are served, and how many differ from the lake's,
-    which should be none.
+    A store without gold tables is refreshed first. With `serving_database`, the copies in there are synced too. One
+    row per table tells how many rows the serving store holds, how many of its keys differ from the original, which
+    should be none, and how many rows this sync sent.
     """
-    lake = open_store(spark, source, target, EQUIPMENT)
+    lake = Store(spark, target)
     if not all(map(lake.exists, GOLD_TABLES)):
         refresh_gold(spark, source, target=lake.root, as_of=as_of)
         lake.refresh()
-    serving, tables = serving_side(lake), [EQUIPMENT, *GOLD_TABLES]
-    sent = sync(lake, serving, tables)
+    serving = serving_side(lake)
+    master = read_table(spark, source, EQUIPMENT)
+    sent = {EQUIPMENT.name: publish_snapshot(serving, EQUIPMENT, master), **sync(lake, serving, GOLD_TABLES)}
     if serving_database:
-        sync_to_database(lake, serving_database, tables)
+        sync_to_database(serving, serving_database, [EQUIPMENT])
+        sync_to_database(lake, serving_database, GOLD_TABLES)
+
+    originals = {EQUIPMENT: master, **{table: lake.read(table) for table in GOLD_TABLES}}
     return union_all(
-        reconcile(lake, serving, table).withColumn("enviadas", F.lit(sent.get(table.name, 0)).cast("long"))
-        for table in tables
+        reconcile(serving, table, original).withColumn("enviadas", F.lit(sent.get(table.name, 0)).cast("long"))
+        for table, original in originals.items()
     )
 
 
@@ -85,13 +89,14 @@ def serving_side(lake: Store) -> Store:
     return Store(lake.spark, f"{lake.root}/serving")
 
 
-def publish_snapshot(serving: Store, table: Table, rows: DataFrame) -> None:
-    """Replace the serving copy whole. A source with a bad key is refused, and the old copy stays."""
+def publish_snapshot(serving: Store, table: Table, rows: DataFrame) -> int:
+    """Replace the serving copy whole and return its size. Rows with a bad key are refused, and the old copy stays."""
     is_bad = any_of(map(F.isnull, table.key)) | (F.col("count") > 1)
     if example := rows.groupBy(*table.key).count().where(is_bad).first():
         raise BadKeyError(f"Null or repeated key in {table.name}: {example.asDict()}")
     with serving.transaction() as transaction:
         transaction.replace(table, rows)
+    return transaction.row_counts[table.name]
 
 
 def sync(lake: Store, serving: Store, tables: Sequence[Table]) -> dict[str, int]:
@@ -116,9 +121,8 @@ def sync(lake: Store, serving: Store, tables: Sequence[Table]) -> dict[str, int]
     return transaction.row_counts
 
 
-def reconcile(lake: Store, serving: Store, table: Table) -> DataFrame:
+def reconcile(serving: Store, table: Table, original: DataFrame) -> DataFrame:
     """One row that counts a copy's rows, and the keys that it lacks, has too many or holds other values for."""
-    original = lake.read(table)
     copy = serving.read(table).select(*original.columns)
     differences = diff(copy, original, table.key).where(F.col(CHANGE_TYPE) != PREIMAGE)
     return union_all([copy, differences]).select(

@@ -38,7 +38,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several consumers or to cut the lineage of a loop."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, without which a join back to their origin can fail to resolve.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def checkpoint_measuring(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:

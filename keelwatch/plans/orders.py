@@ -20,7 +20,7 @@ from keelwatch.plans.people import with_name
 from keelwatch.schemas import APP_REQUESTS, EQUIPMENT, LOCKOUTS, PEOPLE, STATUS_HISTORY, WORK_ORDERS, WORK_PERMITS
 from keelwatch.sources.tables import Source, read_table, read_tables
 
-# What maintenance planners search order titles for most.
+# The terms that order titles are searched for unless others are given.
 COMMON_TERMS = ("vibração", "vazamento", "filtro", "rolamento", "calibração", "turbogerador")
 
 
@@ -54,16 +54,16 @@ def order_serving_view(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def order_list_page(
+def order_list(
     spark: SparkSession,
     source: Source,
     *,
-    status: str | None = "CONCLUIDA",
+    status: str | None = None,
     unit: str | None = None,
     priority: str | None = None,
     tag: str | None = None,
-    term: str | None = "bomba",
-    page: int = 2,
+    term: str | None = None,
+    page: int = 1,
     page_size: int = 25,
 ) -> DataFrame:
     """Return one page of the order list, newest first, with the number of all matches and of pages.
@@ -92,6 +92,11 @@ def order_list_page(
     )
 
 
+def order_list_page(spark: SparkSession, source: Source, *, page: int = 2) -> DataFrame:
+    """Page through a saved view of `order_list`: the concluded orders that mention a pump."""
+    return order_list(spark, source, status="CONCLUIDA", term="bomba", page=page)
+
+
 def order_title_search(
     spark: SparkSession, source: Source, *, terms: Sequence[str] = COMMON_TERMS, count: int = 50
 ) -> DataFrame:

@@ -1,7 +1,5 @@
-SELECT row_number() OVER (ORDER BY data_abertura DESC, o.id DESC) AS posicao, o.id, numero, titulo, data_abertura,
-       (SELECT nome FROM people WHERE id = solicitante_id) AS solicitante_nome,
-       (SELECT nome FROM people WHERE id = responsavel_id) AS responsavel_nome,
-       pt_ativa.numero AS pt_numero, count(*) OVER () AS total, (total + 24) // 25 AS paginas
-FROM work_orders o LEFT JOIN {{permits_in_progress}} ON ordem_id = o.id
-WHERE status = 'CONCLUIDA' AND contains(lower(concat_ws('|', numero, titulo, equipamento_tag)), 'bomba')
-QUALIFY posicao BETWEEN 26 AND 50
+WITH matches AS (
+    FROM work_orders
+    WHERE status = 'CONCLUIDA' AND contains(lower(concat_ws('|', numero, titulo, equipamento_tag)), 'bomba')
+)
+FROM (WITH work_orders AS (FROM matches) FROM {{listed_orders}}) WHERE posicao BETWEEN 26 AND 50

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelwatch.functions.clock import falls_on, utc_date
+from keelwatch.functions.conditions import is_in
 from keelwatch.operators.changes import (
     CHANGE_TYPE,
     COMMIT_VERSION,
@@ -40,13 +41,20 @@ from keelwatch.operators.changes import (
 )
 from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import new_folder
-from keelwatch.schemas import DATE, LONG, STRING, Table
+from keelwatch.schemas import DATE, LONG, STRING, Table, optional, required
 from keelwatch.sources.files import Files
 from keelwatch.sources.manifest import Manifest, TableState
 
 # Files lie in `<table>/write_id=<id>`, and those of a dated table one level down, in `utc_day=<date>`.
 WRITE_ID = "write_id"
 UTC_DAY = "utc_day"
+PARTITION_FIELDS = [required(WRITE_ID, STRING, "The write"), optional(UTC_DAY, DATE, "The row's day")]
+
+# What the store adds to each row that it writes. Cloned files lack both.
+BOOKKEEPING_FIELDS = [
+    optional(CHANGE_TYPE, STRING, "What the row does to its key"),
+    optional(COMMIT_VERSION, LONG, "Version of the table that wrote it"),
+]
 
 # A table that has collected more folders than this is compacted after the commit.
 MAX_FOLDERS = 32
@@ -172,26 +180,25 @@ class Store:
 
     def _scan(self, table: Table, folders: list[str], days: Collection[date] | None = None) -> DataFrame:
         """The rows in the folders, with their change type and version. Partitions outside `days` aren't read."""
-        layout = self.layout(table)
-        schema = T.StructType(list(layout.fields)).add(CHANGE_TYPE, STRING).add(COMMIT_VERSION, LONG)
+        layout = self.layout(table).with_fields(*BOOKKEEPING_FIELDS)
         dated = [folder for folder in folders if layout.dated_by and not _is_cloned(folder)]
         plain = [folder for folder in folders if folder not in dated]
-
-        rows = self.spark.read.schema(schema).parquet(*map(self._location, plain))
-        if not plain:
-            # The optimizer removes joins and unions with a relation that it knows to be empty.
-            rows = rows.limit(0)
-        if dated:
-            partitioned = T.StructType(list(schema)).add(WRITE_ID, STRING).add(UTC_DAY, DATE)
-            reader = self.spark.read.schema(partitioned).option("basePath", self._location(table.name))
-            by_day = reader.parquet(*map(self._location, dated))
-            if days is not None:
-                by_day = by_day.where(F.col(UTC_DAY).isin(*days))
-            rows = union_all([rows, by_day.drop(WRITE_ID, UTC_DAY)])
-
+        parts = [self._scan_days(layout, dated, days)] if dated else []
+        if plain or not dated:
+            parts.append(self.spark.read.schema(layout.schema).parquet(*map(self._location, plain)))
+        # The optimizer removes joins against a relation that it knows to be empty.
+        rows = union_all(parts) if folders else union_all(parts).limit(0)
         defaults = {field.name: field.metadata["default"] for field in layout.fields if "default" in field.metadata}
         return rows.fillna(defaults) if defaults else rows
 
+    def _scan_days(self, layout: Table, folders: list[str], days: Collection[date] | None) -> DataFrame:
+        rows = (
+            self.spark.read.schema(layout.with_fields(*PARTITION_FIELDS).schema)
+            .option("basePath", self._location(layout.name))
+            .parquet(*map(self._location, folders))
+        )
+        return (rows if days is None else rows.where(is_in(UTC_DAY, days))).drop(WRITE_ID, UTC_DAY)
+
     def _net_patches(self, table: Table) -> DataFrame:
         state = self.state(table)
         patches = self._scan(table, state.patches)

@@ -95,6 +95,13 @@ def test_a_summary_of_measured_size_is_broadcast(facts, capsys):
     assert "BroadcastHashJoin" in final_plan(join_summary(facts, facts.groupBy("key").count(), ["key"]), capsys)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_summary_joins_back_to_its_facts_on_a_computed_key(facts, configure, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    sizes = facts.groupBy("key").count()
+    assert_same_rows(join_summary(facts, sizes, ["key"]), facts.join(sizes, "key"))
+
+
 def test_a_page_is_numbered_from_its_offset(facts):
     assert values(top(facts, [F.desc("id")], 2, offset=3), "posicao", "id") == [(4, 1796), (5, 1795)]
 

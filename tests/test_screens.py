@@ -8,7 +8,7 @@ from keelwatch.functions.clock import DAY
 from keelwatch.jobs.gold import refresh_gold
 from keelwatch.plans.drift import degrading_equipment
 from keelwatch.plans.equipment import equipment_detail_view, equipment_health_view, fleet_composition
-from keelwatch.plans.orders import order_detail_view, order_list_page, order_timeline
+from keelwatch.plans.orders import order_detail_view, order_list, order_timeline
 from keelwatch.plans.panel import orders_opened_closed_daily, panel_live_counts, panel_unit_cards, panel_worst_equipment
 from keelwatch.plans.permits import permit_expiry, permit_list_recent
 from keelwatch.schemas import EQUIPMENT, WORK_ORDERS
@@ -32,7 +32,7 @@ def folder(tmp_path_factory) -> str:
 
 def test_order_pages_follow_their_filters(spark, folder):
     def page(**filters) -> list:
-        listed = order_list_page(spark, folder, **{"status": None, "term": None, "page_size": 2} | filters)
+        listed = order_list(spark, folder, page_size=2, **filters)
         return values(listed, "posicao", "id", "pt_numero", "total", "paginas")
 
     assert page(page=1) == [(1, 5, None, 5, 3), (2, 4, "PT-2025-00002", 5, 3)]

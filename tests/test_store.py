@@ -172,7 +172,7 @@ def test_reconciling_counts_missing_surplus_and_outdated_rows(store):
     write(store, "merge", (1, "a"), (2, "b"), (3, None))
     sync(store, serving, [NOTES])
     write(store, "replace", (2, "changed"), (3, None), (4, "d"))
-    assert values(reconcile(store, serving, NOTES)) == [("notes", 3, 3)]
+    assert values(reconcile(serving, NOTES, store.read(NOTES))) == [("notes", 3, 3)]
 
 
 @pytest.mark.parametrize("bad", [(None, "no key"), (2, "twice")])
