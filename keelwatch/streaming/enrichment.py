@@ -65,7 +65,7 @@ def continuous_enrichment(
     failure = None
     for landing in turns:
         try:
-            _turn(lake, serving, source, landing, as_of or datetime.now(UTC))
+            _turn(lake, serving, source, intake.once(landing), as_of or datetime.now(UTC))
             if serving_database:
                 sync_to_database(lake, serving_database, GOLD_TABLES)
             failure = None
@@ -79,6 +79,7 @@ def continuous_enrichment(
 
 
 def _paced(intake: Intake) -> Iterator[str]:
+    """Yield the landing folder once per turn, with a pause in between, until the time is up."""
     deadline = time.monotonic() + intake.duration_seconds
     yield intake.landing
     while time.monotonic() + intake.pause_seconds < deadline:
@@ -86,11 +87,11 @@ def _paced(intake: Intake) -> Iterator[str]:
         yield intake.landing
 
 
-def _turn(lake: Store, serving: Store, source: Source, landing: str, as_of: datetime) -> None:
+def _turn(lake: Store, serving: Store, source: Source, intake: Intake, as_of: datetime) -> None:
     started = time.monotonic()
     lake.refresh()
     serving.refresh()
-    TAKE_IN_READINGS.follow(lake, Intake(landing))
+    TAKE_IN_READINGS.follow(lake, intake)
     synced = run_turn(lake, serving, source, as_of)
     number = lake.version(TURN_REPORTS) + 1
     with lake.transaction() as transaction:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,10 @@ class Intake:
     files_per_batch: int = 10_000
     deliveries: int = 3
 
+    def once(self, landing: str) -> "Intake":
+        """Take only what is in the folder now."""
+        return replace(self, landing=landing, duration_seconds=0)
+
 
 REPLAY = Intake()
 
@@ -52,7 +56,7 @@ class StreamJob:
     def run(self, store: Store, source: Source, intake: Intake) -> None:
         if intake.landing is None:
             for landing in self.replay(store, source, intake.deliveries):
-                self.follow(store, Intake(landing))
+                self.follow(store, intake.once(landing))
         else:
             self.follow(store, intake)
 

@@ -52,7 +52,7 @@ APPLIED_REQUESTS = Table(
 REFUSED_REQUESTS = Table(
     "refused_requests",
     ["request_id"],
-    [*APP_REQUESTS.fields, *OUTCOME_FIELDS, optional("versao_atual", INT, "Version with which to try again")],
+    [*APP_REQUESTS.fields, *OUTCOME_FIELDS, optional("versao_atual", INT, "Version of that permit or order")],
 )
 
 
@@ -134,19 +134,22 @@ def record(store: Store, judged: DataFrame, actions: Collection[str]) -> None:
             transaction.change(table, feed)
         transaction.append(APPLIED_REQUESTS, applied.withColumns(concerned))
         transaction.append(REFUSED_REQUESTS, judged.where(~is_applied()))
+        # Edits aren't logged, so a batch of them needn't read the log for its highest id.
         if set(actions) != {codes.EDIT_ORDER}:
             append_events(transaction, events, effects.EVENT_ORDER)
 
 
 def _with_drawn_ids(applied: DataFrame, actions: Collection[str], store: Store) -> DataFrame:
     """Give each request that creates a row the id of that row, in order of submission."""
-    parts, others = [], applied
-    for table, writer in WRITERS.items():
-        if writer.created_by in actions:
-            creates = is_action(writer.created_by)
-            parts.append(with_new_ids(applied.where(creates), store, table, ["request_id"], writer.id_column))
-            others = others.where(~creates)
-    return union_all(parts if len(parts) == len(actions) else [*parts, others])
+    numbered = {
+        writer.created_by: with_new_ids(
+            applied.where(is_action(writer.created_by)), store, table, ["request_id"], writer.id_column
+        )
+        for table, writer in WRITERS.items()
+        if writer.created_by in actions
+    }
+    others = applied.where(is_action(*(action for action in actions if action not in numbered)))
+    return union_all([others, *numbered.values()])
 
 
 def _row_changes(store: Store, applied: DataFrame, actions: Collection[str], at_most: int) -> dict[Table, DataFrame]:

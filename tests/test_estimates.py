@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 
 from keelwatch.definitions import expand
+from keelwatch.functions.clock import DAY, MINUTE
 from keelwatch.plans.people import assign_technician
 from keelwatch.plans.read_load import latency_percentiles_approx
 from keelwatch.plans.telemetry import BAND_LEVELS, reporting_machines_approx, signal_quantiles_approx
-from tests.building import order, person, values, write_tables
+from tests.building import NOW, order, person, reading, timing, values, write_tables
 from tests.comparing import connect
 
 
@@ -62,6 +63,29 @@ def test_machine_counts_are_within_five_percent(spark, folder):
     assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
 
 
+def test_small_groups_come_out_exact_and_odd_rows_are_left_out(spark, tmp_path):
+    nan, no_values = float("nan"), (None, float("inf"), None, None)
+    telemetry = [
+        *(reading("M", signals=(float(value), None, nan, None), unidade="North") for value in (3, 1, 2, 2)),
+        reading(None, None, (4.0, None, None, None)),
+        *(reading(tag, NOW - DAY, no_values, unidade="North", tipo="BOMBA") for tag in ("M", "m", "M ", "")),
+    ]
+    log = [*map(timing, (1.0, 2.0, 2.0, nan, None)), timing(9.0, ts=NOW + MINUTE), timing(15_000.0, ok=False)]
+    folder = write_tables(tmp_path, telemetry=telemetry, query_latency=log)
+
+    assert values(signal_quantiles_approx(spark, folder)) == [(None, "vibracao_mm_s", 5, 1.0, 2.0, 4.0, 4.0)]
+    assert values(reporting_machines_approx(spark, folder), "data", "leituras", "maquinas") == [
+        ((NOW - DAY).date(), 4, 4),
+        (NOW.date(), 4, 1),
+        (None, 8, 4),
+    ]
+    assert values(latency_percentiles_approx(spark, folder).drop("consulta")) == [
+        (NOW, 3, 2.0, 2.0),
+        (NOW + MINUTE, 1, 9.0, 9.0),
+        (None, 4, 2.0, 9.0),
+    ]
+
+
 def test_technicians_are_drawn_evenly_from_the_right_unit_whatever_the_row_order(spark, tmp_path):
     people = [*map(person, range(1, 5)), person(5, ativo=False), person(6, "SUPERVISOR"), person(7, unidade="north")]
     left_out = [order(-1, "CONCLUIDA"), order(-2, responsavel_id=1)]

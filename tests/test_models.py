@@ -79,6 +79,45 @@ def test_failure_risk_uses_nothing_from_after_its_cutoff(spark, small_tables):
     assert knowing == pytest.approx(blind, abs=1e-6)
 
 
+def test_failure_risk_learns_that_drift_comes_before_an_order(spark, tmp_path):
+    def history(tag: str, drifts_until: int | None) -> list[dict]:
+        """Daily readings up to the cutoff, with doubled vibration on the five days that end that many days before."""
+        high = range(drifts_until, drifts_until + 5) if drifts_until is not None else ()
+        return [reading(tag, CUTOFF - age * DAY, vibracao_mm_s=4.0 if age in high else 2.0) for age in range(30)]
+
+    fleet = {f"{kind} {n}": lag for kind, lag in [("earlier", 7), ("next", 0), ("steady", None)] for n in range(10)}
+    failures = [
+        order(id, equipamento_tag=tag, data_abertura=CUTOFF + (1 - lag) * DAY)
+        for id, (tag, lag) in enumerate(fleet.items())
+        if lag is not None
+    ]
+    odd = [reading("dead", CUTOFF, (None, float("nan"), float("inf"), 0.0)), reading("late", CUTOFF, recebido_em=NOW)]
+    folder = write_tables(
+        tmp_path,
+        telemetry=[*odd, *(row for tag, lag in fleet.items() for row in history(tag, lag))],
+        equipment=[machine(tag) for tag in [*fleet, "dead", "late"]],
+        work_orders=failures,
+    )
+    predictions = values(failure_risk_model(spark, folder))
+    assert [tag for tag, _, _ in predictions] == sorted([*fleet, "dead"])
+    assert all(failed == tag.startswith("next") == (probability > 0.5) for tag, failed, probability in predictions)
+
+
+def test_repair_hours_multiply_their_causes_and_shrug_off_outliers(spark, tmp_path):
+    usual = {("CORRETIVA", "North"): 8, ("PREVENTIVA", "North"): 2, ("CORRETIVA", "South"): 24}
+    past = [(*causes, hours * factor) for causes, hours in usual.items() for factor in [0, *[1] * 50, 900]]
+    later = [("PREVENTIVA", "South", 6), ("CORRETIVA", "North", 8), ("unheard of", "Nowhere", 1)]
+    orders = [
+        order(id, "CONCLUIDA", tipo=kind, unidade=unit, horas_indisponivel=hours, data_conclusao=concluded)
+        for start, rows, concluded in [(0, later, NOW), (len(later), past, NOW - 400 * DAY)]
+        for id, (kind, unit, hours) in enumerate(rows, start)
+    ]
+    folder = write_tables(tmp_path, work_orders=orders)
+    predicted = dict(values(repair_hours_model(spark, folder), "id", "horas_previstas"))
+    assert (predicted[0], predicted[1]) == pytest.approx((6, 8), rel=0.05)
+    assert 2 < predicted[2] < 24
+
+
 def test_repair_hours_beat_the_median(spark, tables):
     repairs = connect(tables).sql(REPAIRS).df().set_index("id")
     predicted = pd.Series(dict(values(repair_hours_model(spark, tables), "id", "horas_previstas")))
