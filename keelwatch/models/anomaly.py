@@ -62,7 +62,11 @@ def score_days(readings: DataFrame, behaviour: DataFrame) -> DataFrame:
 def telemetry_anomaly_model(
     spark: SparkSession, source: Source, *, target: str | None = None, trained_until: datetime = TRAINED_UNTIL
 ) -> DataFrame:
-    """Learn and store each machine's normal behaviour from its early readings, and score every later day."""
+    """Learn and store each machine's normal behaviour from its early readings, and score every later day.
+
+    Only readings with all four signals count. `anomalia` is 0 for a perfectly normal day and is measured in each
+    machine's own spreads, so it compares across machines.
+    """
     readings = usable_readings(read_table(spark, source, TELEMETRY)).dropna(subset=SIGNAL_COLUMNS)
     is_early = F.col("leitura_em") < trained_until
     store = Store(spark, target)

@@ -50,7 +50,8 @@ def failure_risk_model(
 ) -> DataFrame:
     """Predict each machine's probability of failing in the week after `cutoff`, beside what really happened.
 
-    A logistic regression learns from earlier cutoffs whose week is over by then.
+    Failing means getting a corrective order. A logistic regression learns from earlier cutoffs whose week is over
+    by then. It is saved in the store at `target`, with its quality on the predicted week.
     """
     telemetry, equipment, orders = read_tables(spark, source, TELEMETRY, EQUIPMENT, WORK_ORDERS)
     training_days = [HISTORY_DAYS - HORIZON_DAYS - back for back in range(TRAINING_CUTOFFS)]
@@ -102,11 +103,14 @@ def _examples(
 
 
 def _worst_severity(age: Column, lag_days: int) -> Column:
-    """An aggregate: how far the worst signal was from its baseline on the latest day at least `lag_days` old."""
+    """An aggregate: how far the worst signal was from its baseline on the latest day at least `lag_days` old.
+
+    The baseline is the median day, so that a machine which drifted and was repaired doesn't seem to drift back.
+    """
     severities = []
     for signal in SIGNALS:
         value = F.col(signal.column)
-        baseline = F.coalesce(F.avg(F.when(age >= BASELINE_LAG_DAYS, value)), F.avg(value))
+        baseline = F.coalesce(F.median(F.when(age >= BASELINE_LAG_DAYS, value)), F.avg(value))
         latest = F.min_by(value, F.when(value.isNotNull() & (age >= lag_days), age))
         severities.append(F.abs(relative_change(latest, baseline)) / signal.sensitivity)
     return F.least(F.zeroifnull(F.greatest(*severities)), F.lit(2 * SEVERITY_KNOTS[-1]))

@@ -100,7 +100,8 @@ def test_failure_risk_learns_that_drift_comes_before_an_order(spark, tmp_path):
     )
     predictions = values(failure_risk_model(spark, folder))
     assert [tag for tag, _, _ in predictions] == sorted([*fleet, "dead"])
-    assert all(failed == tag.startswith("next") == (probability > 0.5) for tag, failed, probability in predictions)
+    for tag, failed, probability in predictions:
+        assert failed == tag.startswith("next") == (probability > 0.5), (tag, probability)
 
 
 def test_repair_hours_multiply_their_causes_and_shrug_off_outliers(spark, tmp_path):
