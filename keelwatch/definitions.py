@@ -2,7 +2,8 @@
 
 The statements lie in `sql/` beside the code of their query. They are written for clarity, not for speed, and
 share no code with the Spark jobs, which makes them a second opinion on any result. `{{name}}` in a statement
-stands for the statement of that name, as a subquery.
+stands for the statement of that name, as a subquery. Beside a query that only estimates, a statement under another
+name gives the exact figures by which to judge it.
 """
 
 import re

@@ -71,6 +71,7 @@ def day_long_totals(periods: DataFrame, samples: DataFrame) -> DataFrame:
 
 def _condensed(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """The samples on the way of each sweep, added up per minute, or per instant in a minute that an edge cuts."""
+    # However many orders a machine has, a day has only 1,440 minutes to collect.
     sweeps = probes.groupBy(*SWEEP).agg(F.collect_set(window_start("at", MINUTE)).alias("cut_minutes"))
     swept = join_summary(samples.withColumn("day", utc_date("leitura_em")), sweeps, ["tag", "day"])
     minute = window_start("leitura_em", MINUTE)

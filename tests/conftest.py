@@ -25,11 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # The tests run thousands of short plans, which never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn1g"
-            f" -Dderby.stream.error.file={scratch}/derby.log"
-        ),
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn1g -Dderby.stream.error.file={scratch}/derby.log",
+        # Spark describes every plan for its listeners, and the tests run thousands of short ones.
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
     session = build_session("local[*]", settings)

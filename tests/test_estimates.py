@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from keelwatch.definitions import expand
+from keelwatch.definitions import definition
 from keelwatch.functions.clock import DAY, MINUTE
 from keelwatch.plans.people import assign_technician
 from keelwatch.plans.read_load import latency_percentiles_approx
@@ -25,10 +25,7 @@ def assert_near_quantile(estimate: float, samples: list[float], level: float, sl
 
 
 def test_signal_bands_are_within_their_rank_error(spark, folder):
-    statement = expand("""
-        SELECT tipo, name, list(value)
-        FROM (UNPIVOT {{finite_telemetry}} ON vibracao_mm_s, temperatura_c, pressao_bar, corrente_a) GROUP BY ALL
-    """)
+    statement = definition("signal_samples")
     exact = {(kind, signal): samples for kind, signal, samples in connect(folder).sql(statement).fetchall()}
     bands = values(signal_quantiles_approx(spark, folder))
     assert {row[:2]: row[2] for row in bands} == {group: len(samples) for group, samples in exact.items()}
@@ -38,10 +35,7 @@ def test_signal_bands_are_within_their_rank_error(spark, folder):
 
 
 def test_latency_percentiles_are_within_their_rank_error(spark, folder):
-    statement = """
-        SELECT consulta, epoch(date_trunc('minute', ts)) AS minute, list(ms)
-        FROM query_latency WHERE ok AND isfinite(ms) GROUP BY consulta, ROLLUP (minute)
-    """
+    statement = definition("latency_samples")
     exact = {(query, minute): samples for query, minute, samples in connect(folder).sql(statement).fetchall()}
     estimated = values(latency_percentiles_approx(spark, folder))
     assert len(estimated) == len(exact)
@@ -53,10 +47,7 @@ def test_latency_percentiles_are_within_their_rank_error(spark, folder):
 
 
 def test_machine_counts_are_within_five_percent(spark, folder):
-    statement = expand("""
-        SELECT unidade, leitura_em::DATE AS data, count(*), count(DISTINCT tag)
-        FROM {{clean_readings}} WHERE unidade IS NOT NULL GROUP BY unidade, ROLLUP (data) ORDER BY ALL
-    """)
+    statement = definition("reporting_machines")
     exact = connect(folder).sql(statement).fetchall()
     estimated = values(reporting_machines_approx(spark, folder))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keelwatch.definitions import expand
+from keelwatch.definitions import definition
 from keelwatch.functions.clock import DAY, HOUR
 from keelwatch.models.anomaly import NORMAL_BEHAVIOUR, telemetry_anomaly_model
 from keelwatch.models.failure_risk import failure_risk_model
@@ -17,38 +17,6 @@ from tests.comparing import connect
 
 CUTOFF = NOW - 7 * DAY
 
-FAILURES = """
-    SELECT DISTINCT tag, tag IN (
-        SELECT equipamento_tag FROM work_orders
-        WHERE tipo = 'CORRETIVA' AND data_abertura > $cutoff AND data_abertura <= $cutoff + INTERVAL 7 DAY
-    ) AS falhou
-    FROM telemetry SEMI JOIN equipment USING (tag)
-    WHERE leitura_em <= $cutoff AND recebido_em <= $cutoff
-    ORDER BY tag
-"""
-REPAIRS = """
-    SELECT id, horas_indisponivel::DOUBLE AS hours, data_conclusao < TIMESTAMPTZ '2025-01-01' AS past
-    FROM work_orders
-    WHERE status = 'CONCLUIDA' AND past IS NOT NULL AND hours IS NOT NULL
-"""
-SHIFTED_DAYS = expand("""
-    WITH complete AS (
-        UNPIVOT (FROM {{clean_readings}} WHERE vibracao_mm_s + temperatura_c + pressao_bar + corrente_a IS NOT NULL)
-        ON vibracao_mm_s, temperatura_c, pressao_bar, corrente_a
-    ),
-    trained AS (
-        SELECT tag, name, avg(value) AS level FROM complete WHERE leitura_em < '2025-06-10'
-        GROUP BY ALL HAVING count(*) >= 20
-    ),
-    days AS (
-        SELECT tag, leitura_em::DATE AS data, count(*) AS leituras, abs(avg(value) - level) > 0.15 * abs(level) AS off
-        FROM complete JOIN trained USING (tag, name)
-        WHERE data >= '2025-06-10'
-        GROUP BY tag, data, name, level
-    )
-    SELECT tag, data, leituras, bool_or(off) FROM days GROUP BY ALL ORDER BY ALL
-""")
-
 
 def area_under_roc(outcomes: list[bool], scores: list[float]) -> float:
     """The share of pairs with different outcomes that the scores put in the right order."""
@@ -58,7 +26,7 @@ def area_under_roc(outcomes: list[bool], scores: list[float]) -> float:
 
 def test_failure_risk_ranks_the_held_out_week_and_is_calibrated(store, tables):
     predictions = values(failure_risk_model(store.spark, tables, target=store.root))
-    assert [row[:2] for row in predictions] == connect(tables).execute(FAILURES, {"cutoff": CUTOFF}).fetchall()
+    assert [row[:2] for row in predictions] == connect(tables).sql(definition("failed_machines")).fetchall()
     _, failed, probabilities = map(list, zip(*predictions, strict=True))
     assert area_under_roc(failed, probabilities) >= 0.75
     assert abs(sum(probabilities) - sum(failed)) / len(failed) <= 0.12
@@ -120,16 +88,16 @@ def test_repair_hours_multiply_their_causes_and_shrug_off_outliers(spark, tmp_pa
 
 
 def test_repair_hours_beat_the_median(spark, tables):
-    repairs = connect(tables).sql(REPAIRS).df().set_index("id")
+    repairs = connect(tables).sql(definition("recorded_downtimes")).df().set_index("id")
     predicted = pd.Series(dict(values(repair_hours_model(spark, tables), "id", "horas_previstas")))
     actual = repairs.hours[~repairs.past].sort_index()
     assert list(predicted.index) == list(actual.index)
-    assert (actual - predicted).abs().mean() <= 0.85 * (actual - repairs.hours[repairs.past].median()).abs().mean()
+    assert (actual - predicted).abs().mean() <= 0.5 * (actual - repairs.hours[repairs.past].median()).abs().mean()
 
 
 def test_anomaly_scores_single_out_shifted_days(spark, tables):
     scored = values(telemetry_anomaly_model(spark, tables))
-    expected = connect(tables).sql(SHIFTED_DAYS).fetchall()
+    expected = connect(tables).sql(definition("shifted_days")).fetchall()
     assert [row[:3] for row in scored] == [row[:3] for row in expected]
     assert area_under_roc([row[3] for row in expected], [row[3] for row in scored]) >= 0.95
 
