@@ -13,7 +13,7 @@ from keelwatch.jobs.housekeeping import append_flagged_permits, purge_load_test
 from keelwatch.jobs.ingest import BAD_READINGS, UNIQUE_READINGS, append_delivery, telemetry_load
 from keelwatch.jobs.master import BAD_EXPORT_LINES, equipment_master_history, equipment_master_load
 from keelwatch.jobs.predictive import predictive_orders
-from keelwatch.jobs.serving import serving_side
+from keelwatch.jobs.serving import serving_side, sync_serving_copies
 from keelwatch.plans.audit import check_transitions
 from keelwatch.plans.health import current_health
 from keelwatch.schemas import (
@@ -93,6 +93,23 @@ def test_a_day_is_rewritten_only_if_a_mean_that_it_had_moves(spark, tmp_path):
     assert values(daily, "tag", "vibracao_mm_s", "execucao") == [("gains", None, 1), ("moves", 2.5, 2)]
 
 
+def test_a_change_of_risk_is_reported_once(store, tmp_path):
+    readings = [*drifting(vibracao_mm_s=5.0), reading(at=NOW - DAY), *drifting("steady")]
+    folder = write_tables(tmp_path, telemetry=readings, equipment=[machine(), machine("steady")])
+    for expected in ([("M", "BAIXO", "CRITICO")], []):
+        changes = gold.gold_risk_changes(store.spark, folder, target=store.root)
+        assert values(changes, "tag", "risco_anterior", "risco") == expected
+
+
+def test_a_second_sync_sends_the_current_master_and_no_unchanged_gold_row(store, tmp_path):
+    for tags, gold_rows_sent in [("M", 4), ("MN", 0)]:
+        folder = write_tables(tmp_path / tags, telemetry=drifting(), equipment=list(map(machine, tags)))
+        report = sync_serving_copies(store.spark, folder, target=store.root)
+        sent = dict(values(report, "tabela", "enviadas"))
+        assert (sent.pop("equipment"), sum(sent.values())) == (len(tags), gold_rows_sent)
+        assert set(values(report, "divergentes")) == {0}
+
+
 def test_an_export_is_merged_in_file_order_and_its_bad_lines_are_set_aside(store, tmp_path):
     # Deliberately broken lines, made up for the test.
     bad = {

@@ -2,6 +2,7 @@
 
 import threading
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -169,3 +170,13 @@ def test_a_turn_without_new_readings_still_sees_new_orders(store, tmp_path):
         folder = write_tables(tmp_path / "source", equipment=[machine()], work_orders=orders)
         summary = enrichment.continuous_enrichment(store.spark, folder, target=store.root, intake=intake)
         assert values(summary, "backlog_os", "health_score_medio") == [(len(orders), score)]
+
+
+def test_a_live_loop_pauses_between_turns_until_its_time_is_up(store, tmp_path, monkeypatch):
+    pauses = []
+    monkeypatch.setattr(enrichment, "time", SimpleNamespace(sleep=pauses.append, monotonic=lambda: sum(pauses)))
+    intake = Intake(land(tmp_path / "landing", TELEMETRY, drifting()), pause_seconds=60, duration_seconds=100)
+    folder = write_tables(tmp_path / "source", equipment=[machine()])
+    enrichment.continuous_enrichment(store.spark, folder, target=store.root, intake=intake)
+    store.refresh()
+    assert (pauses, values(store.read(enrichment.TURN_REPORTS), "volta")) == ([60], [1, 2])
