@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In units of the last digit kept: far above the noise of a floating-point sum, far below any real difference.
-TIE_TOLERANCE = 1e-9
+# So many digits behind the last one kept lies the noise of a floating-point sum, and no real difference.
+GUARD_DIGITS = 9
 
 
 def finite(column: str) -> Column:
@@ -20,7 +20,7 @@ def floor_divide(dividend: Column, divisor: Column | int) -> Column:
 
 def rounded(value: Column, digits: int) -> Column:
     """Round halves away from zero, also when the order of a sum left the value a hair short of the half."""
-    return F.rint(value * 10**digits + F.signum(value) * TIE_TOLERANCE) / 10**digits + 0.0
+    return F.round(F.round(value.cast("double"), digits + GUARD_DIGITS), digits)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:

@@ -89,3 +89,14 @@ def test_each_risk_class_starts_at_its_floor(apply):
 def test_availability_is_banded_as_a_percentage(apply):
     bands = apply(availability_band(as_percent(F.col("x"))), [95.0, 0.9, 89.99, -3.0, None])
     assert bands == ["good", "warning", "bad", "bad", "unknown"]
+
+
+def test_halves_round_away_from_zero_at_any_size(apply):
+    assert apply(numbers.rounded(F.col("x"), 3), [20000.0625, -20000.0625, 1e306]) == [20000.063, -20000.063, 1e306]
+    assert apply(numbers.rounded(F.col("x"), 2), [999999.125]) == [999999.13]
+
+
+def test_text_cannot_break_out_of_its_json_array(apply):
+    # Deliberately malformed, made up for the test.
+    escapes = ['["a"],"x":1', '["b"],"whole":true} junk', '["a"],["b"]', '["a"]]', '["a"],["b"]] junk', '["a"] ["b"]']
+    assert apply(text.json_strings("x"), escapes) == [None] * len(escapes)
