@@ -19,7 +19,13 @@ ROW_INDEX_BITS = 33
 
 
 def top(rows: DataFrame, order: Order, count: int, offset: int = 0) -> DataFrame:
-    """The first `count` rows after `offset`, numbered as `posicao`. Only those reach the window."""
+    """The first `count` rows after `offset`, numbered as `posicao`.
+
+    A top-k sort brings all rows up to the last wanted one to a single task, so a deep page is numbered in slices.
+    """
+    if offset + count > max_group_rows(rows.sparkSession):
+        page = number_rows(rows, order, "posicao").where(F.col("posicao").between(offset + 1, offset + count))
+        return page.withColumn("posicao", (F.col("posicao") - offset).cast("int") + offset)
     kept = rows.orderBy(*order).offset(offset).limit(count)
     return kept.withColumn("posicao", F.row_number().over(Window.orderBy(*order)) + offset)
 

@@ -4,12 +4,12 @@ Adaptive execution splits a skewed join only when both sides come straight from
 an aggregate on the same key doesn't qualify, and that is the commonest shape here: readings against a
 summary per machine, requests against the state of their target.
 
-This is also the only module that asks for a broadcast, and it does so only after checking the size against
-the session's `spark.sql.autoBroadcastJoinThreshold`.
+This is also the only module that asks for a broadcast, and it does so only for a filter of fixed size or after
+checking the size against the session's `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from keelwatch.operators.scratch import checkpoint_measuring
 MAX_GROUP_ROWS_SETTING = "spark.keelwatch.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# A key that isn't among this many heaviest holds under a thousandth of the rows and takes the plain route.
-MAX_HOT_KEYS = 1_000
+# Up to this many hot keys are listed. If there are more, every key is treated as hot.
+MAX_LISTED_KEYS = 1_000
 
 # Hot keys are counted on a sample in which a key at the limit shows up about this often.
 SAMPLED_ROWS_AT_LIMIT = 100
@@ -29,6 +29,9 @@ SAMPLED_ROWS_AT_LIMIT = 100
 # A generous estimate of what one fixed-width field takes in a broadcast hash table.
 FIXED_FIELD_BYTES = 16
 
+# The filter of `sift_by_day` has this many 64-bit words for each of this many days: 4 MB at the very most.
+SIEVE_WORDS, SIEVE_DAYS = 256, 1_024
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should have to take."""
@@ -49,16 +52,10 @@ def hot_keys_in(sample: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The condition only chooses between two routes to the same result, so an estimate is good enough.
     """
-    spark = sample.sparkSession
-    fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        sample.groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > max_group_rows(spark) * _sampled_share(spark))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    hot = _hot_fingerprints(sample, keys)
+    if len(hot) > MAX_LISTED_KEYS:
+        return F.lit(True)
+    return F.xxhash64(*keys).isin(hot) if hot else None
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -82,32 +79,58 @@ def narrow_to(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
     return rows.join(F.broadcast(ids), ids.columns, "left_semi")
 
 
+def sift_by_day(rows: DataFrame, wanted: DataFrame, key: str, day: str) -> DataFrame:
+    """Ahead of a shuffle, drop most rows whose key and day aren't `wanted`, however many pairs are.
+
+    Each day has a bitmap of its own, so a day that is wanted for every key doesn't let the other days through.
+    """
+    word = F.pmod(F.unix_date(day), F.lit(SIEVE_DAYS)) * SIEVE_WORDS + F.pmod(F.hash(key), F.lit(SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(pmod(xxhash64(`{key}`), 64)))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def join_spread(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts to a dimension with few rows per key, salting the keys that are hot among the facts.
 
     The salt is the fact's input partition: it tells identical rows apart and is the same on a retry.
-    `how` must not keep unmatched dimension rows, and both sides need the same key types.
+    `how` must not keep unmatched dimension rows, and both sides need the same key types. Hot keys that are too
+    many to list are left for adaptive execution to split.
     """
-    is_hot = find_hot_keys(facts, keys)
-    if is_hot is None:
-        return facts.join(dimension, list(keys), how)
-    salts = shuffle_partitions(facts.sparkSession)
+    hot = _hot_fingerprints(key_sample(facts.select(*keys)), keys)
+    if not hot or len(hot) > MAX_LISTED_KEYS:
+        return look_up(facts, dimension, list(keys), how)
+    is_hot, salts = F.xxhash64(*keys).isin(hot), shuffle_partitions(facts.sparkSession)
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_summary(facts: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_summary(
+    facts: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sift: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Join facts to a computed summary without shuffling them, if its measured size allows.
 
     The planner cannot know how small an aggregate is until it has already shuffled the facts. Measuring it
     first settles that: within the session's broadcast threshold it is broadcast, beyond it joined salted.
+    In that case `sift`, given the facts and the summary, can first drop facts that the caller has no use for.
     """
     summary, measured = checkpoint_measuring(summary, size=F.sum(_row_bytes(summary.schema)))
     if (measured["size"] or 0) <= _broadcast_limit(facts.sparkSession):
         return facts.join(F.broadcast(summary), list(keys), how)
-    return join_spread(facts, summary, keys, how)
+    return join_spread(sift(facts, summary) if sift else facts, summary, keys, how)
+
+
+def _hot_fingerprints(sample: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, or of one more than can be listed."""
+    limit = max_group_rows(sample.sparkSession) * _sampled_share(sample.sparkSession)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("fingerprint")).count()
+    return [row.fingerprint for row in counts.where(F.col("count") > limit).take(MAX_LISTED_KEYS + 1)]
 
 
 def _sampled_share(spark: SparkSession) -> float:

@@ -1,17 +1,17 @@
 """Signal baselines with the spikes removed by repeated sigma clipping.
 
-The series of an ordinary machine fits in an array, so it is shuffled once and clipped in place. A machine with
-too many readings for that is clipped by one aggregation per pass, in which its readings stay spread out and only
-the bounds of what is still kept travel.
+Each pass is one aggregation, in which the readings stay spread out and only the bounds of what is still kept
+travel. A machine whose series have settled takes no part in later passes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.conditions import any_of
+from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
-from keelwatch.operators.skew import join_summary, max_group_rows
-from keelwatch.plans.drift import is_baseline
+from keelwatch.operators.skew import join_summary
+from keelwatch.plans.drift import is_baseline, last_seen
 from keelwatch.plans.telemetry import usable_readings
 from keelwatch.schemas import TELEMETRY
 from keelwatch.signals import SIGNAL_COLUMNS
@@ -19,6 +19,10 @@ from keelwatch.sources.tables import Source, read_table
 
 SERIES = ["tag", "sinal"]
 
+# A value exactly at the limit stays. The limit is widened by these shares of itself and of the mean, which is more
+# than the order of a floating-point sum can move it.
+REACH_TOLERANCE, MEAN_TOLERANCE = 1e-9, 1e-13
+
 
 def robust_baseline(spark: SparkSession, source: Source, *, sigmas: float = 3.0, passes: int = 10) -> DataFrame:
     """Compute each machine's signal baselines so that a few sensor spikes cannot shift them.
@@ -28,87 +32,35 @@ def robust_baseline(spark: SparkSession, source: Source, *, sigmas: float = 3.0,
     kept and dropped values, their clipped mean `base`, and the plain mean `base_bruta`.
     """
     readings = usable_readings(read_table(spark, source, TELEMETRY))
-    machines = readings.groupBy("tag").agg(
-        F.max("leitura_em").alias("ultima_leitura"), (F.count("*") > max_group_rows(spark)).alias("is_hot")
-    )
-    machines, measured = checkpoint_measuring(machines, hot=F.count_if("is_hot"))
-    baseline = join_summary(readings, machines, ["tag"]).where(is_baseline())
-    clipped = _clip_in_arrays(baseline.where(~F.col("is_hot")), sigmas, passes)
-    if measured["hot"]:
-        clipped = clipped.unionByName(_clip_spread_out(baseline.where("is_hot"), sigmas, passes))
-    dropped = F.col("total") - F.col("mantidas")
-    return clipped.select(*SERIES, "mantidas", dropped.alias("descartadas"), "base", "base_bruta")
-
-
-def _clip_in_arrays(readings: DataFrame, sigmas: float, passes: int) -> DataFrame:
-    gathered = readings.groupBy("tag").agg(*(F.collect_list(column).alias(column) for column in SIGNAL_COLUMNS))
-    series = gathered.unpivot("tag", SIGNAL_COLUMNS, "sinal", "values").where(F.size("values") > 0)
-
-    def clip_again(state: Column, _: Column) -> Column:
-        size = F.size(state.kept)
-        clipped = F.struct(_clip_once(state.kept, sigmas).alias("kept"), size.alias("size_before"))
-        return F.when(size == state.size_before, state).otherwise(clipped)
-
-    untouched = F.struct(F.col("values").alias("kept"), F.lit(-1).alias("size_before"))
-    outcome = F.aggregate(F.array_repeat(F.lit(0), passes), untouched, clip_again)
-    return series.withColumn("kept", outcome["kept"]).select(
-        *SERIES,
-        F.size("values").cast("long").alias("total"),
-        _mean(F.col("values")).alias("base_bruta"),
-        F.size("kept").cast("long").alias("mantidas"),
-        _mean(F.col("kept")).alias("base"),
-    )
-
-
-def _mean(values: Column) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
-
+    baseline = join_summary(readings, last_seen(readings), ["tag"]).where(is_baseline())
+    values = checkpoint(baseline.select("tag", *SIGNAL_COLUMNS))
 
-def _clip_once(values: Column, sigmas: float) -> Column:
-    """The values within reach of their mean. Each `finish` hands on a sum, so it is computed only once."""
-
-    def around(total: Column) -> Column:
-        mean = total / F.size(values)
-
-        def within_reach(squares: Column) -> Column:
-            reach = F.sqrt(squares / F.greatest(F.size(values) - 1, F.lit(1))) * sigmas
-            return F.filter(values, lambda value: F.abs(value - mean) <= reach)
-
-        return F.aggregate(values, F.lit(0.0), lambda squares, value: squares + (value - mean) ** 2, within_reach)
-
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, around)
-
-
-def _clip_spread_out(readings: DataFrame, sigmas: float, passes: int) -> DataFrame:
-    readings = checkpoint(readings.select("tag", *SIGNAL_COLUMNS))
-    summaries = [f"summary_{column}" for column in SIGNAL_COLUMNS]
     summarised = [_summary(column, sigmas).alias(f"summary_{column}") for column in SIGNAL_COLUMNS]
-    still_kept = {
-        column: F.expr(f"if({column} BETWEEN summary_{column}.low AND summary_{column}.high, {column}, NULL)")
+    still_kept = [
+        f"if({column} BETWEEN summary_{column}.low AND summary_{column}.high, {column}, NULL) AS {column}"
         for column in SIGNAL_COLUMNS
-    }
-    unsettled = F.count_if(any_of(F.col(summary)["drops_more"] for summary in summaries))
-
-    everything, measured = checkpoint_measuring(readings.groupBy("tag").agg(*summarised), unsettled=unsettled)
-    kept = everything
-    for _ in range(passes):
-        if not measured["unsettled"]:
+    ]
+    is_unsettled = any_of(F.col(f"summary_{column}.drops_more") for column in SIGNAL_COLUMNS)
+    rounds = []
+    while True:
+        kept, measured = checkpoint_measuring(values.groupBy("tag").agg(*summarised), open=F.count_if(is_unsettled))
+        rounds.append(kept)
+        if not measured["open"] or len(rounds) > passes:
             break
-        remaining = join_summary(readings, kept, ["tag"]).withColumns(still_kept)
-        kept, measured = checkpoint_measuring(remaining.groupBy("tag").agg(*summarised), unsettled=unsettled)
-
-    def per_series(machines: DataFrame, count: str, mean: str) -> DataFrame:
-        series = machines.toDF("tag", *SIGNAL_COLUMNS).unpivot("tag", SIGNAL_COLUMNS, "sinal", "summary")
-        return series.selectExpr(*SERIES, f"summary.count AS {count}", f"summary.mean AS {mean}")
+        remaining = join_summary(values, kept.where(is_unsettled), ["tag"])
+        values = checkpoint(remaining.selectExpr("tag", *still_kept))
 
-    raw = per_series(everything, "total", "base_bruta").where(F.col("total") > 0)
-    return raw.join(per_series(kept, "mantidas", "base"), SERIES)
+    settled = union_all([*(earlier.where(~is_unsettled) for earlier in rounds[:-1]), kept])
+    raw = _per_series(rounds[0], "total", "base_bruta").where(F.col("total") > 0)
+    clipped = raw.join(_per_series(settled, "mantidas", "base"), SERIES)
+    return clipped.selectExpr(*SERIES, "mantidas", "total - mantidas AS descartadas", "base", "base_bruta")
 
 
 def _summary(column: str, sigmas: float) -> Column:
     """An aggregate: the values' count and mean, the bounds of the next pass, and whether that would drop any."""
     mean, lowest, highest = F.avg(column), F.min(column), F.max(column)
-    reach = F.when(lowest < highest, F.stddev_samp(column) * sigmas)
+    limit = F.stddev_samp(column) * sigmas * (1 + REACH_TOLERANCE) + F.abs(mean) * MEAN_TOLERANCE
+    reach = F.when(lowest < highest, limit)
     # Never wider than what is still kept, so that a dropped value stays dropped.
     low, high = F.greatest(mean - reach, lowest), F.least(mean + reach, highest)
     return F.struct(
@@ -116,5 +68,10 @@ def _summary(column: str, sigmas: float) -> Column:
         mean.alias("mean"),
         low.alias("low"),
         high.alias("high"),
-        ((low > lowest) | (high < highest)).alias("drops_more"),
+        ((low > lowest) | (high < highest)).eqNullSafe(True).alias("drops_more"),
     )
+
+
+def _per_series(machines: DataFrame, count: str, mean: str) -> DataFrame:
+    series = machines.toDF("tag", *SIGNAL_COLUMNS).unpivot("tag", SIGNAL_COLUMNS, "sinal", "summary")
+    return series.selectExpr(*SERIES, f"summary.count AS {count}", f"summary.mean AS {mean}")

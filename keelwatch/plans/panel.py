@@ -85,9 +85,9 @@ def panel_unit_cards(
 ) -> DataFrame:
     """Show each unit's latest KPIs, with its availability banded as good, warning or bad.
 
-    The KPIs come from the store at `gold`. Without one, only the last day of the history is computed.
+    The KPIs come from the store at `gold`. Without one, their history is computed from the source.
     """
-    kpis = Store(spark, gold).read(UNIT_KPIS) if gold else unit_kpi_history(spark, source, as_of=as_of, days=1)
+    kpis = Store(spark, gold).read(UNIT_KPIS) if gold else unit_kpi_history(spark, source, as_of=as_of)
     return unit_cards(kpis)
 
 

@@ -5,6 +5,8 @@ backwards for tails and forwards for heads, answer every such part at once. So a
 many readings costs their sum, not their product, and no total is ever subtracted from another.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from keelwatch.functions.clock import DAY, MICROSECOND, MINUTE, shift, utc_date,
 from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.reshape import one_row_each, union_all
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
-from keelwatch.operators.skew import join_summary
+from keelwatch.operators.skew import join_summary, sift_by_day
 from keelwatch.plans.backlog import timed_repairs
 from keelwatch.plans.telemetry import usable_readings
 from keelwatch.schemas import TELEMETRY, WORK_ORDERS
@@ -73,7 +75,8 @@ def _condensed(samples: DataFrame, probes: DataFrame) -> DataFrame:
     """The samples on the way of each sweep, added up per minute, or per instant in a minute that an edge cuts."""
     # However many orders a machine has, a day has only 1,440 minutes to collect.
     sweeps = probes.groupBy(*SWEEP).agg(F.collect_set(window_start("at", MINUTE)).alias("cut_minutes"))
-    swept = join_summary(samples.withColumn("day", utc_date("leitura_em")), sweeps, ["tag", "day"])
+    dated = samples.withColumn("day", utc_date("leitura_em"))
+    swept = join_summary(dated, sweeps, ["tag", "day"], sift=partial(sift_by_day, key="tag", day="day"))
     minute = window_start("leitura_em", MINUTE)
     at = F.when(F.array_contains("cut_minutes", minute), F.col("leitura_em")).otherwise(minute)
     return swept.groupBy(*SWEEP, at.alias("at")).agg(F.sum("value").alias("value"), F.count("*").alias("samples"))

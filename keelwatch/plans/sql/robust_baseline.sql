@@ -10,7 +10,7 @@ WITH RECURSIVE clipping AS (
     WHERE pass < 10
     WINDOW series AS (PARTITION BY tag, sinal)
     QUALIFY min(valor) OVER series = max(valor) OVER series
-         OR abs(valor - avg(valor) OVER series) <= 3 * stddev_samp(valor) OVER series
+         OR abs(valor - avg(valor) OVER series) <= 3.000000003 * stddev_samp(valor) OVER series
 )
 SELECT tag, sinal, count(*) FILTER (pass = 10) AS mantidas, count(*) FILTER (pass = 0) - mantidas AS descartadas,
        avg(valor) FILTER (pass = 10) AS base, avg(valor) FILTER (pass = 0) AS base_bruta

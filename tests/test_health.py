@@ -1,5 +1,6 @@
 """Scores, diagnoses and KPIs on machines whose answer can be worked out by hand."""
 
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -139,7 +140,7 @@ def test_a_repair_is_judged_on_exactly_one_day_either_side(spark, tmp_path, star
     assert values(repair_effect(spark, folder)) == [(1, "M", "CORRETIVA", 2, 2, 4.0, 1.0, 0.25)]
 
 
-@pytest.mark.parametrize("limit", ["100000", "1"], ids=["in arrays", "spread out"])
+@pytest.mark.parametrize("limit", ["100000", "1"], ids=["plain", "hot"])
 def test_clipping_peels_off_one_spike_per_pass_and_spares_constant_series(spark, tmp_path, configure, limit):
     configure({MAX_GROUP_ROWS_SETTING: limit})
     series = {"constant": [0.1] * 30, "single": [7.0], "spiky": [1.0, 3.0] * 15 + [1e2, 1e4, 1e6]}
@@ -152,3 +153,12 @@ def test_clipping_peels_off_one_spike_per_pass_and_spares_constant_series(spark,
 
     assert dropped(10) == [("constant", 0), ("single", 0), ("spiky", 3)]
     assert dropped(2)[-1] == ("spiky", 2)
+
+
+@pytest.mark.parametrize("limit", ["100000", "10"], ids=["plain", "hot"])
+def test_clipping_keeps_values_at_exactly_three_deviations_in_any_order(spark, tmp_path, configure, limit):
+    configure({MAX_GROUP_ROWS_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    series = {str(seed): random.Random(seed).sample([10.0] * 17 + [7.0, 13.0], 19) for seed in range(40)}
+    old = [reading(tag, NOW - 20 * DAY, vibracao_mm_s=value) for tag, own in series.items() for value in own]
+    folder = write_tables(tmp_path, telemetry=old + [reading(tag) for tag in series])
+    assert values(robust_baseline(spark, folder), "mantidas") == [19] * 160

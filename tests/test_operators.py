@@ -4,10 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from keelwatch.operators import skew
 from keelwatch.operators.changes import apply_changes, diff
 from keelwatch.operators.ordering import OrderedGroups, number_rows, top
 from keelwatch.operators.quantiles import locate_values, median, percentile_by_rank
-from keelwatch.operators.skew import find_hot_keys, join_spread, join_summary, look_up, narrow_to
+from keelwatch.operators.skew import find_hot_keys, join_spread, join_summary, look_up, narrow_to, sift_by_day
 from tests.building import values
 from tests.comparing import assert_same_rows
 
@@ -112,3 +113,25 @@ def test_applying_the_difference_gives_the_new_version(spark):
     old, new = (spark.createDataFrame(pa.table(columns)) for columns in versions)
     assert_same_rows(apply_changes(old, diff(old, new, ["id"]), ["id"]), new)
     assert values(diff(new, new, ["id"])) == []
+
+
+@pytest.mark.usefixtures("strained")
+def test_with_more_hot_keys_than_can_be_listed_every_group_is_sliced(facts, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_KEYS", 1)
+    assert facts.where(~find_hot_keys(facts, ["key"])).isEmpty()
+    sizes = facts.groupBy("key").count()
+    assert_same_rows(join_spread(facts, sizes, ["key"]), facts.join(sizes, "key"))
+
+
+@pytest.mark.usefixtures("strained")
+def test_a_deep_page_is_not_gathered_in_one_task(facts, capsys):
+    page = top(facts, [F.desc("id")], count=2, offset=1_000)
+    assert values(page, "posicao", "id") == [(1_001, 799), (1_002, 798)]
+    assert "TakeOrdered" not in final_plan(page, capsys)
+
+
+def test_sifting_keeps_every_wanted_day_and_hardly_any_other(spark):
+    rows = spark.range(100_000).selectExpr("string(id div 20) AS key", "date_from_unix_date(int(id % 20) - 9) AS day")
+    wanted = rows.where("unix_date(day) = 0 OR (key LIKE '%00' AND unix_date(day) < 0)")
+    sifted = sift_by_day(rows, wanted, "key", "day")
+    assert wanted.exceptAll(sifted).isEmpty() and sifted.count() < 1.1 * wanted.count()
