@@ -56,13 +56,17 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / micros(HOUR)
 
 
+def days_begun(since: datetime, instant: Column | str) -> Column:
+    """The days from `since` to the instant, rounded up; not positive if the instant isn't later."""
+    return -floor_divide(micros(since - EPOCH) - F.unix_micros(instant), micros(DAY))
+
+
 def cutoffs_before(instant: Column | str, first: datetime, days: int) -> Column:
     """How many of the `days` daily cutoffs from `first` on lie strictly before the instant; all, if it is null.
 
     Numbering the cutoffs from 0, that is the first one by which the instant has come.
     """
-    elapsed_days = -floor_divide(micros(first - EPOCH) - F.unix_micros(instant), micros(DAY))
-    return F.greatest(F.least(elapsed_days, F.lit(days)), F.lit(0)).cast("int")
+    return F.greatest(F.least(days_begun(first, instant), F.lit(days)), F.lit(0)).cast("int")
 
 
 def window_start(instant: Column | str, length: timedelta) -> Column:

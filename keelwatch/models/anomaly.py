@@ -20,10 +20,12 @@ MIN_TRAINING_READINGS = 20
 IQR_IN_SIGMAS = 1.349
 QUARTILE_ACCURACY = 1_000
 
-# However steady a signal was, its level may wander by this share; and by this much if the level is zero.
-RELATIVE_TOLERANCE = 0.05
-ABSOLUTE_TOLERANCE = 1e-9
-HIGHEST_SCORE = 1e12
+# The spread of a signal that hardly varied at all: this share of its level, and this much if the level is zero.
+RELATIVE_FLOOR = 0.001
+ABSOLUTE_FLOOR = 1e-9
+
+# Scores approach this as the distance overflows. The logarithm of any finite one is far below it.
+SCORE_LIMIT = 10_000.0
 
 NORMAL_BEHAVIOUR = Table(
     "normal_behaviour",
@@ -42,21 +44,22 @@ def learn_behaviour(readings: DataFrame) -> DataFrame:
     spreads = []
     for column in SIGNAL_COLUMNS:
         quartiles = F.percentile_approx(column, [0.25, 0.75], QUARTILE_ACCURACY)
-        tolerance = F.abs(F.avg(column)) * RELATIVE_TOLERANCE + ABSOLUTE_TOLERANCE
-        spreads.append(F.hypot((quartiles[1] - quartiles[0]) / IQR_IN_SIGMAS, tolerance).alias(f"escala_{column}"))
+        floor = F.abs(F.avg(column)) * RELATIVE_FLOOR + ABSOLUTE_FLOOR
+        spreads.append(F.greatest((quartiles[1] - quartiles[0]) / IQR_IN_SIGMAS, floor).alias(f"escala_{column}"))
     levels = (F.avg(column).alias(f"nivel_{column}") for column in SIGNAL_COLUMNS)
     learned = readings.groupBy("tag").agg(F.count("*").alias("leituras_treino"), *levels, *spreads)
     return learned.where(F.col("leituras_treino") >= MIN_TRAINING_READINGS)
 
 
 def score_days(readings: DataFrame, behaviour: DataFrame) -> DataFrame:
-    """How far each day's means lie from the machine's normal levels, as one distance in units of its spreads."""
+    """How far each day's means lie from the machine's normal levels, in its spreads and on a logarithmic scale."""
     days = readings.groupBy("tag", utc_date("leitura_em").alias("data")).agg(
         F.count("*").alias("leituras"), *(F.avg(column).alias(column) for column in SIGNAL_COLUMNS)
     )
     strays = ((F.col(column) - F.col(f"nivel_{column}")) / F.col(f"escala_{column}") for column in SIGNAL_COLUMNS)
-    distance = F.least(reduce(F.hypot, strays), F.lit(HIGHEST_SCORE))
-    return days.join(behaviour, "tag").select("tag", "data", "leituras", distance.alias("anomalia"))
+    distance = F.nanvl(reduce(F.hypot, strays), F.lit(float("inf")))
+    score = SCORE_LIMIT * F.tanh(F.log1p(distance) / SCORE_LIMIT)
+    return days.join(behaviour, "tag").select("tag", "data", "leituras", score.alias("anomalia"))
 
 
 def telemetry_anomaly_model(
@@ -64,8 +67,8 @@ def telemetry_anomaly_model(
 ) -> DataFrame:
     """Learn and store each machine's normal behaviour from its early readings, and score every later day.
 
-    Only readings with all four signals count. `anomalia` is 0 for a perfectly normal day and is measured in each
-    machine's own spreads, so it compares across machines.
+    Only readings with all four signals count. `anomalia` is about log(1 + distance): 0 for a perfectly normal day,
+    with the distance measured in each machine's own spreads, so that it compares across machines.
     """
     readings = usable_readings(read_table(spark, source, TELEMETRY)).dropna(subset=SIGNAL_COLUMNS)
     is_early = F.col("leitura_em") < trained_until

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, cutoffs_before
+from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, days_begun
 from keelwatch.functions.numbers import relative_change
 from keelwatch.functions.status import is_corrective
 from keelwatch.models.registry import report_quality, save_model
@@ -26,10 +26,6 @@ from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_tables
 
 HORIZON_DAYS = 7
-TRAINING_CUTOFFS = 5
-
-# Days are told apart this far back from the cutoff to predict for; all older readings make one day.
-HISTORY_DAYS = 45
 
 # Before a cutoff: how many days ago the baseline ends, and the drift is taken a second time to see it grow.
 BASELINE_LAG_DAYS = 6
@@ -47,24 +43,26 @@ def failure_risk_model(
     *,
     target: str | None = None,
     cutoff: datetime = DEFAULT_AS_OF - HORIZON_DAYS * DAY,
+    training_cutoffs: int = 5,
 ) -> DataFrame:
     """Predict each machine's probability of failing in the week after `cutoff`, beside what really happened.
 
-    Failing means getting a corrective order. A logistic regression learns from earlier cutoffs whose week is over
-    by then. It is saved in the store at `target`, with its quality on the predicted week.
+    Failing means getting a corrective order. A logistic regression learns from one example per machine at each of
+    the last `training_cutoffs` daily cutoffs whose week is over by then; their features cover all earlier readings.
+    It is saved in the store at `target`, with its quality on the predicted week.
     """
     telemetry, equipment, orders = read_tables(spark, source, TELEMETRY, EQUIPMENT, WORK_ORDERS)
-    training_days = [HISTORY_DAYS - HORIZON_DAYS - back for back in range(TRAINING_CUTOFFS)]
-    examples = checkpoint(_examples(telemetry, equipment, orders, cutoff, [*training_days, HISTORY_DAYS]))
+    training_days = [-HORIZON_DAYS - back for back in range(training_cutoffs)]
+    examples = checkpoint(_examples(telemetry, equipment, orders, cutoff, [*training_days, 0]))
 
     # One featureless example of each outcome keeps the fit defined when the history has only one, or none.
     blank = F.array_repeat(F.lit(0.0), len(_features()))
     prior = spark.range(2, numPartitions=1).select((F.col("id") == 1).alias("falhou"), blank.alias("inputs"))
-    training = _for_learner(union_all([examples.where(F.col("cutoff") < HISTORY_DAYS), prior]))
+    training = _for_learner(union_all([examples.where(F.col("cutoff") < 0), prior]))
     store = Store(spark, target)
     model, folder = save_model(store, "failure-risk", LogisticRegression(regParam=0.01, tol=1e-4).fit(training))
 
-    scored = model.transform(_for_learner(examples.where(F.col("cutoff") == HISTORY_DAYS)))
+    scored = model.transform(_for_learner(examples.where(F.col("cutoff") == 0)))
     predictions = scored.select("tag", "falhou", vector_to_array(F.col("probability"))[1].alias("prob_falha"))
     report_quality(store, folder, _quality(predictions))
     return predictions
@@ -73,13 +71,12 @@ def failure_risk_model(
 def _examples(
     telemetry: DataFrame, equipment: DataFrame, orders: DataFrame, last: datetime, cutoffs: Sequence[int]
 ) -> DataFrame:
-    """One row per cutoff and machine heard from by then. Days are numbered so that `last` ends HISTORY_DAYS."""
-    first = last - HISTORY_DAYS * DAY
+    """One row per cutoff and machine heard from by then. Days are numbered so that `last` ends day 0."""
     each_cutoff = F.explode(F.lit(list(cutoffs)))
     age = F.col("cutoff") - F.col("day")
 
     readings = usable_readings(telemetry).where((F.col("leitura_em") <= last) & (F.col("recebido_em") <= last))
-    known_on = cutoffs_before(F.greatest("leitura_em", "recebido_em"), first, HISTORY_DAYS)
+    known_on = days_begun(last, F.greatest("leitura_em", "recebido_em"))
     daily = readings.groupBy("tag", known_on.alias("day")).agg(
         *(F.percentile_approx(column, 0.5, MEDIAN_ACCURACY).alias(column) for column in SIGNAL_COLUMNS)
     )
@@ -90,7 +87,7 @@ def _examples(
         F.min(age).alias("silent_days"),
     )
 
-    opened_on = cutoffs_before("data_abertura", first, HISTORY_DAYS + HORIZON_DAYS + 1)
+    opened_on = days_begun(last, "data_abertura")
     failures = orders.where(is_corrective()).groupBy(F.col("equipamento_tag").alias("tag"), opened_on.alias("day"))
     around = failures.count().withColumn("cutoff", each_cutoff).groupBy("tag", "cutoff")
     record = around.agg(
@@ -106,6 +103,7 @@ def _worst_severity(age: Column, lag_days: int) -> Column:
     """An aggregate: how far the worst signal was from its baseline on the latest day at least `lag_days` old.
 
     The baseline is the median day, so that a machine which drifted and was repaired doesn't seem to drift back.
+    The arc tangent keeps the order of severities while a wild one cannot dominate the fit.
     """
     severities = []
     for signal in SIGNALS:
@@ -113,18 +111,18 @@ def _worst_severity(age: Column, lag_days: int) -> Column:
         baseline = F.coalesce(F.median(F.when(age >= BASELINE_LAG_DAYS, value)), F.avg(value))
         latest = F.min_by(value, F.when(value.isNotNull() & (age >= lag_days), age))
         severities.append(F.abs(relative_change(latest, baseline)) / signal.sensitivity)
-    return F.least(F.zeroifnull(F.greatest(*severities)), F.lit(2 * SEVERITY_KNOTS[-1]))
+    return F.atan(F.nanvl(F.zeroifnull(F.greatest(*severities)), F.lit(float("inf"))))
 
 
 def _features() -> list[Column]:
     growth = F.col("severity") - F.col("earlier_severity")
     just_failed = F.col("just_failed").cast("double")
-    capped = [F.least("severity", F.lit(knot)) for knot in SEVERITY_KNOTS]
+    curves = [F.tanh(F.col("severity") / knot) for knot in SEVERITY_KNOTS]
     return [
-        *capped,
+        *curves,
         F.tanh(growth / SEVERITY_KNOTS[0]),
         # Drift that already has its order says little about the next one.
-        *(just_failed * severity for severity in capped),
+        *(just_failed * severity for severity in curves),
         F.log1p("past_failures"),
         F.log1p("silent_days"),
     ]

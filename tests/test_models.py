@@ -117,3 +117,15 @@ def test_with_nothing_to_learn_from_there_are_still_predictions(spark, tmp_path)
     folder = write_tables(tmp_path, telemetry=[reading(at=CUTOFF)], equipment=[machine()], work_orders=[repair])
     assert values(failure_risk_model(spark, folder)) == [("M", False, 0.5)]
     assert 0 <= values(repair_hours_model(spark, folder), "horas_previstas")[0] < 1
+
+
+def test_the_same_shift_scores_much_higher_on_a_steady_machine_than_on_a_noisy_one(spark, tmp_path):
+    early = [
+        reading(tag, NOW - 25 * DAY - step * HOUR, vibracao_mm_s=2 + noise * (step - 10))
+        for tag, noise in {"noisy": 0.015, "steady": 0.0005}.items()
+        for step in range(21)
+    ]
+    later = [reading(tag, vibracao_mm_s=2.1) for tag in ("noisy", "steady")]
+    scores = telemetry_anomaly_model(spark, write_tables(tmp_path, telemetry=early + later))
+    (_, noisy), (_, steady) = values(scores, "tag", "anomalia")
+    assert steady > 4 * noisy
