@@ -13,7 +13,8 @@ from keelwatch.functions.lists import or_empty, sorted_list
 from keelwatch.functions.status import is_open, needs_lockout
 from keelwatch.functions.text import mentions
 from keelwatch.operators.ordering import OrderedGroups, first_per_group, top, top_per_group
-from keelwatch.operators.scratch import checkpoint
+from keelwatch.operators.reshape import union_all
+from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import hot_keys_in, key_sample, narrow_to
 from keelwatch.plans.audit import ENTITY, EVENT_ORDER
 from keelwatch.plans.people import with_name
@@ -23,6 +24,14 @@ from keelwatch.sources.tables import Source, read_table, read_tables
 # The terms that order titles are searched for unless others are given.
 COMMON_TERMS = ("vibração", "vazamento", "filtro", "rolamento", "calibração", "turbogerador")
 
+CASE_FILE_COLUMNS = (
+    *("registro", "id", "ordem_id", "permissao_id", "pessoa_nome", "momento", "numero", "status", "version"),
+    *("equipamento_tag", "unidade", "prioridade", "titulo"),
+    *("aprovador_nome", "medidas_controle", "comentario_decisao"),
+    *("cadeado_numero", "ponto_isolamento", "tipo_energia", "removido_em"),
+    *("de_status", "para_status", "comentario"),
+)
+
 
 def newest_first() -> list[Column]:
     return [F.desc("data_abertura"), F.desc("id")]
@@ -70,31 +79,29 @@ def order_list(
 
     A filter that is None doesn't restrict. The term is looked for in number, title and tag, in any case and with
     SQL's wildcards. The page is cut before anything is joined, so names and permits are looked up for its rows
-    alone.
+    alone. A row has all of its order's columns, so an edit can be made from it. A page without orders is one row
+    that has only `total` and `paginas`.
     """
     orders, people, permits = read_tables(spark, source, WORK_ORDERS, PEOPLE, WORK_PERMITS)
     matches = orders.where(equals_given(status=status, unidade=unit, prioridade=priority, equipamento_tag=tag))
     if term:
         matches = matches.where(mentions(["numero", "titulo", "equipamento_tag"], term, wildcards=True))
-    shown = ["id", "numero", "titulo", "data_abertura"]
-    listed = matches.select(*shown, "solicitante_id", "responsavel_id")
-    rows = checkpoint(top(listed, newest_first(), page_size, offset=(page - 1) * page_size))
-    rows = with_permit_in_progress(rows, permits, at_most=page_size)
+    ranked = top(matches.select("id", "data_abertura"), newest_first(), page_size, offset=(page - 1) * page_size)
+    ranked, measured = checkpoint_measuring(ranked.select(F.col("posicao").cast("long"), "id"), rows=F.count("*"))
+    rows = narrow_to(matches, ranked.select("id"), at_most=page_size).join(ranked, "id")
+    rows = with_permit_in_progress(checkpoint(rows), permits, at_most=page_size)
     rows = with_name(with_name(rows, people, "solicitante_id"), people, "responsavel_id")
-    return rows.withColumn("total", matches.agg(F.count("*")).scalar()).select(
-        F.col("posicao").cast("long"),
-        *shown,
-        "solicitante_nome",
-        "responsavel_nome",
-        F.col("pt_ativa.numero").alias("pt_numero"),
-        "total",
-        F.ceil(F.col("total") / page_size).alias("paginas"),
-    )
+    rows = rows.select("posicao", *orders.columns, "solicitante_nome", "responsavel_nome", "pt_ativa")
+    total = matches.agg(F.count("*").alias("total"))
+    counted = rows.withColumn("total", total.scalar()) if measured["rows"] else union_all([rows, total])
+    return counted.withColumn("paginas", F.ceil(F.col("total") / page_size))
 
 
 def order_list_page(spark: SparkSession, source: Source, *, page: int = 2) -> DataFrame:
-    """Page through a saved view of `order_list`: the concluded orders that mention a pump."""
-    return order_list(spark, source, status="CONCLUIDA", term="bomba", page=page)
+    """Page through a saved view of `order_list`: the main columns of the concluded orders that mention a pump."""
+    listed = order_list(spark, source, status="CONCLUIDA", term="bomba", page=page).dropna(subset="id")
+    shown = ["posicao", "id", "numero", "titulo", "data_abertura", "solicitante_nome", "responsavel_nome"]
+    return listed.select(*shown, F.col("pt_ativa.numero").alias("pt_numero"), "total", "paginas")
 
 
 def order_title_search(
@@ -162,9 +169,12 @@ def order_detail_view(spark: SparkSession, source: Source, *, order_id: int | No
     """Build the record of every order, or of one, with its permits and their lockouts nested inside.
 
     Permits are listed newest first and lockouts oldest first. A record is one row, so it must fit in memory;
-    `order_timeline` and `permit_serving_view` tell the same in flat rows.
+    `order_case_file` tells the same and more in flat rows.
     """
     orders, permits, lockouts, people = read_tables(spark, source, WORK_ORDERS, WORK_PERMITS, LOCKOUTS, PEOPLE)
+    if order_id is not None:
+        permits = permits.where(F.col("ordem_id") == order_id)
+        lockouts = lockouts.join(permits.select(F.col("id").alias("permissao_id")), "permissao_id", "left_semi")
     lockout_fields = ["id", "cadeado_numero", "aplicado_por_nome", "removido_em"]
     lockouts_by_permit = (
         with_name(lockouts, people, "aplicado_por", "inner")
@@ -185,6 +195,36 @@ def order_detail_view(spark: SparkSession, source: Source, *, order_id: int | No
     )
 
 
+def order_case_file(spark: SparkSession, source: Source, *, order_id: int | None = None) -> DataFrame:
+    """Export the whole case of every order, or of one, as a flat row per order, permit, lockout and audit event.
+
+    `registro` says which a row is, and `pessoa_nome` and `momento` who asked or acted, and when. It has the versions
+    that edits and decisions need, the reasons given, the isolation points and the audit comments. Nothing is
+    gathered per order, so a case can be of any size. A lockout put on by an unknown person isn't shown.
+    """
+    orders, permits, lockouts, history = read_tables(spark, source, WORK_ORDERS, WORK_PERMITS, LOCKOUTS, STATUS_HISTORY)
+    orders = orders.where(equals_given(id=order_id)).withColumn("ordem_id", F.col("id"))
+    permits = permits.join(orders.select("ordem_id"), "ordem_id", "left_semi").withColumn("permissao_id", F.col("id"))
+    of_permits = permits.select("ordem_id", "permissao_id")
+    owners = union_all(
+        rows.withColumns({"entidade": F.lit(entity), "entidade_id": F.col(rows.columns[-1])})
+        for entity, rows in {ORDER_ENTITY: orders.select("ordem_id"), PERMIT_ENTITY: of_permits}.items()
+    )
+    kinds = {
+        "ordem": (orders, "solicitante_id", "data_abertura"),
+        "permissao": (permits, "solicitante_id", "criada_em"),
+        "bloqueio": (lockouts.join(of_permits, "permissao_id"), "aplicado_por", "aplicado_em"),
+        "evento": (history.join(owners, ENTITY), "usuario_id", "criado_em"),
+    }
+    records = union_all(
+        rows.withColumns({"registro": F.lit(kind), "pessoa_id": F.col(person), "momento": F.col(moment)})
+        for kind, (rows, person, moment) in kinds.items()
+    )
+    people = read_table(spark, source, PEOPLE)
+    named = with_name(with_name(records, people, "pessoa_id"), people, "aprovador_id")
+    return named.where("registro != 'bloqueio' OR pessoa_nome IS NOT NULL").select(*CASE_FILE_COLUMNS)
+
+
 def stale_orders_queue(
     spark: SparkSession, source: Source, *, as_of: datetime = DEFAULT_AS_OF, idle_seconds: int = 20, count: int = 10
 ) -> DataFrame:

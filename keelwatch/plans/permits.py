@@ -47,7 +47,8 @@ def with_active_lockouts(permits: DataFrame, lockouts: DataFrame) -> DataFrame:
 def permit_serving_view(spark: SparkSession, source: Source, *, permit_id: int | None = None) -> DataFrame:
     """Serve every permit, or one, as its card shows it: order, people, hazards as a list and padlocks still on.
 
-    As on all permit screens, a permit whose order or requester is missing isn't shown.
+    As on all permit screens, a permit whose order or requester is missing isn't shown. A row has the `version`
+    that a decision must name; the padlocks themselves are rows of `order_case_file`.
     """
     permits, orders, lockouts, people = read_tables(spark, source, WORK_PERMITS, WORK_ORDERS, LOCKOUTS, PEOPLE)
     described = with_order(with_active_lockouts(permits.where(equals_given(id=permit_id)), lockouts), orders)
@@ -56,14 +57,23 @@ def permit_serving_view(spark: SparkSession, source: Source, *, permit_id: int |
         "numero",
         "tipo",
         "status",
+        "version",
+        "ordem_id",
         "ordem_numero",
         "ordem_titulo",
         "equipamento_tag",
         "unidade",
+        "solicitante_id",
         "solicitante_nome",
+        "criada_em",
+        "aprovador_id",
         "aprovador_nome",
+        "decidida_em",
+        "comentario_decisao",
         F.coalesce(json_strings("riscos"), F.array()).alias("riscos"),
         "medidas_controle",
+        "validade_horas",
+        "validade_inicio",
         "validade_fim",
         needs_lockout().alias("requer_loto"),
         "bloqueios_ativos",

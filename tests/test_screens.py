@@ -33,12 +33,12 @@ def folder(tmp_path_factory) -> str:
 def test_order_pages_follow_their_filters(spark, folder):
     def page(**filters) -> list:
         listed = order_list(spark, folder, page_size=2, **filters)
-        return values(listed, "posicao", "id", "pt_numero", "total", "paginas")
+        return values(listed, "posicao", "id", "pt_ativa.numero", "total", "paginas")
 
     assert page(page=1) == [(1, 5, None, 5, 3), (2, 4, "PT-2025-00002", 5, 3)]
     assert page(page=2, unit="North") == [(3, 1, None, 3, 2)]
     assert page(page=1, term="os-%3") == [(1, 3, None, 1, 1)]
-    assert page(page=9) == []
+    assert page(page=9) == page(page=10**6) == [(None, None, None, 5, 3)]
 
 
 def test_a_filter_on_the_permit_list_reaches_back_beyond_thirty_days(spark, folder):
