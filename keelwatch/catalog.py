@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from keelwatch.jobs import backfill, bulk_load, gold, housekeeping, ingest, master, predictive, serving
+from keelwatch.jobs import backfill, bulk_load, gold, housekeeping, ingest, master, predictive, sequences, serving
 from keelwatch.models import anomaly, failure_risk, repair_hours
 from keelwatch.plans import (
     audit,
@@ -27,6 +27,7 @@ from keelwatch.plans import (
 )
 from keelwatch.streaming.audit import stream_audit_validate, stream_live_backlog
 from keelwatch.streaming.enrichment import continuous_enrichment
+from keelwatch.streaming.handover import batch_stream_handover
 from keelwatch.streaming.read_load import stream_load_metrics
 from keelwatch.streaming.requests import stream_apply_requests
 from keelwatch.streaming.sync import stream_sync_continuous
@@ -48,6 +49,7 @@ SUBJECTS: dict[str, list[Query]] = {
         backfill.backfill_order_audit,
         backfill.backfill_permit_audit,
         housekeeping.purge_load_test_orders,
+        sequences.order_id_sequence,
     ],
     "Gold tables": [
         gold.refresh_gold,
@@ -58,6 +60,7 @@ SUBJECTS: dict[str, list[Query]] = {
         gold.gold_unit_kpis,
         gold.gold_risk_changes,
         predictive.predictive_orders,
+        predictive.daily_maintenance_loop,
     ],
     "Serving": [
         serving.sync_serving_copies,
@@ -67,6 +70,7 @@ SUBJECTS: dict[str, list[Query]] = {
     ],
     "Streams": [
         continuous_enrichment,
+        batch_stream_handover,
         stream_daily_telemetry,
         stream_degradation_alerts,
         stream_sync_continuous,
@@ -131,6 +135,7 @@ SUBJECTS: dict[str, list[Query]] = {
         orders.order_lookup,
         orders.order_timeline,
         orders.order_detail_view,
+        orders.order_case_file,
         orders.stale_orders_queue,
         permits.permit_serving_view,
         permits.permit_list_recent,

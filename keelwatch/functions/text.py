@@ -26,11 +26,12 @@ def mentions(columns: Iterable[str], term: str, wildcards: bool = False) -> Colu
 
 def json_strings(column: str) -> Column:
     """The non-null elements of a JSON array; null for text that is malformed or no array."""
-    # from_json stops after the first value, so a field behind it is what exposes trailing garbage.
-    wrapped = F.concat(F.lit('{"items":'), F.col(column), F.lit(',"whole":true}'))
+    # from_json stops after the first value, so an element behind it is what exposes trailing garbage. No text can
+    # supply that element itself, because it is the text's own digest.
+    seal = F.sha2(column, 256)
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(wrapped, "items array<string>, whole boolean", options)
-    return F.when(parsed["whole"], F.array_compact(parsed["items"]))
+    parsed = F.from_json(F.format_string('[%s,["%s"]]', column, seal), "array<array<string>>", options)
+    return F.when(F.get(F.get(parsed, 1), 0) == seal, F.array_compact(F.get(parsed, 0)))
 
 
 def business_number(prefix: str, year: Column, serial: Column, width: int) -> Column:
@@ -38,8 +39,3 @@ def business_number(prefix: str, year: Column, serial: Column, width: int) -> Co
     digits = serial.cast("string")
     padding = F.repeat(F.lit("0"), width - F.length(digits))
     return F.concat(F.lit(f"{prefix}-"), year.cast("string"), F.lit("-"), padding, digits)
-
-
-def serial_of(number: str) -> Column:
-    """The serial that ends a business number; null if it has none."""
-    return F.regexp_extract(number, r"-(\d{1,18})$", 1).try_cast("long")

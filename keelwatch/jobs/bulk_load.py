@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from keelwatch.codes import MAX_DOWNTIME_HOURS
 from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.functions.conditions import first_match
+from keelwatch.operators.changes import DELETE, as_changes
 from keelwatch.operators.ordering import number_rows
 from keelwatch.plans.integrity import import_breaches
-from keelwatch.schemas import LONG, ORDER_IMPORTS, PEOPLE, STRING, WORK_ORDERS, Table, required
+from keelwatch.schemas import ORDER_IMPORTS, PEOPLE, STRING, WORK_ORDERS, Table, required
+from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, open_store, read_tables
 from keelwatch.workflow.identity import number_for
 
@@ -18,7 +20,9 @@ LINE = ["lote", "linha"]
 IMPORT_NAME = required("lote", STRING, "Name of the import")
 
 LOADED_LINES = Table(
-    "loaded_order_lines", LINE, [IMPORT_NAME, ORDER_IMPORTS.field("linha"), required("id", LONG, "The order it became")]
+    "loaded_order_lines",
+    LINE,
+    [IMPORT_NAME, ORDER_IMPORTS.field("linha"), *map(WORK_ORDERS.field, ["id", "numero"])],
 )
 REFUSED_LINES = Table(
     "order_import_quarantine",
@@ -49,7 +53,7 @@ def order_history_bulk_load(
     requesters = people.selectExpr("id AS solicitante_id", "true AS requester_exists")
     checked = pending.join(requesters, "solicitante_id", "left").withColumn("motivo", _refusal())
 
-    highest = store.read(WORK_ORDERS).agg(F.max("id")).first()[0] or 0
+    highest = store.peak(WORK_ORDERS, WORK_ORDERS.name)
     valid = number_rows(checked.where(F.col("motivo").isNull()), ["data_abertura", "linha"], "id", start=highest + 1)
     bookkeeping = {
         "numero": number_for(WORK_ORDERS, F.col("id"), F.lit(as_of)),
@@ -57,15 +61,23 @@ def order_history_bulk_load(
         "atualizado_em": F.coalesce("data_conclusao", "data_inicio", "data_abertura"),
     }
     with store.transaction() as transaction:
-        transaction.append(WORK_ORDERS, valid.withColumns(bookkeeping))
-        transaction.append(LOADED_LINES, valid)
+        for table in (WORK_ORDERS, LOADED_LINES):
+            transaction.append(table, valid.withColumns(bookkeeping))
         transaction.append(REFUSED_LINES, checked.where(F.col("motivo").isNotNull()))
 
-    loaded = store.read(LOADED_LINES).where(F.col("lote") == name).join(store.read(WORK_ORDERS), "id")
+    loaded = store.read(LOADED_LINES).where(F.col("lote") == name).join(store.read(WORK_ORDERS), ["id", "numero"])
     shown = ["numero", "equipamento_tag", "status", "data_abertura", "horas_indisponivel", "version", "atualizado_em"]
     return loaded.select("linha", "id", *shown)
 
 
+def undo_bulk_load(store: Store, name: str = "history") -> int:
+    """Delete the orders that an import added, and count them. Loading its lines again takes another name."""
+    loaded = store.read(LOADED_LINES).where(F.col("lote") == name)
+    with store.transaction() as transaction:
+        transaction.change(WORK_ORDERS, as_changes(store.read(WORK_ORDERS).join(loaded, "id", "left_semi"), DELETE))
+    return transaction.row_counts[WORK_ORDERS.name]
+
+
 def _refusal() -> Column:
     """The table's own constraints. They are laxer than the forms' rules on titles and negative hours."""
     breaches = import_breaches()

@@ -1,73 +1,25 @@
 """One turn of the loop from readings to served insight, at a cost that follows what is new.
 
-The lake's telemetry only grows, and its change feed tells which readings the gold tables haven't seen. Daily
-means are redone for the days of those readings. Baselines are kept as sums to which readings are added as they
-come of age. So a turn reads a few daily partitions, and never again the years behind them.
+The lake's telemetry only grows, and its change feed tells which readings the totals haven't seen. A turn adds those
+and reads a few daily partitions for the machines that reported, and never again the years behind them.
 """
 
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import shift, utc_date
-from keelwatch.functions.conditions import fails
-from keelwatch.jobs.gold import merge_daily, refresh_kpis
+from keelwatch.jobs.gold import refresh_health, refresh_kpis
 from keelwatch.jobs.serving import sync
-from keelwatch.operators.changes import COMMIT_VERSION
-from keelwatch.operators.reshape import union_all
-from keelwatch.operators.scratch import checkpoint
-from keelwatch.operators.skew import join_summary
-from keelwatch.plans.drift import (
-    BASELINE_AGE,
-    RECENT_SPAN,
-    baseline_of,
-    is_baseline,
-    is_recent,
-    last_seen,
-    recent_of,
-    with_drifts,
-)
-from keelwatch.plans.health import assess
+from keelwatch.jobs.totals import add_readings, advance_windows, can_resume, stored_drifts
 from keelwatch.plans.panel import latest_kpis, worst_machines
-from keelwatch.plans.telemetry import measured_days, usable_readings
-from keelwatch.schemas import (
-    DOUBLE,
-    EQUIPMENT,
-    EQUIPMENT_HEALTH,
-    GOLD_TABLES,
-    LONG,
-    STRING,
-    TELEMETRY,
-    TIMESTAMP,
-    UNIT_KPIS,
-    WORK_ORDERS,
-    Table,
-    optional,
-    required,
-)
-from keelwatch.signals import SIGNAL_COLUMNS, SIGNALS
-from keelwatch.sources.store import Store, Transaction
-from keelwatch.sources.tables import Source, read_tables
+from keelwatch.schemas import EQUIPMENT_HEALTH, GOLD_TABLES, TELEMETRY, UNIT_KPIS
+from keelwatch.sources.store import Store
+from keelwatch.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-BASELINE_TOTALS = [
-    *(optional(f"soma_{column}", DOUBLE, "Sum of the baseline's values") for column in SIGNAL_COLUMNS),
-    *(required(f"n_{column}", LONG, "Number of the baseline's values") for column in SIGNAL_COLUMNS),
-]
-SIGNAL_WINDOWS = Table(
-    "signal_windows",
-    ["tag"],
-    [
-        required("tag", STRING, "Machine"),
-        required("ultima_leitura", TIMESTAMP, "Latest reading"),
-        *BASELINE_TOTALS,
-        *(optional(recent_of(signal), DOUBLE, "Mean of the recent values") for signal in SIGNALS),
-    ],
-)
-
 # The mark that holds the last version of the lake's telemetry to have reached the gold tables.
 DIGESTED = "digested:telemetry"
 
@@ -78,9 +30,8 @@ def run_turn(lake: Store, serving: Store, source: Source, as_of: datetime) -> di
     Returns how many rows each serving copy received. Whatever a failed turn left undone, the next one does.
     """
     _digest_readings(lake)
-    equipment, orders = read_tables(lake.spark, source, EQUIPMENT, WORK_ORDERS)
-    with lake.transaction() as transaction:
-        transaction.merge(EQUIPMENT_HEALTH, assess(stored_drifts(lake), equipment, orders, as_of))
+    advance_windows(lake, lambda days: lake.read(TELEMETRY, days=days))
+    refresh_health(lake, source, as_of, stored_drifts(lake))
     refresh_kpis(lake, source, as_of)
     return sync(lake, serving, GOLD_TABLES)
 
@@ -100,12 +51,6 @@ def take_readings(lake: Store, serving: Store, source: Source, readings: DataFra
     return served.join(before, "tag", "left")
 
 
-def stored_drifts(lake: Store) -> DataFrame:
-    """Each machine's signal drifts as of the last turn."""
-    baselines = {baseline_of(signal): F.try_divide(f"soma_{signal.column}", f"n_{signal.column}") for signal in SIGNALS}
-    return with_drifts(lake.read(SIGNAL_WINDOWS).withColumns(baselines))
-
-
 def served_summary(serving: Store) -> DataFrame:
     """Per unit, its latest KPIs and its machines at critical and high risk, as the application sees them."""
     health = serving.read(EQUIPMENT_HEALTH)
@@ -118,65 +63,11 @@ def served_summary(serving: Store) -> DataFrame:
 
 
 def _digest_readings(lake: Store) -> None:
-    """Bring daily means and signal windows up to the lake's telemetry, from scratch if its feed has a gap."""
+    """Bring the totals and the daily means up to the lake's telemetry, from scratch if that has been replaced."""
     digested, version = lake.mark(DIGESTED), lake.version(TELEMETRY)
     if digested == version:
         return
-    arrivals = None if digested is None else lake.changes(TELEMETRY, after=digested)
     with lake.transaction() as transaction:
-        if arrivals is None:
-            merge_daily(transaction, lake.read(TELEMETRY))
-            _start_windows(transaction)
-        else:
-            days = measured_days(arrivals)
-            merge_daily(transaction, lake.read(TELEMETRY, days=days), days)
-            _advance_windows(transaction, arrivals, digested)
+        arrivals = lake.changes(TELEMETRY, after=digested) if can_resume(transaction, "loop") else None
+        add_readings(transaction, lake.read(TELEMETRY) if arrivals is None else arrivals, afresh=arrivals is None)
         transaction.marks[DIGESTED] = version
-
-
-def _start_windows(transaction: Transaction) -> None:
-    readings = usable_readings(transaction.store.read(TELEMETRY))
-    anchored = join_summary(readings, last_seen(readings), ["tag"])
-    transaction.replace(SIGNAL_WINDOWS, _window_totals(anchored.withColumn("counted", F.lit(False))))
-
-
-def _advance_windows(transaction: Transaction, arrivals: DataFrame, digested: int) -> None:
-    """Move the windows of the machines that reported, adding to their baselines what has newly come of age."""
-    lake = transaction.store
-    before = lake.read(SIGNAL_WINDOWS).select("tag", F.struct("*").alias("before"))
-    machines = checkpoint(last_seen(usable_readings(arrivals)).join(before, "tag", "left"))
-    anchors = machines.select(
-        "tag",
-        F.greatest("ultima_leitura", "before.ultima_leitura").alias("ultima_leitura"),
-        F.col("before.ultima_leitura").alias("previous"),
-    )
-
-    was_seen = fails(F.col(COMMIT_VERSION) > digested)
-    earlier = lake.read(TELEMETRY, days=_days_to_revisit(anchors), with_version=True).where(was_seen)
-    anchored = join_summary(usable_readings(union_all([arrivals, earlier])), anchors, ["tag"])
-    additions = _window_totals(anchored.withColumn("counted", was_seen & is_baseline("previous")))
-
-    totals = {field.name: F.zeroifnull(field.name) + F.zeroifnull(f"before.{field.name}") for field in BASELINE_TOTALS}
-    transaction.upsert(SIGNAL_WINDOWS, additions.join(machines.select("tag", "before"), "tag").withColumns(totals))
-
-
-def _days_to_revisit(anchors: DataFrame) -> list[date]:
-    """The days of the earlier readings that come of age, or are still recent, as last readings move on."""
-    moves = anchors.dropna(subset="previous").select(
-        utc_date(shift("previous", -BASELINE_AGE)).alias("first_due"),
-        utc_date(F.least("previous", shift("ultima_leitura", -BASELINE_AGE))).alias("last_due"),
-        F.array(utc_date(shift("previous", -RECENT_SPAN)), utc_date("previous")).alias("recent"),
-    )
-    days = moves.select(F.explode(F.concat(F.sequence("first_due", "last_due"), "recent")).alias("day"))
-    return sorted(row.day for row in days.distinct().collect())
-
-
-def _window_totals(anchored: DataFrame) -> DataFrame:
-    """Per machine, the totals of its baseline readings that aren't `counted` yet, and its recent means."""
-    comes_of_age, recent = is_baseline() & ~F.col("counted"), is_recent()
-    return anchored.groupBy("tag").agg(
-        F.max("ultima_leitura").alias("ultima_leitura"),
-        *(F.sum(F.when(comes_of_age, F.col(column))).alias(f"soma_{column}") for column in SIGNAL_COLUMNS),
-        *(F.count(F.when(comes_of_age, F.col(column))).alias(f"n_{column}") for column in SIGNAL_COLUMNS),
-        *(F.avg(F.when(recent, F.col(signal.column))).alias(recent_of(signal)) for signal in SIGNALS),
-    )

@@ -1,6 +1,7 @@
 """Bringing the historian's readings into the lake, where they are partitioned by the day of measurement."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +9,21 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import utc_date
 from keelwatch.functions.conditions import first_match, in_range
+from keelwatch.functions.numbers import finite
 from keelwatch.jobs.gold import PREVIOUS_RUN
 from keelwatch.operators.ordering import first_per_group
 from keelwatch.operators.reshape import union_all
-from keelwatch.operators.skew import join_summary
 from keelwatch.plans.telemetry import has_key, measured_days, usable_readings, with_finite_signals
-from keelwatch.schemas import EQUIPMENT, STRING, TELEMETRY, Table, required
+from keelwatch.schemas import EQUIPMENT, STRING, TELEMETRY, optional
 from keelwatch.signals import SIGNAL_COLUMNS
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table, read_tables
 
 LABELS = ["unidade", "tipo"]
-BAD_READINGS = Table("telemetry_quarantine", [], [*TELEMETRY.fields, required("motivo", STRING, "Why it is set aside")])
-UNIQUE_READINGS = Table(
-    "unique_readings", ["tag", "leitura_em"], TELEMETRY.without(*LABELS).fields, dated_by="leitura_em"
-)
+BAD_READINGS = TELEMETRY.named("telemetry_quarantine").with_fields(optional("motivo", STRING, "Why it is set aside"))
+
+# The lake's telemetry, as seen by the jobs that store each machine and instant only once.
+UNIQUE_READINGS = replace(TELEMETRY, key=["tag", "leitura_em"])
 
 Delivery = tuple[datetime | None, datetime | None]
 """The readings received from one instant up to another; None leaves that side open."""
@@ -38,11 +39,19 @@ def telemetry_load(spark: SparkSession, source: Source, *, target: str | None =
     and finite values per destination, unit and day are taken from the written tables.
     """
     landed, equipment = read_tables(spark, source, TELEMETRY, EQUIPMENT)
-    labelled = usable_readings(landed).drop(*LABELS).join(equipment.select("tag", *LABELS), "tag")
+    master = equipment.select("tag", F.struct(*LABELS).alias("machine"))
+    reason = first_match({"null_key": ~has_key(), "unknown_tag": F.isnull("machine")})
+    is_good = F.isnull("motivo")
+    tidied = {label: F.col("machine")[label] for label in LABELS} | {name: finite(name) for name in SIGNAL_COLUMNS}
+    judged = (
+        landed.join(master, "tag", "left")
+        .withColumn("motivo", reason)
+        .withColumns({name: F.when(is_good, value).otherwise(F.col(name)) for name, value in tidied.items()})
+    )
     store = Store(spark, target)
     with store.transaction() as transaction:
-        transaction.replace(TELEMETRY, labelled)
-        transaction.replace(BAD_READINGS, _bad_readings(landed, equipment))
+        destination = F.when(is_good, TELEMETRY.name).otherwise(BAD_READINGS.name)
+        transaction.replace_several([TELEMETRY, BAD_READINGS], judged, destination)
 
     stored = store.read(TELEMETRY).withColumn("motivo", F.lit("stored"))
     set_aside = with_finite_signals(store.read(BAD_READINGS)).drop("unidade")
@@ -63,31 +72,29 @@ def telemetry_append_new(
     """Append overlapping deliveries of readings so that each machine and instant is stored once.
 
     A historian resends what it isn't sure has arrived. A stored reading never changes, so sending a delivery again
-    adds nothing. Returns the stored table.
+    adds nothing. The readings go to the lake's telemetry table, which the gold jobs can read, and are returned.
     """
     telemetry = read_table(spark, source, TELEMETRY)
     store = Store(spark, target)
     for start, end in deliveries:
         append_delivery(store, telemetry.where(in_range("recebido_em", start, end)))
-    return store.read(UNIQUE_READINGS)
+    return store.read(UNIQUE_READINGS).drop(*LABELS)
 
 
 def append_delivery(store: Store, delivery: DataFrame) -> int:
-    """Store the readings of machines and instants not seen before, and return how many there were.
-
-    Of rivals within the delivery the first to arrive wins. Only the stored days that it touches are read.
-    """
-    readings = usable_readings(delivery).select(*UNIQUE_READINGS.columns)
-    firsts = first_per_group(readings, UNIQUE_READINGS.key, ["recebido_em", *map(F.asc_nulls_last, SIGNAL_COLUMNS)])
-    days = None if store.is_blank(UNIQUE_READINGS) else measured_days(delivery)
+    """Store the `new_readings` of a delivery, and return how many there were."""
     with store.transaction() as transaction:
-        transaction.append_new(UNIQUE_READINGS, firsts, days)
+        transaction.append(UNIQUE_READINGS, new_readings(store, delivery))
     return transaction.row_counts[UNIQUE_READINGS.name]
 
 
-def _bad_readings(landed: DataFrame, equipment: DataFrame) -> DataFrame:
-    """The readings to set aside, with their `motivo`. Unknown tags are usually few even if the master is large."""
-    unknown_tags = landed.select("tag").distinct().join(equipment, "tag", "left_anti")
-    marked = join_summary(landed, unknown_tags.withColumn("is_unknown", F.lit(True)), ["tag"], "left")
-    reason = first_match({"null_key": ~has_key(), "unknown_tag": F.col("is_unknown")})
-    return marked.withColumn("motivo", reason).dropna(subset="motivo")
+def new_readings(store: Store, delivery: DataFrame) -> DataFrame:
+    """The readings of machines and instants that the store hasn't seen.
+
+    Of rivals within the delivery the first to arrive wins. Only the stored days that it touches are read.
+    """
+    order = ["recebido_em", *map(F.asc_nulls_last, [*SIGNAL_COLUMNS, *LABELS])]
+    firsts = first_per_group(usable_readings(delivery), UNIQUE_READINGS.key, order)
+    if store.is_blank(UNIQUE_READINGS):
+        return firsts
+    return firsts.join(store.read(UNIQUE_READINGS, days=measured_days(delivery)), UNIQUE_READINGS.key, "left_anti")

@@ -96,40 +96,32 @@ def equipment_master_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sync_master_snapshot(
-    spark: SparkSession, source: Source, *, target: str | None = None, through_version: int = 200
+    spark: SparkSession, source: Source, *, target: str | None = None, through_version: int | None = None
 ) -> DataFrame:
-    """Serve the master as a full copy, advance it through a version of its changes, and serve it anew.
+    """Serve the master, with all its published changes or those `through_version`, as a full copy, and return that.
 
-    Each copy replaces the one before in a single commit, so readers never see a mix. Returns the last copy.
+    The copy replaces the one before in a single commit, so readers never see a mix.
     """
     equipment, changes = read_tables(spark, source, EQUIPMENT, EQUIPMENT_CHANGES)
+    if through_version is not None:
+        changes = changes.where(F.col("commit_version") <= through_version)
+    advanced = apply_changes(equipment, net_changes(as_feed(changes), EQUIPMENT.key), EQUIPMENT.key)
     serving = serving_side(Store(spark, target))
-    publish_snapshot(serving, EQUIPMENT, equipment)
-    deciding = net_changes(as_feed(changes).where(F.col(COMMIT_VERSION) <= through_version), EQUIPMENT.key)
-    publish_snapshot(serving, EQUIPMENT, apply_changes(equipment, deciding, EQUIPMENT.key))
+    publish_snapshot(serving, EQUIPMENT, advanced)
     return serving.read(EQUIPMENT)
 
 
-def served_machines(serving: Store, export_lines: DataFrame) -> DataFrame:
-    """The serving copy of the master or, until there is one, the export. `fonte` says which."""
-    if serving.exists(EQUIPMENT):
-        origin, machines = "LAKEHOUSE_SYNCED", serving.read(EQUIPMENT)
-    else:
-        origin, machines = "CSV_LOCAL", newest_records(parse_lines(export_lines, EQUIPMENT), EQUIPMENT)
-    return machines.select(F.lit(origin).alias("fonte"), *EQUIPMENT.columns)
-
-
 def equipment_search_with_fallback(
-    spark: SparkSession, source: Source, *, target: str | None = None, term: str = "bomba"
+    spark: SparkSession, source: Source, *, target: str | None = None, term: str | None = None
 ) -> DataFrame:
-    """Search the machines before and after the master is served, to compare the fallback with the real answer.
+    """Search the served machines by tag and name or, until the master is served, those of the CSV export.
 
-    Until a serving copy exists, the search reads the CSV export instead of failing. `fonte` tells which of the two
-    gave each row.
+    `fonte` tells which of the two answered. A search writes nothing.
     """
-    equipment, export_lines = read_tables(spark, source, EQUIPMENT, EQUIPMENT_CSV)
     serving = serving_side(Store(spark, target))
-    before = search_machines(served_machines(serving, export_lines), term)
-    publish_snapshot(serving, EQUIPMENT, equipment)
-    after = search_machines(served_machines(serving, export_lines), term)
-    return before.union(after).select("fonte", "tag", "nome", "unidade", "potencia_kw")
+    if serving.exists(EQUIPMENT):
+        origin, machines = "LAKEHOUSE_SYNCED", serving.read(EQUIPMENT)
+    else:
+        lines = parse_lines(read_table(spark, source, EQUIPMENT_CSV), EQUIPMENT)
+        origin, machines = "CSV_LOCAL", newest_records(lines, EQUIPMENT)
+    return search_machines(machines, term).select(F.lit(origin).alias("fonte"), "tag", "nome", "unidade", "potencia_kw")

@@ -1,4 +1,8 @@
-"""Turning health findings into work orders."""
+"""Turning health findings into work orders.
+
+The application goes on writing its orders, so these jobs never copy them. The orders that they open are kept as
+additions, which `with_store` lays over whatever the source holds at the time.
+"""
 
 from datetime import datetime
 
@@ -9,17 +13,35 @@ from keelwatch.codes import ORDER_ENTITY, PREDICTIVE_ORIGIN
 from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.functions.conditions import lookup
 from keelwatch.functions.status import is_open
+from keelwatch.jobs.gold import latest_arrival, refresh_gold
+from keelwatch.operators.ordering import Order, first_per_group, number_rows
+from keelwatch.operators.skew import look_up
 from keelwatch.plans.health import health_records
+from keelwatch.plans.panel import latest_kpis
 from keelwatch.plans.people import active_in_role
-from keelwatch.schemas import EQUIPMENT, PEOPLE, STATUS_HISTORY, WORK_ORDERS
-from keelwatch.sources.tables import Source, open_store, read_tables
-from keelwatch.workflow.identity import append_events, number_for, with_new_ids
+from keelwatch.schemas import (
+    ADDITIONS,
+    EQUIPMENT,
+    EQUIPMENT_HEALTH,
+    PEOPLE,
+    STATUS_HISTORY,
+    UNIT_KPIS,
+    WORK_ORDERS,
+    Table,
+)
+from keelwatch.sources.store import Store
+from keelwatch.sources.tables import Source, read_table, read_tables, with_store
+from keelwatch.workflow.identity import number_for, with_new_ids
+
+# Rows added beside a table that the application still writes get ids above this, which its sequences never reach.
+ADDED_IDS_FLOOR = 10**15
 
 PRIORITY_BY_RISK = {"CRITICO": "P1", "ALTO": "P2", "MEDIO": "P3", "BAIXO": "P4"}
 
 # Wording of a predictive order, and what stands in for the findings of a machine without a score.
 TITLE = "Manutenção preditiva — %s"
 DESCRIPTION = "OS gerada a partir do health score calculado no Lakehouse (score %s, risco %s). Recomendação: %s."
+AUDIT_COMMENT = "Criada a partir do insight do Lakehouse (synced table)"
 UNSCORED = {
     "score": "—",
     "risco": "MEDIO",
@@ -53,29 +75,31 @@ def predictive_orders(
     gold: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     tag: str | None = None,
+    requester: int | None = None,
 ) -> DataFrame:
     """Open a predictive order for each machine at risk that has none open, and return the new orders.
 
     The risk sets the priority, and the diagnosis words the title and description. A machine without a score counts
     as at medium risk, since nobody is watching it. With `tag`, only that machine gets an order, whatever its risk.
-    Orders are raised in the name of the first active planner; without one, none is.
+    Orders are raised in the name of `requester`, by default the first active planner, and only if that is an active
+    person. Each is committed with its audit row.
     """
-    store = open_store(spark, source, target, WORK_ORDERS, STATUS_HISTORY)
-    equipment, people = read_tables(spark, source, EQUIPMENT, PEOPLE)
-    attended = store.read(WORK_ORDERS).where(is_open() & (F.col("origem") == PREDICTIVE_ORIGIN))
+    store = Store(spark, target)
+    equipment, people, current = read_tables(spark, with_store(source, store), EQUIPMENT, PEOPLE, WORK_ORDERS)
+    attended = current.where(is_open() & (F.col("origem") == PREDICTIVE_ORIGIN))
     attended_tags = attended.select(F.col("equipamento_tag").alias("tag")).distinct()
     machines = equipment.dropna(subset="unidade").join(attended_tags, "tag", "left_anti")
     wanted = F.col("risco") != "BAIXO" if tag is None else F.col("equipamento_tag") == tag
-    planner = active_in_role(people, "PLANEJADOR").agg(F.min("id")).scalar()
+    named = people.where(F.col("ativo") & (F.col("id") == requester))
+    eligible = active_in_role(people, "PLANEJADOR") if requester is None else named
     drafts = (
         draft_orders(machines, health_records(spark, source, gold, as_of))
         .where(wanted)
         .drop("risco")
-        .withColumn("solicitante_id", planner)
+        .withColumn("solicitante_id", eligible.agg(F.min("id")).scalar())
         .dropna(subset="solicitante_id")
     )
 
-    orders = with_new_ids(drafts, store, WORK_ORDERS, ["prioridade", "equipamento_tag"])
     now = F.lit(as_of)
     bookkeeping = {
         "numero": number_for(WORK_ORDERS, F.col("id"), now),
@@ -83,14 +107,59 @@ def predictive_orders(
         "version": F.lit(1),
         "atualizado_em": now,
     }
+    orders = _with_ids(drafts, store, source, WORK_ORDERS, ["prioridade", "equipamento_tag"]).withColumns(bookkeeping)
     openings = orders.select(
         F.lit(ORDER_ENTITY).alias("entidade"),
         F.col("id").alias("entidade_id"),
         F.col("status").alias("para_status"),
         F.col("solicitante_id").alias("usuario_id"),
+        F.lit(AUDIT_COMMENT).alias("comentario"),
         now.alias("criado_em"),
     )
+    events = _with_ids(openings, store, source, STATUS_HISTORY, ["entidade_id"])
     with store.transaction() as transaction:
-        transaction.append(WORK_ORDERS, orders.withColumns(bookkeeping))
-        append_events(transaction, openings, ["entidade_id"])
+        for table, rows in {WORK_ORDERS: orders, STATUS_HISTORY: events}.items():
+            transaction.append(ADDITIONS[table.name], rows)
+            if store.exists(table):
+                transaction.append(table, rows)
     return orders.select("equipamento_tag", "id", *drafts.columns[1:])
+
+
+def daily_maintenance_loop(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    as_of: datetime | None = None,
+    requester: int | None = None,
+) -> DataFrame:
+    """Run one day's turn over the live orders: refresh the gold tables, then open predictive orders from them.
+
+    A turn sees the source's orders as they are now, and those that earlier turns opened. Returns each machine of
+    a unit with its score, its unit's backlog and repair time, and the latest order that the loop opened for it.
+    """
+    store = Store(spark, target)
+    as_of = as_of or latest_arrival(store, with_store(source, store))
+    refresh_gold(spark, with_store(source, store), target=store.root, as_of=as_of)
+    predictive_orders(spark, source, target=store.root, gold=store.root, as_of=as_of, requester=requester)
+    store.refresh()
+
+    comments = store.read(ADDITIONS[STATUS_HISTORY.name]).selectExpr("entidade_id AS id", "comentario")
+    opened = first_per_group(store.read(ADDITIONS[WORK_ORDERS.name]), ["equipamento_tag"], [F.desc("id")])
+    orders = opened.join(comments, "id").selectExpr(
+        "equipamento_tag AS tag", "id AS ordem_id", "data_abertura", "prioridade", "solicitante_id", "comentario"
+    )
+    health = store.read(EQUIPMENT_HEALTH).select("tag", "health_score", "os_corretivas_abertas")
+    kpis = latest_kpis(store.read(UNIT_KPIS)).select("unidade", "backlog_os", "mttr_horas")
+    machines = read_table(spark, with_store(source, store), EQUIPMENT).dropna(subset="unidade")
+    described = look_up(machines.join(health, "tag", "left").join(orders, "tag", "left"), kpis, "unidade")
+    return described.select("tag", "unidade", *health.columns[1:], *kpis.columns[1:], *orders.columns[1:])
+
+
+def _with_ids(rows: DataFrame, store: Store, source: Source, table: Table, order: Order) -> DataFrame:
+    """Number new rows by the store's sequence if it has taken the table over, and else out of the source's way."""
+    if store.exists(table):
+        return with_new_ids(rows, store, table, order)
+    beyond = read_table(store.spark, source, table).where(F.col("id") > ADDED_IDS_FLOOR).agg(F.max("id")).first()[0]
+    highest = max(beyond or ADDED_IDS_FLOOR, store.peak(ADDITIONS[table.name], table.name))
+    return number_rows(rows, order, "id", start=highest + 1)

@@ -9,19 +9,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.functions.conditions import any_of
-from keelwatch.jobs.gold import PREVIOUS_RUN, daily_run, refresh_gold
+from keelwatch.jobs.gold import PREVIOUS_RUN, refresh_daily, refresh_gold
 from keelwatch.operators.changes import CHANGE_TYPE, COMMIT_VERSION, PREIMAGE, diff, net_changes
 from keelwatch.operators.reshape import union_all
-from keelwatch.schemas import DAILY_TELEMETRY, EQUIPMENT, GOLD_TABLES, INT, Table, optional
+from keelwatch.schemas import DAILY_TELEMETRY, EQUIPMENT, GOLD_TABLES, LAKE_VERSION, Table
 from keelwatch.sources.database import Database
 from keelwatch.sources.database_copy import sync_to_database
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table
 
-LAKE_VERSION = optional("versao", INT, "Version of the lake table that last changed the row")
-
 # When the first run of the daily table took place, unless a caller says otherwise.
 FIRST_RUN = datetime(2025, 6, 20, 6, tzinfo=UTC)
 
@@ -44,12 +41,11 @@ def sync_gold_triggered(
     """
     lake = Store(spark, target)
     serving = serving_side(lake)
-    first_run, last_run = 1, len(cutoffs) + 1
-    for run in range(first_run, last_run + 1):
-        daily_run(lake, source, cutoffs, run)
-        if run in (first_run, last_run):
+    for run, cutoff in enumerate([*cutoffs, None]):
+        refresh_daily(lake, source, before=cutoff)
+        if run in (0, len(cutoffs)):
             sync(lake, serving, [DAILY_TELEMETRY])
-    return serving.read(DAILY_TELEMETRY)
+    return serving.read(DAILY_TELEMETRY).drop("leituras")
 
 
 def sync_serving_copies(
@@ -57,7 +53,7 @@ def sync_serving_copies(
     source: Source,
     *,
     target: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     serving_database: Database | None = None,
 ) -> DataFrame:
     """Serve the master whole and the gold tables by their changes, and reconcile each copy with its original.

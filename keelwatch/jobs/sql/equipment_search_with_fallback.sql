@@ -1,3 +1,2 @@
-SELECT fonte, tag, nome, unidade, potencia_kw
-FROM (SELECT 'CSV_LOCAL' AS fonte, * FROM {{exported_machines}} UNION ALL SELECT 'LAKEHOUSE_SYNCED', * FROM equipment)
-WHERE contains(lower(concat_ws('|', tag, nome)), 'bomba')
+-- Without a serving copy or a term, the search lists the export.
+SELECT 'CSV_LOCAL' AS fonte, tag, nome, unidade, potencia_kw FROM {{exported_machines}}

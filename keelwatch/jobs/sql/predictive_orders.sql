@@ -8,7 +8,8 @@ WITH findings AS (
     WHERE tag NOT IN (SELECT equipamento_tag FROM {{open_orders}} WHERE origem = 'PREDITIVA_LAKEHOUSE')
 )
 SELECT tag AS equipamento_tag,
-       (SELECT orders FROM {{highest_ids}}) + row_number() OVER (ORDER BY prioridade, tag) AS id,
+       (SELECT greatest(1_000_000_000_000_000, max(id)) FROM work_orders)
+           + row_number() OVER (ORDER BY prioridade, tag) AS id,
        unidade, 'PREDITIVA' AS tipo, prioridade, 'ABERTA' AS status, 'PREDITIVA_LAKEHOUSE' AS origem,
        'Manutenção preditiva — ' || finding AS titulo,
        format('OS gerada a partir do health score calculado no Lakehouse (score {}, risco {}). Recomendação: {}.',

@@ -1,3 +1 @@
-WITH all_changes AS (FROM equipment_changes)
-SELECT * EXCLUDE (commit_version)
-FROM (WITH equipment_changes AS (FROM all_changes WHERE commit_version <= 200) FROM {{stream_sync_continuous}})
+SELECT * EXCLUDE (commit_version) FROM {{stream_sync_continuous}}

@@ -1,7 +1,5 @@
 -- A first sync sends every row, and leaves no difference.
-WITH all_readings AS (FROM telemetry),
-sizes (tabela, linhas) AS (
-    WITH telemetry AS (FROM all_readings WHERE recebido_em <= TIMESTAMPTZ '2025-06-30 18:00:00Z')
+WITH sizes (tabela, linhas) AS (
     SELECT 'equipment', count(*) FROM equipment
     UNION ALL SELECT 'daily_telemetry', count(*) FROM {{daily_means}}
     UNION ALL SELECT 'equipment_health', count(*) FROM {{scored_machines}}

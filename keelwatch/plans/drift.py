@@ -6,16 +6,16 @@ Both windows hang from the machine's own last reading, so a machine that fell si
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, HOUR, shift
+from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, HOUR, shift, utc_date
 from keelwatch.functions.conditions import any_of, first_match
 from keelwatch.functions.numbers import relative_change, rounded
 from keelwatch.operators.reshape import one_row_each
-from keelwatch.operators.skew import join_summary
+from keelwatch.operators.skew import join_summary, sift_by_day
 from keelwatch.plans.backlog import with_open_orders
-from keelwatch.plans.telemetry import usable_readings
+from keelwatch.plans.telemetry import day_totals, usable_readings
 from keelwatch.schemas import EQUIPMENT, TELEMETRY, WORK_ORDERS
 from keelwatch.signals import DRIFT_LIMITS, SIGNALS, TEMPERATURE, VIBRATION, Signal
 from keelwatch.sources.tables import Source, read_table, read_tables
@@ -67,18 +67,49 @@ def with_drifts(means: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFr
 
 
 def signal_drifts(readings: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """Per machine, its last reading and each signal's baseline, recent mean and drift.
+    """Per machine, its last reading and each signal's baseline, recent mean and drift."""
+    return with_drifts(window_means(whole_days(day_totals(readings), signals), readings, signals), signals)
 
-    Two aggregations instead of a window: neither sorts, and no task needs all the readings of a machine.
+
+def edge_days() -> Column:
+    """The UTC days that a machine's windows cut through: where its baseline ends, and those of its recent hours."""
+    return F.array(_last_baseline_day(), utc_date(shift("ultima_leitura", -RECENT_SPAN)), utc_date("ultima_leitura"))
+
+
+def whole_days(totals: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+    """From `day_totals`, each machine's last reading and its sums and counts over the whole days of its baseline."""
+    anchored = totals.withColumn("ultima_leitura", F.max("ultima_leitura").over(Window.partitionBy("tag")))
+    is_whole = F.col("data") < _last_baseline_day()
+    measures = (f"{measure}_{signal.column}" for signal in signals for measure in ("soma", "n"))
+    sums = (F.zeroifnull(F.sum(F.when(is_whole, F.col(measure)))).alias(measure) for measure in measures)
+    return anchored.groupBy("tag", "ultima_leitura").agg(*sums)
+
+
+def window_means(machines: DataFrame, readings: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+    """The baselines and recent means of the machines of `whole_days`, completed from the readings of their edge days.
+
+    No reading is shuffled while the machines fit in a broadcast, and beyond that only those of the edge days are.
     """
-    baseline, recent = is_baseline(), is_recent()
-    anchored = join_summary(readings, last_seen(readings), ["tag"])
-    means = anchored.groupBy("tag").agg(
-        F.max("leitura_em").alias("ultima_leitura"),
-        *(F.avg(F.when(baseline, F.col(signal.column))).alias(baseline_of(signal)) for signal in signals),
-        *(F.avg(F.when(recent, F.col(signal.column))).alias(recent_of(signal)) for signal in signals),
+
+    def of_edge_days(facts: DataFrame, summary: DataFrame) -> DataFrame:
+        wanted = summary.select("tag", F.explode(edge_days()).alias("data"))
+        return sift_by_day(facts.withColumn("data", utc_date("leitura_em")), wanted, "tag", "data")
+
+    def baseline(column: str) -> Column:
+        on_edge = F.when(F.col("is_on_edge"), F.col(column))
+        total = F.first(f"soma_{column}") + F.zeroifnull(F.sum(on_edge))
+        return F.try_divide(total, F.first(f"n_{column}") + F.count(on_edge))
+
+    places = {"is_on_edge": is_baseline() & (utc_date("leitura_em") == _last_baseline_day()), "is_recent": is_recent()}
+    placed = join_summary(readings, machines, ["tag"], sift=of_edge_days).withColumns(places)
+    return placed.where("is_on_edge OR is_recent").groupBy("tag", "ultima_leitura").agg(
+        *(baseline(signal.column).alias(baseline_of(signal)) for signal in signals),
+        *(F.avg(F.when(F.col("is_recent"), F.col(signal.column))).alias(recent_of(signal)) for signal in signals),
     )
-    return with_drifts(means, signals)
+
+
+def _last_baseline_day() -> Column:
+    return utc_date(shift("ultima_leitura", -BASELINE_AGE))
 
 
 def signal_deviation(spark: SparkSession, source: Source) -> DataFrame:

@@ -22,6 +22,9 @@ BAND_ACCURACY = 2_000
 # 2^14 registers give a standard error of 0.8 %, and small counts come out exact.
 SKETCH_BITS = 14
 
+SUMS = [f"soma_{column}" for column in SIGNAL_COLUMNS]
+COUNTS = [f"n_{column}" for column in SIGNAL_COLUMNS]
+
 
 def has_key() -> Column:
     return F.col("tag").isNotNull() & F.col("leitura_em").isNotNull()
@@ -42,15 +45,26 @@ def measured_days(telemetry: DataFrame) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
-def daily_figures() -> list[Column]:
-    """The aggregates of one machine's day: the number of readings and each signal's rounded mean."""
-    means = (rounded(F.avg(signal.column), signal.daily_digits).alias(signal.column) for signal in SIGNALS)
-    return [F.count("*").alias("leituras"), *means]
+def day_totals(readings: DataFrame, *more: Column) -> DataFrame:
+    """Per machine and UTC day: the number of readings, the last one's time, and each signal's sum and count."""
+    return readings.groupBy("tag", utc_date("leitura_em").alias("data")).agg(
+        F.count("*").alias("leituras"),
+        F.max("leitura_em").alias("ultima_leitura"),
+        *(F.sum(column).alias(name) for column, name in zip(SIGNAL_COLUMNS, SUMS, strict=True)),
+        *(F.count(column).alias(name) for column, name in zip(SIGNAL_COLUMNS, COUNTS, strict=True)),
+        *more,
+    )
+
+
+def means_of(totals: DataFrame) -> DataFrame:
+    """Turn `day_totals` into the number of readings and each signal's rounded mean."""
+    means = {signal: F.try_divide(f"soma_{signal.column}", f"n_{signal.column}") for signal in SIGNALS}
+    shown = (rounded(mean, signal.daily_digits).alias(signal.column) for signal, mean in means.items())
+    return totals.select("tag", "data", "leituras", *shown)
 
 
 def daily_means(readings: DataFrame) -> DataFrame:
-    """The daily figures per machine and UTC day."""
-    return readings.groupBy("tag", utc_date("leitura_em").alias("data")).agg(*daily_figures())
+    return means_of(day_totals(readings))
 
 
 def daily_trends(spark: SparkSession, source: Source, gold: str | None) -> DataFrame:

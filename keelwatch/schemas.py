@@ -1,6 +1,6 @@
 """Declared layouts of the input and gold tables. A table that only one job writes is declared beside that job."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -26,13 +26,15 @@ def optional(name: str, data_type: T.DataType, comment: str) -> T.StructField:
 class Table:
     """A table's name, primary key (empty for a plain log) and commented columns.
 
-    A large table can be `dated_by` a timestamp column: a store then partitions its files by that column's UTC day.
+    A large table can be `dated_by` a date or timestamp column: a store then partitions its files by its UTC day.
+    `peaks` names SQL expressions whose highest value a store remembers, even once the row that had it is gone.
     """
 
     name: str
     key: list[str]
     fields: list[T.StructField]
     dated_by: str | None = None
+    peaks: dict[str, str] = field(default_factory=dict)
 
     @property
     def schema(self) -> T.StructType:
@@ -55,6 +57,9 @@ class Table:
         return replace(self, fields=[field for field in self.fields if field.name not in columns])
 
 
+# The serial that ends a business number such as OS-2025-000042.
+SERIAL = "try_cast(regexp_extract(numero, '-([0-9]{1,18})$', 1) AS BIGINT)"
+
 SIGNAL_FIELDS = [
     optional("vibracao_mm_s", DOUBLE, "Vibration, mm/s"),
     optional("temperatura_c", DOUBLE, "Temperature, degrees Celsius"),
@@ -151,6 +156,7 @@ WORK_ORDERS = Table(
         required("version", INT, "Rises with each change; the optimistic lock"),
         required("atualizado_em", TIMESTAMP, "Last change"),
     ],
+    peaks={"work_orders": "id", "serial": SERIAL},
 )
 
 WORK_PERMITS = Table(
@@ -176,6 +182,7 @@ WORK_PERMITS = Table(
         required("atualizado_em", TIMESTAMP, "Last change"),
         optional("requer_loto", BOOLEAN, "Whether work needs a lockout; null means no"),
     ],
+    peaks={"work_permits": "id", "serial": SERIAL, "work_orders": "ordem_id"},
 )
 
 LOCKOUTS = Table(
@@ -192,6 +199,7 @@ LOCKOUTS = Table(
         optional("removido_por", LONG, "Who took it off"),
         optional("removido_em", TIMESTAMP, "When it was taken off; null while active"),
     ],
+    peaks={"lockouts": "id", "work_permits": "permissao_id"},
 )
 
 STATUS_HISTORY = Table(
@@ -207,6 +215,11 @@ STATUS_HISTORY = Table(
         optional("comentario", STRING, "Comment"),
         required("criado_em", TIMESTAMP, "When it happened"),
     ],
+    peaks={
+        "status_history": "id",
+        "work_orders": "if(entidade = 'OS', entidade_id, NULL)",
+        "work_permits": "if(entidade = 'PT', entidade_id, NULL)",
+    },
 )
 
 ORDER_IMPORTS = Table(
@@ -260,6 +273,13 @@ APP_REQUESTS = Table(
     ],
 )
 
+LINKED_REQUESTS = APP_REQUESTS.named("linked_requests").with_fields(
+    optional("medidas_controle", STRING, "Precautions of a new permit"),
+    optional("ordem_ref", LONG, "The request that created the target order, in place of its id"),
+    optional("permissao_ref", LONG, "The request that created the target permit, in place of its id"),
+    optional("bloqueio_ref", LONG, "The request that created the target lockout, in place of its id"),
+)
+
 QUERY_LATENCY = Table(
     "query_latency",
     [],
@@ -276,7 +296,13 @@ QUERY_LATENCY = Table(
 DAILY_TELEMETRY = Table(
     "daily_telemetry",
     ["tag", "data"],
-    [required("tag", STRING, "Machine"), required("data", DATE, "UTC day of the readings"), *SIGNAL_FIELDS],
+    [
+        required("tag", STRING, "Machine"),
+        required("data", DATE, "UTC day of the readings"),
+        required("leituras", LONG, "Readings behind the means, whatever their signals"),
+        *SIGNAL_FIELDS,
+    ],
+    dated_by="data",
 )
 
 EQUIPMENT_HEALTH = Table(
@@ -311,8 +337,14 @@ UNIT_KPIS = Table(
     ],
 )
 
+# What a serving copy adds to the columns of its original.
+LAKE_VERSION = optional("versao", INT, "Version of the lake table that last changed the row")
+
+# Where a store keeps the rows that jobs add to a table that stays the application's own.
+ADDITIONS = {table.name: table.named(f"added_{table.name}") for table in (WORK_ORDERS, STATUS_HISTORY)}
+
 LAKE_TABLES = (TELEMETRY, EQUIPMENT)
 APPLICATION_TABLES = (PEOPLE, WORK_ORDERS, WORK_PERMITS, LOCKOUTS, STATUS_HISTORY)
-FEED_TABLES = (EQUIPMENT_CSV, EQUIPMENT_CHANGES, ORDER_IMPORTS, APP_REQUESTS, QUERY_LATENCY)
+FEED_TABLES = (EQUIPMENT_CSV, EQUIPMENT_CHANGES, ORDER_IMPORTS, APP_REQUESTS, LINKED_REQUESTS, QUERY_LATENCY)
 INPUT_TABLES = (*LAKE_TABLES, *APPLICATION_TABLES, *FEED_TABLES)
 GOLD_TABLES = (DAILY_TELEMETRY, EQUIPMENT_HEALTH, UNIT_KPIS)

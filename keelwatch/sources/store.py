@@ -13,7 +13,7 @@ changes, and that folder doubles as the change feed. No file is ever modified or
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keelwatch.functions.clock import falls_on, utc_date
-from keelwatch.functions.conditions import is_in
+from keelwatch.functions.conditions import is_in, lookup
 from keelwatch.operators.changes import (
     CHANGE_TYPE,
     COMMIT_VERSION,
@@ -48,6 +48,7 @@ from keelwatch.sources.manifest import Manifest, TableState
 # Files lie in `<table>/write_id=<id>`, and those of a dated table one level down, in `utc_day=<date>`.
 WRITE_ID = "write_id"
 UTC_DAY = "utc_day"
+TABLE_NAME = "table_name"
 PARTITION_FIELDS = [required(WRITE_ID, STRING, "The write"), optional(UTC_DAY, DATE, "The row's day")]
 
 # What the store adds to each row that it writes. Cloned files lack both.
@@ -92,7 +93,7 @@ class Store:
     def layout(self, table: Table) -> Table:
         """The key, columns and partitioning with which the table is stored."""
         state = self.state(table)
-        return Table(table.name, state.key, T.StructType.fromJson(state.schema).fields, state.dated_by)
+        return _layout(table, state)
 
     def version(self, table: Table) -> int:
         """How many times the table has been written to."""
@@ -102,6 +103,13 @@ class Store:
         """A number that a job committed along with its rows, to remember how far it got."""
         return self._manifest.marks.get(name)
 
+    def peak(self, table: Table, name: str) -> int:
+        """The highest value that one of the table's `peaks` has ever had, or 0. Cloned files are scanned once."""
+        if self.mark(f"unsurveyed:{table.name}"):
+            found = self.read(table).agg(*_peak_measures(table)).first().asDict()
+            self._commit({}, self._raised(found) | {f"unsurveyed:{table.name}": 0})
+        return self.mark(f"peak:{table.name}:{name}") or 0
+
     def read(self, table: Table, *, days: Collection[date] | None = None, with_version: bool = False) -> DataFrame:
         """The table's rows, or those of some `days` of a dated table.
 
@@ -110,18 +118,16 @@ class Store:
         state = self.state(table)
         rows = self._scan(table, state.snapshot, days).drop(CHANGE_TYPE)
         if state.patches:
-            rows = apply_changes(rows, self._net_patches(table), state.key)
+            rows = apply_changes(rows, self._net_patches(table, days), state.key)
         if days is not None:
-            rows = rows.where(falls_on(state.dated_by, days))
+            is_date = rows.schema[state.dated_by].dataType == DATE
+            rows = rows.where(is_in(state.dated_by, days) if is_date else falls_on(state.dated_by, days))
         return rows if with_version else rows.drop(COMMIT_VERSION)
 
     def changes(self, table: Table, after: int) -> DataFrame | None:
-        """The change feed of the versions above `after`; None if it doesn't reach back that far."""
-        state = self.state(table)
-        skipped = len(state.feed) - (state.version - after)
-        if not 0 <= skipped <= len(state.feed):
-            return None
-        return self._scan(table, [folder for folder in state.feed[skipped:] if folder])
+        """The change feed of the versions above `after`; None if the table has been replaced since."""
+        folders = self._manifest.feed(self._files, self.root, table.name, after)
+        return None if folders is None else self._scan(table, [folder for folder in folders if folder])
 
     def create(self, *tables: Table) -> None:
         """Declare those of the tables that don't exist, as empty ones."""
@@ -136,7 +142,7 @@ class Store:
             transaction = Transaction(self, pool)
             yield transaction
             tables = transaction.wait()
-        self._commit(tables, transaction.marks)
+        self._commit(tables, transaction.marks | self._raised(transaction.peaks))
         for table in transaction.written:
             if len(self.state(table).folders) > MAX_FOLDERS:
                 self.compact(table)
@@ -148,7 +154,7 @@ class Store:
 
         def gathered(rows: DataFrame) -> str:
             balanced = rows if state.dated_by else rows.hint("rebalance")
-            return self.write_folder(table.name, balanced, state.dated_by)[0]
+            return self.write_folder(self.layout(table), balanced)[0]
 
         if sum(map(sizes.get, state.patches)) >= REWRITE_SHARE * sum(map(sizes.get, state.snapshot)):
             state = replace(state, snapshot=[gathered(self.read(table, with_version=True))], patches=[])
@@ -160,16 +166,26 @@ class Store:
             state = replace(state, snapshot=[*large, gathered(self._scan(table, small))])
         self._commit({table.name: state}, {})
 
-    def write_folder(self, name: str, rows: DataFrame, dated_by: str | None) -> tuple[str, int]:
-        """Write rows to a new folder of the named table and count them. No reader sees them before a commit."""
-        folder = f"{name}/{WRITE_ID}={uuid.uuid4().hex}"
-        if dated_by:
-            # Rebalancing gives a quiet day one file and a busy day as many as it needs.
-            rows = rows.withColumn(UTC_DAY, utc_date(dated_by)).hint("rebalance", UTC_DAY)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.parquet(self._location(folder), partitionBy=UTC_DAY if dated_by else None)
-        return folder, written.get["rows"]
+    def write_folder(self, table: Table, rows: DataFrame) -> tuple[str, dict[str, int | None]]:
+        """Write rows to a new folder of the table, measuring their count and peaks. Only a commit shows them."""
+        folder, written = _new_folder_of(table.name), Observation()
+        if table.dated_by:
+            rows = _by_day(rows, table.dated_by)
+        writer = rows.observe(written, F.count("*").alias("rows"), *_peak_measures(table)).write
+        writer.parquet(self._location(folder), partitionBy=UTC_DAY if table.dated_by else None)
+        return folder, dict(written.get)
+
+    def write_folders(self, names: list[str], rows: DataFrame, dated_by: str) -> dict[str, str | None]:
+        """Write each row to a new folder of the table that it names. A table without rows gets None."""
+        draft, folders = self._location(_new_folder_of("_drafts")), {name: _new_folder_of(name) for name in names}
+        _by_day(rows, dated_by, TABLE_NAME).write.parquet(draft, partitionBy=[TABLE_NAME, UTC_DAY])
+        for name in names:
+            self._files.make_folder(self._location(name))
+            if not self._files.exists(part := f"{draft}/{TABLE_NAME}={name}"):
+                folders[name] = None
+            elif not self._files.publish(part, self._location(folders[name])):
+                raise OSError(f"Could not move {part} into its table")
+        return folders
 
     def _location(self, folder: str) -> str:
         return folder if _is_cloned(folder) else f"{self.root}/{folder}"
@@ -199,11 +215,14 @@ class Store:
         )
         return (rows if days is None else rows.where(is_in(UTC_DAY, days))).drop(WRITE_ID, UTC_DAY)
 
-    def _net_patches(self, table: Table) -> DataFrame:
+    def _net_patches(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         state = self.state(table)
-        patches = self._scan(table, state.patches)
+        patches = self._scan(table, state.patches, days if state.dated_by in state.key else None)
         return net_changes(patches, state.key) if len(state.patches) > 1 else patches
 
+    def _raised(self, peaks: dict[str, int | None]) -> dict[str, int]:
+        return {mark: value for mark, value in peaks.items() if (value or 0) > (self.mark(mark) or 0)}
+
     def _commit(self, tables: dict[str, TableState], marks: dict[str, int]) -> None:
         if tables or marks:
             manifest = self._manifest.followed_by(tables, marks)
@@ -221,6 +240,7 @@ class Transaction:
     def __init__(self, store: Store, pool: ThreadPoolExecutor):
         self.store = store
         self.marks: dict[str, int] = {}
+        self.peaks: dict[str, int | None] = {}
         self.written: list[Table] = []
         self.row_counts: dict[str, int] = {}
         self._pool = pool
@@ -235,6 +255,8 @@ class Transaction:
     def clone(self, table: Table, path: str) -> None:
         """Start the table from existing Parquet files without copying them. They must stay as they are."""
         self._states[table.name] = self._state(table).replaced(Files(self.store.spark, path).qualified(path))
+        if table.peaks:
+            self.marks[f"unsurveyed:{table.name}"] = 1
 
     def add_column(self, table: Table, field: T.StructField, default: bool | int | float | str) -> None:
         """Add a column, unless it exists. Older files aren't rewritten: their rows read as `default`."""
@@ -249,6 +271,20 @@ class Transaction:
         self._states[table.name] = replace(_declared(table), version=self._state(table).version)
         self._start(table, as_changes(rows, INSERT), TableState.replaced)
 
+    def replace_several(self, tables: Sequence[Table], rows: DataFrame, table_name: Column) -> None:
+        """Replace tables that are dated alike in one pass over the rows, each going to the table that it names."""
+        fields = {field.name: field for table in tables for field in table.fields}
+        columns = [F.expr(_conforming(field, rows.columns)) for field in fields.values()]
+        states = {table.name: replace(_declared(table), version=self._state(table).version) for table in tables}
+        version = lookup(table_name, {name: state.version + 1 for name, state in states.items()}).cast("long")
+        feed = as_changes(rows.select(*columns, version.alias(COMMIT_VERSION), table_name.alias(TABLE_NAME)), INSERT)
+        for name, folder in self.store.write_folders(list(states), feed, tables[0].dated_by).items():
+            self._states[name] = states[name].replaced(folder)
+
+    def touch(self, table: Table) -> None:
+        """Make a version that changes nothing, without running a job."""
+        self._states[table.name] = self._state(table).patched(None)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys, if the table has any, are known to be new."""
         self._start(table, as_changes(rows, INSERT), TableState.appended)
@@ -272,17 +308,16 @@ class Transaction:
         rows: DataFrame,
         replace_if: ReplaceRule = any_difference,
         keep: Column | None = None,
-        within: Column | None = None,
+        days: Collection[date] | None = None,
     ) -> None:
         """Upsert rows, one per key, writing only those that change something. See `merge_changes`.
 
-        `within` is a condition on the key that all of the rows meet. It spares reading the rest of the table.
+        For a table that is dated by a key column, naming the `days` of the rows spares reading all others.
         """
         if self.store.is_blank(table):
             self.append(table, rows if keep is None else rows.where(keep))
         else:
-            stored = self.store.read(table) if within is None else self.store.read(table).where(within)
-            self.change(table, merge_changes(stored, rows, table.key, replace_if, keep))
+            self.change(table, merge_changes(self.store.read(table, days=days), rows, table.key, replace_if, keep))
 
     def delete(self, table: Table, condition: Column) -> None:
         """Delete the rows of a keyed table for which the condition is true."""
@@ -312,8 +347,9 @@ class Transaction:
 
         @inheritable_thread_target(self.store.spark)
         def write() -> TableState:
-            folder, count = self.store.write_folder(table.name, rows, state.dated_by)
-            self.row_counts[table.name] = count
+            folder, measured = self.store.write_folder(_layout(table, state), rows)
+            count = self.row_counts[table.name] = measured.pop("rows")
+            self.peaks.update(measured)
             return advance(state, folder if count else None)
 
         self.written.append(table)
@@ -324,6 +360,24 @@ def _declared(table: Table) -> TableState:
     return TableState(table.schema.jsonValue(), table.key, table.dated_by)
 
 
+def _new_folder_of(name: str) -> str:
+    return f"{name}/{WRITE_ID}={uuid.uuid4().hex}"
+
+
+def _layout(table: Table, state: TableState) -> Table:
+    return replace(table, key=state.key, fields=T.StructType.fromJson(state.schema).fields, dated_by=state.dated_by)
+
+
+def _peak_measures(table: Table) -> list[Column]:
+    return [F.expr(f"max({value}) AS `peak:{table.name}:{name}`") for name, value in table.peaks.items()]
+
+
+def _by_day(rows: DataFrame, dated_by: str, *others: str) -> DataFrame:
+    """Rebalancing gives a quiet day one file and a busy day as many as it needs."""
+    day = F.col(dated_by) if rows.schema[dated_by].dataType == DATE else utc_date(dated_by)
+    return rows.withColumn(UTC_DAY, day).hint("rebalance", *others, UTC_DAY)
+
+
 def _is_cloned(folder: str) -> bool:
     """The store's own folders are listed relative to its root, and cloned ones by their full URI."""
     return ":/" in folder

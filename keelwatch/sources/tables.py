@@ -4,8 +4,9 @@ from collections.abc import Callable, Mapping
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelwatch.schemas import APPLICATION_TABLES, Table
+from keelwatch.schemas import ADDITIONS, APPLICATION_TABLES, Table
 from keelwatch.sources.database import Database
 from keelwatch.sources.store import Store
 
@@ -47,8 +48,15 @@ def with_database(spark: SparkSession, lake: Source, database: Database) -> Sour
 
 
 def with_store(source: Source, store: Store) -> Source:
-    """The store's tables where it has them and the source's otherwise, to query what jobs have left."""
-    return lambda table: store.read(table) if store.exists(table) else read_table(store.spark, source, table)
+    """What jobs have left: the store's tables where it has them, and else the source's with the store's additions."""
+
+    def read(table: Table) -> DataFrame:
+        if store.exists(table):
+            return store.read(table)
+        rows = read_table(store.spark, source, table)
+        return rows.unionByName(_additions(store, table, rows)) if _has_additions(store, table) else rows
+
+    return read
 
 
 def open_store(spark: SparkSession, source: Source, target: str | None, *tables: Table) -> Store:
@@ -61,12 +69,22 @@ def open_store(spark: SparkSession, source: Source, target: str | None, *tables:
         for table in tables:
             if store.exists(table):
                 continue
-            if path := _table_path(source, table):
+            if (path := _table_path(source, table)) and not _has_additions(store, table):
                 transaction.clone(table, path)
             else:
-                transaction.replace(table, read_table(spark, source, table))
+                transaction.replace(table, read_table(spark, with_store(source, store), table))
     return store
 
 
+def _has_additions(store: Store, table: Table) -> bool:
+    return table.name in ADDITIONS and not store.is_blank(ADDITIONS[table.name])
+
+
+def _additions(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """The added rows, except those that the application has adopted under their id and now keeps itself."""
+    added = store.read(ADDITIONS[table.name])
+    return added.join(rows.where(F.col("id") >= added.agg(F.min("id")).scalar()), "id", "left_anti")
+
+
 def _table_path(source: Source, table: Table) -> str | None:
     return f"{source}/{table.name}.parquet" if isinstance(source, str | PathLike) else None

@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from keelwatch.codes import ORDER_ENTITY, URGENT_PRIORITIES
 from keelwatch.functions.conditions import fails, is_in
 from keelwatch.functions.status import is_legal_move, is_open
-from keelwatch.operators.changes import apply_changes, merge_changes
-from keelwatch.operators.scratch import checkpoint
+from keelwatch.operators.changes import CHANGE_TYPE, INSERT, POSTIMAGE, merge_changes
+from keelwatch.operators.reshape import union_all
+from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
+from keelwatch.operators.skew import look_up, narrow_to
 from keelwatch.plans.audit import ENTITY, EVENT_ORDER, breaks_chain, status_events, with_previous_status
-from keelwatch.schemas import BOOLEAN, LONG, STATUS_HISTORY, STRING, WORK_ORDERS, Table, required
+from keelwatch.schemas import BOOLEAN, LONG, STATUS_HISTORY, STRING, TIMESTAMP, WORK_ORDERS, Table, required
 from keelwatch.sources.store import Store, Transaction
 from keelwatch.sources.tables import Source, read_table
-from keelwatch.streaming.runner import REPLAY, Intake, StreamJob, with_earlier_rows
+from keelwatch.streaming.runner import REPLAY, Intake, StreamJob
 
 EVENTS = STATUS_HISTORY.without("usuario_id", "comentario")
 SEEN_EVENTS = EVENTS.named("audit_events_seen")
@@ -27,6 +29,8 @@ VERDICTS = Table(
         required("eventos", LONG, "Status events"),
         required("ilegais", LONG, "Events whose move the workflow forbids"),
         required("quebras", LONG, "Events that don't start where the one before ended"),
+        required("criado_em", TIMESTAMP, "When the latest event happened"),
+        required("id", LONG, "The latest event"),
     ],
 )
 OPEN_ORDERS = Table(
@@ -51,27 +55,38 @@ def stream_audit_validate(
 ) -> DataFrame:
     """Keep each order's and permit's status and its count of workflow violations up to date from the audit stream.
 
-    The rules are those of `check_transitions`. A late event can fall between any two earlier ones and mend or break
-    the chain, so the events are kept in a table rather than in one state entry per entity, and each batch judges
-    anew the entities that it touches. Returns the stored verdicts.
+    The rules are those of `check_transitions`. Events that come in order are added to their entity's counters. A late
+    one can fall between any two earlier ones and mend or break the chain, so the events are kept in a table too, from
+    which only such an entity's trail is read again. Returns the stored verdicts.
     """
     store = Store(spark, target)
-    store.create(VERDICTS)
+    store.create(VERDICTS, SEEN_EVENTS)
     job = StreamJob(VERDICTS.name, EVENTS, arrival="id", plan=status_events, step=_revise_verdicts)
     job.run(store, source, intake)
-    return store.read(VERDICTS)
+    return store.read(VERDICTS).drop(*EVENT_ORDER)
 
 
 def _revise_verdicts(transaction: Transaction, events: DataFrame) -> None:
+    store, place = transaction.store, F.struct(*EVENT_ORDER)
     transaction.append(SEEN_EVENTS, events)
-    trails = with_previous_status(with_earlier_rows(transaction.store, SEEN_EVENTS, events, ENTITY))
-    verdicts = trails.groupBy(*ENTITY).agg(
-        F.max_by("para_status", F.struct(*EVENT_ORDER)).alias("status"),
-        F.count("*").alias("eventos"),
-        F.count_if(fails(is_legal_move())).alias("ilegais"),
-        F.count_if(breaks_chain()).alias("quebras"),
+    earliest = events.groupBy(*ENTITY).agg(F.min(place).alias("earliest"))
+    earliest, measured = checkpoint_measuring(earliest, entities=F.count("*"))
+    stored = narrow_to(store.read(VERDICTS), earliest.select("entidade_id"), measured["entities"])
+    is_late = F.col("earliest") <= place
+    stored, measured = checkpoint_measuring(stored.join(earliest, ENTITY), late=F.count_if(is_late))
+
+    # A stored verdict stands in for all of its entity's events, as one row that leads to its status.
+    earlier = [stored.where(~is_late).withColumnRenamed("status", "para_status").drop("earliest")]
+    if measured["late"]:
+        late = stored.where(is_late).select(*ENTITY)
+        seen = narrow_to(store.read(SEEN_EVENTS), late.select("entidade_id"), measured["late"])
+        earlier.append(look_up(seen, late, ENTITY, "left_semi"))
+    counted = {"eventos": F.lit(True), "ilegais": fails(is_legal_move()), "quebras": breaks_chain()}
+    verdicts = with_previous_status(union_all([*earlier, events])).groupBy(*ENTITY).agg(
+        F.max(F.struct(*EVENT_ORDER, F.col("para_status").alias("status"))).alias("latest"),
+        *(F.sum(F.coalesce(name, counts.cast("long"))).alias(name) for name, counts in counted.items()),
     )
-    transaction.upsert(VERDICTS, verdicts)
+    transaction.upsert(VERDICTS, verdicts.select(*ENTITY, "latest.*", *counted))
 
 
 def stream_live_backlog(
@@ -79,23 +94,26 @@ def stream_live_backlog(
 ) -> DataFrame:
     """Keep live counts of open orders per unit and status from the audit stream, and return them.
 
-    Spark's state remembers each order's latest event, so a late older one changes nothing. The counts are published
-    anew after each batch from a table of the open orders alone, and a group that has emptied disappears.
+    Spark's state remembers each order's latest event, so a late older one changes nothing. Each batch moves the counts
+    by the orders that entered or left a group, and a group that has emptied disappears.
     """
     store = Store(spark, target)
     store.create(OPEN_ORDERS, LIVE_BACKLOG)
 
     def publish(transaction: Transaction, statuses: DataFrame) -> None:
+        statuses, measured = checkpoint_measuring(statuses, rows=F.count("*"))
         urgent = is_in("prioridade", URGENT_PRIORITIES).alias("critica")
-        orders = read_table(spark, source, WORK_ORDERS).select("id", "unidade", urgent)
-        # An outer join, so that the batch is computed, and the state advances, even without any order.
-        touched = statuses.join(orders, "id", "left")
-        before = store.read(OPEN_ORDERS)
+        orders = narrow_to(read_table(spark, source, WORK_ORDERS), statuses.select("id"), measured["rows"])
+        before = narrow_to(store.read(OPEN_ORDERS), statuses.select("id"), measured["rows"])
+        touched = orders.select("id", "unidade", urgent).join(statuses, "id", "right")
         changes = checkpoint(merge_changes(before, touched, OPEN_ORDERS.key, keep=is_open() & F.isnotnull("unidade")))
         transaction.change(OPEN_ORDERS, changes)
-        groups = apply_changes(before, changes, OPEN_ORDERS.key).groupBy(*LIVE_BACKLOG.key)
-        totals = groups.agg(F.count("*").alias("ordens"), F.count_if("critica").alias("criticas"))
-        transaction.replace(LIVE_BACKLOG, totals)
+
+        step = F.when(is_in(CHANGE_TYPE, (INSERT, POSTIMAGE)), 1).otherwise(-1)
+        steps = changes.select(*LIVE_BACKLOG.key, step, step * F.col("critica").cast("int"))
+        groups = store.read(LIVE_BACKLOG).union(steps).groupBy(*LIVE_BACKLOG.key)
+        totals = groups.agg(F.sum("ordens").alias("ordens"), F.sum("criticas").alias("criticas"))
+        transaction.replace(LIVE_BACKLOG, totals.where("ordens > 0"))
 
     job = StreamJob(LIVE_BACKLOG.name, EVENTS.without("de_status"), arrival="id", plan=_latest_statuses, step=publish)
     job.run(store, source, intake)

@@ -47,7 +47,7 @@ def stream_load_metrics(
     store = Store(spark, target)
     store.create(LOAD_METRICS)
     timings = QUERY_LATENCY.without("consulta", "conexao", "comando")
-    job = StreamJob(LOAD_METRICS.name, timings, arrival="ts", step=_revise_metrics)
+    job = StreamJob(LOAD_METRICS.name, timings, arrival=None, step=_revise_metrics)
     job.run(store, source, intake)
     return store.read(LOAD_METRICS)
 

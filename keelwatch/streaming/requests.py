@@ -1,8 +1,13 @@
 """The application's write path as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keelwatch.schemas import APP_REQUESTS
+from keelwatch import codes
+from keelwatch.functions.status import is_action
+from keelwatch.operators.reshape import union_all
+from keelwatch.schemas import LINKED_REQUESTS, WORK_ORDERS, WORK_PERMITS
+from keelwatch.sources.store import Transaction
 from keelwatch.sources.tables import Source
 from keelwatch.streaming.runner import REPLAY, Intake, StreamJob
 from keelwatch.workflow import ledger
@@ -12,16 +17,29 @@ from keelwatch.workflow.replay import replay_queue
 def stream_apply_requests(
     spark: SparkSession, source: Source, *, target: str | None = None, intake: Intake = REPLAY
 ) -> DataFrame:
-    """Apply requests of all kinds as they arrive, each batch in order of submission, and return their outcomes.
+    """Apply linked requests of all kinds as they arrive, in order of submission, and return their outcomes.
 
-    A batch meets the tables as the one before left them, so it can name the rows that earlier batches created.
-    The replay commits on its own and skips what has an outcome, so a request delivered again, in whichever batch,
-    is applied only once.
+    Crews don't wait for answers, so a request names a new row by the request that asked for it, in whichever batch;
+    ids name only rows that no request created. A batch's orders, permits, lockouts, audit rows and outcomes are
+    committed together, and a request that has an outcome is never judged again. An applied request shows the id of
+    the row that it created, and its order or permit as that is now.
     """
     store = ledger.open_ledger(spark, source, target)
     store.create(ledger.APPLIED_REQUESTS, ledger.REFUSED_REQUESTS)
-    job = StreamJob(
-        APP_REQUESTS.name, APP_REQUESTS, arrival="request_id", step=lambda _, queue: replay_queue(store, source, queue)
-    )
-    job.run(store, source, intake)
-    return ledger.outcomes(store).select(*ledger.APPLIED_REQUESTS.columns)
+
+    def replay(_: Transaction, queue: DataFrame) -> None:
+        replay_queue(store, source, queue, ids_name_created_rows=False)
+
+    StreamJob(LINKED_REQUESTS.name, LINKED_REQUESTS, arrival="request_id", step=replay).run(store, source, intake)
+
+    created = F.coalesce(*(F.when(is_action(it.created_by), F.col(it.named_by)) for it in ledger.WRITERS.values()))
+    applied = store.read(ledger.APPLIED_REQUESTS).withColumn("criado_id", created)
+    is_on_order, shown = is_action(codes.CREATE_ORDER, *codes.ORDER_CHANGES), ["request_id", "resultado"]
+    orders = applied.where(is_on_order).join(store.read(WORK_ORDERS).withColumnRenamed("id", "ordem_id"), "ordem_id")
+    permits = store.read(WORK_PERMITS).withColumnRenamed("id", "permissao_id")
+    permits = applied.where(~is_on_order).join(permits, "permissao_id", "left")
+    return union_all([
+        orders.select(*shown, "criado_id", "status", "version", "horas_indisponivel"),
+        permits.select(*shown, "criado_id", "status", "version", "medidas_controle"),
+        store.read(ledger.REFUSED_REQUESTS).select(*shown),
+    ])

@@ -44,12 +44,12 @@ class StreamJob:
     """A stream of `table` rows whose batches `step` turns into writes.
 
     With a `plan`, such as a running aggregate, `step` gets the rows of its result that each batch updated.
-    `arrival` is the column in whose order the rows were recorded.
+    `arrival` is the column in whose order the rows were recorded, or None if that is the order of their files.
     """
 
     name: str
     table: Table
-    arrival: str
+    arrival: str | None
     step: Callable[[Transaction, DataFrame], None]
     plan: Callable[[DataFrame], DataFrame] | None = None
 
@@ -99,7 +99,8 @@ class StreamJob:
         A delivery that an earlier run has landed stays as it is, so a replay can be resumed too.
         """
         rows = read_table(store.spark, source, self.table)
-        arrival = F.col(self.arrival).cast("double")
+        recorded = F.col(self.arrival) if self.arrival else F.monotonically_increasing_id()
+        rows, arrival = rows.withColumn("delivery", recorded.cast("double")), F.col("delivery")
         first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
         delivery = F.least(F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries), F.lit(deliveries))
         home = f"{store.root}/streams/{self.name}"

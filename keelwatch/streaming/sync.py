@@ -9,10 +9,10 @@ from keelwatch.jobs.serving import publish_snapshot, serving_side
 from keelwatch.operators.changes import CHANGE_TYPE, COMMIT_VERSION, PRECEDENCE, precedence
 from keelwatch.schemas import EQUIPMENT, EQUIPMENT_CHANGES, LONG, optional
 from keelwatch.sources.store import Store
-from keelwatch.sources.tables import Source, read_table
+from keelwatch.sources.tables import Source, read_table, with_store
 from keelwatch.streaming.runner import REPLAY, Intake, StreamJob
 
-LIVE_EQUIPMENT = EQUIPMENT.named("live_equipment").with_fields(
+LIVE_EQUIPMENT = EQUIPMENT.with_fields(
     optional("commit_version", LONG, "The change that decided the row; null if none has touched it")
 )
 
@@ -23,20 +23,25 @@ def stream_sync_continuous(
     """Apply the master's change feed to a serving copy as it arrives, the latest change per machine winning.
 
     Spark's state keeps each machine's deciding change, deletes included, so a late older update cannot revive
-    a machine, and a batch is applied without reading the copy.
+    a machine, and a batch is applied without reading the copy. It is the copy that the searches read.
     """
     serving = serving_side(Store(spark, target))
-    if not serving.exists(LIVE_EQUIPMENT):
-        publish_snapshot(serving, LIVE_EQUIPMENT, read_table(spark, source, EQUIPMENT))
+    follow_master(serving, source, intake)
+    return serving.read(LIVE_EQUIPMENT)
+
+
+def follow_master(store: Store, source: Source, intake: Intake) -> None:
+    """Apply the stream of changes to the store's master, which starts out as the source's if there is none."""
+    if not store.exists(EQUIPMENT) or store.layout(EQUIPMENT).columns != LIVE_EQUIPMENT.columns:
+        publish_snapshot(store, LIVE_EQUIPMENT, read_table(store.spark, with_store(source, store), EQUIPMENT))
     job = StreamJob(
-        LIVE_EQUIPMENT.name,
+        EQUIPMENT_CHANGES.name,
         EQUIPMENT_CHANGES,
-        arrival="commit_ts",
+        arrival=None,
         plan=_deciding_changes,
         step=lambda transaction, changes: transaction.change(LIVE_EQUIPMENT, changes),
     )
-    job.run(serving, source, intake)
-    return serving.read(LIVE_EQUIPMENT)
+    job.run(store, source, intake)
 
 
 def _deciding_changes(stream: DataFrame) -> DataFrame:

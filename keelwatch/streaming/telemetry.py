@@ -1,8 +1,7 @@
 """Daily means and degradation alerts from the stream of readings.
 
-Spark's state holds the running means, and each batch writes only the groups that it touched. By default a reading
-counts however late it comes, so the state keeps every window. `max_lateness`, such as "30 days", sets a watermark
-instead: older windows leave the state, and readings that come later still may be ignored.
+Each batch writes only the days and windows that it touched. By default a reading counts however late it comes.
+With `max_lateness`, such as "30 days", one that lags further behind the newest may be ignored.
 """
 
 from datetime import datetime, timedelta
@@ -10,14 +9,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, SECOND, utc_date
+from keelwatch.functions.clock import DEFAULT_AS_OF, SECOND, utc_date
+from keelwatch.jobs.totals import MEASURED, add_readings
+from keelwatch.operators.changes import any_difference
 from keelwatch.plans.drift import BASELINE_AGE, RECENT_SPAN, baseline_of, drift_of, is_degrading, recent_of, with_drifts
-from keelwatch.plans.telemetry import daily_figures, usable_readings
+from keelwatch.plans.telemetry import usable_readings
 from keelwatch.schemas import (
     DAILY_TELEMETRY,
     DOUBLE,
     LONG,
-    SIGNAL_FIELDS,
     STRING,
     TELEMETRY,
     TIMESTAMP,
@@ -33,11 +33,6 @@ from keelwatch.streaming.runner import REPLAY, Intake, StreamJob
 READINGS = TELEMETRY.without("unidade", "tipo")
 READING_COUNT = required("leituras", LONG, "Readings, whatever their signals")
 
-LIVE_DAILY = Table(
-    "live_daily_telemetry",
-    DAILY_TELEMETRY.key,
-    [*map(DAILY_TELEMETRY.field, DAILY_TELEMETRY.key), READING_COUNT, *SIGNAL_FIELDS],
-)
 ALERT_BASELINES = Table(
     "alert_baselines",
     ["tag"],
@@ -69,24 +64,20 @@ def stream_daily_telemetry(
 ) -> DataFrame:
     """Keep daily signal means per machine up to date from a stream of readings, and return the stored table.
 
-    A late reading revises its day, so the table ends like one computed from all readings at once.
+    A late reading revises its day, so the table ends like one computed from all readings at once. It is the gold
+    table that the screens read, and the stream adds to the totals that a batch refresh has left.
     """
     store = Store(spark, target)
-    store.create(LIVE_DAILY)
-
-    def running_days(stream: DataFrame) -> DataFrame:
-        days = _machine_windows(stream, DAY, max_lateness).agg(*daily_figures())
-        return days.withColumn("data", utc_date("window.start"))
-
-    job = StreamJob(
-        LIVE_DAILY.name,
-        READINGS,
-        arrival="recebido_em",
-        plan=running_days,
-        step=lambda transaction, days: transaction.upsert(LIVE_DAILY, days),
-    )
-    job.run(store, source, intake)
-    return store.read(LIVE_DAILY)
+    store.create(DAILY_TELEMETRY)
+
+    def add(transaction: Transaction, readings: DataFrame) -> None:
+        if max_lateness and (newest := store.mark(MEASURED)) is not None:
+            horizon = F.timestamp_micros(F.lit(newest)) - F.lit(max_lateness).cast("interval")
+            readings = readings.where(utc_date("leitura_em") >= utc_date(horizon))
+        add_readings(transaction, readings, rewrite=any_difference)
+
+    StreamJob(DAILY_TELEMETRY.name, READINGS, arrival="recebido_em", step=add).run(store, source, intake)
+    return store.read(DAILY_TELEMETRY)
 
 
 def stream_degradation_alerts(

@@ -30,9 +30,6 @@ CONTESTS = {
     codes.REMOVE_LOCKOUT: ("bloqueio_id", "already_removed"),
 }
 
-# The column by which a request's outcome points to a row of each table.
-ID_COLUMNS = {WORK_ORDERS: "ordem_id", WORK_PERMITS: "permissao_id", LOCKOUTS: "bloqueio_id"}
-
 
 def apply_batch(store: Store, source: Source, queue: DataFrame, actions: Sequence[str]) -> None:
     """Judge the queue's requests for actions that compete for the same thing, and commit the consequences."""
@@ -67,7 +64,7 @@ class Outcomes:
 
     def stored(self, table: Table, *columns: str) -> DataFrame:
         """SQL expressions over a table, after its id under the name by which outcomes point to it."""
-        return self.store.read(table).selectExpr(f"id AS {ID_COLUMNS[table]}", *columns)
+        return self.store.read(table).selectExpr(f"id AS {ledger.WRITERS[table].named_by}", *columns)
 
     def with_applied_rows(self, *stored: DataFrame, showing: Sequence[str] = ()) -> DataFrame:
         """Every request: applied ones are `showing` own columns and their `stored` rows, refused ones nulls."""

@@ -1,94 +1,101 @@
-"""Following each order's status and version through a run of changes.
+"""Following each order, or each padlock, through a run of requests.
 
-Whether a change applies depends on all those before it, so an order's changes are folded in sequence. A fold
-takes no more of them than one task should hold. An order with more goes on in a further pass, which first skips
-everything that can no longer apply, so a crowd of rivals for one version costs one pass, however large it is.
+Whether a request applies depends on all those before it, so a group's requests are folded in sequence. A fold
+takes no more of them than one task should hold. A group with more goes on in a further pass, which first skips
+everything up to the next request that applies, so a crowd of rivals costs one pass, however large it is.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.codes import CARRIED_ORDER_MOVES, MANUAL_ORDER_MOVES, ORDER_FINAL
-from keelwatch.functions.conditions import fails
 from keelwatch.functions.lists import sorted_list
-from keelwatch.functions.status import is_move_in
 from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import join_summary, max_group_rows
 
-CHANGE = ["request_id", "version", "destination"]
-
-# Appending to an array copies it, so a fold lists its applied requests in blocks of this many changes.
+# Appending to an array copies it, so a fold lists its applied requests in blocks of this many steps.
 BLOCK = 256
 
 
-def applicable_changes(changes: DataFrame, by_order: OrderedGroups) -> DataFrame:
-    """The `request_id`s of the changes that apply when each meets its order as the earlier ones left it.
+@dataclass(frozen=True, eq=False)
+class Chain:
+    """A state machine per `key`: whether a step `applies` to a state, and the state that it then `leads_to`.
 
-    A change has `order_id`, the order's stored `state` (a struct of status and version), `request_id`, the
-    `version` that its sender saw and the `destination` status. One without a destination is an edit. One without
-    a version is a permit carrying its order along, which needs only the right status.
+    The `reported` fields of that state are listed with each step that applies.
     """
-    changes = by_order.positions(changes, size="total").withColumn("resume_at", F.lit(1))
-    cut_at = F.col("resume_at") + max_group_rows(changes.sparkSession)
-    outcome = _fold(F.col("changes"), F.col("state")).alias("outcome")
-    found = []
-    while True:
-        ahead = changes.where(F.col("posicao") < cut_at).groupBy("order_id")
-        gathered = ahead.agg(
+
+    key: str
+    applies: Callable[[Column, Column], Column]
+    leads_to: Callable[[Column, Column], Column]
+    reported: Sequence[str]
+
+    def applied(self, steps: DataFrame, groups: OrderedGroups) -> DataFrame:
+        """The key, `request_id` and what it `leaves` of each step that applies to what the earlier ones left.
+
+        A row has the key, `request_id`, the `step`, and the group's stored `state`.
+        """
+        if groups.is_hot is None:
+            return self._listed(checkpoint(self._folded(steps, F.lit(None).cast("long"))))
+        steps = groups.positions(steps, size="total").withColumn("resume_at", F.lit(1))
+        cut_at = F.col("resume_at") + max_group_rows(steps.sparkSession)
+        found = []
+        while True:
+            folded = self._folded(steps.where(F.col("posicao") < cut_at), F.when(cut_at <= F.col("total"), cut_at))
+            folded, measured = checkpoint_measuring(folded, cuts=F.count("cut_at"))
+            found.append(self._listed(folded))
+            if not measured["cuts"]:
+                return union_all(found)
+            steps = checkpoint(self._still_possible(steps, folded))
+
+    def _folded(self, steps: DataFrame, cut_at: Column) -> DataFrame:
+        gathered = steps.groupBy(self.key).agg(
             F.first("state").alias("state"),
-            F.first(F.when(cut_at <= F.col("total"), cut_at)).alias("cut_at"),
-            sorted_list(CHANGE, by=["request_id"]).alias("changes"),
-        )
-        folded, measured = checkpoint_measuring(gathered.select("order_id", "cut_at", outcome), cuts=F.count("cut_at"))
-        found.append(folded.select(F.explode("outcome.applied").alias("request_id")))
-        if not measured["cuts"]:
-            return union_all(found)
-        changes = checkpoint(_still_possible(changes, folded))
-
-
-def _applies(change: Column, order: Column) -> Column:
-    is_current = change["version"] == order["version"]
-    is_carried_move = is_move_in(CARRIED_ORDER_MOVES.values(), order["status"], change["destination"])
-    return (
-        F.when(change["version"].isNull(), is_carried_move)
-        .when(change["destination"].isNull(), is_current & ~order["status"].isin(*ORDER_FINAL))
-        .otherwise(is_current & is_move_in(MANUAL_ORDER_MOVES, order["status"], change["destination"]))
-    )
-
-
-def _fold(changes: Column, stored: Column) -> Column:
-    """The order's status and version after an array of changes, and the requests that were `applied` on the way."""
-    none_applied = F.array().cast("array<bigint>")
-
-    def take_change(order: Column, change: Column) -> Column:
-        advanced = F.struct(
-            F.coalesce(change["destination"], order["status"]).alias("status"),
-            (order["version"] + 1).alias("version"),
-            F.array_append(order["applied"], change["request_id"]).alias("applied"),
+            F.first(cut_at).alias("cut_at"),
+            sorted_list(["request_id", "step"], by=["request_id"]).alias("steps"),
         )
-        return F.when(_applies(change, order), advanced).otherwise(order)
-
-    def take_block(before: Column, start: Column) -> Column:
-        return F.aggregate(
-            F.slice(changes, start, BLOCK),
-            before.withField("applied", none_applied),
-            take_change,
-            lambda after: after.withField("applied", F.concat(before["applied"], after["applied"])),
-        )
-
-    block_starts = F.sequence(F.lit(1), F.size(changes), F.lit(BLOCK))
-    return F.aggregate(block_starts, stored.withField("applied", none_applied), take_block)
-
-
-def _still_possible(changes: DataFrame, folded: DataFrame) -> DataFrame:
-    """The changes behind each cut, from the first one that applies to the state reached."""
-    reached = F.struct("outcome.status", "outcome.version").alias("state")
-    cuts = folded.dropna(subset="cut_at").select("order_id", "cut_at", reached)
-    rest = join_summary(changes.drop("state", "resume_at"), cuts, ["order_id"]).where(
-        (F.col("posicao") >= F.col("cut_at")) & fails(F.col("version") < F.col("state.version"))
-    )
-    applicable = rest.where(_applies(F.struct(*CHANGE), F.col("state")))
-    firsts = applicable.groupBy("order_id").agg(F.min("posicao").alias("resume_at"))
-    return join_summary(rest, firsts, ["order_id"]).where(F.col("posicao") >= F.col("resume_at")).drop("cut_at")
+        return gathered.select(self.key, "cut_at", self._outcome.alias("outcome"))
+
+    def _listed(self, folded: DataFrame) -> DataFrame:
+        return folded.select(self.key, F.inline("outcome.applied"))
+
+    @cached_property
+    def _outcome(self) -> Column:
+        """The `state` after the array of `steps`, and the requests that were `applied` on the way."""
+
+        def entry(request: Column, state: Column) -> Column:
+            leaves = F.struct(*(state[name].alias(name) for name in self.reported))
+            return F.array(F.struct(request["request_id"].alias("request_id"), leaves.alias("leaves")))
+
+        none_applied = F.slice(entry(F.col("steps")[0], F.col("state")), 1, 0)
+
+        def take_step(before: Column, request: Column) -> Column:
+            def reach(state: Column) -> Column:
+                applied = F.concat(before["applied"], entry(request, state))
+                return F.struct(state.alias("state"), applied.alias("applied"))
+
+            after = F.transform(F.array(self.leads_to(request["step"], before["state"])), reach)[0]
+            return F.when(self.applies(request["step"], before["state"]), after).otherwise(before)
+
+        def take_block(before: Column, start: Column) -> Column:
+            return F.aggregate(
+                F.slice("steps", start, BLOCK),
+                before.withField("applied", none_applied),
+                take_step,
+                lambda after: after.withField("applied", F.concat(before["applied"], after["applied"])),
+            )
+
+        block_starts = F.sequence(F.lit(1), F.size("steps"), F.lit(BLOCK))
+        return F.aggregate(block_starts, F.struct("state", none_applied.alias("applied")), take_block)
+
+    def _still_possible(self, steps: DataFrame, folded: DataFrame) -> DataFrame:
+        """The steps behind each cut, from the first one that applies to the state reached."""
+        cuts = folded.dropna(subset="cut_at").select(self.key, "cut_at", "outcome.state")
+        rest = join_summary(steps.drop("state", "resume_at"), cuts, [self.key]).where("posicao >= cut_at")
+        applicable = rest.where(self.applies(F.col("step"), F.col("state")))
+        firsts = applicable.groupBy(self.key).agg(F.min("posicao").alias("resume_at"))
+        return join_summary(rest, firsts, [self.key]).where("posicao >= resume_at").drop("cut_at")

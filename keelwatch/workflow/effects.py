@@ -97,6 +97,7 @@ def new_permits(applied: DataFrame) -> DataFrame:
         "tipo",
         F.lit("SOLICITADA").alias("status"),
         F.coalesce(F.to_json("riscos"), F.lit("[]")).alias("riscos"),
+        "medidas_controle",
         F.coalesce("validade_horas", F.lit(codes.DEFAULT_VALIDITY_HOURS)).alias("validade_horas"),
         F.col("usuario_id").alias("solicitante_id"),
         F.col("recebido_em").alias("criada_em"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelwatch import codes
 from keelwatch.functions.conditions import is_in
 from keelwatch.functions.status import is_action, is_locked, needs_lockout
+from keelwatch.operators.reshape import union_all
 from keelwatch.operators.skew import look_up
 from keelwatch.plans.permits import with_active_lockouts
 from keelwatch.schemas import (
@@ -25,6 +26,7 @@ from keelwatch.schemas import (
 )
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table
+from keelwatch.workflow.rules import APPLIED, verdict
 
 FACTS = [
     optional("sender_role", STRING, "Role of the sender; null unless that is an active person"),
@@ -47,7 +49,8 @@ FACTS = [
     optional("lockout_permit", LONG, "Permit of the lockout that the request names; null if there is no such lockout"),
     optional("lockout_padlock", STRING, "Padlock of that lockout"),
     optional("lockout_removed", BOOLEAN, "Whether that padlock has been taken off"),
-    optional("padlock_uses", LONG, "Active lockouts that hold the padlock to be put on"),
+    optional("padlock", STRING, "The padlock to be put on or taken off"),
+    optional("padlock_uses", LONG, "Active lockouts that hold that padlock"),
 ]
 
 NAMING_AN_ORDER = (*codes.ORDER_CHANGES, codes.REQUEST_PERMIT)
@@ -58,8 +61,10 @@ def with_facts(requests: DataFrame, actions: Collection[str], store: Store, sour
     """Add the `FACTS`. Only the tables that the actions depend on are read; all other facts are null.
 
     People and machines come from the source. Orders, permits and lockouts come from the store, where earlier
-    batches have left their changes.
+    batches have left their changes. Requests that have a `stand_in` also find the rows that others ask for: an order
+    as it will be created, and a permit or lockout without a status, as its creation may yet be refused.
     """
+    is_linked = "stand_in" in requests.columns
 
     def includes(*wanted: str) -> bool:
         return not set(wanted).isdisjoint(actions)
@@ -70,27 +75,33 @@ def with_facts(requests: DataFrame, actions: Collection[str], store: Store, sour
         {
             "order_id": F.when(is_action(*NAMING_AN_ORDER), F.col("ordem_id")),
             "permit_id": F.when(is_action(*NAMING_A_PERMIT), F.col("permissao_id")),
+            "padlock": F.when(is_action(codes.APPLY_LOCKOUT), F.col("cadeado_numero")),
         }
     )
+    if is_linked:
+        for column, action in {"permit_id": codes.REQUEST_PERMIT, "bloqueio_id": codes.APPLY_LOCKOUT}.items():
+            rows = rows.withColumn(column, F.when(is_action(action), F.col("stand_in")).otherwise(F.col(column)))
     if includes(codes.CREATE_ORDER):
         equipment = read_table(store.spark, source, EQUIPMENT)
         machines = equipment.selectExpr("tag AS equipamento_tag", "unidade AS machine_unit")
-        rows = rows.join(machines, "equipamento_tag", "left")
+        rows = openings = rows.join(machines, "equipamento_tag", "left")
     if includes(codes.EDIT_ORDER):
         rows = rows.join(people.selectExpr("id AS responsavel_id", "true AS assignee_exists"), "responsavel_id", "left")
     if includes(*NAMING_A_PERMIT):
         permits = _permit_facts(store, with_padlocks=includes(codes.START_PERMIT, codes.CLOSE_PERMIT))
-        rows = look_up(rows, permits, "permit_id")
+        rows = look_up(rows, union_all([permits, _asked_permits(requests)]) if is_linked else permits, "permit_id")
         rows = rows.withColumn("order_id", F.coalesce("order_id", "permit_order")).drop("permit_order")
     if includes(*NAMING_AN_ORDER, *codes.PERMIT_STEPS):
         orders = _order_facts(store, with_permits=includes(codes.REQUEST_PERMIT, codes.APPROVE_PERMIT))
-        rows = look_up(rows, orders, "order_id")
+        rows = look_up(rows, union_all([orders, _asked_orders(openings)]) if is_linked else orders, "order_id")
+    if includes(codes.REMOVE_LOCKOUT):
+        lockouts = _lockout_facts(store)
+        rows = look_up(rows, union_all([lockouts, _asked_lockouts(requests)]) if is_linked else lockouts, "bloqueio_id")
+        rows = rows.withColumn("padlock", F.coalesce("padlock", "lockout_padlock"))
     if includes(codes.APPLY_LOCKOUT):
         active = store.read(LOCKOUTS).where(is_locked())
-        padlocks = active.groupBy("cadeado_numero").agg(F.count("*").alias("padlock_uses"))
-        rows = look_up(rows, padlocks, "cadeado_numero").fillna(0, ["padlock_uses"])
-    if includes(codes.REMOVE_LOCKOUT):
-        rows = rows.join(_lockout_facts(store), "bloqueio_id", "left")
+        padlocks = active.groupBy(F.col("cadeado_numero").alias("padlock")).agg(F.count("*").alias("padlock_uses"))
+        rows = look_up(rows, padlocks, "padlock").fillna(0, ["padlock_uses"])
 
     unneeded = [fact for fact in FACTS if fact.name not in rows.columns]
     return rows.withColumns({fact.name: F.lit(None).cast(fact.dataType) for fact in unneeded})
@@ -132,3 +143,31 @@ def _lockout_facts(store: Store) -> DataFrame:
         F.col("cadeado_numero").alias("lockout_padlock"),
         (~is_locked()).alias("lockout_removed"),
     )
+
+
+def _asked_orders(requests: DataFrame) -> DataFrame:
+    return requests.where(verdict([codes.CREATE_ORDER]) == APPLIED).selectExpr(
+        "stand_in AS order_id",
+        "'ABERTA' AS order_status",
+        "1 AS order_version",
+        "0L AS order_permits_in_progress",
+        "0L AS order_permits_active",
+    )
+
+
+def _asked_permits(requests: DataFrame) -> DataFrame:
+    return requests.where(is_action(codes.REQUEST_PERMIT)).selectExpr(
+        "stand_in AS permit_id",
+        "ordem_id AS permit_order",
+        "0 AS permit_version",
+        "usuario_id AS permit_requester",
+        f"coalesce(validade_horas, {codes.DEFAULT_VALIDITY_HOURS}) AS permit_hours",
+        "requer_loto <=> true AS permit_needs_lockout",
+        "0L AS permit_padlocks",
+    )
+
+
+def _asked_lockouts(requests: DataFrame) -> DataFrame:
+    return requests.where(is_action(codes.APPLY_LOCKOUT)).selectExpr(
+        "stand_in AS bloqueio_id", "permissao_id AS lockout_permit", "cadeado_numero AS lockout_padlock"
+    )

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import utc_date
-from keelwatch.functions.text import business_number, serial_of
+from keelwatch.functions.text import business_number
 from keelwatch.operators.ordering import Order, number_rows
-from keelwatch.schemas import STATUS_HISTORY, WORK_ORDERS, WORK_PERMITS, Table
+from keelwatch.schemas import APPLICATION_TABLES, STATUS_HISTORY, WORK_ORDERS, WORK_PERMITS, Table
 from keelwatch.sources.store import Store, Transaction
 
 # The prefix of a business number and the least number of digits in its serial.
@@ -19,16 +19,22 @@ def number_for(table: Table, serial: Column, issued_at: Column | str) -> Column:
     return business_number(prefix, F.year(utc_date(issued_at)), serial, width)
 
 
+def highest_id(store: Store, table: Table) -> int:
+    """The highest id or serial that a row of the table ever had, or that any other row ever referred to.
+
+    The store commits these peaks with the rows, so a deleted row's id is never given out again, and a new row
+    inherits nobody's permits or events.
+    """
+    referring = (other for other in APPLICATION_TABLES if table.name in other.peaks)
+    return max(store.peak(table, "serial"), *(store.peak(other, table.name) for other in referring))
+
+
 def with_new_ids(rows: DataFrame, store: Store, table: Table, order: Order, name: str = "id") -> DataFrame:
-    """Add consecutive ids above all of the table's ids and serials, so that an id can serve as a serial too.
+    """Add consecutive ids above `highest_id`, so that an id can serve as a serial too.
 
     Two jobs that draw ids at once get the same ones, but the store lets only one of them commit.
     """
-    taken = [F.max("id"), F.lit(0)]
-    if table in NUMBER_FORMATS:
-        taken.append(F.max(serial_of("numero")))
-    highest = store.read(table).agg(F.greatest(*taken)).first()[0]
-    return number_rows(rows, order, name, start=highest + 1)
+    return number_rows(rows, order, name, start=highest_id(store, table) + 1)
 
 
 def append_events(transaction: Transaction, events: DataFrame, order: Order) -> DataFrame:

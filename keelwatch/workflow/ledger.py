@@ -14,10 +14,11 @@ from keelwatch.functions.status import is_action
 from keelwatch.operators.changes import INSERT, POSTIMAGE, apply_changes, as_changes
 from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
-from keelwatch.operators.skew import narrow_to
+from keelwatch.operators.skew import look_up, narrow_to
 from keelwatch.schemas import (
     APP_REQUESTS,
     INT,
+    LINKED_REQUESTS,
     LOCKOUTS,
     LONG,
     STATUS_HISTORY,
@@ -31,7 +32,7 @@ from keelwatch.schemas import (
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, open_store
 from keelwatch.workflow import effects
-from keelwatch.workflow.identity import append_events, with_new_ids
+from keelwatch.workflow.identity import append_events, number_for, with_new_ids
 from keelwatch.workflow.rules import is_applied
 
 OUTCOME_FIELDS = [
@@ -52,13 +53,14 @@ APPLIED_REQUESTS = Table(
 REFUSED_REQUESTS = Table(
     "refused_requests",
     ["request_id"],
-    [*APP_REQUESTS.fields, *OUTCOME_FIELDS, optional("versao_atual", INT, "Version of that permit or order")],
+    [*LINKED_REQUESTS.fields, *OUTCOME_FIELDS, optional("versao_atual", INT, "Version of that permit or order")],
 )
 
 
 class Writer(NamedTuple):
-    """How requests reach one table: the column that holds the row's id, and what creates and changes rows."""
+    """How requests reach one table: the columns that name and hold the row's id, and what creates and changes it."""
 
+    named_by: str
     id_column: str
     created_by: str
     new_rows: Callable[[DataFrame], DataFrame]
@@ -68,6 +70,7 @@ class Writer(NamedTuple):
 
 WRITERS = {
     WORK_ORDERS: Writer(
+        named_by="ordem_id",
         id_column="order_id",
         created_by=codes.CREATE_ORDER,
         new_rows=effects.new_orders,
@@ -75,6 +78,7 @@ WRITERS = {
         changed_rows=effects.changed_orders,
     ),
     WORK_PERMITS: Writer(
+        named_by="permissao_id",
         id_column="permit_id",
         created_by=codes.REQUEST_PERMIT,
         new_rows=effects.new_permits,
@@ -82,6 +86,7 @@ WRITERS = {
         changed_rows=effects.changed_permits,
     ),
     LOCKOUTS: Writer(
+        named_by="bloqueio_id",
         id_column="bloqueio_id",
         created_by=codes.APPLY_LOCKOUT,
         new_rows=effects.new_lockouts,
@@ -103,7 +108,8 @@ def outcomes(store: Store) -> DataFrame:
 
 def pending(store: Store, queue: DataFrame) -> DataFrame:
     """The queued requests, each once, without those that an earlier run has dealt with."""
-    requests = queue.dropDuplicates(["request_id"])
+    absent = {it.name: F.lit(None).cast(it.dataType) for it in LINKED_REQUESTS.without(*queue.columns).fields}
+    requests = queue.dropDuplicates(["request_id"]).withColumns(absent)
     if not store.exists(APPLIED_REQUESTS):
         return requests
     return requests.join(outcomes(store), "request_id", "left_anti")
@@ -140,7 +146,10 @@ def record(store: Store, judged: DataFrame, actions: Collection[str]) -> None:
 
 
 def _with_drawn_ids(applied: DataFrame, actions: Collection[str], store: Store) -> DataFrame:
-    """Give each request that creates a row the id of that row, in order of submission."""
+    """Give each request that creates a row the id of that row, in order of submission.
+
+    Requests that know such a row by its `stand_in` get the id too.
+    """
     numbered = {
         writer.created_by: with_new_ids(
             applied.where(is_action(writer.created_by)), store, table, ["request_id"], writer.id_column
@@ -149,21 +158,36 @@ def _with_drawn_ids(applied: DataFrame, actions: Collection[str], store: Store)
         if writer.created_by in actions
     }
     others = applied.where(is_action(*(action for action in actions if action not in numbered)))
-    return union_all([others, *numbered.values()])
+    applied = union_all([others, *numbered.values()])
+    if "stand_in" not in applied.columns:
+        return applied
+    for table, writer in WRITERS.items():
+        column = writer.id_column
+        drawn = numbered[writer.created_by].select("stand_in", column, "recebido_em").toDF(column, "drawn", "drawn_at")
+        real = F.when(~is_action(writer.created_by), F.col("drawn"))
+        known = {column: real}
+        if table is WORK_PERMITS:
+            known["permit_number"] = number_for(table, real, "drawn_at")
+        replaced = {name: F.coalesce(value, name) for name, value in known.items()}
+        applied = look_up(applied, drawn, column).withColumns(replaced).drop("drawn", "drawn_at")
+    return checkpoint(applied)
 
 
 def _row_changes(store: Store, applied: DataFrame, actions: Collection[str], at_most: int) -> dict[Table, DataFrame]:
     """A feed of new and changed rows for each table that the actions can write to."""
     changes = {}
     for table, writer in WRITERS.items():
-        feeds = []
-        if writer.created_by in actions:
-            feeds.append(as_changes(writer.new_rows(applied), INSERT))
+        new = as_changes(writer.new_rows(applied), INSERT) if writer.created_by in actions else None
         if any(action in actions for action in writer.changed_by):
             targets = narrow_to(store.read(table), applied.select(F.col(writer.id_column).alias("id")), at_most)
-            feeds.append(as_changes(writer.changed_rows(targets, applied), POSTIMAGE))
-        if feeds:
-            changes[table] = union_all(feeds)
+            targets = as_changes(targets, POSTIMAGE)
+            if new is None:
+                changes[table] = writer.changed_rows(targets, applied)
+            else:
+                changed = checkpoint(writer.changed_rows(union_all([targets, new]), applied))
+                changes[table] = union_all([changed, new.join(changed, "id", "left_anti")])
+        elif new is not None:
+            changes[table] = new
     return changes
 
 

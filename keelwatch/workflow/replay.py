@@ -1,12 +1,8 @@
 """Replaying a queue as if one request ran after another, without running them one after another.
 
-Given a guess at which requests apply, windows tell what each request would meet: the last status written to its
-order and permit, their versions, the padlocks on by then. Judging all requests against that gives a better guess.
-A request is judged right as soon as the earlier ones that it depends on are, so the guesses settle, on the
-sequential outcome, after about as many passes as the longest chain of dependencies has links. A permit's whole
-life is a handful of links. Runs of changes to one order can be far longer, and `chains` resolves those at once.
-
-Ids are drawn once the outcome is known, so a request cannot name a row that the same replay creates.
+First `references` settles which row each request means, including rows that earlier requests of the queue ask for.
+Then `sequence` finds the requests that apply. Given those, windows tell what each request met: the last status
+written to its order and permit, their versions, the padlocks on by then. The rules judge it against that.
 """
 
 from collections.abc import Mapping
@@ -16,24 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch import codes
-from keelwatch.functions.conditions import any_of, is_in, lookup
+from keelwatch.functions.conditions import fails, is_in, lookup
 from keelwatch.functions.status import is_action
 from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.reshape import union_all
-from keelwatch.operators.scratch import checkpoint_measuring
+from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.schemas import APP_REQUESTS, WORK_ORDERS
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table
-from keelwatch.workflow import ledger
-from keelwatch.workflow.chains import applicable_changes
+from keelwatch.workflow import ledger, references, sequence
 from keelwatch.workflow.effects import approval_end
 from keelwatch.workflow.facts import with_facts
-from keelwatch.workflow.rules import LASTING_REFUSALS, edit_content_refusals, is_applied, verdict
-
-# What an applied request adds to the counts that later ones are judged by.
-PERMITS_IN_PROGRESS = {codes.REQUEST_PERMIT: 1, codes.REJECT_PERMIT: -1, codes.CLOSE_PERMIT: -1}
-PERMITS_ACTIVE = {codes.APPROVE_PERMIT: 1, codes.CLOSE_PERMIT: -1}
-PADLOCKS = {codes.APPLY_LOCKOUT: 1, codes.REMOVE_LOCKOUT: -1}
+from keelwatch.workflow.rules import LASTING_REFUSALS, is_applied, verdict
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,10 +37,6 @@ class SharedFacts:
     sets: Mapping[str, Column] = field(default_factory=dict)
     adds: Mapping[str, Column] = field(default_factory=dict)
 
-    def remember(self, requests: DataFrame) -> DataFrame:
-        """Keep a copy of the facts as they are stored, from which every guess starts anew."""
-        return requests.withColumns({f"stored_{fact}": F.col(fact) for fact in [*self.sets, *self.adds]})
-
     def meet(self, requests: DataFrame) -> DataFrame:
         """Give each request the stored facts as changed by the earlier requests of its group."""
         scanned = self.groups.scan(
@@ -58,9 +44,9 @@ class SharedFacts:
             running={f"added_{fact}": amount for fact, amount in self.adds.items()},
             previous={f"set_{fact}": value for fact, value in self.sets.items()},
         )
-        met = {fact: F.coalesce(f"set_{fact}", f"stored_{fact}") for fact in self.sets}
+        met = {fact: F.coalesce(f"set_{fact}", fact) for fact in self.sets}
         for fact, own_amount in self.adds.items():
-            met[fact] = F.col(f"stored_{fact}") + F.zeroifnull(f"added_{fact}") - F.zeroifnull(own_amount)
+            met[fact] = F.col(fact) + F.zeroifnull(f"added_{fact}") - F.zeroifnull(own_amount)
         return scanned.withColumns(met).selectExpr(*requests.columns)
 
 
@@ -92,86 +78,55 @@ def replay_all_requests(spark: SparkSession, source: Source, *, target: str | No
 
 
 def replay_order_changes(store: Store, source: Source, queue: DataFrame) -> None:
-    """Commit the queue's edits and manual moves in order of submission. They need no guessing."""
+    """Commit the queue's edits and manual moves in order of submission."""
     actions = codes.ORDER_CHANGES
     outcome = verdict(actions)
     pending = ledger.pending(store, queue.where(is_action(*actions)))
     settled, contenders, count = _triage(with_facts(pending, actions, store, source), outcome)
     orders = _order_facts(contenders, count)
-    contenders = orders.remember(contenders)
-    met = orders.meet(contenders.join(_order_changes(contenders, orders.groups), "request_id", "left"))
+    met = orders.meet(contenders.join(sequence.applied_requests(contenders, orders.groups), "request_id", "left"))
     judged = met.withColumn("resultado", outcome)
     ledger.record(store, union_all([settled, judged.select(*settled.columns)]), actions)
 
 
-def replay_queue(store: Store, source: Source, queue: DataFrame) -> None:
-    """Commit all of the queue's requests in order of submission."""
-    outcome = verdict(codes.ALL_ACTIONS)
-    pending = ledger.pending(store, queue)
-    settled, guess, count = _triage(with_facts(pending, codes.ALL_ACTIONS, store, source), outcome)
-
-    padlock = F.when(is_action(codes.APPLY_LOCKOUT), F.col("cadeado_numero")).otherwise(F.col("lockout_padlock"))
-    guess = guess.withColumn("padlock", padlock)
-    handles_padlock = is_action(*codes.LOCKOUT_ACTIONS)
-    padlocks, lockouts = _padlock_facts(guess.where(handles_padlock), count)
-    orders, permits = _order_facts(guess, count), _permit_facts(guess, count)
-    for shared in (padlocks, lockouts, orders, permits):
-        guess = shared.remember(guess)
-    cascade = _cancelled_with_order()
-
-    # Edits and moves aren't guessed: they follow from the requests by which permits carry their orders along.
-    is_revised = (F.col("guessed") != is_applied()) & ~is_action(*codes.ORDER_CHANGES)
-    revised = {"requests": True, "carriers": True}
-    while revised["requests"]:
-        met = lockouts.meet(padlocks.meet(guess.where(handles_padlock))).union(guess.where(~handles_padlock))
-        if revised["carriers"]:
-            met = met.drop("changes_order").join(_order_changes(guess, orders.groups), "request_id", "left")
-        met = permits.meet(orders.meet(met)).withColumns(cascade)
-        guess, revised = checkpoint_measuring(
-            met.withColumns({"guessed": is_applied(), "resultado": outcome}),
-            requests=F.count_if(is_revised),
-            carriers=F.count_if(is_revised & is_action(*codes.CARRIED_ORDER_MOVES)),
-        )
-    ledger.record(store, union_all([settled, guess.select(*settled.columns)]), codes.ALL_ACTIONS)
+def replay_queue(store: Store, source: Source, queue: DataFrame, *, ids_name_created_rows: bool = True) -> None:
+    """Commit all of the queue's requests in order of submission.
+
+    A row that the same queue creates has no id yet, so it is named by a reference to the request that asks for it.
+    Unless `ids_name_created_rows`, that also holds for the rows that earlier queues created, and then it makes no
+    difference where one queue ends and the next begins.
+    """
+    outcome, handles_padlock = verdict(codes.ALL_ACTIONS), is_action(*codes.LOCKOUT_ACTIONS)
+    pending = references.resolve(ledger.pending(store, queue), store, ids_name_created_rows=ids_name_created_rows)
+    settled, contenders, count = _triage(with_facts(pending, codes.ALL_ACTIONS, store, source), outcome)
+    padlocks, lockouts = _padlock_facts(contenders.where(handles_padlock), count)
+    orders, permits = _order_facts(contenders, count), _permit_facts(contenders, count)
+
+    applied = sequence.applied_requests(contenders, orders.groups, padlocks.groups)
+    marked = checkpoint(contenders.selectExpr("*", "order_status AS stored_status").join(applied, "request_id", "left"))
+    met = lockouts.meet(padlocks.meet(marked.where(handles_padlock))).union(marked.where(~handles_padlock))
+    judged = permits.meet(orders.meet(met)).withColumns(_cancelled_with_order()).withColumn("resultado", outcome)
+    shown = {it: F.when(is_applied(), F.col(it)).otherwise(F.col("named")[it]) for it in references.TARGETS}
+    ledger.record(store, union_all([settled, judged.select(*settled.columns)]).withColumns(shown), codes.ALL_ACTIONS)
 
 
 def _triage(requests: DataFrame, outcome: Column) -> tuple[DataFrame, DataFrame, int]:
     """Judge requests against the stored tables, and split off those for which the sequence doesn't matter.
 
-    Returns these, the others with that verdict as a first guess, and how many there are in all.
+    Returns these, the others, and how many there are in all.
     """
     requests, measured = checkpoint_measuring(requests.withColumn("resultado", outcome), rows=F.count("*"))
-    is_settled = is_action(codes.CREATE_ORDER) | is_in("resultado", LASTING_REFUSALS)
-    return requests.where(is_settled), requests.where(~is_settled), measured["rows"]
-
-
-def _order_changes(requests: DataFrame, by_order: OrderedGroups) -> DataFrame:
-    """The requests that really change their order, if the guess on the permits' requests is right."""
-    may_change_order = (
-        (is_action(codes.EDIT_ORDER) & ~any_of(edit_content_refusals().values()))
-        | is_action(codes.MOVE_ORDER)
-        | (is_action(*codes.CARRIED_ORDER_MOVES) & is_applied())
+    is_asked_for = F.when(is_action(codes.REMOVE_LOCKOUT), F.col("lockout_permit") == F.col("permit_id")).otherwise(
+        F.isnotnull("permit_version") & F.isnotnull("order_status")
     )
-    changes = requests.where(may_change_order).select(
-        "order_id",
-        F.expr("struct(stored_order_status AS status, stored_order_version AS version) AS state"),
-        "request_id",
-        F.when(is_action(*codes.ORDER_CHANGES), F.col("version")).alias("version"),
-        _wanted_order_status().alias("destination"),
-    )
-    return applicable_changes(changes, by_order).withColumn("changes_order", F.lit(True))
+    is_missing = (F.col("resultado") == "not_found") & fails(is_asked_for)
+    is_settled = is_action(codes.CREATE_ORDER) | is_in("resultado", LASTING_REFUSALS) | is_missing
+    return requests.where(is_settled), requests.where(~is_settled), measured["rows"]
 
 
 def _order_facts(requests: DataFrame, at_most: int) -> SharedFacts:
-    return SharedFacts(
-        _in_sequence(requests, ["order_id"], at_most),
-        sets={"order_status": F.when(F.col("changes_order"), _wanted_order_status())},
-        adds={
-            "order_version": F.col("changes_order").cast("int"),
-            "order_permits_in_progress": _if_applied(PERMITS_IN_PROGRESS),
-            "order_permits_active": _if_applied(PERMITS_ACTIVE),
-        },
-    )
+    left = {f"order_{fact}": F.col("leaves")[fact] for fact in sequence.ORDER_FACTS}
+    return SharedFacts(_in_sequence(requests, ["order_id"], at_most), sets=left)
 
 
 def _permit_facts(requests: DataFrame, at_most: int) -> SharedFacts:
@@ -179,12 +134,12 @@ def _permit_facts(requests: DataFrame, at_most: int) -> SharedFacts:
     return SharedFacts(
         _in_sequence(requests, ["order_id", "permit_id"], at_most),
         sets={
-            "permit_status": _if_applied(codes.PERMIT_STEPS),
-            "permit_valid_until": F.when(is_applied(), approval_end()),
+            "permit_status": _if_applied(sequence.PERMIT_STATUSES),
+            "permit_valid_until": F.when(F.col("applies"), approval_end()),
         },
         adds={
-            "permit_version": _if_applied(dict.fromkeys(codes.PERMIT_STEPS, 1)),
-            "permit_padlocks": _if_applied(PADLOCKS),
+            "permit_version": _if_applied(dict.fromkeys(sequence.PERMIT_STATUSES, 1)),
+            "permit_padlocks": _if_applied(sequence.PADLOCKS),
         },
     )
 
@@ -193,19 +148,23 @@ def _padlock_facts(requests: DataFrame, at_most: int) -> tuple[SharedFacts, Shar
     """What requests share per padlock, and per lockout within it."""
     by_padlock = _in_sequence(requests, ["padlock"], at_most)
     by_lockout = _in_sequence(requests, ["padlock", "bloqueio_id"], at_most)
+    is_removed = _if_applied({codes.APPLY_LOCKOUT: False, codes.REMOVE_LOCKOUT: True})
     return (
-        SharedFacts(by_padlock, adds={"padlock_uses": _if_applied(PADLOCKS)}),
-        SharedFacts(by_lockout, sets={"lockout_removed": _if_applied({codes.REMOVE_LOCKOUT: True})}),
+        SharedFacts(by_padlock, adds={"padlock_uses": _if_applied(sequence.PADLOCKS)}),
+        SharedFacts(by_lockout, sets={"lockout_removed": is_removed}),
     )
 
 
 def _cancelled_with_order() -> dict[str, Column]:
-    """A permit's facts, given that one still pending when an earlier request cancelled its order went with it."""
-    order_cancelled = (F.col("order_status") == "CANCELADA") & (F.col("stored_order_status") != "CANCELADA")
+    """A permit's facts, given that one still pending when an earlier request cancelled its order went with it.
+
+    One that is still at version 0 hasn't been created.
+    """
+    order_cancelled = (F.col("order_status") == "CANCELADA") & (F.col("stored_status") != "CANCELADA")
     is_cancelled = order_cancelled & is_in("permit_status", codes.PERMIT_CANCELLABLE)
     return {
         "permit_status": F.when(is_cancelled, "CANCELADA").otherwise(F.col("permit_status")),
-        "permit_version": F.col("permit_version") + F.when(is_cancelled, 1).otherwise(0),
+        "permit_version": F.nullifzero("permit_version") + F.when(is_cancelled, 1).otherwise(0),
     }
 
 
@@ -214,9 +173,4 @@ def _in_sequence(requests: DataFrame, keys: list[str], at_most: int) -> OrderedG
 
 
 def _if_applied(by_action: Mapping[str, object]) -> Column:
-    return F.when(is_applied(), lookup(F.col("acao"), by_action))
-
-
-def _wanted_order_status() -> Column:
-    carried_to = {action: destination for action, (_, destination) in codes.CARRIED_ORDER_MOVES.items()}
-    return F.when(is_action(codes.MOVE_ORDER), F.col("para_status")).otherwise(lookup(F.col("acao"), carried_to))
+    return F.when(F.col("applies"), lookup(F.col("acao"), by_action))

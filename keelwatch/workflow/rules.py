@@ -14,18 +14,17 @@ from keelwatch.functions.conditions import any_of, fails, first_match, is_in
 from keelwatch.functions.status import is_action, is_move_in, is_open
 
 APPLIED = "applied"
-UNKNOWN_ACTION = "unknown_action"
 
 # Reasons that no earlier request can cure or cause.
-LASTING_REFUSALS = ("invalid", "unknown_equipment", "bad_user", "not_found", UNKNOWN_ACTION)
+LASTING_REFUSALS = ("invalid", "unknown_equipment", "bad_user")
 
 Refusals = dict[str, Column]
 
 
 def verdict(actions: Collection[str]) -> Column:
-    """The `resultado` of a request for one of the actions."""
+    """The `resultado` of a request for one of the actions. Any other is invalid."""
     per_action = (F.when(is_action(action), first_match(REFUSALS[action]()).otherwise(APPLIED)) for action in actions)
-    return F.coalesce(*per_action, F.lit(UNKNOWN_ACTION))
+    return F.coalesce(*per_action, F.lit("invalid"))
 
 
 def is_applied() -> Column:
@@ -40,6 +39,15 @@ def edit_content_refusals() -> Refusals:
     }
 
 
+def decider_refusals() -> Refusals:
+    """What is wrong with a decision whatever the state of its permit."""
+    return {
+        "not_approver": ~is_in("sender_role", codes.APPROVER_ROLES),
+        "no_reason": is_action(codes.REJECT_PERMIT) & fails(F.col("comentario") != ""),
+        "own_permit": F.col("usuario_id") == F.col("permit_requester"),
+    }
+
+
 def _create_order() -> Refusals:
     has_codes = is_in("tipo", codes.ORDER_TYPES) & is_in("prioridade", codes.PRIORITIES)
     return {
@@ -77,19 +85,7 @@ def _request_permit() -> Refusals:
 
 
 def _approve_permit() -> Refusals:
-    return {
-        **_decision(),
-        "own_permit": F.col("usuario_id") == F.col("permit_requester"),
-        "already_active": F.col("order_permits_active") > 0,
-    }
-
-
-def _reject_permit() -> Refusals:
-    return {
-        **_decision(),
-        "no_reason": fails(F.col("comentario") != ""),
-        "own_permit": F.col("usuario_id") == F.col("permit_requester"),
-    }
+    return {**_decision(), "already_active": F.col("order_permits_active") > 0}
 
 
 def _start_permit() -> Refusals:
@@ -125,7 +121,7 @@ def _apply_lockout() -> Refusals:
 def _remove_lockout() -> Refusals:
     return {
         "bad_user": F.isnull("sender_role"),
-        "not_found": fails(F.col("lockout_permit") == F.col("permit_id")),
+        "not_found": fails(F.col("lockout_permit") == F.col("permit_id")) | F.isnull("lockout_removed"),
         "already_removed": F.col("lockout_removed"),
     }
 
@@ -135,7 +131,7 @@ def _decision() -> Refusals:
         "invalid": F.isnull("version"),
         **_optimistic_lock("permit_version"),
         "wrong_status": F.col("permit_status") != "SOLICITADA",
-        "not_approver": ~is_in("sender_role", codes.APPROVER_ROLES),
+        **decider_refusals(),
     }
 
 
@@ -143,7 +139,7 @@ def _optimistic_lock(current_version: str) -> Refusals:
     """An active person must have seen the current version. A permit without its order counts as missing too."""
     return {
         "bad_user": F.isnull("sender_role"),
-        "not_found": F.isnull("order_status"),
+        "not_found": F.isnull("order_status") | F.isnull(current_version),
         "stale": F.col("version") != F.col(current_version),
     }
 
@@ -158,7 +154,7 @@ REFUSALS: dict[str, Callable[[], Refusals]] = {
     codes.MOVE_ORDER: _move_order,
     codes.REQUEST_PERMIT: _request_permit,
     codes.APPROVE_PERMIT: _approve_permit,
-    codes.REJECT_PERMIT: _reject_permit,
+    codes.REJECT_PERMIT: _decision,
     codes.START_PERMIT: _start_permit,
     codes.CLOSE_PERMIT: _close_permit,
     codes.APPLY_LOCKOUT: _apply_lockout,

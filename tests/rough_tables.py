@@ -19,6 +19,7 @@ DAMAGE = {
     "lockouts": {"permissao_id": (3, HOT_PERMIT), "cadeado_numero": (4, "'CD-1'"), "aplicado_por": (10, "-7")},
     "status_history": {"entidade_id": (3, HOT_ORDER), "entidade": (50, "'os'")},
     "app_requests": {"ordem_id": (3, HOT_ORDER), "permissao_id": (4, HOT_PERMIT), "cadeado_numero": (3, "'CD-2'")},
+    "linked_requests": {"cadeado_numero": (3, "'CD-2'")},
     "query_latency": {"ts": (3, "(SELECT min(ts) FROM query_latency)"), "ms": (50, "'nan'::DOUBLE")},
 }
 NULL_ONE_IN = 20

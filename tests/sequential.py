@@ -22,24 +22,27 @@ def need(condition: object, reason: str) -> None:
 
 
 class Sequential:
-    """After `run`, `rows` has the tables and `outcomes` each request's result."""
+    """After `run`, `rows` has the tables, `outcomes` each request's result, and `created` the ids of its new rows."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, queue: str = "app_requests"):
         def load(name: str, key: str) -> dict:
             return {row[key]: row for row in pq.read_table(f"{folder}/{name}.parquet").to_pylist()}
 
         self.rows = {table: load(table.name, "id") for table in (WORK_ORDERS, WORK_PERMITS, LOCKOUTS, STATUS_HISTORY)}
-        self.nameable = {table: dict(rows) for table, rows in self.rows.items()}
+        self.created = {table: {} for table in self.rows}
+        self.last_ids = {table: max([0, *rows, *self.mentions(table)]) for table, rows in self.rows.items()}
         self.people, self.machines = load("people", "id"), load("equipment", "tag")
-        self.queue = load("app_requests", "request_id")
+        self.queue = load(queue, "request_id")
         self.outcomes = {}
         self.asked = None
 
     def run(self) -> "Sequential":
         for request_id in sorted(self.queue):
             self.asked = SimpleNamespace(**self.queue[request_id])
+            for table, name in {WORK_ORDERS: "ordem", WORK_PERMITS: "permissao", LOCKOUTS: "bloqueio"}.items():
+                setattr(self.asked, f"{name}_id", self.meant(table, name))
             try:
-                need(self.asked.acao in codes.ALL_ACTIONS, "unknown_action")
+                need(self.asked.acao in codes.ALL_ACTIONS, "invalid")
                 getattr(self, self.asked.acao)(self.asked)
                 self.outcomes[request_id] = "applied"
             except Refusal as refusal:
@@ -77,6 +80,7 @@ class Sequential:
 
     def criar_pt(self, asked):
         sent = {"validade_horas": 8, "requer_loto": False} | self.sent("validade_horas", "requer_loto", "tipo")
+        sent |= self.sent("medidas_controle")
         need(asked.tipo in codes.PERMIT_TYPES and 1 <= sent["validade_horas"] <= 24, "invalid")
         self.sender()
         order = self.find(WORK_ORDERS, asked.ordem_id)
@@ -139,7 +143,7 @@ class Sequential:
         self.log("PT", asked.permissao_id, None, "LOTO_REMOVIDO", f"Cadeado {lockout['cadeado_numero']} removido")
 
     def sent(self, *columns: str) -> dict:
-        return {column: value for column in columns if (value := getattr(self.asked, column)) is not None}
+        return {column: value for column in columns if (value := getattr(self.asked, column, None)) is not None}
 
     def sender(self) -> dict:
         person = self.people.get(self.asked.usuario_id, defaultdict(bool))
@@ -147,9 +151,22 @@ class Sequential:
         return person
 
     def find(self, table: Table, id: int | None) -> dict:
-        need(id in self.nameable[table], "not_found")
+        need(id in self.rows[table], "not_found")
         return self.rows[table][id]
 
+    def meant(self, table: Table, name: str) -> int | None:
+        """A sender cannot know the id of a row that the queue creates, and names it by the request for it."""
+        reference, id = getattr(self.asked, f"{name}_ref", None), getattr(self.asked, f"{name}_id")
+        if reference is not None:
+            return self.created[table].get(reference)
+        return None if id in self.created[table].values() else id
+
+    def mentions(self, table: Table) -> list[int]:
+        referring = {WORK_ORDERS: ("OS", WORK_PERMITS, "ordem_id"), WORK_PERMITS: ("PT", LOCKOUTS, "permissao_id")}
+        entity, children, column = referring.get(table, (None, table, "id"))
+        events = (row for row in self.rows[STATUS_HISTORY].values() if row["entidade"] == entity)
+        return [*(row[column] for row in self.rows[children].values()), *(row["entidade_id"] for row in events)]
+
     def current_order(self) -> dict:
         need(self.asked.version is not None, "invalid")
         self.sender()
@@ -186,7 +203,7 @@ class Sequential:
         self.move("PT", permit, status, self.asked.comentario)
 
     def insert(self, table: Table, **values) -> dict:
-        id = max(self.rows[table], default=0) + 1
+        id = self.created[table][self.asked.request_id] = self.last_ids[table] = self.last_ids[table] + 1
         self.rows[table][id] = dict.fromkeys(table.columns) | values | {"id": id}
         return self.rows[table][id]
 

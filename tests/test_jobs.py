@@ -17,6 +17,7 @@ from keelwatch.jobs.serving import serving_side, sync_serving_copies
 from keelwatch.plans.audit import check_transitions
 from keelwatch.plans.health import current_health
 from keelwatch.schemas import (
+    ADDITIONS,
     DAILY_TELEMETRY,
     EQUIPMENT,
     EQUIPMENT_HEALTH,
@@ -54,7 +55,7 @@ from tests.comparing import assert_same_rows
         (backfill.backfill_order_audit, STATUS_HISTORY),
         (backfill.backfill_permit_audit, STATUS_HISTORY),
         (order_history_bulk_load, WORK_ORDERS),
-        (predictive_orders, WORK_ORDERS),
+        (predictive_orders, ADDITIONS[WORK_ORDERS.name]),
         (equipment_master_load, EQUIPMENT),
         (gold.gold_daily_telemetry, DAILY_TELEMETRY),
         (gold.gold_unit_kpis, UNIT_KPIS),
@@ -225,7 +226,8 @@ def test_predictive_orders_need_a_planner_and_can_be_asked_for_by_tag(store, tmp
         opened = predictive_orders(store.spark, folder, target=store.root, tag=tag)
         assert values(opened, "equipamento_tag", "prioridade") == [expected]
     store.refresh()
-    assert values(store.read(STATUS_HISTORY), "entidade_id", "para_status") == [(1, "ABERTA"), (2, "ABERTA")]
+    events = with_store(folder, store)(STATUS_HISTORY)
+    assert values(events, "entidade_id", "para_status") == [(10**15 + 1, "ABERTA"), (10**15 + 2, "ABERTA")]
 
 
 def test_a_purge_takes_only_what_is_marked_exactly(spark, tmp_path):

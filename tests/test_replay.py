@@ -1,11 +1,15 @@
 """A replay ends exactly where one request after another would."""
 
 import random
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrame
 
 from keelwatch.functions.clock import HOUR, MINUTE
 from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
+from keelwatch.streaming.requests import stream_apply_requests
+from keelwatch.streaming.runner import Intake
 from keelwatch.workflow.replay import replay_all_requests, replay_order_requests
 from tests.building import NOW, as_arrow, lockout, machine, order, permit, person, request, values, write_tables
 from tests.comparing import assert_same_rows
@@ -19,10 +23,22 @@ def assert_replays_sequentially(store, folder: str) -> dict[int, str]:
     expected = Sequential(folder).run()
     outcomes = replay_all_requests(store.spark, folder, target=store.root)
     assert dict(values(outcomes, "request_id", "resultado")) == expected.outcomes
+    assert_same_tables(store, expected)
+    return expected.outcomes
+
+
+def assert_streams_sequentially(store, folder: str, deliveries: int) -> DataFrame:
+    expected = Sequential(folder, "linked_requests").run()
+    outcomes = stream_apply_requests(store.spark, folder, target=store.root, intake=Intake(deliveries=deliveries))
+    assert values(outcomes, "request_id", "resultado") == sorted(expected.outcomes.items())
+    assert_same_tables(store, expected)
+    return outcomes
+
+
+def assert_same_tables(store, expected: Sequential) -> None:
     store.refresh()
     for table, rows in expected.rows.items():
         assert_same_rows(store.read(table), as_arrow(table, list(rows.values())))
-    return expected.outcomes
 
 
 def tangled_tables(folder, seed: int) -> str:
@@ -102,7 +118,7 @@ def test_a_permit_lives_its_whole_life_in_one_queue(store, tmp_path):
     )
     outcomes = assert_replays_sequentially(store, folder)
     refused = {id: outcome for id, outcome in outcomes.items() if outcome != "applied"}
-    assert refused == {1: "stale", 3: "in_use", 6: "locked", 10: "final", 11: "unknown_action"}
+    assert refused == {1: "stale", 3: "in_use", 6: "locked", 10: "final", 11: "invalid"}
 
 
 def test_a_run_of_changes_longer_than_one_fold(spark, tmp_path, configure):
@@ -125,3 +141,39 @@ def test_thousands_of_successive_edits_of_one_order(spark, tmp_path):
     folder = write_tables(tmp_path, people=CREW, work_orders=[order()], app_requests=list(edits))
     replayed = replay_order_requests(spark, folder)
     assert values(replayed, "titulo", "version", "recusadas") == [("Edit 10000", 5001, 5000)]
+
+
+def test_the_sample_queue_of_linked_requests(store, tables):
+    assert_streams_sequentially(store, tables, deliveries=2)
+
+
+@pytest.mark.usefixtures("strained")
+def test_linked_requests_with_hot_orders_and_padlocks(store, rough_tables):
+    assert_streams_sequentially(store, rough_tables, deliveries=1)
+
+
+@pytest.mark.parametrize("deliveries", [1, 3])
+def test_an_order_is_created_and_concluded_within_the_queue(store, tmp_path, deliveries):
+    opening = {"equipamento_tag": "M", "tipo": "CORRETIVA", "prioridade": "P1", "titulo": "Leak"}
+    requests = [
+        request(1, "mudar_os", ordem_ref=2, version=1, para_status="PLANEJADA"),
+        request(2, "criar_os", **opening),
+        request(3, "mudar_os", ordem_ref=2, ordem_id=1, version=1, para_status="PLANEJADA"),
+        request(4, "criar_pt", ordem_ref=2, tipo="GERAL", requer_loto=True, medidas_controle="Drain it"),
+        request(5, "criar_pt", ordem_ref=2, tipo="GERAL"),
+        request(6, "aprovar", permissao_ref=5, version=1, usuario_id=2),
+        request(7, "aprovar", permissao_ref=4, version=1, usuario_id=2),
+        request(8, "aplicar_bloqueio", permissao_ref=4, cadeado_numero="CD-1", **PLACE),
+        request(9, "iniciar", permissao_ref=4, version=2),
+        request(10, "editar_os", ordem_id=2, version=4, titulo="By an id that nobody was told"),
+        request(11, "editar_os", ordem_ref=4, version=4, titulo="By a request of another kind"),
+        request(12, "encerrar", permissao_ref=4, version=3),
+        request(13, "remover_bloqueio", permissao_ref=4, bloqueio_ref=8),
+        request(14, "encerrar", permissao_ref=4, version=3, horas_indisponivel=Decimal("2.5")),
+    ]
+    folder = write_tables(tmp_path, people=CREW, equipment=[machine()], work_orders=[order()], linked_requests=requests)
+    outcomes = {id: rest for id, *rest in values(assert_streams_sequentially(store, folder, deliveries))}
+    refused = {id: outcome for id, (outcome, *_) in outcomes.items() if outcome != "applied"}
+    assert refused == {5: "in_progress", 12: "locked"} | dict.fromkeys([1, 6, 10, 11], "not_found")
+    assert outcomes[2] == ["applied", 2, "CONCLUIDA", 5, Decimal("2.5"), None]
+    assert outcomes[8] == ["applied", 1, "ENCERRADA", 4, None, "Drain it"]

@@ -154,17 +154,19 @@ def test_a_sync_copies_first_and_then_follows_the_feed(store):
     assert values(serving.read(NOTES)) == [(1, "second", 3), (3, "c", 1)]
 
 
-def test_a_sync_starts_over_when_the_feed_no_longer_covers_it(store, monkeypatch):
+def test_a_sync_follows_the_feed_however_far_behind_and_starts_over_after_a_replacement(store, monkeypatch):
     monkeypatch.setattr(manifest, "FEED_VERSIONS_KEPT", 1)
     serving = serving_side(store)
     write(store, "append", (1, "a"))
     sync(store, serving, [NOTES])
     write(store, "append", (2, "b"))
     write(store, "append", (3, "c"))
-    assert sync(store, serving, [NOTES]) == {"notes": 3}
+    assert sync(store, serving, [NOTES]) == {"notes": 2}
+    assert values(serving.read(NOTES), "id") == [1, 2, 3]
     write(store, "replace", (4, "d"))
+    write(store, "append", (5, "e"))
     sync(store, serving, [NOTES])
-    assert values(serving.read(NOTES), "id") == [4]
+    assert values(serving.read(NOTES), "id") == [4, 5]
 
 
 def test_reconciling_counts_missing_surplus_and_outdated_rows(store):

@@ -8,9 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from keelwatch.functions.clock import DAY, HOUR, SECOND
-from keelwatch.schemas import APP_REQUESTS, EQUIPMENT_CHANGES, QUERY_LATENCY, STATUS_HISTORY, TELEMETRY
+from keelwatch.jobs.gold import refresh_gold
+from keelwatch.jobs.master import equipment_search_with_fallback
+from keelwatch.plans.telemetry import equipment_trend_summary
+from keelwatch.schemas import EQUIPMENT_CHANGES, LINKED_REQUESTS, QUERY_LATENCY, STATUS_HISTORY, TELEMETRY
+from keelwatch.sources.store import Store
 from keelwatch.streaming import enrichment
-from keelwatch.streaming.audit import stream_audit_validate, stream_live_backlog
+from keelwatch.streaming.audit import SEEN_EVENTS, stream_audit_validate, stream_live_backlog
+from keelwatch.streaming.handover import batch_stream_handover
 from keelwatch.streaming.read_load import stream_load_metrics
 from keelwatch.streaming.requests import stream_apply_requests
 from keelwatch.streaming.runner import Intake, StreamJob
@@ -141,11 +146,11 @@ def test_late_timings_revise_exact_percentiles(follow):
 
 
 def test_a_later_batch_of_requests_builds_on_an_earlier_one_and_skips_its_repeats(follow):
-    deliver = follow(stream_apply_requests, APP_REQUESTS, people=[person()], equipment=[machine()])
+    deliver = follow(stream_apply_requests, LINKED_REQUESTS, people=[person()], equipment=[machine()])
     opening = request(1, "criar_os", equipamento_tag="M", tipo="CORRETIVA", prioridade="P1", titulo="Leak")
     deliver(opening)
-    outcomes = deliver(opening, request(2, "mudar_os", ordem_id=1, version=1, para_status="PLANEJADA"))
-    assert values(outcomes, "request_id", "ordem_id", "resultado") == [(1, 1, "applied"), (2, 1, "applied")]
+    outcomes = deliver(opening, request(2, "mudar_os", ordem_ref=1, version=1, para_status="PLANEJADA"))
+    assert values(outcomes, "request_id", "criado_id", "status") == [(1, 1, "PLANEJADA"), (2, None, "PLANEJADA")]
 
 
 def test_the_loop_survives_a_failed_turn_and_loses_no_reading(store, tmp_path, monkeypatch, caplog):
@@ -180,3 +185,37 @@ def test_a_live_loop_pauses_between_turns_until_its_time_is_up(store, tmp_path,
     enrichment.continuous_enrichment(store.spark, folder, target=store.root, intake=intake)
     store.refresh()
     assert (pauses, values(store.read(enrichment.TURN_REPORTS), "volta")) == ([60], [1, 2])
+
+
+def test_events_in_order_are_counted_without_reading_the_stored_ones(follow, monkeypatch):
+    read, asked = Store.read, []
+    monkeypatch.setattr(Store, "read", lambda self, table, **how: asked.append(table) or read(self, table, **how))
+    deliver = follow(stream_audit_validate, STATUS_HISTORY)
+    deliver(event(1, None, "ABERTA"), event(2, "ABERTA", "CONCLUIDA"))
+    verdicts = deliver(event(3, "CONCLUIDA", "ABERTA"), event(4, "PLANEJADA", "CANCELADA"))
+    assert values(verdicts) == [("OS", 1, "CANCELADA", 4, 2, 1)]
+    assert asked and SEEN_EVENTS not in asked
+
+
+def test_the_screens_read_what_a_batch_began_and_a_stream_went_on_with(follow, store, tmp_path):
+    deliver = follow(stream_daily_telemetry, TELEMETRY, telemetry=[reading()], equipment=[machine()])
+    refresh_gold(store.spark, tmp_path / "source", target=store.root)
+    deliver(reading(vibracao_mm_s=5.0))
+    trends = equipment_trend_summary(store.spark, {}, gold=store.root).where("sinal = 'vibracao_mm_s'")
+    assert values(trends, "ultimo") == [3.5]
+
+
+def test_the_search_reads_the_streamed_master(follow, store):
+    follow(stream_sync_continuous, EQUIPMENT_CHANGES, equipment=[machine()])(change(1, "insert", "new"))
+    found = equipment_search_with_fallback(store.spark, {}, target=store.root, term="NEW")
+    assert values(found, "fonte", "tag") == [("LAKEHOUSE_SYNCED", "new")]
+
+
+def test_live_streams_take_over_from_the_backfill_and_count_an_overlap_once(store, tmp_path):
+    old, new = drifting(vibracao_mm_s=4.0)
+    folder = write_tables(tmp_path / "source", telemetry=[old], equipment=[machine(), machine("gone")])
+    for _ in range(2):
+        land(tmp_path / "landing/telemetry", TELEMETRY, [old, new, new])
+        land(tmp_path / "landing/equipment_changes", EQUIPMENT_CHANGES, [change(1, "delete", "gone")])
+        served = batch_stream_handover(store.spark, folder, target=store.root, intake=Intake(f"{tmp_path}/landing"))
+        assert values(served) == [("M", "Machine M", "North", 36.3, "CRITICO", NOW, 2, 2, 4.0)]
