@@ -2,8 +2,8 @@
 
 Pattern, gazetteer and context labelers vote on every candidate in the corpus. Expectation-maximisation estimates
 how reliable each labeler is from how they agree, which turns the votes into probabilities, and a logistic
-classifier is trained on those. It also sees a span's kind, shape and preceding word, so it can decide spans that
-no labeler votes on.
+classifier is trained on those. It also sees a span's kind, shape and preceding word, and is trained a second time
+with the votes hidden, so that it can decide the spans that no labeler votes on.
 
 Texts are only ever touched by Spark's own expressions, and never shuffled: one scan counts the patterns of votes,
 and another applies the classifier.
@@ -17,25 +17,41 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.columns import excerpts, let, running
 from keelwatch.llm.corpus import whole_text, with_fields, with_text
-from keelwatch.llm.pii_labelers import KINDS, candidates, votes
+from keelwatch.llm.pii_labelers import KINDS, LABELERS, candidates
 from keelwatch.llm.weak_supervision import estimate_accuracies, fit_logistic, posteriors
 from keelwatch.operators.scratch import checkpoint
 
 SHAPES = (r"^.{20}", r"\d", r"\p{Lu}", r"\p{Ll}", "-", " ")
 WORD_BUCKETS = 256
 
+# There are two features per labeler, then one per kind, per shape and per bucket of preceding words.
+FIRST_KIND = 2 * len(LABELERS)
+FIRST_SHAPE = FIRST_KIND + len(KINDS)
+FIRST_WORD = FIRST_SHAPE + len(SHAPES)
+FEATURES = FIRST_WORD + WORD_BUCKETS
+
+# Where votes and other features explain the same spans, the votes get the credit. Otherwise a corpus in which most
+# capitalised words aren't names would teach the classifier to ignore the few that are.
+VOTE_RIDGE, FEATURE_RIDGE = 0.005, 1.0
+
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The estimated accuracy of each labeler, and a weight per feature."""
+    """The estimated accuracy of each labeler, and a weight per feature for candidates with votes and without."""
 
     accuracies: dict[str, float]
     weights: tuple[float, ...]
+    unvoted_weights: tuple[float, ...]
 
     def probability(self, candidate: Column) -> Column:
-        weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in self.weights)})")
-        features = _features(candidate, _ballot(candidate))
-        return 1 / (1 + F.exp(-F.aggregate(features, F.lit(0.0), lambda logit, feature: logit + weights[feature])))
+        def literal(weights: tuple[float, ...]) -> Column:
+            return F.expr(f"array({', '.join(f'{weight!r}D' for weight in weights)})")
+
+        def logit(ballot: Column) -> Column:
+            weights = F.when(_has_votes(ballot), literal(self.weights)).otherwise(literal(self.unvoted_weights))
+            return F.aggregate(_features(candidate, ballot), F.lit(0.0), lambda so_far, at: so_far + weights[at])
+
+        return 1 / (1 + F.exp(-let(_ballot(candidate), logit)))
 
 
 def train_span_classifier(docs: DataFrame, *, max_patterns: int = 20_000) -> SpanClassifier:
@@ -50,28 +66,30 @@ def train_span_classifier(docs: DataFrame, *, max_patterns: int = 20_000) -> Spa
         .withColumn("ballot", _ballot(candidate))
         .groupBy("ballot", _features(candidate, F.col("ballot")).alias("features"))
         .count()
-        .where(F.exists("ballot", lambda vote: vote != 0))
+        .where(_has_votes(F.col("ballot")))
     )
-    labelers = list(votes(candidate))
 
     def as_arrays(rows: list) -> tuple[np.ndarray, np.ndarray]:
-        ballots = np.reshape([row["ballot"] for row in rows], (-1, len(labelers)))
+        ballots = np.reshape([row["ballot"] for row in rows], (-1, len(LABELERS)))
         return ballots, np.array([row["count"] for row in rows])
 
     tallies = patterns.groupBy("ballot").agg(F.sum("count").alias("count")).collect()
     accuracies = estimate_accuracies(*as_arrays(sorted(tallies)))
     frequent = patterns.orderBy(F.desc("count"), "features").take(max_patterns)
     ballots, counts = as_arrays(frequent)
-    features = np.zeros((len(frequent), 2 * len(labelers) + len(KINDS) + len(SHAPES) + WORD_BUCKETS))
+    features, targets = np.zeros((len(frequent), FEATURES)), posteriors(ballots, accuracies)
     for row, pattern in zip(features, frequent, strict=True):
         row[pattern["features"]] = 1
+    is_vote = np.arange(FEATURES) < FIRST_KIND
+    ridge = np.where(is_vote, VOTE_RIDGE, FEATURE_RIDGE)
+    unvoted = fit_logistic(features * ~is_vote, targets, counts, ridge)
 
     # One made example per lone vote gives a weight to labelers that this corpus never heard from.
-    lone_votes = np.kron(np.eye(len(labelers)), [[-1], [1]])
-    features = np.vstack([features, np.eye(len(lone_votes), features.shape[1])])
-    targets = posteriors(np.vstack([ballots, lone_votes]), accuracies)
-    weights = fit_logistic(features, targets, np.concatenate([counts, np.ones(len(lone_votes))]))
-    return SpanClassifier(dict(zip(labelers, accuracies.tolist(), strict=True)), tuple(weights.tolist()))
+    lone_votes = np.kron(np.eye(len(LABELERS)), [[-1], [1]])
+    features = np.vstack([features, np.eye(FIRST_KIND, FEATURES)])
+    targets, counts = np.append(targets, posteriors(lone_votes, accuracies)), np.append(counts, np.ones(FIRST_KIND))
+    weights = (tuple(fitted.tolist()) for fitted in (fit_logistic(features, targets, counts, ridge), unvoted))
+    return SpanClassifier(dict(zip(LABELERS, accuracies.tolist(), strict=True)), *weights)
 
 
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier, *, threshold: float = 0.5) -> DataFrame:
@@ -125,18 +143,20 @@ def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column
 
 
 def _ballot(candidate: Column) -> Column:
-    return F.array(*(F.coalesce(2 * vote.cast("int") - 1, F.lit(0)) for vote in votes(candidate).values()))
+    return F.array(*(F.coalesce(2 * vote(candidate).cast("int") - 1, F.lit(0)) for vote in LABELERS.values()))
+
+
+def _has_votes(ballot: Column) -> Column:
+    return F.exists(ballot, lambda vote: vote != 0)
 
 
 def _features(candidate: Column, ballot: Column) -> Column:
-    """The positions of a candidate's features: two per labeler, then one per kind, shape and bucket of words."""
-    first_kind = 2 * len(votes(candidate))
-    first_shape = first_kind + len(KINDS)
+    """The positions of a candidate's features."""
     word_before = F.lower(F.regexp_extract(candidate["before"], r"(?<!\p{L})(\p{L}++)\P{L}*+$", 1))
     own = F.array(
-        first_kind + F.array_position(F.lit([kind.name for kind in KINDS]), candidate["kind"]).cast("int") - 1,
-        *(F.when(candidate["value"].rlike(shape), first_shape + index) for index, shape in enumerate(SHAPES)),
-        first_shape + len(SHAPES) + F.pmod(F.hash(candidate["kind"], word_before), F.lit(WORD_BUCKETS)),
+        FIRST_KIND + F.array_position(F.lit([kind.name for kind in KINDS]), candidate["kind"]).cast("int") - 1,
+        *(F.when(candidate["value"].rlike(shape), FIRST_SHAPE + index) for index, shape in enumerate(SHAPES)),
+        FIRST_WORD + F.pmod(F.hash(candidate["kind"], word_before), F.lit(WORD_BUCKETS)),
     )
     cast = F.transform(ballot, lambda vote, labeler: F.when(vote != 0, 2 * labeler + (vote > 0).cast("int")))
     return F.filter(F.concat(cast, own), lambda feature: feature.isNotNull())

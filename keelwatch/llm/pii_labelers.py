@@ -170,32 +170,51 @@ def _matches(text: Column, kind: Kind) -> Column:
     return let(matches, lambda values: F.when(F.size(values) > 0, let(locate(values), describe_all)))
 
 
-def votes(span: Column) -> dict[str, Column]:
-    """Each labeler's vote on a candidate: true for personal data, false against it, null to abstain."""
-    kind, value, before, after, is_cued = (span[name] for name in ("kind", "value", "before", "after", "is_cued"))
-    is_person, is_secret = kind == "person", kind == "secret"
-    given, family = value.rlike(f"(?:^| )(?:{GIVEN_NAMES}) "), value.rlike(f" (?:{FAMILY_NAMES})(?: |$)")
-    has_key_prefix = value.rlike(f"^(?:{KEY_PREFIXES})")
-    return {
-        # Patterns
-        "validity": span["is_valid"],
-        "written_out": F.when((kind == "spelled_email") | ((kind == "local_phone") & value.startswith("(")), True),
-        "monotony": F.when(value.rlike(r"^(\w)(?:\W*+\1)++$|^(\p{L}++) \2(?: |$)"), False),
-        # Gazetteers
-        "given_name": F.when(is_person & given, True),
-        "family_name": F.when(is_person & family, True),
-        "unknown_name": F.when(is_person & ~(given | family | is_cued), False),
-        "place_or_body": F.when(is_person & value.rlike(rf"\b(?:{PLACES_AND_BODIES})\b"), False),
-        "mail_provider": F.when(kind.endswith("email") & value.rlike(rf"\b(?:{MAIL_PROVIDERS})\b"), True),
-        "card_network": F.when((kind == "card") & value.rlike(f"^(?:{CARD_NETWORKS})[0-9 -]{{11,22}}$"), True),
-        "key_prefix": F.when(is_secret & (has_key_prefix | ~is_cued), has_key_prefix),
-        "sample_value": F.when(is_secret & value.rlike(f"(?i){SAMPLE_WORDS}"), False),
-        # Context
-        "cue": F.when(is_cued, True),
-        "assignment": F.when(is_secret & is_cued & before.rlike(r"""[:=] ?["']?$"""), True),
-        "other_number": F.when(~is_person & ~is_cued & _announces(before, OTHER_NUMBERS, words_between=1), False),
-        "speaker": F.when(is_person & after.rlike(r"^,? (?:said|says|wrote|sagte|a dit|dijo|was born)\b"), True),
-    }
+def _looks(span: Column, kinds: str, pattern: str = "", part: str = "value") -> Column:
+    """Whether the span is of one of the kinds, and a part of it matches the pattern."""
+    return span["kind"].isin(kinds.split()) & span[part].rlike(pattern)
+
+
+def _unknown_name(span: Column) -> Column:
+    is_known = span["is_cued"] | span["value"].rlike(f"{GIVEN_NAME}|{FAMILY_NAME}")
+    return F.when(_looks(span, "person") & ~is_known, False)
+
+
+def _key_prefix(span: Column) -> Column:
+    has_prefix = span["value"].rlike(f"^(?:{KEY_PREFIXES})")
+    return F.when(_looks(span, "secret") & (has_prefix | ~span["is_cued"]), has_prefix)
+
+
+def _other_number(span: Column) -> Column:
+    is_announced = _announces(span["before"], OTHER_NUMBERS, words_between=1)
+    return F.when(~_looks(span, "person") & ~span["is_cued"] & is_announced, False)
+
+
+GIVEN_NAME, FAMILY_NAME = f"(?:^| )(?:{GIVEN_NAMES}) ", f" (?:{FAMILY_NAMES})(?: |$)"
+ASSIGNMENT = r"""[:=] ?["']?$"""
+SPEECH = r"^,? (?:said|says|wrote|sagte|a dit|dijo|was born)\b"
+
+# A labeler's vote on a candidate is true for personal data, false against it, and null to abstain.
+LABELERS: dict[str, Callable[[Column], Column]] = {
+    # Patterns
+    "validity": lambda span: span["is_valid"],
+    "written_out": lambda span: F.when(_looks(span, "spelled_email local_phone", r"[\[(]"), True),
+    "monotony": lambda span: F.when(span["value"].rlike(r"^(\w)(?:\W*+\1)++$|^(\p{L}++) \2(?: |$)"), False),
+    # Gazetteers
+    "given_name": lambda span: F.when(_looks(span, "person", GIVEN_NAME), True),
+    "family_name": lambda span: F.when(_looks(span, "person", FAMILY_NAME), True),
+    "unknown_name": _unknown_name,
+    "place_or_body": lambda span: F.when(_looks(span, "person", rf"\b(?:{PLACES_AND_BODIES})\b"), False),
+    "mail_provider": lambda span: F.when(_looks(span, "email spelled_email", rf"\b(?:{MAIL_PROVIDERS})\b"), True),
+    "card_network": lambda span: F.when(_looks(span, "card", f"^(?:{CARD_NETWORKS})[0-9 -]{{11,22}}$"), True),
+    "key_prefix": _key_prefix,
+    "sample_value": lambda span: F.when(_looks(span, "secret", f"(?i){SAMPLE_WORDS}"), False),
+    # Context
+    "cue": lambda span: F.when(span["is_cued"], True),
+    "assignment": lambda span: F.when(span["is_cued"] & _looks(span, "secret", ASSIGNMENT, "before"), True),
+    "other_number": _other_number,
+    "speaker": lambda span: F.when(_looks(span, "person", SPEECH, "after"), True),
+}
 
 
 def _announces(before: Column, words: str, words_between: int) -> Column:

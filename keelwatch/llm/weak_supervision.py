@@ -6,7 +6,6 @@ import numpy as np
 PRIOR_ACCURACY, PRIOR_VOTES = 0.8, 20
 # Labelers are taken to beat chance, which tells the two classes apart, and none is taken to be infallible.
 ACCURACY_RANGE = (0.55, 0.99)
-RIDGE = 0.05
 MAX_STEPS, CONVERGED = 200, 1e-7
 
 
@@ -28,13 +27,13 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return accuracies
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The weights of a ridge logistic regression on probabilities as targets, by Newton's method."""
+def fit_logistic(features: np.ndarray, targets: np.ndarray, counts: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+    """A logistic regression on probabilities as targets, with a `ridge` penalty per weight, by Newton's method."""
     weights = np.zeros(features.shape[1])
     for _ in range(MAX_STEPS):
         predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (counts * (predicted - targets)) + RIDGE * weights
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + RIDGE * np.eye(len(weights))
+        gradient = features.T @ (counts * (predicted - targets)) + ridge * weights
+        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + np.diag(ridge)
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.abs(step).max())
         if np.abs(step).max() < CONVERGED:
