@@ -15,11 +15,12 @@ from keelwatch.llm.arrays import runs
 def pack(*columns: np.ndarray) -> bytes:
     """Compress integer columns of any lengths. Bytes of equal significance go together, as they are most alike."""
     compressor = zstandard.ZstdCompressor(level=3).compressobj()
-    widths = [_bytes_needed(column) for column in columns]
+    columns = [column.astype("<u8", order="C") for column in columns]
+    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
     header = np.array([len(columns), *map(len, columns), *widths], "<i8")
     parts = [compressor.compress(header.tobytes())]
     for column, width in zip(columns, widths, strict=True):
-        cells = np.ascontiguousarray(column).view(np.uint8).reshape(len(column), column.itemsize)
+        cells = column.view(np.uint8).reshape(len(column), 8)
         for plane in range(width):
             parts.append(compressor.compress(cells[:, plane].tobytes()))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -54,7 +55,3 @@ def by_destination(destinations: np.ndarray) -> Iterator[tuple[int, np.ndarray]]
     order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
     for start, size in zip(*runs(destinations[order]), strict=True):
         yield int(destinations[order[start]]), order[start : start + size]
-
-
-def _bytes_needed(column: np.ndarray) -> int:
-    return (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
