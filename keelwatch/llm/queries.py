@@ -118,6 +118,20 @@ def token_records(
     )
 
 
+REPORTS = (
+    document_quality,
+    url_verdicts,
+    near_copies,
+    repeated_passages,
+    benchmark_overlap,
+    personal_data,
+    document_perplexity,
+    chat_transcripts,
+    bpe_round_trip,
+    token_records,
+)
+
+
 def byte_vocabulary(tokenizers: str | None = None) -> Vocabulary:
     """The byte-level vocabulary in the folder `tokenizers`, by default the one that `TOKENIZER_DIR` names."""
     return Vocabulary.from_file(_tokenizer_file(tokenizers, BYTE_RANKS))
