@@ -30,6 +30,8 @@ from keelwatch.llm.word_pairs import Pairs, pair_loads, send_pairs
 # `seating` is a bucket's own state, which comes back to it untouched with the answer to its `counts`.
 MESSAGE = pa.struct({"bucket": pa.int64(), "shard": pa.int64(), "counts": pa.binary(), "seating": pa.binary()})
 MESSAGE_SCHEMA = "bucket long, shard long, counts binary, seating binary"
+# `overall` has the numbers of words and tokens, then of tables in all contexts and in the parent for each sample.
+ANSWER_SCHEMA = f"{MESSAGE_SCHEMA}, overall array<long>"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -67,8 +69,10 @@ def score_documents(
         return _report(pairs, [np.minimum(pairs.customers, 1)], np.zeros(2, np.int64), routes)
 
     def answered(reports: DataFrame, turn: int):
-        answers = reports.groupBy("shard").applyInArrow(lambda got: _answer(got, sampler, turn), MESSAGE_SCHEMA)
-        return buckets.cogroup(answers.groupBy("bucket"))
+        answers = reports.groupBy("shard").applyInArrow(lambda got: _answer(got, sampler, turn), ANSWER_SCHEMA)
+        sums = answers.select(F.posexplode("overall")).groupBy("pos").agg(F.sum("col").alias("total"))
+        overall = sums.agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]).scalar()
+        return buckets.cogroup(answers.withColumn("overall", overall).groupBy("bucket"))
 
     def swept(turn: int):
         return lambda parcels, answers: _sweep(Pairs.of(parcels, routes), answers, routes, sampler, turn)
@@ -106,10 +110,10 @@ class Totals:
         extra_tables = unpack(next(answer["seating"] for answer in by_shard.values() if answer["seating"]))
         seating = np.tile(np.minimum(pairs.customers, 1), (len(extra_tables), 1))
         seating[:, pairs.customers > 1] = extra_tables
-        columns, overall = np.empty((1 + 2 * len(seating), len(pairs.shared_keys)), np.int64), 0
+        columns = np.empty((1 + 2 * len(seating), len(pairs.shared_keys)), np.int64)
         for shard, own in by_destination(routes.bucket_of(pairs.shared_keys)):
-            share, *own_columns = unpack(by_shard[shard]["counts"])
-            columns[:, own], overall = own_columns, overall + share
+            columns[:, own] = unpack(by_shard[shard]["counts"])
+        overall = np.array(answers["overall"][0].as_py())
         return cls(columns[0], *np.split(columns[1:], 2), seating, *overall[:2], *np.split(overall[2:], 2))
 
     def word_probabilities(self, pairs: Pairs, parent: PitmanYor, sample: int) -> np.ndarray:
@@ -158,10 +162,11 @@ def _answer(reports: pa.Table, sampler: Sampler, turn: int) -> pa.Table:
         appeal = np.full(len(firsts), sampler.parent.draw_openness(parent_size, together) / (words + 1))
         seated[sample] = sampler.parent.draw_tables(of_words[1 + sample], appeal, alone)
 
-    share = np.concatenate([[np.count_nonzero(of_words[0])], of_words.sum(axis=1), seated.sum(axis=1)])
     for message, own in zip(messages, np.split(slots, edges), strict=True):
-        message["counts"] = pack(share, *totals[:, own], *seated[:, own])
-    return pa.Table.from_struct_array(pa.array(messages, MESSAGE))
+        message["counts"] = pack(*totals[:, own], *seated[:, own])
+    part = np.concatenate([[np.count_nonzero(of_words[0])], of_words.sum(axis=1), seated.sum(axis=1)])
+    overall = pa.array([part, *[None] * (len(messages) - 1)])
+    return pa.Table.from_struct_array(pa.array(messages, MESSAGE)).append_column("overall", overall)
 
 
 def _score(parcels: pa.Table, answers: pa.Table, routes: Routes, sampler: Sampler) -> pa.Table:
