@@ -11,25 +11,38 @@ from keelwatch.functions.status import is_action
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import look_up
 from keelwatch.sources.store import Store
-from keelwatch.workflow.identity import highest_id
+from keelwatch.workflow.identity import highest_id, with_new_ids
 from keelwatch.workflow.ledger import APPLIED_REQUESTS, WRITERS
+from keelwatch.workflow.rules import is_applied
 
 TARGETS = [writer.named_by for writer in WRITERS.values()]
+REFERENCES = {target: target.replace("_id", "_ref") for target in TARGETS}
+
+
+def remember_names(requests: DataFrame) -> DataFrame:
+    """Keep the ids and references as they came in `named`."""
+    return requests.withColumn("named", F.struct(*TARGETS, *REFERENCES.values()))
+
+
+def restore_names(judged: DataFrame) -> DataFrame:
+    """Let refused requests show what they named."""
+    names = [*TARGETS, *REFERENCES.values()]
+    return judged.withColumns({it: F.when(is_applied(), F.col(it)).otherwise(F.col("named")[it]) for it in names})
 
 
 def resolve(requests: DataFrame, store: Store, *, ids_name_created_rows: bool) -> DataFrame:
     """Let the `TARGETS` of each request hold the ids, real or stand-in, of the rows that it means.
 
     A reference overrides its id, and means no row unless it points to an earlier request for one of that kind.
-    `stand_in` is the id of the row that the request itself may create, and `named` keeps the targets as they came.
+    `stand_in` is the id of the row that the request itself may create.
     """
-    requests, measured = checkpoint_measuring(requests, first=F.min("request_id"))
-    first, highest = measured["first"] or 0, max(highest_id(store, table) for table in WRITERS)
+    first = requests.agg(F.min("request_id")).first()[0] or 0
+    highest = max(highest_id(store, table) for table in WRITERS)
     shift = F.lit(highest + 1 - first)
-    requests = requests.withColumns({"named": F.struct(*TARGETS), "stand_in": F.col("request_id") + shift})
+    requests = requests.withColumn("stand_in", F.col("request_id") + shift)
 
     for writer in WRITERS.values():
-        target, reference = writer.named_by, writer.named_by.replace("_id", "_ref")
+        target, reference = writer.named_by, REFERENCES[writer.named_by]
         by_id = F.when(F.col(target) <= highest, F.col(target))
         by_reference = F.when(F.col(reference) >= first, F.col(reference) + shift)
         if not store.is_blank(APPLIED_REQUESTS):
@@ -42,3 +55,26 @@ def resolve(requests: DataFrame, store: Store, *, ids_name_created_rows: bool) -
         meant = F.when(F.isnull(reference), by_id).when(F.col(reference) < F.col("request_id"), by_reference)
         requests = requests.withColumn(target, meant).drop("created_id", "creator")
     return checkpoint(requests)
+
+
+def follow_new_ids(requests: DataFrame, judged: DataFrame, store: Store, created: int) -> DataFrame | None:
+    """Give requests that name an id which an earlier one draws, as `judged`, a reference to that one.
+
+    Returns None if that changes no reference. No more than `created` ids are drawn.
+    """
+    revised = []
+    for table, writer in WRITERS.items():
+        target, reference, highest = writer.named_by, REFERENCES[writer.named_by], highest_id(store, table)
+        names_new_id = F.col("named")[reference].isNull() & (F.col(target) > highest)
+        if requests.where(names_new_id & ((F.col(target) <= highest + created) | F.isnotnull(reference))).isEmpty():
+            continue
+        creators = judged.where(is_applied() & is_action(writer.created_by)).selectExpr("request_id AS creator")
+        met = look_up(requests, with_new_ids(creators, store, table, ["creator"], target), target)
+        earlier = F.when(F.col("creator") < F.col("request_id"), F.col("creator"))
+        meant = F.when(names_new_id, earlier).otherwise(F.col(reference))
+        revised.append(f"revised_{reference}")
+        requests = met.withColumns({reference: meant, revised[-1]: ~meant.eqNullSafe(F.col(reference))}).drop("creator")
+    if not revised:
+        return None
+    requests, measured = checkpoint_measuring(requests, changes=F.count_if(F.expr(" OR ".join(revised))))
+    return requests.drop(*revised) if measured["changes"] else None

@@ -92,12 +92,22 @@ def replay_order_changes(store: Store, source: Source, queue: DataFrame) -> None
 def replay_queue(store: Store, source: Source, queue: DataFrame, *, ids_name_created_rows: bool = True) -> None:
     """Commit all of the queue's requests in order of submission.
 
-    A row that the same queue creates has no id yet, so it is named by a reference to the request that asks for it.
-    Unless `ids_name_created_rows`, that also holds for the rows that earlier queues created, and then it makes no
-    difference where one queue ends and the next begins.
+    A row that a request creates can be named by a reference to that request. If `ids_name_created_rows`, its id will
+    do as well, even within the queue: that is then judged again with the ids that it turned out to draw, until these
+    stay the same. Either way it makes no difference where one queue ends and the next begins.
     """
+    pending = checkpoint(references.remember_names(ledger.pending(store, queue)))
+    while pending is not None:
+        resolved = references.resolve(pending, store, ids_name_created_rows=ids_name_created_rows)
+        judged, measured = checkpoint_measuring(_judge(resolved, store, source), applied=F.count_if(is_applied()))
+        if not ids_name_created_rows:
+            break
+        pending = references.follow_new_ids(pending, judged, store, created=measured["applied"])
+    ledger.record(store, references.restore_names(judged), codes.ALL_ACTIONS)
+
+
+def _judge(pending: DataFrame, store: Store, source: Source) -> DataFrame:
     outcome, handles_padlock = verdict(codes.ALL_ACTIONS), is_action(*codes.LOCKOUT_ACTIONS)
-    pending = references.resolve(ledger.pending(store, queue), store, ids_name_created_rows=ids_name_created_rows)
     settled, contenders, count = _triage(with_facts(pending, codes.ALL_ACTIONS, store, source), outcome)
     padlocks, lockouts = _padlock_facts(contenders.where(handles_padlock), count)
     orders, permits = _order_facts(contenders, count), _permit_facts(contenders, count)
@@ -106,8 +116,7 @@ def replay_queue(store: Store, source: Source, queue: DataFrame, *, ids_name_cre
     marked = checkpoint(contenders.selectExpr("*", "order_status AS stored_status").join(applied, "request_id", "left"))
     met = lockouts.meet(padlocks.meet(marked.where(handles_padlock))).union(marked.where(~handles_padlock))
     judged = permits.meet(orders.meet(met)).withColumns(_cancelled_with_order()).withColumn("resultado", outcome)
-    shown = {it: F.when(is_applied(), F.col(it)).otherwise(F.col("named")[it]) for it in references.TARGETS}
-    ledger.record(store, union_all([settled, judged.select(*settled.columns)]).withColumns(shown), codes.ALL_ACTIONS)
+    return union_all([settled, judged.select(*settled.columns)])
 
 
 def _triage(requests: DataFrame, outcome: Column) -> tuple[DataFrame, DataFrame, int]:

@@ -155,11 +155,11 @@ class Sequential:
         return self.rows[table][id]
 
     def meant(self, table: Table, name: str) -> int | None:
-        """A sender cannot know the id of a row that the queue creates, and names it by the request for it."""
+        """A queue that has references names the rows that it creates by those alone."""
         reference, id = getattr(self.asked, f"{name}_ref", None), getattr(self.asked, f"{name}_id")
         if reference is not None:
             return self.created[table].get(reference)
-        return None if id in self.created[table].values() else id
+        return None if hasattr(self.asked, f"{name}_ref") and id in self.created[table].values() else id
 
     def mentions(self, table: Table) -> list[int]:
         referring = {WORK_ORDERS: ("OS", WORK_PERMITS, "ordem_id"), WORK_PERMITS: ("PT", LOCKOUTS, "permissao_id")}

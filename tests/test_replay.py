@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from keelwatch.functions.clock import HOUR, MINUTE
 from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
+from keelwatch.schemas import WORK_ORDERS
 from keelwatch.streaming.requests import stream_apply_requests
 from keelwatch.streaming.runner import Intake
 from keelwatch.workflow.replay import replay_all_requests, replay_order_requests
@@ -177,3 +178,21 @@ def test_an_order_is_created_and_concluded_within_the_queue(store, tmp_path, del
     assert refused == {5: "in_progress", 12: "locked"} | dict.fromkeys([1, 6, 10, 11], "not_found")
     assert outcomes[2] == ["applied", 2, "CONCLUIDA", 5, Decimal("2.5"), None]
     assert outcomes[8] == ["applied", 1, "ENCERRADA", 4, None, "Drain it"]
+
+
+def test_a_queue_can_name_the_rows_that_it_creates_by_the_ids_that_they_draw(store, tmp_path):
+    opening = {"equipamento_tag": "M", "tipo": "CORRETIVA", "prioridade": "P1", "titulo": "Leak"}
+    requests = [
+        request(1, "mudar_os", ordem_id=2, version=1, para_status="PLANEJADA"),
+        request(2, "criar_os", **opening),
+        request(3, "mudar_os", ordem_id=2, version=1, para_status="PLANEJADA"),
+        request(4, "criar_pt", ordem_id=2, tipo="GERAL"),
+        request(5, "criar_pt", ordem_id=1, tipo="GERAL"),
+        request(6, "aprovar", permissao_id=1, version=1, usuario_id=2),
+        request(7, "iniciar", permissao_id=1, version=2),
+        request(8, "encerrar", permissao_id=1, version=3),
+    ]
+    stored = {"people": CREW, "equipment": [machine()], "work_orders": [order(1, "PLANEJADA")]}
+    outcomes = assert_replays_sequentially(store, write_tables(tmp_path, app_requests=requests, **stored))
+    assert list(outcomes.values()) == ["not_found", *["applied"] * 7]
+    assert values(store.read(WORK_ORDERS), "id", "status") == [(1, "AGUARDANDO_PT"), (2, "CONCLUIDA")]
