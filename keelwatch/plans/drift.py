@@ -76,10 +76,15 @@ def edge_days() -> Column:
     return F.array(_last_baseline_day(), utc_date(shift("ultima_leitura", -RECENT_SPAN)), utc_date("ultima_leitura"))
 
 
+def is_whole_day() -> Column:
+    """Whether all of the day `data` lies in its machine's baseline."""
+    return F.col("data") < _last_baseline_day()
+
+
 def whole_days(totals: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
     """From `day_totals`, each machine's last reading and its sums and counts over the whole days of its baseline."""
     anchored = totals.withColumn("ultima_leitura", F.max("ultima_leitura").over(Window.partitionBy("tag")))
-    is_whole = F.col("data") < _last_baseline_day()
+    is_whole = is_whole_day()
     measures = (f"{measure}_{signal.column}" for signal in signals for measure in ("soma", "n"))
     sums = (F.zeroifnull(F.sum(F.when(is_whole, F.col(measure)))).alias(measure) for measure in measures)
     return anchored.groupBy("tag", "ultima_leitura").agg(*sums)

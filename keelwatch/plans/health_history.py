@@ -2,7 +2,8 @@
 
 As the cutoff advances, a reading is first unseen, then recent for at most two cutoffs, then neither, and at last
 part of the baseline for good. So it is entered only where it is recent and where it joins the baseline, and a
-running total carries the baseline on from there. The cost doesn't grow with the number of cutoffs.
+running total carries the baseline on from there. The cost doesn't grow with the number of cutoffs. Days that
+are in the baseline from the first cutoff on come from their totals, so their readings are never shuffled.
 """
 
 from datetime import datetime
@@ -10,12 +11,22 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, cutoffs_before, day_of, shift
+from keelwatch.functions.clock import DAY, DEFAULT_AS_OF, cutoffs_before, day_of, shift, utc_date, window_start
+from keelwatch.functions.conditions import fails
 from keelwatch.functions.status import ended_at, is_corrective
-from keelwatch.operators.skew import join_summary
-from keelwatch.plans.drift import BASELINE_AGE, RECENT_SPAN, baseline_of, recent_of, with_drifts
+from keelwatch.operators.scratch import checkpoint
+from keelwatch.operators.skew import join_summary, sift_by_day
+from keelwatch.plans.drift import (
+    BASELINE_AGE,
+    RECENT_SPAN,
+    baseline_of,
+    is_whole_day,
+    recent_of,
+    whole_days,
+    with_drifts,
+)
 from keelwatch.plans.health import with_score
-from keelwatch.plans.telemetry import usable_readings
+from keelwatch.plans.telemetry import COUNTS, SUMS, day_totals, usable_readings
 from keelwatch.schemas import EQUIPMENT, TELEMETRY, WORK_ORDERS
 from keelwatch.signals import SIGNAL_COLUMNS, SIGNALS
 from keelwatch.sources.tables import Source, read_tables
@@ -55,11 +66,13 @@ def drifts_at_cutoffs(readings: DataFrame, first: datetime, days: int) -> DataFr
         *(F.avg(F.when(is_recent, F.col(signal.column))).alias(recent_of(signal)) for signal in SIGNALS),
         *(F.sum(F.when(~is_recent, F.col(column))).alias(f"sum_{column}") for column in SIGNAL_COLUMNS),
         *(F.count(F.when(~is_recent, F.col(column))).alias(f"count_{column}") for column in SIGNAL_COLUMNS),
+        *(F.zeroifnull(F.first(name)).alias(name) for name in [*SUMS, *COUNTS]),
     )
     so_far = Window.partitionBy("tag").orderBy("cutoff")
 
     def baseline(column: str) -> Column:
-        return F.try_divide(F.sum(f"sum_{column}").over(so_far), F.sum(f"count_{column}").over(so_far))
+        total = F.col(f"soma_{column}") + F.zeroifnull(F.sum(f"sum_{column}").over(so_far))
+        return F.try_divide(total, F.col(f"n_{column}") + F.sum(f"count_{column}").over(so_far))
 
     means = totals.withColumns({baseline_of(signal): baseline(signal.column) for signal in SIGNALS}).where("reported")
     # Both windows hang from the last reading, so nothing moves while a machine is silent.
@@ -70,11 +83,28 @@ def drifts_at_cutoffs(readings: DataFrame, first: datetime, days: int) -> DataFr
 def _window_entries(readings: DataFrame, first: datetime, days: int) -> DataFrame:
     """Each reading at the `cutoff` where it joins the baseline, and at each where it `is_recent`.
 
-    Only cutoffs by which its machine has reported anew get recent entries.
+    Only cutoffs by which its machine has reported anew get recent entries. Every entry has its machine's totals
+    over the `whole_days` of the first baseline, whose readings have no entries.
     """
-    readings = readings.withColumn("seen_at", cutoffs_before("leitura_em", first, days))
-    reports = readings.groupBy("tag", "seen_at").agg(F.max("leitura_em").alias("last"))
-    machines = reports.groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("seen_at", "last"))).alias("last"))
+    places = {"seen_at": cutoffs_before("leitura_em", first, days), "data": utc_date("leitura_em")}
+    readings = readings.withColumns(places)
+    is_before_cutoff = F.col("seen_at") == cutoffs_before(window_start("leitura_em", DAY), first, days)
+    totals = checkpoint(day_totals(readings, F.max(F.when(is_before_cutoff, F.col("leitura_em"))).alias("early")))
+    reports = (
+        totals.select("tag", F.explode(F.array_compact(F.array("early", "ultima_leitura"))).alias("at"))
+        .groupBy("tag", cutoffs_before("at", first, days).alias("seen_at"))
+        .agg(F.max("at").alias("last"))
+    )
+    by_first = F.greatest(*(F.when(F.col(name) <= first, F.col(name)) for name in ("early", "ultima_leitura")))
+    machines = (
+        reports.groupBy("tag")
+        .agg(F.map_from_entries(F.collect_list(F.struct("seen_at", "last"))).alias("last"))
+        .join(whole_days(totals.withColumn("ultima_leitura", by_first)), "tag")
+    )
+    has_entries = fails(is_whole_day())
+
+    def of_later_days(facts: DataFrame, summary: DataFrame) -> DataFrame:
+        return sift_by_day(facts, totals.select("tag", "data").join(summary, "tag").where(has_entries), "tag", "data")
 
     def if_recent(cutoff: Column) -> Column:
         return F.when(F.try_element_at("last", cutoff) <= shift("leitura_em", RECENT_SPAN), cutoff)
@@ -83,9 +113,10 @@ def _window_entries(readings: DataFrame, first: datetime, days: int) -> DataFram
     joins_baseline = F.when(F.try_element_at("last", due_at) > comes_of_age, due_at).otherwise(due_at + 1)
     cutoffs = F.array(joins_baseline, if_recent(F.col("seen_at")), if_recent(F.col("seen_at") + 1))
     return (
-        join_summary(readings, machines, ["tag"])
+        join_summary(readings, machines, ["tag"], sift=of_later_days)
+        .where(has_entries)
         .withColumn("due_at", cutoffs_before(comes_of_age, first, days))
-        .select("tag", *SIGNAL_COLUMNS, F.posexplode(cutoffs).alias("entry", "cutoff"))
+        .select("tag", *SIGNAL_COLUMNS, *SUMS, *COUNTS, F.posexplode(cutoffs).alias("entry", "cutoff"))
         .where(F.col("cutoff") < days)
         .withColumn("is_recent", F.col("entry") > 0)
     )
