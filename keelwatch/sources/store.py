@@ -104,10 +104,13 @@ class Store:
         return self._manifest.marks.get(name)
 
     def peak(self, table: Table, name: str) -> int:
-        """The highest value that one of the table's `peaks` has ever had, or 0. Cloned files are scanned once."""
-        if self.mark(f"unsurveyed:{table.name}"):
+        """The highest value that one of the table's `peaks` has ever had, or 0.
+
+        Writes keep the peaks up to date. The table is scanned once, for the rows that came without a write.
+        """
+        if not self.is_blank(table) and not self.mark(f"surveyed:{table.name}"):
             found = self.read(table).agg(*_peak_measures(table)).first().asDict()
-            self._commit({}, self._raised(found) | {f"unsurveyed:{table.name}": 0})
+            self._commit({}, self._raised(found) | {f"surveyed:{table.name}": 1})
         return self.mark(f"peak:{table.name}:{name}") or 0
 
     def read(self, table: Table, *, days: Collection[date] | None = None, with_version: bool = False) -> DataFrame:
@@ -119,7 +122,7 @@ class Store:
         rows = self._scan(table, state.snapshot, days).drop(CHANGE_TYPE)
         if state.patches:
             rows = apply_changes(rows, self._net_patches(table, days), state.key)
-        if days is not None:
+        if days is not None and state.dated_by:
             is_date = rows.schema[state.dated_by].dataType == DATE
             rows = rows.where(is_in(state.dated_by, days) if is_date else falls_on(state.dated_by, days))
         return rows if with_version else rows.drop(COMMIT_VERSION)
@@ -256,7 +259,7 @@ class Transaction:
         """Start the table from existing Parquet files without copying them. They must stay as they are."""
         self._states[table.name] = self._state(table).replaced(Files(self.store.spark, path).qualified(path))
         if table.peaks:
-            self.marks[f"unsurveyed:{table.name}"] = 1
+            self.marks[f"surveyed:{table.name}"] = 0
 
     def add_column(self, table: Table, field: T.StructField, default: bool | int | float | str) -> None:
         """Add a column, unless it exists. Older files aren't rewritten: their rows read as `default`."""

@@ -42,7 +42,7 @@ def batch_stream_handover(
     if not lake.exists(UNIQUE_READINGS):
         with lake.transaction() as transaction:
             transaction.replace(LIVE_EQUIPMENT, equipment)
-            _take_in(transaction, telemetry.where(F.col("recebido_em") < backfill_until))
+            _take_in(transaction, telemetry.where(F.col("recebido_em") < backfill_until), afresh=True)
 
     def intake_of(table: Table) -> Intake:
         return replace(intake, landing=intake.landing and f"{intake.landing}/{table.name}")
@@ -59,11 +59,11 @@ def batch_stream_handover(
     return _served_machines(serving)
 
 
-def _take_in(transaction: Transaction, delivery: DataFrame) -> None:
+def _take_in(transaction: Transaction, delivery: DataFrame, afresh: bool = False) -> None:
     """Store a delivery's new readings and add them to their days in one commit, so that the two never disagree."""
     readings = checkpoint(new_readings(transaction.store, delivery))
     transaction.append(UNIQUE_READINGS, readings)
-    add_readings(transaction, readings, rewrite=any_difference)
+    add_readings(transaction, readings, afresh=afresh, rewrite=any_difference)
 
 
 def _served_machines(serving: Store) -> DataFrame:
