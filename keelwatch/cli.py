@@ -77,6 +77,10 @@ def period(text: str) -> tuple[datetime | None, datetime | None]:
     return start, end
 
 
+def yes_or_no(text: str) -> bool:
+    return bool(["no", "yes"].index(text))
+
+
 def database(path: str) -> Database:
     try:
         return Database.from_file(path)
@@ -125,4 +129,5 @@ def _parser(kind: type) -> Callable[[str], object]:
             return _parser(present)(text) if text else None
 
         return optional
-    return {datetime: instant, tuple: period, Database: database}.get(typing.get_origin(kind) or kind, kind)
+    parsers = {datetime: instant, tuple: period, Database: database, bool: yes_or_no}
+    return parsers.get(typing.get_origin(kind) or kind, kind)

@@ -16,6 +16,7 @@ def test_options_follow_the_parameters_of_the_query():
     instant = datetime(2025, 1, 2, 3, tzinfo=UTC)
     assert parse("refresh_gold --as-of 2025-01-02T03:00").as_of == instant
     assert datetime.now(UTC) - parse("refresh_gold --as-of now").as_of < MINUTE
+    assert [parse(f"refresh_gold --rebuild {answer}").rebuild for answer in ("yes", "no")] == [True, False]
     assert parse("order_list --status= --page 1").status is None
     assert parse("order_title_search --terms filtro eixo").terms == ["filtro", "eixo"]
     assert parse("telemetry_append_new --deliveries ..2025-01-02T03:00").deliveries == [(None, instant)]
