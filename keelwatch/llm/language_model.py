@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keelwatch.llm.corpus import one_row_per_id, whole_text
@@ -28,12 +28,15 @@ from keelwatch.llm.seating import PitmanYor
 from keelwatch.llm.word_pairs import Pairs, pair_loads, send_pairs
 
 # `seating` is a bucket's own state, which comes back to it untouched with the answer to its `counts`.
-MESSAGE = pa.struct({"bucket": pa.int64(), "shard": pa.int64(), "counts": pa.binary(), "seating": pa.binary()})
-MESSAGE_SCHEMA = "bucket long, shard long, counts binary, seating binary"
+MESSAGE = pa.struct({"bucket": pa.int32(), "shard": pa.int32(), "counts": pa.binary(), "seating": pa.binary()})
+MESSAGE_SCHEMA = "bucket int, shard int, counts binary, seating binary"
 # `overall` has the numbers of words and tokens, then of tables in all contexts and in the parent for each sample.
 ANSWER_SCHEMA = f"{MESSAGE_SCHEMA}, overall array<long>"
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
+# Partial scores travel as whole multiples of these, which are shorter than floats and add up alike in any order.
+BASE_UNIT, SCORE_UNIT = -(2.0**-34), -(2.0**-22)
+
 
 @dataclass(frozen=True)
 class Sampler:
@@ -62,17 +65,21 @@ def score_documents(
     marked = [F.col("doc_id").cast("long"), whole_text().alias("text"), is_training.eqNullSafe(True).alias("trains")]
     texts = one_row_per_id(docs.select(*marked))
     routes = Routes.survey(texts, pair_loads, bucket_tokens)
-    buckets = texts.mapInArrow(lambda batches: send_pairs(batches, routes), "home long, pairs binary").groupBy("home")
+
+    def dealt(messages: DataFrame, address: str) -> GroupedData:
+        return messages.repartitionById(routes.buckets, address).groupBy(address)
+
+    buckets = dealt(texts.mapInArrow(lambda batches: send_pairs(batches, routes), "home int, pairs binary"), "home")
 
     def seat_together(parcels: pa.Table) -> pa.Table:
         pairs = Pairs.of(parcels, routes)
         return _report(pairs, [np.minimum(pairs.customers, 1)], np.zeros(2, np.int64), routes)
 
     def answered(reports: DataFrame, turn: int):
-        answers = reports.groupBy("shard").applyInArrow(lambda got: _answer(got, sampler, turn), ANSWER_SCHEMA)
+        answers = dealt(reports, "shard").applyInArrow(lambda got: _answer(got, sampler, turn), ANSWER_SCHEMA)
         sums = answers.select(F.posexplode("overall")).groupBy("pos").agg(F.sum("col").alias("total"))
         overall = sums.agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]).scalar()
-        return buckets.cogroup(answers.withColumn("overall", overall).groupBy("bucket"))
+        return buckets.cogroup(dealt(answers.withColumn("overall", overall), "bucket"))
 
     def swept(turn: int):
         return lambda parcels, answers: _sweep(Pairs.of(parcels, routes), answers, routes, sampler, turn)
@@ -80,10 +87,8 @@ def score_documents(
     informed = answered(buckets.applyInArrow(seat_together, MESSAGE_SCHEMA), 0)
     for turn in range(1, sampler.rounds + 1):
         informed = answered(informed.applyInArrow(swept(turn), MESSAGE_SCHEMA), turn)
-    shares = informed.applyInArrow(lambda parcels, answers: _score(parcels, answers, routes, sampler), SCORE_SCHEMA)
-
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
-    scores = shares.groupBy("doc_id").agg(*sums[:2], F.max("train_tokens").alias("train_tokens"), *sums[2:])
+    shares = informed.applyInArrow(lambda parcels, answers: _score(parcels, answers, routes, sampler), MESSAGE_SCHEMA)
+    scores = dealt(shares, "shard").applyInArrow(_add_shares, SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -145,7 +150,10 @@ def _report(pairs: Pairs, samples: list[np.ndarray], parent_size: np.ndarray, ro
 
 
 def _answer(reports: pa.Table, sampler: Sampler, turn: int) -> pa.Table:
-    """Add up one shard's keys, reseat its words in the parent, and tell each bucket about the keys that it sent."""
+    """Add up one shard's keys, reseat its words in the parent, and tell each bucket about the keys that it sent.
+
+    One of the answers carries the shard's part of the `overall` numbers.
+    """
     messages = reports.to_pylist()
     sizes, *columns = zip(*(unpack(message["counts"]) for message in messages), strict=True)
     edges = np.cumsum([len(keys) for keys in columns[0]])[:-1]
@@ -170,20 +178,32 @@ def _answer(reports: pa.Table, sampler: Sampler, turn: int) -> pa.Table:
 
 
 def _score(parcels: pa.Table, answers: pa.Table, routes: Routes, sampler: Sampler) -> pa.Table:
-    """What the tokens of one bucket add to the sums of their documents."""
+    """Send what the tokens of one bucket add to the sums of their documents to the shards of those."""
     pairs = Pairs.of(parcels, routes)
     totals = Totals.of(pairs, answers, routes)
     score = np.log10(sum(_predictions(pairs, totals, sampler)) / len(totals.seating))
     counts = totals.counts[pairs.word]
     base = np.log10((counts + 1) / (totals.tokens + totals.words + 1))
-    docs, (n_tokens, n_known, base, score) = pairs.by_document(parcels, counts >= 0, counts > 0, base, score)
+    docs, sums = pairs.by_document(parcels, counts >= 0, counts == 0, base / BASE_UNIT, score / SCORE_UNIT)
+    order, messages = np.argsort(docs), []
+    docs, sums = docs[order], np.rint(sums[:, order]).astype(np.int64)
+    for shard, own in by_destination(routes.bucket_of(docs)):
+        parcel = pack(np.array([totals.tokens]), np.diff(docs[own], prepend=0), *sums[:, own])
+        messages.append((pairs.bucket, shard, parcel, None))
+    return pa.Table.from_struct_array(pa.array(messages, MESSAGE))
+
+
+def _add_shares(shares: pa.Table) -> pa.Table:
+    tokens, steps, *columns = zip(*map(unpack, shares["counts"].to_pylist()), strict=True)
+    docs, rows = np.unique(np.concatenate([np.cumsum(own) for own in steps]), return_inverse=True)
+    n_tokens, n_unknown, base, score = (np.bincount(rows, np.concatenate(column)) for column in columns)
     return pa.table({
         "doc_id": docs,
         "n_tokens": n_tokens.astype(np.int64),
-        "n_known": n_known.astype(np.int64),
-        "train_tokens": np.full(len(docs), totals.tokens),
-        "base_score": base,
-        "score": score,
+        "n_known": (n_tokens - n_unknown).astype(np.int64),
+        "train_tokens": np.repeat(tokens[0], len(docs)),
+        "base_score": base * BASE_UNIT,
+        "score": score * SCORE_UNIT,
     })
 
 

@@ -27,7 +27,7 @@ def send_pairs(batches: Iterator[pa.RecordBatch], routes: Routes) -> Iterator[pa
     """Turn rows of `doc_id`, `text` and `trains` into a parcel per block and bucket."""
     for block in blocks(batches, BLOCK_BYTES):
         homes, parcels = zip(*_parcels(block, routes), strict=True)
-        yield pa.record_batch({"home": homes, "pairs": parcels})
+        yield pa.record_batch({"home": pa.array(homes, pa.int32()), "pairs": parcels})
 
 
 @dataclass(frozen=True)
