@@ -5,7 +5,7 @@ A full suffix array orders suffixes to their ends, but finding repeats of `windo
 that are left are exactly the repeated windows.
 
 Equal windows have to meet in one task first. Each goes to the bucket of its minimizer, the smallest hash of any
-sixteen bytes in it. Neighbouring windows mostly share theirs and travel as one segment, which makes the shuffle
+twelve bytes in it. Neighbouring windows mostly share theirs and travel as one segment, which makes the shuffle
 under four times the text before compression, not fifty times. Hashes only route; bytes decide what is equal.
 """
 
@@ -22,7 +22,7 @@ from keelwatch.llm.corpus import texts_by_id
 from keelwatch.llm.parcels import by_destination, pack, pack_bytes, unpack, unpack_bytes
 from keelwatch.llm.routes import Routes
 
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 12
 WINDOWS_AT_ONCE = 1 << 17
 SUFFIXES_AT_ONCE = 1 << 17
 # Segments are gathered up to this size before their copies are settled and the rest is passed on.
@@ -126,11 +126,11 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-        for spans in _bucket_spans(parcels, window, 2 * bucket_bytes):
-            yield pa.record_batch(list(spans), ["doc_id", "start", "end"])
+        for docs, starts, ends in _bucket_spans(parcels, window, 2 * bucket_bytes):
+            yield pa.record_batch({"doc_id": docs, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
-    sent = texts.mapInArrow(send, "bucket long, places binary, texts binary")
-    return sent.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start long, end long")
+    sent = texts.mapInArrow(send, "bucket int, places binary, texts binary").repartitionById(routes.buckets, "bucket")
+    return sent.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start int, end int")
 
 
 def _segments(docs: np.ndarray, texts: pa.Array, window: int) -> Iterator[tuple[Segments, np.ndarray]]:
@@ -180,7 +180,7 @@ def _parcels(segments: Segments, keys: np.ndarray, routes: Routes, window: int)
         return [(to, places(it.docs, it.starts, it.sizes), pack_bytes(bytes_of(it.texts)[0])) for to, it in parts]
 
     def batch(parcels: list[tuple]) -> pa.RecordBatch:
-        fields = pa.struct({"bucket": pa.int64(), "places": pa.binary(), "texts": pa.binary()})
+        fields = pa.struct({"bucket": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
         return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
 
     is_copy, is_hot = segments.copies(), routes.is_hot(keys)
