@@ -78,10 +78,14 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binaries(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
+    """The reverse of `bytes_of`."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Ranges of bytes as a binary column."""
-    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(data[ranges(starts, ends - starts)])]
-    return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return binaries(data[ranges(starts, ends - starts)], bounds_of(ends - starts))
 
 
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -17,7 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.arrays import GOLDEN, LOW_BYTES, bounds_of, bytes_of, cut_out, octets, portions, ranges, runs
+from keelwatch.llm.arrays import (
+    GOLDEN,
+    LOW_BYTES,
+    binaries,
+    bounds_of,
+    bytes_of,
+    cut_out,
+    lists,
+    octets,
+    portions,
+    ranges,
+    runs,
+)
 from keelwatch.llm.corpus import texts_by_id
 from keelwatch.llm.parcels import by_destination, pack, pack_bytes, unpack, unpack_bytes
 from keelwatch.llm.routes import Routes
@@ -46,7 +58,9 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, bucket_bytes: int = 32
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
 
 
-def later_suffixes(digits: np.ndarray, suffixes: np.ndarray, docs: np.ndarray, groups: np.ndarray, depth: int):
+def later_suffixes(
+    digits: np.ndarray, suffixes: np.ndarray, docs: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """The suffixes that agree for `depth` bytes with one of a smaller document in their group.
 
     `digits` are the `octets` of the text, and `groups` is ascending. Each pass sorts by the group and the next
@@ -94,9 +108,6 @@ class Segments:
         np.minimum.at(earliest, codes, self.docs)
         return self.docs > earliest[codes]
 
-    def spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _merged(self.docs, self.starts, self.starts + self.sizes)
-
     def single_windows(self, window: int) -> "Segments":
         data, bounds = bytes_of(self.texts)
         counts = self.sizes - window + 1
@@ -166,55 +177,55 @@ def _minimizers(data: np.ndarray, window: int) -> np.ndarray:
 
 
 def _parcels(segments: Segments, keys: np.ndarray, routes: Routes, window: int) -> Iterator[pa.RecordBatch]:
-    """Address segments to their buckets. Copies go without their text, as spans that are already decided.
+    """Address segments to the buckets of their minimizers.
 
     A minimizer at the edge of a common passage is hot even without copies, as each document continues in its own
     way. Its windows go out singly, by a hash of all their bytes.
     """
-
-    def places(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
-        return pack(docs[:1], np.diff(docs), starts, sizes)
-
-    def addressed(sent: Segments, rows: np.ndarray, buckets: np.ndarray) -> list[tuple]:
-        parts = ((bucket, sent.take(rows[own])) for bucket, own in by_destination(buckets))
-        return [(to, places(it.docs, it.starts, it.sizes), pack_bytes(bytes_of(it.texts)[0])) for to, it in parts]
-
-    def batch(parcels: list[tuple]) -> pa.RecordBatch:
-        fields = pa.struct({"bucket": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
-        return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
-
-    is_copy, is_hot = segments.copies(), routes.is_hot(keys)
-    docs, starts, ends = segments.take(np.flatnonzero(is_copy)).spans()
-    yield batch([(to, places(docs, starts, ends - starts), None) for to in routes.bucket_of(docs[:1])])
-    plain, hot = np.flatnonzero(~is_copy & ~is_hot), np.flatnonzero(~is_copy & is_hot)
-    yield batch(addressed(segments, plain, routes.bucket_of(keys[plain])))
-    for portion in portions(segments.sizes[hot], GATHERED_BYTES // window):
+    is_hot = routes.is_hot(keys)
+    plain, hot = np.flatnonzero(~is_hot), np.flatnonzero(is_hot)
+    yield _addressed(segments, plain, routes.bucket_of(keys[plain]))
+    for portion in portions(segments.sizes[hot], GATHERED_BYTES // window // 8 + 1):
         singles = segments.take(hot[portion]).single_windows(window)
         digits, whole = octets(bytes_of(singles.texts)[0]), np.zeros(len(singles.docs), np.uint64)
         for at in range(0, window, 8):
             whole = whole * GOLDEN + (digits[at::window] & LOW_BYTES[min(window - at, 8)])
-        yield batch(addressed(singles, np.arange(len(whole)), routes.bucket_of(whole)))
+        yield _addressed(singles, np.arange(len(whole)), routes.bucket_of(whole))
+
+
+def _addressed(segments: Segments, rows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """A parcel per bucket. Copies go without their text, but to the same bucket as if they had it.
+
+    What counts as a copy depends on which rows were gathered, so a task that is run again may choose others. This
+    way each bucket comes to the same spans, whichever attempt it hears from.
+    """
+    is_copy, sizes, parcels = segments.copies(), segments.sizes, []
+    for bucket, own in by_destination(buckets):
+        own = rows[own]
+        docs, texts = segments.docs[own], segments.texts.take(own[~is_copy[own]])
+        places = pack(docs[:1], np.diff(docs), segments.starts[own], sizes[own], is_copy[own])
+        parcels.append((bucket, places, pack_bytes(bytes_of(texts)[0])))
+    fields = pa.struct({"bucket": pa.int32(), "places": pa.binary(), "texts": pa.binary()})
+    return pa.RecordBatch.from_struct_array(pa.array(parcels, fields))
 
 
 def _bucket_spans(parcels: Iterable[dict], window: int, limit: int) -> Iterator[tuple]:
-    """The removed spans of one bucket. Whenever it outgrows `limit`, the copies that it has received are settled."""
+    """The removed spans of one bucket. Whenever it grows by `limit`, the copies that it has received are settled."""
     parts, size = [], 0
     for parcel in parcels:
-        first, steps, starts, sizes = unpack(parcel["places"])
-        docs = np.cumsum(np.concatenate([first, steps]))
-        if parcel["texts"] is None:
-            yield docs, starts, starts + sizes
-            continue
-        buffers = [None, pa.py_buffer(bounds_of(sizes)), pa.py_buffer(unpack_bytes(parcel["texts"]))]
-        parts.append(Segments(docs, starts, pa.Array.from_buffers(pa.large_binary(), len(docs), buffers)))
+        first, steps, starts, sizes, copied = unpack(parcel["places"])
+        docs, is_copy = np.cumsum(np.concatenate([first, steps])), copied > 0
+        if is_copy.any():
+            yield docs[is_copy], starts[is_copy], (starts + sizes)[is_copy]
+        docs, starts, sizes = docs[~is_copy], starts[~is_copy], sizes[~is_copy]
+        parts.append(Segments(docs, starts, binaries(unpack_bytes(parcel["texts"]), bounds_of(sizes))))
         size += sizes.sum()
         if size > limit:
             segments = _drained(parts)
             is_copy = segments.copies()
-            yield segments.take(np.flatnonzero(is_copy)).spans()
+            yield segments.docs[is_copy], segments.starts[is_copy], (segments.starts + segments.sizes)[is_copy]
             parts, size = [segments.take(np.flatnonzero(~is_copy))], 0
-    if parts:
-        yield from _sorted_spans(_drained(parts), window)
+    yield from _sorted_spans(_drained(parts), window)
 
 
 def _sorted_spans(segments: Segments, window: int) -> Iterator[tuple]:
@@ -271,11 +282,9 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.stack([bounds[rows] + starts, bounds[rows] + ends], axis=1).ravel()
         is_kept = np.repeat(np.arange(len(cuts) + 1) % 2 == 0, np.diff(cuts, prepend=0, append=len(data)))
         edges = bounds_of(np.bincount(rows, minlength=len(batch)))
-        buffers = [None, pa.py_buffer(bounds - bounds_of(ends - starts)[edges]), pa.py_buffer(data[is_kept])]
-        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch({
             "doc_id": batch["doc_id"],
             "n_bytes": np.diff(bounds),
-            "spans": pa.ListArray.from_arrays(edges, spans),
-            "kept": pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast(pa.binary()),
+            "spans": lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), edges),
+            "kept": binaries(data[is_kept], bounds - bounds_of(ends - starts)[edges]).cast(pa.binary()),
         })
