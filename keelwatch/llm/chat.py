@@ -4,7 +4,8 @@ Quoted lines, at any depth of `>` marks, are cut into passages that are normalis
 messages that wrote them, they say what each message answers. The quotes can then go, because each answer is put
 right under the message that it answers.
 
-A conversation may be of any length: no step holds one in a single task or row.
+A conversation may be of any length: no step holds one in a single task or row. Linking and ordering work on
+keys and hashes, and the texts join them at the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from keelwatch.llm.columns import let
 from keelwatch.llm.corpus import whole_text
 from keelwatch.operators.ordering import OrderedGroups
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
-from keelwatch.operators.skew import look_up
+from keelwatch.operators.skew import join_summary, look_up
 
 # A fenced block of code counts as one line, so that prompts such as `>>>` in it aren't taken for quotes.
 LINE = r"(?dms)^```.*?^```[^\n]*+|^[^\n]*+"
@@ -32,27 +33,32 @@ def link_replies(messages: DataFrame) -> DataFrame:
     such a quote it answers the one before it. The result has `conv_id`, `position` (from 1, depth first, with the
     answers to one message in turn order), `turn`, `role`, `reply_to` (a turn), `is_linked` (by a quote) and `content`.
 
-    Equal rows count once. Null turns come last, and tied turns go by role and text. A null text is empty, a null
+    Equal rows count once. Null turns come last, and tied turns go by role and a hash. A null text is empty, a null
     role is `unknown`, and messages without a `conv_id` form one conversation. Other columns are ignored.
     """
-    distinct = messages.select(
-        # Inside a struct, a null id joins like any other.
+    texts = messages.select(
+        # Inside a struct, a null joins like any other value.
         F.struct("conv_id").alias("thread"),
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
+        F.struct(
+            F.isnull("turn").alias("comes_last"),
+            "turn",
+            F.coalesce("role", F.lit("unknown")).alias("role"),
+            F.xxhash64(whole_text()).alias("digest"),
+        ).alias("key"),
         whole_text().alias("text"),
     )
-    in_turn = OrderedGroups.of(distinct, ["thread"], [F.asc_nulls_last("turn"), "role", "text"])
-    numbered = checkpoint(in_turn.scan(distinct.distinct(), running={"number": F.lit(1)}))
+    keys = texts.groupBy("thread", "key").agg(F.bool_or(F.col("text").rlike(r"(?dm)^[ \t]*+>")).alias("quotes"))
+    numbered = checkpoint(OrderedGroups.of(texts, ["thread"], ["key"]).scan(keys, running={"number": F.lit(1)}))
 
     parent = F.coalesce("quoted", F.col("number") - 1)
-    links = numbered.select(*MESSAGE, "turn").join(_quoted_messages(numbered), MESSAGE, "left")
-    tree = checkpoint(links.select(*MESSAGE, "turn", parent.alias("parent"), F.isnotnull("quoted").alias("is_linked")))
-    parents = tree.select("thread", F.col("number").alias("parent"), F.col("turn").alias("reply_to"))
-    placed = tree.drop("turn").join(parents, ["thread", "parent"], "left").join(_depth_first(tree), MESSAGE, "left")
+    links = numbered.join(_quoted_messages(texts, numbered), MESSAGE, "left")
+    tree = checkpoint(links.select(*MESSAGE, "key", parent.alias("parent"), F.isnotnull("quoted").alias("is_linked")))
+    parents = tree.select("thread", F.col("number").alias("parent"), F.col("key.turn").alias("reply_to"))
+    placed = tree.join(parents, ["thread", "parent"], "left").join(_depth_first(tree), MESSAGE, "left")
+    contents = texts.select("thread", "key", _own_words(F.col("text")).alias("content"))
     position = F.coalesce("position", "number").alias("position")
-    return numbered.join(placed, MESSAGE).select(
-        "thread.conv_id", position, "turn", "role", "reply_to", "is_linked", _own_words(F.col("text")).alias("content")
+    return contents.dropDuplicates(["thread", "key"]).join(placed, ["thread", "key"]).select(
+        "thread.conv_id", position, "key.turn", "key.role", "reply_to", "is_linked", "content"
     )
 
 
@@ -121,14 +127,14 @@ def _passages(lines: Column) -> Column:
     return F.flatten(F.transform(F.array_distinct(lines["depth"]), of_depth))
 
 
-def _quoted_messages(numbered: DataFrame) -> DataFrame:
+def _quoted_messages(texts: DataFrame, numbered: DataFrame) -> DataFrame:
     """The number of the message that each one `quoted`.
 
     Quotes meet originals in an as-of join, which gives each only the latest earlier writer of its passage, so a
     phrase that everybody writes and quotes yields no more rows than it came with.
     """
-    quoting = numbered.where(F.col("text").rlike(r"(?dm)^[ \t]*+>")).select("thread").distinct()
-    candidates = look_up(numbered, quoting, "thread", "left_semi")
+    quoting = join_summary(texts, numbered.where("quotes").select("thread").distinct(), ["thread"], "left_semi")
+    candidates = quoting.dropDuplicates(["thread", "key"]).join(numbered, ["thread", "key"])
     passages = checkpoint(candidates.select(*MESSAGE, F.inline(let(_lines(F.col("text")), _passages))))
     by_passage = OrderedGroups.of(passages, ["thread", "passage"], ["number", F.desc("depth")])
     return (
