@@ -18,8 +18,8 @@ Loads = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.nda
 MIN_BUCKETS = 8
 # A text of this many bytes is surveyed for certain, and a shorter one in proportion.
 SURVEY_BYTES = 1 << 20
-# A key is hot beyond this share of a bucket, so there are fewer hot keys than sixteen per bucket.
-HOT_SHARE = 1 / 16
+# A key is hot beyond this share of a bucket and a millionth of the whole, so the hot keys never exceed 8 MB.
+HOT_SHARE, MAX_HOT_KEYS = 1 / 16, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,16 +40,16 @@ class Routes:
 
         chance = F.least((F.octet_length("text") + 1) / SURVEY_BYTES, F.lit(1.0))
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-        totals = (
+        by_key = (
             texts.withColumn("chance", chance)
             .where(draw < F.col("chance"))
             .mapInArrow(weigh, "key long, load double")
             .groupBy("key")
             .agg(F.sum("load").alias("load"))
-            .groupBy(F.when(F.col("load") > HOT_SHARE * bucket_load, F.col("key")).alias("hot_key"))
-            .agg(F.sum("load").alias("load"))
-            .toArrow()
         )
+        limit = F.greatest(by_key.agg(F.sum("load")).scalar() / MAX_HOT_KEYS, F.lit(HOT_SHARE * bucket_load))
+        hot_key = F.when(F.col("load") > limit, F.col("key"))
+        totals = by_key.withColumn("hot_key", hot_key).groupBy("hot_key").agg(F.sum("load").alias("load")).toArrow()
         buckets = max(MIN_BUCKETS, math.ceil(totals["load"].to_numpy().sum() / bucket_load))
         hot_keys = np.sort(totals["hot_key"].drop_null().to_numpy())
         return cls(buckets, texts.sparkSession.sparkContext.broadcast(hot_keys))
