@@ -74,7 +74,7 @@ def assess_quality(docs: DataFrame, *, rules: LineRules = LINE_RULES, max_loss:
 
     Of the cleaning: `clean_text` lacks the lines that fail a rule, `removed_lines` counts them by the first rule
     that they fail, and `lost_share` is their share of the characters in lines with a word. Blank lines stay.
-    `kept` says that the base didn't fail, that no more than `max_loss` was lost and that ten words remain.
+    `kept` says that the base didn't fail and that no more than `max_loss` was lost.
 
     A null text counts as empty, and so fails. Rows are judged one by one and never shuffled: repeated rows stay
     repeated, and other columns may hold anything.
@@ -95,12 +95,11 @@ def _assessment(text: Column, rules: LineRules, max_loss: float) -> Column:
         lost_share = total(failed["chars"]) / F.greatest(total(lines["chars"]), F.lit(1))
         is_repetitive = 100 * base["n_repeat_words"] > MAX_REPEAT_PERCENT * base["n_words"]
         base_failed = (base["n_words"] < MIN_WORDS) | is_repetitive
-        words_left = total(F.transform(passed["words"], lambda words: F.size(words)))
         names = F.lit(list(rules)).cast("array<string>")
         removed = F.transform(names, lambda name: F.size(F.filter(lines, lambda line: line["failed"] == name)))
         return (
             base.withField("base_failed", base_failed)
-            .withField("kept", ~base_failed & (lost_share <= max_loss) & (words_left >= MIN_WORDS))
+            .withField("kept", ~base_failed & (lost_share <= max_loss))
             .withField("lost_share", lost_share)
             .withField("removed_lines", F.map_from_arrays(names, removed))
             .withField("clean_text", F.array_join(passed["text"], "\n"))
