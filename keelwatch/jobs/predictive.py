@@ -14,24 +14,15 @@ from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.functions.conditions import lookup
 from keelwatch.functions.status import is_open
 from keelwatch.jobs.gold import latest_arrival, refresh_gold
-from keelwatch.operators.ordering import Order, first_per_group, number_rows
+from keelwatch.operators.ordering import first_per_group, number_rows
 from keelwatch.operators.skew import look_up
 from keelwatch.plans.health import health_records
 from keelwatch.plans.panel import latest_kpis
 from keelwatch.plans.people import active_in_role
-from keelwatch.schemas import (
-    ADDITIONS,
-    EQUIPMENT,
-    EQUIPMENT_HEALTH,
-    PEOPLE,
-    STATUS_HISTORY,
-    UNIT_KPIS,
-    WORK_ORDERS,
-    Table,
-)
+from keelwatch.schemas import ADDITIONS, EQUIPMENT, EQUIPMENT_HEALTH, PEOPLE, STATUS_HISTORY, UNIT_KPIS, WORK_ORDERS
 from keelwatch.sources.store import Store
 from keelwatch.sources.tables import Source, read_table, read_tables, with_store
-from keelwatch.workflow.identity import number_for, with_new_ids
+from keelwatch.workflow.identity import highest_id, number_for, with_new_ids
 
 # Rows added beside a table that the application still writes get ids above this, which its sequences never reach.
 ADDED_IDS_FLOOR = 10**15
@@ -107,8 +98,10 @@ def predictive_orders(
         "version": F.lit(1),
         "atualizado_em": now,
     }
-    orders = _with_ids(drafts, store, source, WORK_ORDERS, ["prioridade", "equipamento_tag"]).withColumns(bookkeeping)
-    openings = orders.select(
+    first_id = _highest_order_id(store, source) + 1
+    orders = number_rows(drafts, ["prioridade", "equipamento_tag"], "id", start=first_id).withColumns(bookkeeping)
+    events = orders.select(
+        (F.col("id") + ADDED_IDS_FLOOR).alias("id"),
         F.lit(ORDER_ENTITY).alias("entidade"),
         F.col("id").alias("entidade_id"),
         F.col("status").alias("para_status"),
@@ -116,7 +109,8 @@ def predictive_orders(
         F.lit(AUDIT_COMMENT).alias("comentario"),
         now.alias("criado_em"),
     )
-    events = _with_ids(openings, store, source, STATUS_HISTORY, ["entidade_id"])
+    if store.exists(STATUS_HISTORY):
+        events = with_new_ids(events, store, STATUS_HISTORY, ["entidade_id"])
     with store.transaction() as transaction:
         for table, rows in {WORK_ORDERS: orders, STATUS_HISTORY: events}.items():
             transaction.append(ADDITIONS[table.name], rows)
@@ -156,10 +150,9 @@ def daily_maintenance_loop(
     return described.select("tag", "unidade", *health.columns[1:], *kpis.columns[1:], *orders.columns[1:])
 
 
-def _with_ids(rows: DataFrame, store: Store, source: Source, table: Table, order: Order) -> DataFrame:
-    """Number new rows by the store's sequence if it has taken the table over, and else out of the source's way."""
-    if store.exists(table):
-        return with_new_ids(rows, store, table, order)
-    beyond = read_table(store.spark, source, table).where(F.col("id") > ADDED_IDS_FLOOR).agg(F.max("id")).first()[0]
-    highest = max(beyond or ADDED_IDS_FLOOR, store.peak(ADDITIONS[table.name], table.name))
-    return number_rows(rows, order, "id", start=highest + 1)
+def _highest_order_id(store: Store, source: Source) -> int:
+    """Count on by the store's sequence if it has taken the orders over, and else out of the application's way."""
+    if store.exists(WORK_ORDERS):
+        return highest_id(store, WORK_ORDERS)
+    beyond = read_table(store.spark, source, WORK_ORDERS).where(F.col("id") > ADDED_IDS_FLOOR).agg(F.max("id"))
+    return max(beyond.first()[0] or ADDED_IDS_FLOOR, store.peak(ADDITIONS[WORK_ORDERS.name], WORK_ORDERS.name))
