@@ -140,8 +140,10 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
         for docs, starts, ends in _bucket_spans(parcels, window, 2 * bucket_bytes):
             yield pa.record_batch({"doc_id": docs, "start": starts.astype(np.int32), "end": ends.astype(np.int32)})
 
-    sent = texts.mapInArrow(send, "bucket int, places binary, texts binary").repartitionById(routes.buckets, "bucket")
-    return sent.groupBy("bucket").applyInArrow(sort_bucket, "doc_id long, start int, end int")
+    # Which segments count as copies depends on which are gathered together, so a retry must see the same order.
+    sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, "bucket int, places binary, texts binary")
+    buckets = sent.repartitionById(routes.buckets, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(sort_bucket, "doc_id long, start int, end int")
 
 
 def _segments(docs: np.ndarray, texts: pa.Array, window: int) -> Iterator[tuple[Segments, np.ndarray]]:
@@ -182,24 +184,24 @@ def _parcels(segments: Segments, keys: np.ndarray, routes: Routes, window: int)
     A minimizer at the edge of a common passage is hot even without copies, as each document continues in its own
     way. Its windows go out singly, by a hash of all their bytes.
     """
-    is_hot = routes.is_hot(keys)
-    plain, hot = np.flatnonzero(~is_hot), np.flatnonzero(is_hot)
-    yield _addressed(segments, plain, routes.bucket_of(keys[plain]))
+    is_copy = segments.copies()
+    is_hot = routes.is_hot(keys) & ~is_copy
+    yield _addressed(segments, np.flatnonzero(~is_hot), keys, is_copy, routes)
+    hot = np.flatnonzero(is_hot)
     for portion in portions(segments.sizes[hot], GATHERED_BYTES // window // 8 + 1):
         singles = segments.take(hot[portion]).single_windows(window)
         digits, whole = octets(bytes_of(singles.texts)[0]), np.zeros(len(singles.docs), np.uint64)
         for at in range(0, window, 8):
             whole = whole * GOLDEN + (digits[at::window] & LOW_BYTES[min(window - at, 8)])
-        yield _addressed(singles, np.arange(len(whole)), routes.bucket_of(whole))
+        yield _addressed(singles, np.arange(len(whole)), whole, singles.copies(), routes)
 
 
-def _addressed(segments: Segments, rows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """A parcel per bucket. Copies go without their text, but to the same bucket as if they had it.
-
-    What counts as a copy depends on which rows were gathered, so a task that is run again may choose others. This
-    way each bucket comes to the same spans, whichever attempt it hears from.
-    """
-    is_copy, sizes, parcels = segments.copies(), segments.sizes, []
+def _addressed(
+    segments: Segments, rows: np.ndarray, keys: np.ndarray, is_copy: np.ndarray, routes: Routes
+) -> pa.RecordBatch:
+    """A parcel per bucket for some rows. Copies are decided already, so they go without their text, by document."""
+    buckets = routes.bucket_of(np.where(is_copy, segments.docs.view(np.uint64), keys)[rows])
+    sizes, parcels = segments.sizes, []
     for bucket, own in by_destination(buckets):
         own = rows[own]
         docs, texts = segments.docs[own], segments.texts.take(own[~is_copy[own]])
