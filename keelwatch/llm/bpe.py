@@ -98,7 +98,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace `token_ids`, the encoding of each row's `text`. There are no special tokens.
 
     A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay and other columns may hold
-    anything. What counts as a letter follows the Unicode version of the installed `regex` package.
+    anything. What counts as a letter follows the Unicode version of the installed `regex` package. Texts and words
+    of any length are encoded whole, and no rows give no rows.
     """
 
     @F.arrow_udf("array<int>")

@@ -34,7 +34,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     answers to one message in turn order), `turn`, `role`, `reply_to` (a turn), `is_linked` (by a quote) and `content`.
 
     Equal rows count once. Null turns come last, and tied turns go by role and a hash. A null text is empty, a null
-    role is `unknown`, and messages without a `conv_id` form one conversation. Other columns are ignored.
+    role is `unknown`, and messages without a `conv_id` form one conversation. Other columns are ignored. Texts of
+    any length stay whole, and no rows give no rows.
     """
     texts = messages.select(
         # Inside a struct, a null joins like any other value.

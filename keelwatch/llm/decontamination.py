@@ -39,8 +39,9 @@ def find_contamination(
     `hits` (the occurrences, as word ranges), `item_ids` (sorted) and `contaminated` (at least `min_share` of the
     words, and at least one, are hit).
 
-    Null and empty texts have no words, so they neither hit nor are hit. An item without an id hits but isn't
-    listed, and a repeated item counts once. Documents follow `one_row_per_id`. Other columns are ignored.
+    Null and empty texts have no words, so they neither hit nor are hit. An item without an id hits but isn't listed,
+    and a repeated item counts once. Documents follow `one_row_per_id`. Other columns are ignored. Texts of any
+    length are searched whole. No documents give no rows, and without items nothing is hit.
     """
     texts = texts_by_id(docs)
     windows, seen = checkpoint_measuring(_windows(benchmark, window_words), widths=F.collect_set("width"))

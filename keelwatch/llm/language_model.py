@@ -61,6 +61,7 @@ def score_documents(
 
     A null or empty text is its end alone, and a null condition is false. Without any training rows every token is
     the unknown word and both scores are 0. Documents follow `one_row_per_id`. The same rows give the same scores.
+    Texts of any length are scored whole, other columns are ignored, and no rows give no rows.
     """
     marked = [F.col("doc_id").cast("long"), whole_text().alias("text"), is_training.eqNullSafe(True).alias("trains")]
     texts = one_row_per_id(docs.select(*marked))

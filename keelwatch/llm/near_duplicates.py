@@ -41,8 +41,9 @@ def near_duplicate_classes(
     multisets of shingles is at least `threshold` of the union. With the defaults, such a pair shares no bucket with
     a probability below one in twenty million.
 
-    A text shorter than a shingle is one shingle, so all null, empty and blank texts form one class. Documents
-    follow `one_row_per_id`, and other columns are ignored.
+    A text shorter than a shingle is one shingle, so all null, empty and blank texts form one class. Documents follow
+    `one_row_per_id`, and other columns are ignored. Texts of any length are compared whole, and no rows give no
+    rows.
     """
     texts = texts_by_id(docs)
     sketches = checkpoint(_sketches(texts, shingle_words, bands, band_slots))

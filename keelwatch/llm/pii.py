@@ -98,7 +98,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier, *, threshold
     Valid e-mail addresses, IP addresses, card numbers and international phone numbers are always reported. Other
     kinds are if the classifier gives them more than `threshold`. Spans are ordered by kind as in `KINDS`, then by
     start, and those of different kinds may overlap. A null or empty text has none. Rows are handled one by one, so
-    repeated rows stay and other columns may hold anything.
+    repeated rows stay and other columns may hold anything. A text of any length is searched whole, and no rows give
+    no rows.
     """
     return with_fields(docs, F.struct(_spans(whole_text(), classifier, threshold).alias("spans")))
 

@@ -77,7 +77,7 @@ def assess_quality(docs: DataFrame, *, rules: LineRules = LINE_RULES, max_loss:
     `kept` says that the base didn't fail and that no more than `max_loss` was lost.
 
     A null text counts as empty, and so fails. Rows are judged one by one and never shuffled: repeated rows stay
-    repeated, and other columns may hold anything.
+    repeated, and other columns may hold anything. A text of any length is judged whole, and no rows give no rows.
     """
     return with_fields(docs, _assessment(whole_text(), rules, max_loss))
 

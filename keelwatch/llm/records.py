@@ -61,7 +61,7 @@ def write_records(
     and appears under its name only when complete, so a task can be lost and run again. The index is written last.
 
     A null or empty text is a record of `end_id` alone. Documents follow `one_row_per_id`, other columns are ignored,
-    and an empty table gives an empty index and no shard.
+    and an empty table gives an empty index and no shard. A text of any length is one record.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)

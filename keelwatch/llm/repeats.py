@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, bucket_bytes: int = 32
     fall inside a character. A task sorts about `bucket_bytes` of segments at a time.
 
     A null text is empty, and a text shorter than a window is kept whole. Documents follow `one_row_per_id`, and
-    other columns are ignored.
+    other columns are ignored. Texts of any length are searched whole, and no rows give no rows.
     """
     texts = texts_by_id(docs)
     found = _repeated_spans(texts, window, bucket_bytes)

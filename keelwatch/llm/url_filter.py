@@ -69,9 +69,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], *, url: str = "url", oth
     """Add each row's `host`, `path`, deciding `rule` and `verdict`, replacing any columns of those names.
 
     The host is what follows the first `://`, with A to Z lower-cased; the path ends before a query or fragment.
-    Rules without wildcards come first, then longer before shorter, then as listed. A URL that fits none gets a
-    null rule and the verdict `otherwise`. A null URL, or one without `://`, has an empty host and path, and is
-    blocked unless a rule says otherwise. Rows are judged one by one and never shuffled, so repeated rows stay.
+    Rules without wildcards come first, then longer before shorter, then as listed. A URL that fits none gets a null
+    rule and the verdict `otherwise`. A null URL, or one without `://`, has an empty host and path, and is blocked
+    unless a rule says otherwise. Rows are judged one by one and never shuffled, so repeated rows stay. A URL of any
+    length is read whole, and no rows give no rows.
     """
     ranked = sorted(rules, key=lambda rule: (not rule.is_literal, -len(rule.name)))
 
