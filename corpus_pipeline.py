@@ -4,8 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given, with `n_chars` following any change of the text.
 
 Null, empty and very short texts go in the first stage. Rows without a `doc_id` go in the second, which also keeps
-one of the rows that share an id. Nulls in other columns, and any further columns, pass through untouched. An
-empty table stays empty.
+one of the rows that share an id. Nulls in other columns, and further columns of any name, pass through untouched,
+unless the last stage adds a column of that name. Texts of any length are taken whole. An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,12 @@ from keelwatch.operators.scratch import new_folder
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove junk lines, and the documents that the quality rules reject."""
+    """Remove junk lines, and the documents that the quality rules reject, null and empty ones among them."""
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies, repeated rows included."""
     return drop_near_duplicates(docs)
 
 
