@@ -42,8 +42,8 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     return columns
 
 
-def pack_bytes(data: np.ndarray) -> bytes:
-    return zstandard.compress(data, level=3)
+def pack_bytes(data: np.ndarray | bytes) -> bytes:
+    return zstandard.compress(data, level=5)
 
 
 def unpack_bytes(parcel: bytes) -> bytes:

@@ -9,7 +9,7 @@ twelve bytes in it. Neighbouring windows mostly share theirs and travel as one s
 under four times the text before compression, not fifty times. Hashes only route; bytes decide what is equal.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,7 @@ from keelwatch.llm.arrays import (
     GOLDEN,
     LOW_BYTES,
     binaries,
+    blocks,
     bounds_of,
     bytes_of,
     cut_out,
@@ -55,7 +56,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, bucket_bytes: int = 32
     found = _repeated_spans(texts, window, bucket_bytes)
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return texts.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
+    packed = texts.mapInArrow(_pack_texts, "doc_id long, text binary")
+    return packed.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
 
 
 def later_suffixes(
@@ -276,8 +278,18 @@ def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return ids[starts >> 32], starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
+def _recoded(batch: pa.RecordBatch, recode: Callable[[bytes], bytes]) -> pa.RecordBatch:
+    texts = pa.array(map(recode, batch["text"].cast(pa.binary()).to_pylist()), pa.binary())
+    return batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts meet their spans in a shuffle, whose own compression would leave them half as large again."""
+    return (_recoded(block, pack_bytes) for block in blocks(batches))
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (_recoded(block, unpack_bytes) for block in blocks(batches)):
         data, bounds = bytes_of(batch["text"])
         rows = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().fill_null(0))
         rows, starts, ends = _merged(rows, *(field.to_numpy() for field in batch["spans"].flatten().flatten()))
