@@ -23,7 +23,7 @@ from keelwatch.llm.arrays import blocks, bounds_of, lists
 from keelwatch.llm.bag_minhash import Bags, band_keys
 from keelwatch.llm.components import components, with_roots
 from keelwatch.llm.corpus import one_row_per_id, texts_by_id
-from keelwatch.llm.sieve import Sieve
+from keelwatch.llm.sieve import Sieve, sifted
 from keelwatch.operators.ordering import first_per_group
 from keelwatch.operators.scratch import checkpoint
 from keelwatch.operators.skew import look_up
@@ -51,7 +51,7 @@ def near_duplicate_classes(
     bags = checkpoint(_bags(texts, members.select("node").distinct(), shingle_words))
 
     forest = components(_verified(_pairs_with_centres(members), bags, threshold))
-    unsettled = bags.join(_unsettled_nodes(members, forest), "node")
+    unsettled = _with_bags(_unsettled_nodes(members, forest), bags)
     further = _verified(_pairs_by_rare_shingles(unsettled, threshold), bags, threshold)
     forest = components(forest.toDF("node", "other").unionByName(further))
 
@@ -110,8 +110,13 @@ def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The similar pairs. Hubs are joined last, when the rows are wide enough for Spark to see and split their skew."""
     overlap = F.size(F.array_intersect("units", "other_units"))
     is_similar = overlap >= (threshold / (1 + threshold)) * (F.size("units") + F.size("other_units")) - TOLERANCE
-    both = pairs.join(bags, "node").join(bags.toDF("other", "other_units"), "other")
-    return both.where(is_similar).select("node", "other")
+    pairs = checkpoint(pairs)
+    others = sifted(bags.toDF("other", "other_units"), pairs, "other")
+    return _with_bags(pairs, bags).join(others, "other").where(is_similar).select("node", "other")
+
+
+def _with_bags(rows: DataFrame, bags: DataFrame) -> DataFrame:
+    return rows.join(sifted(bags, rows, "node"), "node")
 
 
 def _unsettled_nodes(members: DataFrame, forest: DataFrame) -> DataFrame:

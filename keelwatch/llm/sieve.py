@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The largest prime below 2 ** 26, which makes 8 MiB of bits however many keys there are.
@@ -19,12 +19,7 @@ class Sieve:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "Sieve":
-        words = (
-            rows.select(F.pmod(F.col(key), F.lit(SIEVE_BITS)).cast("int").alias("bit"))
-            .groupBy(F.expr("bit div 64").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits"))
-            .toArrow()
-        )
+        words = _words(rows, key).toArrow()
         bits = np.zeros(SIEVE_BITS // 64 + 1, np.int64)
         bits[words["word"].to_numpy()] = words["bits"].to_numpy()
         return cls(rows.sparkSession.sparkContext.broadcast(bits))
@@ -32,3 +27,19 @@ class Sieve:
     def passes(self, keys: np.ndarray) -> np.ndarray:
         bit = keys.view(np.int64) % SIEVE_BITS
         return (self.bits.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
+
+
+def sifted(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose key passes the sieve of the members' keys, applied inside Spark."""
+    words, (word, bit) = _words(members, key), _place(key)
+    return rows.join(F.broadcast(words), (word == words["word"]) & (bit.bitwiseAND(words["bits"]) != 0), "left_semi")
+
+
+def _words(members: DataFrame, key: str) -> DataFrame:
+    word, bit = _place(key)
+    return members.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def _place(key: str) -> tuple[Column, Column]:
+    remainder = f"int(pmod(`{key}`, {SIEVE_BITS}))"
+    return F.expr(f"{remainder} div 64"), F.expr(f"shiftleft(1L, {remainder} % 64)")
