@@ -88,8 +88,8 @@ def order_list(
         matches = matches.where(mentions(["numero", "titulo", "equipamento_tag"], term, wildcards=True))
     ranked = top(matches.select("id", "data_abertura"), newest_first(), page_size, offset=(page - 1) * page_size)
     ranked, measured = checkpoint_measuring(ranked.select(F.col("posicao").cast("long"), "id"), rows=F.count("*"))
-    rows = narrow_to(matches, ranked.select("id"), at_most=page_size).join(ranked, "id")
-    rows = with_permit_in_progress(checkpoint(rows), permits, at_most=page_size)
+    rows = narrow_to(orders, ranked.select("id"), at_most=page_size)
+    rows = rows.join(with_permit_in_progress(ranked, permits, at_most=page_size), "id")
     rows = with_name(with_name(rows, people, "solicitante_id"), people, "responsavel_id")
     rows = rows.select("posicao", *orders.columns, "solicitante_nome", "responsavel_nome", "pt_ativa")
     total = matches.agg(F.count("*").alias("total"))

@@ -26,7 +26,7 @@ def optional(name: str, data_type: T.DataType, comment: str) -> T.StructField:
 class Table:
     """A table's name, primary key (empty for a plain log) and commented columns.
 
-    A large table can be `dated_by` a date or timestamp column: a store then partitions its files by its UTC day.
+    A large table can be `dated_by` a column: a store partitions it by a timestamp's UTC day, or by a date's month.
     `peaks` names SQL expressions whose highest value a store remembers, even once the row that had it is gone.
     """
 

@@ -46,6 +46,7 @@ from keelwatch.sources.files import Files
 from keelwatch.sources.manifest import Manifest, TableState
 
 # Files lie in `<table>/write_id=<id>`, and those of a dated table one level down, in `utc_day=<date>`.
+# A table that is dated by a date holds summaries, so it has one such folder per month, named for its first day.
 WRITE_ID = "write_id"
 UTC_DAY = "utc_day"
 TABLE_NAME = "table_name"
@@ -123,8 +124,7 @@ class Store:
         if state.patches:
             rows = apply_changes(rows, self._net_patches(table, days), state.key)
         if days is not None and state.dated_by:
-            is_date = rows.schema[state.dated_by].dataType == DATE
-            rows = rows.where(is_in(state.dated_by, days) if is_date else falls_on(state.dated_by, days))
+            rows = rows.where((is_in if _is_date(rows, state.dated_by) else falls_on)(state.dated_by, days))
         return rows if with_version else rows.drop(COMMIT_VERSION)
 
     def changes(self, table: Table, after: int) -> DataFrame | None:
@@ -216,6 +216,8 @@ class Store:
             .option("basePath", self._location(layout.name))
             .parquet(*map(self._location, folders))
         )
+        if days is not None and _is_date(rows, layout.dated_by):
+            days = {day.replace(day=1) for day in days}
         return (rows if days is None else rows.where(is_in(UTC_DAY, days))).drop(WRITE_ID, UTC_DAY)
 
     def _net_patches(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
@@ -377,8 +379,14 @@ def _peak_measures(table: Table) -> list[Column]:
 
 def _by_day(rows: DataFrame, dated_by: str, *others: str) -> DataFrame:
     """Rebalancing gives a quiet day one file and a busy day as many as it needs."""
-    day = F.col(dated_by) if rows.schema[dated_by].dataType == DATE else utc_date(dated_by)
-    return rows.withColumn(UTC_DAY, day).hint("rebalance", *others, UTC_DAY)
+    if _is_date(rows, dated_by):
+        monthly = rows.withColumn(UTC_DAY, F.trunc(dated_by, "month")).hint("rebalance", *others, dated_by)
+        return monthly.sortWithinPartitions(*others, UTC_DAY, dated_by)
+    return rows.withColumn(UTC_DAY, utc_date(dated_by)).hint("rebalance", *others, UTC_DAY)
+
+
+def _is_date(rows: DataFrame, column: str) -> bool:
+    return rows.schema[column].dataType == DATE
 
 
 def _is_cloned(folder: str) -> bool:
