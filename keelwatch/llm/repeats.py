@@ -119,8 +119,9 @@ class Segments:
 
 def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     def loads(block: pa.RecordBatch) -> Iterator[tuple]:
+        # A long segment is a few windows over and over, which sending them singly would not spread.
         for segments, keys in _segments(np.arange(len(block)), block["text"], window):
-            yield keys, segments.docs, np.where(segments.copies(), 0, segments.sizes)
+            yield keys, segments.docs, np.where(segments.copies(), 0, np.minimum(segments.sizes, 2 * window))
 
     routes = Routes.survey(texts, loads, bucket_bytes)
 
