@@ -90,7 +90,7 @@ KINDS = (
         certain=True,
     ),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "0-9", "address|client|host|ip", has_byte_parts, certain=True),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", "0-9", "card|carte|karte|tarjeta|visa", passes_luhn, certain=True),
+    Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", "0-9", "card|carte|karte|tarjeta|visa", passes_luhn, certain=True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", PHONE_CUES, has_phone_length, certain=True),
     Kind(
         "spelled_email",
