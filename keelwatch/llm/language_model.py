@@ -65,7 +65,7 @@ def score_documents(
     """
     marked = [F.col("doc_id").cast("long"), whole_text().alias("text"), is_training.eqNullSafe(True).alias("trains")]
     texts = one_row_per_id(docs.select(*marked))
-    routes = Routes.survey(texts, pair_loads, bucket_tokens)
+    routes = Routes.estimate(texts, pair_loads, bucket_tokens)
 
     def dealt(messages: DataFrame, address: str) -> GroupedData:
         return messages.repartitionById(routes.buckets, address).groupBy(address)

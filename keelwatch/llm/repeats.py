@@ -123,7 +123,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
         for segments, keys in _segments(np.arange(len(block)), block["text"], window):
             yield keys, segments.docs, np.where(segments.copies(), 0, np.minimum(segments.sizes, 2 * window))
 
-    routes = Routes.survey(texts, loads, bucket_bytes)
+    routes = Routes.estimate(texts, loads, bucket_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, keys, size = [], [], 0

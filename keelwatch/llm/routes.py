@@ -16,8 +16,8 @@ Loads = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray, np.nda
 """Given a block, yields its records as their keys, their rows in the block and their loads."""
 
 MIN_BUCKETS = 8
-# A text of this many bytes is surveyed for certain, and a shorter one in proportion.
-SURVEY_BYTES = 1 << 20
+# A text of this many bytes is sampled for certain, and a shorter one in proportion.
+SAMPLED_BYTES = 1 << 20
 # A key is hot beyond this share of a bucket and a millionth of the whole, so the hot keys never exceed 8 MB.
 HOT_SHARE, MAX_HOT_KEYS = 1 / 16, 1_000_000
 
@@ -30,7 +30,7 @@ class Routes:
     hot_keys: Broadcast
 
     @classmethod
-    def survey(cls, texts: DataFrame, loads: Loads, bucket_load: int) -> "Routes":
+    def estimate(cls, texts: DataFrame, loads: Loads, bucket_load: int) -> "Routes":
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 for keys, rows, load in loads(block):
@@ -38,7 +38,7 @@ class Routes:
                     summed = np.bincount(inverse, load / block["chance"].to_numpy()[rows])
                     yield pa.record_batch({"key": distinct, "load": summed.astype(float)})
 
-        chance = F.least((F.octet_length("text") + 1) / SURVEY_BYTES, F.lit(1.0))
+        chance = F.least((F.octet_length("text") + 1) / SAMPLED_BYTES, F.lit(1.0))
         draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
         by_key = (
             texts.withColumn("chance", chance)

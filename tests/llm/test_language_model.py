@@ -58,7 +58,7 @@ def test_held_out_text_is_predicted_alike_with_hot_contexts_and_pairs_spread_out
     texts = markov_texts(600)
     docs, trains = documents(spark, texts), F.col("doc_id") >= 100
     plain = by_id(score_documents(docs, trains))
-    monkeypatch.setattr(routes, "SURVEY_BYTES", 1)
+    monkeypatch.setattr(routes, "SAMPLED_BYTES", 1)
     spread = by_id(score_documents(docs, trains, bucket_tokens=3_000))
     for found in (plain, spread):
         assert_base_figures(found, dict(enumerate(texts)), lambda doc: doc >= 100)

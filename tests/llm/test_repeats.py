@@ -44,7 +44,7 @@ def test_random_texts_over_a_tiny_alphabet(spark, window):
 
 @pytest.mark.usefixtures("strained")
 def test_hot_minimizers_and_overfull_buckets_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(routes, "SURVEY_BYTES", 1)
+    monkeypatch.setattr(routes, "SAMPLED_BYTES", 1)
     for name in ("WINDOWS_AT_ONCE", "SUFFIXES_AT_ONCE", "GATHERED_BYTES"):
         monkeypatch.setattr(repeats, name, 3_000)
     texts = [f"{prose(seed % 300, 12, 9)} {prose(1, 40)} {prose(seed, 12, 9)}" for seed in range(500)]
