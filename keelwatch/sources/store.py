@@ -109,9 +109,9 @@ class Store:
 
         Writes keep the peaks up to date. The table is scanned once, for the rows that came without a write.
         """
-        if not self.is_blank(table) and not self.mark(f"surveyed:{table.name}"):
+        if not self.is_blank(table) and not self.mark(f"scanned:{table.name}"):
             found = self.read(table).agg(*_peak_measures(table)).first().asDict()
-            self._commit({}, self._raised(found) | {f"surveyed:{table.name}": 1})
+            self._commit({}, self._raised(found) | {f"scanned:{table.name}": 1})
         return self.mark(f"peak:{table.name}:{name}") or 0
 
     def read(self, table: Table, *, days: Collection[date] | None = None, with_version: bool = False) -> DataFrame:
@@ -261,7 +261,7 @@ class Transaction:
         """Start the table from existing Parquet files without copying them. They must stay as they are."""
         self._states[table.name] = self._state(table).replaced(Files(self.store.spark, path).qualified(path))
         if table.peaks:
-            self.marks[f"surveyed:{table.name}"] = 0
+            self.marks[f"scanned:{table.name}"] = 0
 
     def add_column(self, table: Table, field: T.StructField, default: bool | int | float | str) -> None:
         """Add a column, unless it exists. Older files aren't rewritten: their rows read as `default`."""
