@@ -39,7 +39,7 @@ ANCHOR_BYTES = 12
 WINDOWS_AT_ONCE = 1 << 17
 SUFFIXES_AT_ONCE = 1 << 17
 # Segments are gathered up to this size before their copies are settled and the rest is passed on.
-GATHERED_BYTES = 40 << 20
+GATHERED_BYTES = 30 << 20
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 50, bucket_bytes: int = 32 << 20) -> DataFrame:
@@ -267,6 +267,7 @@ def _drained(parts: list[Segments]) -> Segments:
     """Join the parts and empty the list, so that their memory is free while the whole is worked on."""
     whole = Segments.joined(parts)
     parts.clear()
+    pa.default_memory_pool().release_unused()
     return whole
 
 
