@@ -15,13 +15,13 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import bounds_of, bytes_of, lists, owners_of, portions, ranges, text_portions
 from keelwatch.llm.corpus import whole_text, with_fields
 from keelwatch.llm.word_cache import WordCache
+from keelwatch.llm.word_splitting import Splitter, word_splitter
 
 # The words of the common 50,000-token byte-level vocabularies: contractions, letters, digits, others, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,12 +64,12 @@ GROUP BY sequence
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The `tokens` (token, hex) of a tokenizer, its `merges` (head, tail, rank), and the `pattern` of its words."""
+    """The `tokens` (token, hex) of a tokenizer, its `merges` (head, tail, rank), and how to `split` off words."""
 
     tokens: pa.Table
     merges: pa.Table
     byte_tokens: np.ndarray
-    pattern: str
+    split: Splitter
 
     @classmethod
     def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -84,7 +84,7 @@ class Vocabulary:
             pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]}),
             pa.table([*np.array(merges, np.int32).reshape(-1, 3).T], ["head", "tail", "rank"]),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
-            pattern,
+            word_splitter(pattern),
         )
 
     @classmethod
@@ -98,8 +98,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace `token_ids`, the encoding of each row's `text`. There are no special tokens.
 
     A null or empty text has no ids. Rows are encoded one by one, so repeated rows stay and other columns may hold
-    anything. What counts as a letter follows the Unicode version of the installed `regex` package. Texts and words
-    of any length are encoded whole, and no rows give no rows.
+    anything. Letters and numbers are the characters that the installed tiktoken library takes for such. Texts and
+    words of any length are encoded whole, and no rows give no rows.
     """
 
     @F.arrow_udf("array<int>")
@@ -152,11 +152,10 @@ class Codec:
         self._database.close()
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
-        split, cache = regex.compile(self._vocabulary.pattern).findall, WordCache(self._encode_words)
+        cache = WordCache(self._encode_words)
         for texts in batches:
             for portion in text_portions(texts, BLOCK_BYTES):
-                raw = texts[portion].cast(pa.binary()).to_pylist()
-                yield cache.encode(split(text.decode(errors="replace")) for text in raw)
+                yield cache.encode(self._vocabulary.split(texts[portion]))
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         owners, ids = owners_of(sequences.value_lengths().fill_null(0).to_numpy()), sequences.flatten()

@@ -1,6 +1,5 @@
 import base64
 import random
-import unicodedata
 from hashlib import sha256
 
 import pyarrow as pa
@@ -40,15 +39,22 @@ def test_tied_pairs_and_words_of_any_length(tokenizers, name):
     assert encoded(Vocabulary.from_file(path), texts) == list(map(library_encoder(path), texts))
 
 
-def test_every_established_character_falls_in_the_same_class(tokenizers):
+def test_every_character_falls_in_the_same_class(tokenizers):
     points = [point for point in range(0x20000) if not 0x3400 <= point < 0xA000 and not 0xAC00 <= point < 0xF900]
-    # The two libraries follow different versions of Unicode, and differ on letters that only the newer one has.
-    points = [point for point in points if unicodedata.category(chr(point)) != "Cn"]
+    points += range(0x20000, 0x110000, 97)
     texts, library = [f"{chr(point)}'s  {chr(point)}" for point in points], library_encoder(tokenizers / BYTE_RANKS)
     found = encoded(byte_vocabulary(), texts)
     assert [hex(point) for point, text, ids in zip(points, texts, found, strict=True) if ids != library(text)] == []
 
 
+def test_recent_letters_beside_bytes_that_are_not_text(spark, tokenizers):
+    # Made up for the test: a letter and a digit of Unicode 17, and a byte that UTF-8 never uses.
+    raw = "a\ua7ce's 1\U00011de0've ".encode() + b"\xff's"
+    docs = spark.createDataFrame([(raw,)], "text binary")
+    wanted = library_encoder(tokenizers / BYTE_RANKS)(raw.decode(errors="replace"))
+    assert encode(docs, byte_vocabulary()).first().token_ids == wanted
+
+
 def test_the_leftmost_pair_of_the_lowest_rank_goes_first():
     vocabulary = Vocabulary.from_ranks({bytes([byte]): byte for byte in range(256)} | {b"ab": 256, b"aa": 257})
     assert encoded(vocabulary, ["aaa", "aab", "aaaab", ""]) == [[257, 97], [97, 256], [257, 97, 256], []]
