@@ -4,8 +4,8 @@ Quoted lines, at any depth of `>` marks, are cut into passages that are normalis
 messages that wrote them, they say what each message answers. The quotes can then go, because each answer is put
 right under the message that it answers.
 
-A conversation may be of any length: no step holds one in a single task or row. Linking and ordering work on
-keys and hashes, and the texts join them at the end.
+A conversation may be of any length: no step holds a long one in a single task or row. Linking and ordering work
+on keys and hashes, and the texts join them at the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.columns import let
 from keelwatch.llm.corpus import whole_text
+from keelwatch.llm.sieve import sifted
 from keelwatch.operators.ordering import OrderedGroups
+from keelwatch.operators.reshape import union_all
 from keelwatch.operators.scratch import checkpoint, checkpoint_measuring
 from keelwatch.operators.skew import join_summary, look_up
 
@@ -24,6 +26,7 @@ ATTRIBUTION = r"(?iu)(?:wrote|writes|said|schrieb[^:]{0,80}|a écrit|escribió)
 SENTENCE_END = r"[.!?]\s"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 MESSAGE = ["thread", "number"]
+FIELDS = ["position", "turn", "role", "reply_to", "is_linked", "content"]
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -37,7 +40,42 @@ def link_replies(messages: DataFrame) -> DataFrame:
     role is `unknown`, and messages without a `conv_id` form one conversation. Other columns are ignored. Texts of
     any length stay whole, and no rows give no rows.
     """
-    texts = messages.select(
+    return _assembled(_halves(_keyed(messages))).select("thread.conv_id", *FIELDS)
+
+
+def format_conversations(messages: DataFrame, *, part_messages: int = 1_000) -> DataFrame:
+    """One row per conversation, or per `part` (from 0) of `part_messages` messages of a longer one.
+
+    It has the `messages` of `link_replies` in order, their `n_messages` and `n_linked`, and `text` in ChatML. The
+    text leaves out messages that were nothing but quotes, and defuses turn markers inside a message.
+    """
+
+    def render(message: Column) -> Column:
+        inside = F.regexp_replace(F.concat_ws("\n", message["role"], message["content"]), r"<\|(?=im_)", "< |")
+        return F.concat(F.lit(TURN_START), inside, F.lit(f"{TURN_END}\n"))
+
+    def in_parts(halves: DataFrame) -> DataFrame:
+        part = F.floor((F.col("position") - 1) / part_messages).alias("part")
+        return _assembled(halves).groupBy("thread", part).agg(
+            F.count("*").alias("n_messages"),
+            F.count_if("is_linked").alias("n_linked"),
+            F.sort_array(F.collect_list(F.struct(*FIELDS))).alias("messages"),
+        )
+
+    # A conversation that fits in one part is assembled where it is gathered, so its texts are shuffled only once.
+    texts, fingerprint = _keyed(messages), {"fingerprint": F.xxhash64("thread")}
+    lengthy = texts.groupBy("thread").count().where(F.col("count") > part_messages).withColumns(fingerprint)
+    halves = _halves(texts).withColumns(fingerprint)
+    long, short = (sifted(halves, lengthy, "fingerprint", passing=passing) for passing in (True, False))
+    parts = in_parts(long).union(in_parts(short.repartition("thread")))
+    spoken = F.filter("messages", lambda message: message["content"] != "")
+    text = F.array_join(F.transform(spoken, render), "")
+    return parts.select("thread.conv_id", *parts.columns[1:], text.alias("text"))
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Each message's `thread`, the `key` that orders and identifies it in there, and its `text`."""
+    return messages.select(
         # Inside a struct, a null joins like any other value.
         F.struct("conv_id").alias("thread"),
         F.struct(
@@ -48,43 +86,41 @@ def link_replies(messages: DataFrame) -> DataFrame:
         ).alias("key"),
         whole_text().alias("text"),
     )
-    keys = texts.groupBy("thread", "key").agg(F.bool_or(F.col("text").rlike(r"(?dm)^[ \t]*+>")).alias("quotes"))
-    numbered = checkpoint(OrderedGroups.of(texts, ["thread"], ["key"]).scan(keys, running={"number": F.lit(1)}))
 
-    parent = F.coalesce("quoted", F.col("number") - 1)
-    links = numbered.join(_quoted_messages(texts, numbered), MESSAGE, "left")
-    tree = checkpoint(links.select(*MESSAGE, "key", parent.alias("parent"), F.isnotnull("quoted").alias("is_linked")))
-    parents = tree.select("thread", F.col("number").alias("parent"), F.col("key.turn").alias("reply_to"))
-    placed = tree.join(parents, ["thread", "parent"], "left").join(_depth_first(tree), MESSAGE, "left")
+
+def _halves(texts: DataFrame) -> DataFrame:
+    """Rows with the `content` of messages and rows with their `place`. Unlike a join, they can be dealt by thread."""
     contents = texts.select("thread", "key", _own_words(F.col("text")).alias("content"))
-    position = F.coalesce("position", "number").alias("position")
-    return contents.dropDuplicates(["thread", "key"]).join(placed, ["thread", "key"]).select(
-        "thread.conv_id", position, "key.turn", "key.role", "reply_to", "is_linked", "content"
-    )
+    places = _places(texts).select("thread", "key", F.struct("position", "reply_to", "is_linked").alias("place"))
+    return union_all([contents, places])
 
 
-def format_conversations(messages: DataFrame, *, part_messages: int = 1_000) -> DataFrame:
-    """One row per conversation, or per `part` (from 0) of `part_messages` messages of a longer one.
+def _assembled(halves: DataFrame) -> DataFrame:
+    both = (F.any_value(half, ignoreNulls=True).alias(half) for half in ("place", "content"))
+    return halves.groupBy("thread", "key").agg(*both).select("thread", "key.turn", "key.role", "place.*", "content")
 
-    It has the `messages` of `link_replies` in order, their `n_messages` and `n_linked`, and `text` in ChatML. The
-    text leaves out messages that were nothing but quotes, and defuses turn markers inside a message.
-    """
 
-    def render(message: Column) -> Column:
-        inside = F.regexp_replace(F.concat_ws("\n", message["role"], message["content"]), r"<\|(?=im_)", "< |")
-        return F.concat(F.lit(TURN_START), inside, F.lit(f"{TURN_END}\n"))
-
-    linked = link_replies(messages)
-    spoken = F.filter("messages", lambda message: message["content"] != "")
-    return (
-        linked.groupBy("conv_id", F.floor((F.col("position") - 1) / part_messages).alias("part"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            F.count_if("is_linked").alias("n_linked"),
-            F.sort_array(F.collect_list(F.struct(*linked.columns[1:]))).alias("messages"),
+def _places(texts: DataFrame) -> DataFrame:
+    """Each distinct message's `position`, `reply_to` and `is_linked`. A thread without a quote is a chain."""
+    quotes = F.bool_or(F.col("text").rlike(r"(?dm)^[ \t]*+>")).cast("int").alias("quotes")
+    numbered = checkpoint(
+        OrderedGroups.of(texts, ["thread"], ["key"]).scan(
+            texts.groupBy("thread", "key").agg(quotes),
+            running={"number": F.lit(1)},
+            overall={"quotes": F.col("quotes")},
+            previous={"preceding": F.struct("key.turn")},
         )
-        .withColumn("text", F.array_join(F.transform(spoken, render), ""))
     )
+    chains = numbered.where("quotes = 0").select("thread", "key", "number", "preceding.turn", F.lit(False))
+    quoting = numbered.where("quotes > 0").select(*MESSAGE, "key")
+
+    parent = F.coalesce("quoted", F.col("number") - 1)
+    links = quoting.join(_quoted_messages(texts, quoting), MESSAGE, "left")
+    tree = checkpoint(links.select(*MESSAGE, "key", parent.alias("parent"), F.isnotnull("quoted").alias("is_linked")))
+    parents = tree.select("thread", F.col("number").alias("parent"), F.col("key.turn").alias("reply_to"))
+    placed = tree.join(parents, ["thread", "parent"], "left").join(_depth_first(tree), MESSAGE, "left")
+    position = F.coalesce("position", "number").alias("position")
+    return placed.select("thread", "key", position, "reply_to", "is_linked").union(chains)
 
 
 def _lines(text: Column) -> Column:
@@ -134,7 +170,7 @@ def _quoted_messages(texts: DataFrame, numbered: DataFrame) -> DataFrame:
     Quotes meet originals in an as-of join, which gives each only the latest earlier writer of its passage, so a
     phrase that everybody writes and quotes yields no more rows than it came with.
     """
-    quoting = join_summary(texts, numbered.where("quotes").select("thread").distinct(), ["thread"], "left_semi")
+    quoting = join_summary(texts, numbered.select("thread").distinct(), ["thread"], "left_semi")
     candidates = quoting.dropDuplicates(["thread", "key"]).join(numbered, ["thread", "key"])
     passages = checkpoint(candidates.select(*MESSAGE, F.inline(let(_lines(F.col("text")), _passages))))
     by_passage = OrderedGroups.of(passages, ["thread", "passage"], ["number", F.desc("depth")])

@@ -29,10 +29,11 @@ class Sieve:
         return (self.bits.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
 
 
-def sifted(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """The rows whose key passes the sieve of the members' keys, applied inside Spark."""
+def sifted(rows: DataFrame, members: DataFrame, key: str, *, passing: bool = True) -> DataFrame:
+    """The rows whose key passes the sieve of the members' keys, or else all the others, found inside Spark."""
     words, (word, bit) = _words(members, key), _place(key)
-    return rows.join(F.broadcast(words), (word == words["word"]) & (bit.bitwiseAND(words["bits"]) != 0), "left_semi")
+    passes = (word == words["word"]) & (bit.bitwiseAND(words["bits"]) != 0)
+    return rows.join(F.broadcast(words), passes, "left_semi" if passing else "left_anti")
 
 
 def _words(members: DataFrame, key: str) -> DataFrame:

@@ -70,6 +70,19 @@ def test_a_hot_random_tree_is_walked_depth_first_and_cut_into_parts(spark):
     assert not any("\n>" in part.text for part in parts)
 
 
+def test_short_and_long_conversations_are_assembled_alike(spark):
+    texts = ["One.", "Two.", "> One.\nThree.", "Four."]
+    rows = [(size, turn, "user", text) for size in (3, 4) for turn, text in enumerate(texts[:size])]
+    rows += [(5, 7, "user", "Again.")] * 9 + [(5, None, "a", "Late."), (5, None, "b", "Later.")]
+    parts = sorted(format_conversations(spark.createDataFrame(rows, MESSAGES), part_messages=3).collect())
+    assert [(part.conv_id, part.part, [(it.turn, it.reply_to) for it in part.messages]) for part in parts] == [
+        (3, 0, [(0, None), (1, 0), (2, 0)]),
+        (4, 0, [(0, None), (1, 0), (2, 0)]),
+        (4, 1, [(3, 2)]),
+        (5, 0, [(7, None), (None, 7), (None, None)]),
+    ]
+
+
 def test_nulls_ties_repeats_long_texts_and_turn_markers(spark):
     long = "\n".join(prose(seed, 20) for seed in range(5_000))
     rows = [
