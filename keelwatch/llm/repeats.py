@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.llm.arrays import (
+    BLOCK_BYTES,
     GOLDEN,
     LOW_BYTES,
+    ROW_BYTES,
     binaries,
     blocks,
     bounds_of,
@@ -56,7 +58,8 @@ def remove_repeats(docs: DataFrame, *, window: int = 50, bucket_bytes: int = 32
     found = _repeated_spans(texts, window, bucket_bytes)
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    packed = texts.mapInArrow(_pack_texts, "doc_id long, text binary")
+    sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    packed = sized.mapInArrow(_pack_texts, "doc_id long, text binary, n_bytes long")
     return packed.join(spans, "doc_id", "left").mapInArrow(_cut_spans, schema)
 
 
@@ -290,8 +293,15 @@ def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_recoded(block, pack_bytes) for block in blocks(batches))
 
 
+def _unpack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks are measured by their unpacked size, because a repetitive text can shrink ten-thousandfold."""
+    for batch in batches:
+        for portion in portions(batch["n_bytes"].to_numpy() + ROW_BYTES, BLOCK_BYTES):
+            yield _recoded(batch[portion], unpack_bytes)
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (_recoded(block, unpack_bytes) for block in blocks(batches)):
+    for batch in _unpack_texts(batches):
         data, bounds = bytes_of(batch["text"])
         rows = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().fill_null(0))
         rows, starts, ends = _merged(rows, *(field.to_numpy() for field in batch["spans"].flatten().flatten()))

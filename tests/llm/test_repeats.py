@@ -3,6 +3,7 @@ import re
 from hashlib import sha256
 from itertools import compress
 
+import pyarrow as pa
 import pytest
 
 from keelwatch.llm import repeats, routes
@@ -53,6 +54,14 @@ def test_hot_minimizers_and_overfull_buckets_change_nothing(spark, monkeypatch):
     assert found == remove_with_a_set(dict(enumerate(texts)))
 
 
+def test_texts_that_pack_to_almost_nothing_are_unpacked_a_few_at_a_time():
+    texts = [b"ab" * 300_000] * 20
+    batch = pa.record_batch({"text": texts, "n_bytes": list(map(len, texts))})
+    packed = pa.concat_batches(list(repeats._pack_texts([batch])))
+    unpacked = [block["text"].to_pylist() for block in repeats._unpack_texts([packed])]
+    assert sum(unpacked, []) == texts and max(map(len, unpacked)) == 2
+
+
 def test_repeats_need_a_whole_window_in_one_earlier_document(spark):
     text = prose(1, 30)[:100]
     texts = [text[:30], text[30:60], text[:60] + text[:60], text[11:60], text[10:61], "a", "b", text]
