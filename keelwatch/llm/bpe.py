@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding and decoding, as SQL in a DuckDB that each task keeps in memory.
 
-A word starts as one row per byte. Each step of a recursive query joins neighbouring rows to the merge table and
-contracts every word's leftmost pair of the lowest rank, until no word has a pair left. Decoding joins ids to their
-bytes and aggregates these in order. Spark hands out the partitions, and nothing is shuffled.
+A word starts as one row per byte, which also names the token that follows it. Each step of a recursive query joins
+the rows to the merge table and contracts every word's leftmost pair of the lowest rank, until no word has a pair
+left. Decoding joins ids to their bytes and aggregates these in order. Spark hands out the partitions, and nothing
+is shuffled.
 """
 
 import base64
@@ -31,25 +32,25 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_QUERY_WORD_BYTES = 256
 BLOCK_BYTES = 4 << 20
 ROWS_PER_QUERY = 250_000
+WORD_END = -1
 
 CONTRACT_SQL = f"""
-WITH RECURSIVE steps(word, place, token, is_final) AS (
-    SELECT word, place, token, false FROM letters
+WITH RECURSIVE steps(word, place, token, follower, is_final) AS (
+    SELECT word, place, token, follower, false FROM letters
     UNION ALL (
-        WITH live AS (SELECT word, place, token FROM steps WHERE NOT is_final),
+        WITH live AS NOT MATERIALIZED (SELECT word, place, token, follower FROM steps WHERE NOT is_final),
         best AS (
-            SELECT head.word, min(merges.rank * {MAX_QUERY_WORD_BYTES} + head.place) AS choice
-            FROM live AS head
-            JOIN live AS tail ON tail.word = head.word AND tail.place = head.place + 1
-            JOIN merges ON merges.head = head.token AND merges.tail = tail.token
-            GROUP BY head.word
+            SELECT word, min(rank * {MAX_QUERY_WORD_BYTES} + place) AS choice
+            FROM live JOIN merges ON head = token AND tail = follower
+            GROUP BY word
         ),
         chosen AS (
             SELECT word, choice // {MAX_QUERY_WORD_BYTES} AS rank, choice % {MAX_QUERY_WORD_BYTES} AS spot FROM best
         )
-        SELECT word, if(place > spot, place - 1, place), if(place = spot, rank, token), rank IS NULL
+        SELECT word, if(place > spot, place - 1, place), if(place = spot + 1, rank, token),
+               if(place = spot - 1, rank, follower), rank IS NULL
         FROM live LEFT JOIN chosen USING (word)
-        WHERE place IS DISTINCT FROM spot + 1
+        WHERE place IS DISTINCT FROM spot
     )
 )
 SELECT word, token FROM steps WHERE is_final ORDER BY word, place
@@ -181,7 +182,9 @@ class Codec:
     def _contract(self, words: pa.ListArray) -> pa.ListArray:
         sizes = words.value_lengths().to_numpy()
         owners, places = owners_of(sizes).astype(np.int32), ranges(np.zeros_like(sizes), sizes).astype(np.int32)
-        found = self._query(CONTRACT_SQL, "letters", word=owners, place=places, token=words.flatten())
+        tokens = words.flatten().to_numpy()
+        followers = np.where(np.roll(places, -1) > 0, np.roll(tokens, -1), WORD_END)
+        found = self._query(CONTRACT_SQL, "letters", word=owners, place=places, token=tokens, follower=followers)
         return lists(found["token"].to_numpy(), bounds_of(np.bincount(found["word"], minlength=len(words))))
 
     def _contract_long(self, tokens: list[int | None]) -> list[int]:

@@ -33,7 +33,7 @@ def word_splitter(pattern: str) -> Splitter:
             if is_disputed:
                 yield [text[word.start() : word.end()] for word in words.finditer(text.translate(stand_ins))]
             else:
-                yield words.findall(text)
+                yield words.findall(text, concurrent=False)
 
     return split
 
