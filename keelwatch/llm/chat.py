@@ -8,7 +8,7 @@ A conversation may be of any length: no step holds a long one in a single task o
 on keys and hashes, and the texts join them at the end.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.llm.columns import let
@@ -26,6 +26,7 @@ ATTRIBUTION = r"(?iu)(?:wrote|writes|said|schrieb[^:]{0,80}|a écrit|escribió)
 SENTENCE_END = r"[.!?]\s"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 MESSAGE = ["thread", "number"]
+PASSAGE = ["thread", "passage"]
 FIELDS = ["position", "turn", "role", "reply_to", "is_linked", "content"]
 
 
@@ -167,23 +168,80 @@ def _passages(lines: Column) -> Column:
 def _quoted_messages(texts: DataFrame, numbered: DataFrame) -> DataFrame:
     """The number of the message that each one `quoted`.
 
-    Quotes meet originals in an as-of join, which gives each only the latest earlier writer of its passage, so a
-    phrase that everybody writes and quotes yields no more rows than it came with.
+    A passage counts for all its earlier writers. The latest writer of each is scored first, and the others are looked
+    up only where one of them could still win, so a footer on every message doesn't pair each with all the others.
     """
     quoting = join_summary(texts, numbered.select("thread").distinct(), ["thread"], "left_semi")
     candidates = quoting.dropDuplicates(["thread", "key"]).join(numbered, ["thread", "key"])
     passages = checkpoint(candidates.select(*MESSAGE, F.inline(let(_lines(F.col("text")), _passages))))
-    by_passage = OrderedGroups.of(passages, ["thread", "passage"], ["number", F.desc("depth")])
+    is_shared = F.col("writers") > 1
+    quotes, seen = checkpoint_measuring(_traced_quotes(passages), shared=F.count_if(is_shared))
+
+    # A passage with a single earlier writer is credited without a join.
+    scores = _scores(quotes.withColumn("size", F.when(is_shared, 0).otherwise(F.col("size"))), "writer")
+    if seen.get("shared"):
+        shared = quotes.where(is_shared)
+        written = passages.where("depth = 0").select(*PASSAGE, F.col("number").alias("writer"))
+        written = checkpoint(join_summary(written, shared.select(*PASSAGE).distinct(), PASSAGE, "left_semi"))
+        leaders = checkpoint(_best(_scores(scores.unionByName(_matches(scores, shared, written, "writer")), "writer")))
+        scores = leaders.unionByName(_rivals(leaders, shared, written))
+    return _best(scores).select(*MESSAGE, F.col("writer").alias("quoted"))
+
+
+def _traced_quotes(passages: DataFrame) -> DataFrame:
+    """The passages of each shallowest traceable quote, with their count of earlier `writers` and latest `writer`."""
+    is_own = F.col("depth") == 0
+    traced = OrderedGroups.of(passages, PASSAGE, ["number", F.desc("depth")]).scan(
+        passages, running={"writers": is_own.cast("int")}, previous={"writer": F.when(is_own, F.col("number"))}
+    )
     return (
-        by_passage.scan(passages, previous={"writer": F.when(F.col("depth") == 0, F.col("number"))})
-        .where("depth > 0 and writer is not null")
-        .groupBy(*MESSAGE, "depth", "writer")
-        .agg(F.sum("size").alias("size"))
-        .groupBy(*MESSAGE)
-        .agg(F.max_by("writer", F.struct(-F.col("depth"), "size", "writer")).alias("quoted"))
+        traced.where("depth > 0 and writer is not null")
+        .withColumn("shallowest", F.min("depth").over(Window.partitionBy(*MESSAGE)))
+        .where("depth = shallowest")
+        .select(*MESSAGE, "passage", "size", "writers", "writer")
     )
 
 
+def _rivals(leaders: DataFrame, shared: DataFrame, written: DataFrame) -> DataFrame:
+    """The scores of the writers that could beat the `leaders` with nothing but the `shared` passages of a quote.
+
+    A writer scores at most the size of the rarest quoted passage that it wrote plus that of all commoner ones, and
+    is no later than that passage's latest writer. So only passages where that would beat the leader are looked up.
+    """
+    commoner = Window.partitionBy(*MESSAGE).orderBy(F.desc("writers"), "passage")
+    to_beat = leaders.select(*MESSAGE, F.struct("size", "writer").alias("leader"))
+    bounds = shared.withColumn("size", F.sum("size").over(commoner)).join(to_beat, MESSAGE)
+    rarest = checkpoint(bounds.where(F.struct("size", "writer") > F.col("leader")).select(*MESSAGE, "passage"))
+    if rarest.isEmpty():
+        return leaders.limit(0)
+
+    # Writers of the same shared passages are of one `kind`. It is scored once, for its latest earlier member.
+    sets = written.groupBy("thread", "writer").agg(F.sort_array(F.collect_list("passage")).alias("passages"))
+    members = checkpoint(sets.withColumn("kind", F.xxhash64("passages")))
+    kinds = members.groupBy("thread", "kind", "passages").agg(F.min("writer").alias("earliest"))
+    kinds = checkpoint(kinds.select("thread", "kind", "earliest", F.explode("passages").alias("passage")))
+    found = look_up(rarest, kinds, PASSAGE, "inner").where("earliest < number").select(*MESSAGE, "kind").distinct()
+    scores = _scores(_matches(found, shared, kinds, "kind"), "kind")
+    events = checkpoint(union_all([scores, members.drop("passages").withColumn("number", F.col("writer"))]))
+    by_kind = OrderedGroups.of(events, ["thread", "kind"], ["number", F.asc_nulls_first("writer")])
+    return by_kind.scan(events, previous={"writer": F.col("writer")}).where("size is not null").drop("kind")
+
+
+def _matches(candidates: DataFrame, quotes: DataFrame, written: DataFrame, by: str) -> DataFrame:
+    """The `size` of each passage of a message's quote that one of its candidates, named in `by`, has `written`."""
+    wanted = candidates.select(*MESSAGE, by).join(quotes.select(*MESSAGE, "passage", "size"), MESSAGE)
+    return look_up(wanted, written, [*PASSAGE, by], "left_semi").select(*MESSAGE, by, "size")
+
+
+def _scores(matches: DataFrame, by: str) -> DataFrame:
+    return matches.groupBy(*MESSAGE, by).agg(F.sum("size").alias("size"))
+
+
+def _best(scores: DataFrame) -> DataFrame:
+    """Each message's highest `size` and its `writer`, the latest on a tie."""
+    return scores.groupBy(*MESSAGE).agg(F.max(F.struct("size", "writer")).alias("best")).select(*MESSAGE, "best.*")
+
+
 def _depth_first(tree: DataFrame) -> DataFrame:
     """The `position` of each message in the threads that branch; in the others it is the message's number.
 

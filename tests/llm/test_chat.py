@@ -53,6 +53,47 @@ def test_answers_follow_the_messages_that_they_quote(spark):
     ]
 
 
+def test_a_shared_footer_counts_for_everybody_who_wrote_it(spark):
+    # These messages are made up for the test.
+    footer = "Sent from my company phone, please excuse typos."
+    messages = thread(
+        spark,
+        f"Pump A failed.\n{footer}",
+        f"Lunch?\n{footer}",
+        f"> Pump A failed.\n> {footer}\nOn my way.",
+        "Pump A failed.",
+        # By now the original is the latest writer of neither line.
+        f"> Pump A failed.\n> {footer}\nAgain?",
+        f"> {footer}\nNo typos seen.",
+    )
+    found = {row.turn: row.reply_to for row in link_replies(messages).collect() if row.is_linked}
+    assert found == {2: 0, 4: 0, 5: 1}
+
+
+@pytest.mark.usefixtures("strained")
+def test_links_equal_a_comparison_with_every_earlier_message(spark):
+    # These messages are made up for the test: a few stock lines that many write, and rarer ones.
+    draw, rows, wanted = random.Random(5), [], {}
+    stock = [f"stock {index} {'x' * (1 + index % 3 * 9)}" for index in range(7)]
+    for conversation, length in ((None, 150), (1, 40), (2, 40)):
+        written = []
+        for turn in range(length):
+            own, *quotes = ({*draw.sample(stock, draw.randrange(5)), f"rare {draw.randrange(60)}"} for _ in range(3))
+            lines = [f"{'>' * depth}{line}." for depth, part in enumerate([own, *quotes]) for line in sorted(part)]
+            rows.append((conversation, turn, "user", "\n".join(lines)))
+            matches = [
+                (-depth, sum(map(len, quote & earlier)), writer)
+                for depth, quote in enumerate(quotes)
+                for writer, earlier in enumerate(written)
+                if quote & earlier
+            ]
+            if matches:
+                wanted[conversation, turn] = max(matches)[-1]
+            written.append(own)
+    found = link_replies(spark.createDataFrame(rows, MESSAGES)).collect()
+    assert {(row.conv_id, row.turn): row.reply_to for row in found if row.is_linked} == wanted
+
+
 @pytest.mark.usefixtures("strained")
 def test_a_hot_random_tree_is_walked_depth_first_and_cut_into_parts(spark):
     draw, texts, children = random.Random(2), [f"Hello.\n{prose(0, 8)}"], defaultdict(list)
