@@ -11,8 +11,9 @@ from keelwatch.functions.clock import utc_date
 from keelwatch.functions.conditions import first_match, in_range
 from keelwatch.functions.numbers import finite
 from keelwatch.jobs.gold import PREVIOUS_RUN
-from keelwatch.operators.ordering import first_per_group
+from keelwatch.operators.ordering import first_per_key
 from keelwatch.operators.reshape import union_all
+from keelwatch.operators.skew import sift_by_day
 from keelwatch.plans.telemetry import has_key, measured_days, usable_readings, with_finite_signals
 from keelwatch.schemas import EQUIPMENT, STRING, TELEMETRY, optional
 from keelwatch.signals import SIGNAL_COLUMNS
@@ -84,17 +85,23 @@ def telemetry_append_new(
 def append_delivery(store: Store, delivery: DataFrame) -> int:
     """Store the `new_readings` of a delivery, and return how many there were."""
     with store.transaction() as transaction:
-        transaction.append(UNIQUE_READINGS, new_readings(store, delivery))
+        transaction.append(UNIQUE_READINGS, new_readings(store, delivery), in_place=True)
     return transaction.row_counts[UNIQUE_READINGS.name]
 
 
 def new_readings(store: Store, delivery: DataFrame) -> DataFrame:
     """The readings of machines and instants that the store hasn't seen.
 
-    Of rivals within the delivery the first to arrive wins. Only the stored days that it touches are read.
+    Of rivals within the delivery the first to arrive wins. Only the stored days that it touches are read, and their
+    keys enter as rivals that always win. So one shuffle does it all, and leaves the rows in order of day and machine.
     """
-    order = ["recebido_em", *map(F.asc_nulls_last, [*SIGNAL_COLUMNS, *LABELS])]
-    firsts = first_per_group(usable_readings(delivery), UNIQUE_READINGS.key, order)
-    if store.is_blank(UNIQUE_READINGS):
-        return firsts
-    return firsts.join(store.read(UNIQUE_READINGS, days=measured_days(delivery)), UNIQUE_READINGS.key, "left_anti")
+    day = utc_date("leitura_em").alias("day")
+    rivals = usable_readings(delivery).select("*", day, F.lit(True).alias("is_new"))
+    days = measured_days(rivals)
+    at_most = sum(days.values())
+    if not store.is_blank(UNIQUE_READINGS):
+        stored = store.read(UNIQUE_READINGS, days=days).select(*UNIQUE_READINGS.key, day, F.lit(False).alias("is_new"))
+        at_most += stored.count()
+        rivals = union_all([rivals, sift_by_day(stored, rivals, "tag", "day")])
+    order = ["is_new", "recebido_em", *map(F.asc_nulls_last, [*SIGNAL_COLUMNS, *LABELS])]
+    return first_per_key(rivals, ["day", *UNIQUE_READINGS.key], order, at_most).where("is_new").drop("day", "is_new")

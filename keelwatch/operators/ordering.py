@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ Measures = Mapping[str, Column]
 # monotonically_increasing_id keeps the row's index within its partition in this many low bits.
 ROW_INDEX_BITS = 33
 
+# A task of `first_per_key` sorts up to about this many times `max_group_rows`.
+GROUPS_PER_RANGE = 10
+
 
 def top(rows: DataFrame, order: Order, count: int, offset: int = 0) -> DataFrame:
     """The first `count` rows after `offset`, numbered as `posicao`.
@@ -44,6 +48,20 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return top_per_group(rows, keys, order, 1).drop("posicao")
 
 
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, at_most: int) -> DataFrame:
+    """`first_per_group` for keys that seldom repeat, leaving each partition with one sorted range of them.
+
+    A limit on the map side would sort every input split whole to drop next to nothing, so only hot keys get one.
+    The number of ranges follows from the rows being `at_most` so many: more rows make more tasks, not larger ones.
+    """
+    spark = rows.sparkSession
+    groups = ceil(at_most / max_group_rows(spark))
+    if groups > 1 and (is_hot := find_hot_keys(rows, keys)) is not None:
+        rows = rows.where(~is_hot).unionByName(first_per_group(rows.where(is_hot), keys, order))
+    ranges = max(ceil(groups / GROUPS_PER_RANGE), min(groups, spark.sparkContext.defaultParallelism), 1)
+    return first_per_group(rows.repartitionByRange(ranges, *keys), keys, order)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows without gaps: sort them in slices, then add up the sizes of the slices."""
     sliced = _pin_slices(rows.repartitionByRange(*order), order)

@@ -39,10 +39,10 @@ def usable_readings(telemetry: DataFrame) -> DataFrame:
     return with_finite_signals(telemetry.where(has_key()))
 
 
-def measured_days(telemetry: DataFrame) -> list[date]:
-    """The UTC days on which any of the readings was measured. The calendar bounds the list, not the row count."""
-    days = telemetry.select(utc_date("leitura_em").alias("day")).dropna().distinct()
-    return sorted(row.day for row in days.collect())
+def measured_days(telemetry: DataFrame) -> dict[date, int]:
+    """How many of the readings were measured on each UTC day. The calendar bounds the result, not the row count."""
+    days = telemetry.select(utc_date("leitura_em").alias("day")).dropna().groupBy("day").count()
+    return dict(sorted(days.collect()))
 
 
 def day_totals(readings: DataFrame, *more: Column) -> DataFrame:

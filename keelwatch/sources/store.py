@@ -169,11 +169,11 @@ class Store:
             state = replace(state, snapshot=[*large, gathered(self._scan(table, small))])
         self._commit({table.name: state}, {})
 
-    def write_folder(self, table: Table, rows: DataFrame) -> tuple[str, dict[str, int | None]]:
+    def write_folder(self, table: Table, rows: DataFrame, in_place: bool = False) -> tuple[str, dict[str, int | None]]:
         """Write rows to a new folder of the table, measuring their count and peaks. Only a commit shows them."""
         folder, written = _new_folder_of(table.name), Observation()
         if table.dated_by:
-            rows = _by_day(rows, table.dated_by)
+            rows = _by_day(rows, table.dated_by, in_place=in_place)
         writer = rows.observe(written, F.count("*").alias("rows"), *_peak_measures(table)).write
         writer.parquet(self._location(folder), partitionBy=UTC_DAY if table.dated_by else None)
         return folder, dict(written.get)
@@ -290,9 +290,12 @@ class Transaction:
         """Make a version that changes nothing, without running a job."""
         self._states[table.name] = self._state(table).patched(None)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys, if the table has any, are known to be new."""
-        self._start(table, as_changes(rows, INSERT), TableState.appended)
+    def append(self, table: Table, rows: DataFrame, *, in_place: bool = False) -> None:
+        """Add rows whose keys, if the table has any, are known to be new.
+
+        Rows of a dated table that have only a few days per partition can be written `in_place`, without a shuffle.
+        """
+        self._start(table, as_changes(rows, INSERT), TableState.appended, in_place)
 
     def append_new(self, table: Table, rows: DataFrame, days: Collection[date] | None = None) -> None:
         """Add those of the rows, one per key, whose key isn't stored yet.
@@ -343,7 +346,13 @@ class Transaction:
             return self._states[table.name]
         return self.store.state(table) if self.store.exists(table) else _declared(table)
 
-    def _start(self, table: Table, feed: DataFrame, advance: Callable[[TableState, str | None], TableState]) -> None:
+    def _start(
+        self,
+        table: Table,
+        feed: DataFrame,
+        advance: Callable[[TableState, str | None], TableState],
+        in_place: bool = False,
+    ) -> None:
         if table.name in self._running:
             raise ValueError(f"{table.name} is written twice in one transaction")
         state = self._state(table)
@@ -352,7 +361,7 @@ class Transaction:
 
         @inheritable_thread_target(self.store.spark)
         def write() -> TableState:
-            folder, measured = self.store.write_folder(_layout(table, state), rows)
+            folder, measured = self.store.write_folder(_layout(table, state), rows, in_place)
             count = self.row_counts[table.name] = measured.pop("rows")
             self.peaks.update(measured)
             return advance(state, folder if count else None)
@@ -377,12 +386,16 @@ def _peak_measures(table: Table) -> list[Column]:
     return [F.expr(f"max({value}) AS `peak:{table.name}:{name}`") for name, value in table.peaks.items()]
 
 
-def _by_day(rows: DataFrame, dated_by: str, *others: str) -> DataFrame:
+def _by_day(rows: DataFrame, dated_by: str, *others: str, in_place: bool = False) -> DataFrame:
     """Rebalancing gives a quiet day one file and a busy day as many as it needs."""
+
+    def balanced(labelled: DataFrame, day: str) -> DataFrame:
+        return labelled if in_place else labelled.hint("rebalance", *others, day)
+
     if _is_date(rows, dated_by):
-        monthly = rows.withColumn(UTC_DAY, F.trunc(dated_by, "month")).hint("rebalance", *others, dated_by)
+        monthly = balanced(rows.withColumn(UTC_DAY, F.trunc(dated_by, "month")), dated_by)
         return monthly.sortWithinPartitions(*others, UTC_DAY, dated_by)
-    return rows.withColumn(UTC_DAY, utc_date(dated_by)).hint("rebalance", *others, UTC_DAY)
+    return balanced(rows.withColumn(UTC_DAY, utc_date(dated_by)), UTC_DAY)
 
 
 def _is_date(rows: DataFrame, column: str) -> bool:

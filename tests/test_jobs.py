@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import DAY, HOUR, MICROSECOND
 from keelwatch.jobs import backfill, gold
@@ -14,6 +15,7 @@ from keelwatch.jobs.ingest import BAD_READINGS, UNIQUE_READINGS, append_delivery
 from keelwatch.jobs.master import BAD_EXPORT_LINES, equipment_master_history, equipment_master_load
 from keelwatch.jobs.predictive import predictive_orders
 from keelwatch.jobs.serving import serving_side, sync_serving_copies
+from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from keelwatch.plans.audit import check_transitions
 from keelwatch.plans.health import current_health
 from keelwatch.schemas import (
@@ -175,6 +177,15 @@ def test_a_stored_reading_is_never_replaced(store):
     assert values(store.read(UNIQUE_READINGS), "leitura_em", "vibracao_mm_s") == [(NOW, 9.0), (NOW + HOUR, 2.0)]
 
 
+@pytest.mark.parametrize("count", [300, 1_200])
+def test_a_larger_delivery_makes_more_tasks_and_not_larger_ones(store, configure, count):
+    configure({MAX_GROUP_ROWS_SETTING: "10"})
+    busy_day = [reading(at=NOW + step * MICROSECOND) for step in range(count)]
+    added = [append_delivery(store, frame(store.spark, TELEMETRY, rows)) for rows in (busy_day[::6], busy_day)]
+    assert added == [count // 6, count - count // 6]
+    assert max(values(store.read(UNIQUE_READINGS).groupBy(F.input_file_name()).count(), "count")) <= 200
+
+
 def test_a_bulk_load_numbers_by_opening_and_says_why_it_refuses(store, tmp_path):
     shared = ["equipamento_tag", "unidade", "tipo", "prioridade", "status", "origem", "titulo", "solicitante_id"]
     good = {column: order()[column] for column in shared} | {"data_abertura": NOW}

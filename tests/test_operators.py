@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators import skew
 from keelwatch.operators.changes import apply_changes, diff
-from keelwatch.operators.ordering import OrderedGroups, number_rows, top
+from keelwatch.operators.ordering import OrderedGroups, first_per_key, number_rows, top
 from keelwatch.operators.quantiles import locate_values, median, percentile_by_rank
 from keelwatch.operators.skew import find_hot_keys, join_spread, join_summary, look_up, narrow_to, sift_by_day
 from tests.building import values
@@ -135,3 +135,9 @@ def test_sifting_keeps_every_wanted_day_and_hardly_any_other(spark):
     wanted = rows.where("unix_date(day) = 0 OR (key LIKE '%00' AND unix_date(day) < 0)")
     sifted = sift_by_day(rows, wanted, "key", "day")
     assert wanted.exceptAll(sifted).isEmpty() and sifted.count() < 1.1 * wanted.count()
+
+
+@pytest.mark.usefixtures("strained")
+def test_the_first_row_is_found_for_hot_null_and_ordinary_keys(facts):
+    firsts = first_per_key(facts, ["key"], [F.desc("id")], at_most=3 * HOT_ROWS)
+    assert values(firsts, "key", "id") == values(facts.groupBy("key").agg(F.max("id")))
