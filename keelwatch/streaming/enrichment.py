@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from keelwatch.functions.clock import DEFAULT_AS_OF
 from keelwatch.jobs.enrichment import run_turn, served_summary
 from keelwatch.jobs.serving import serving_side
+from keelwatch.operators.skew import max_group_rows
+from keelwatch.plans.telemetry import measured_days, usable_readings
 from keelwatch.schemas import GOLD_TABLES, LONG, TELEMETRY, UNIT_KPIS, Table, required
 from keelwatch.sources.database import Database
 from keelwatch.sources.database_copy import sync_to_database
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, Transaction
 from keelwatch.sources.tables import Source
-from keelwatch.streaming.runner import REPLAY, Intake, StreamJob
+from keelwatch.streaming.runner import MAX_OPEN_FILES, REPLAY, Intake, StreamJob, unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,7 @@ TAKE_IN_READINGS = StreamJob(
     TELEMETRY.name,
     TELEMETRY,
     arrival="recebido_em",
-    step=lambda transaction, readings: transaction.append(TELEMETRY, readings),
+    step=lambda transaction, readings: _append_readings(transaction, readings),
 )
 
 
@@ -78,6 +80,14 @@ def continuous_enrichment(
     return reports.select(*TURN_REPORTS.without("volta").columns)
 
 
+def _append_readings(transaction: Transaction, readings: DataFrame) -> None:
+    """Write a large batch straight to its days. One that is small or spans many is shuffled, to avoid tiny files."""
+    days = measured_days(usable_readings(readings))
+    is_large = sum(days.values()) > max_group_rows(readings.sparkSession)
+    # Readings without a time take one more folder.
+    transaction.append(TELEMETRY, readings, in_place=is_large and len(days) + 1 < MAX_OPEN_FILES)
+
+
 def _paced(intake: Intake) -> Iterator[str]:
     """Yield the landing folder once per turn, with a pause in between, until the time is up."""
     deadline = time.monotonic() + intake.duration_seconds
@@ -91,7 +101,8 @@ def _turn(lake: Store, serving: Store, source: Source, intake: Intake, as_of: da
     started = time.monotonic()
     lake.refresh()
     serving.refresh()
-    TAKE_IN_READINGS.follow(lake, intake)
+    with unsorted_writes(lake.spark):
+        TAKE_IN_READINGS.follow(lake, intake)
     synced = run_turn(lake, serving, source, as_of)
     number = lake.version(TURN_REPORTS) + 1
     with lake.transaction() as transaction:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import DAY, HOUR, MICROSECOND
-from keelwatch.jobs import backfill, gold
+from keelwatch.jobs import backfill, gold, totals
 from keelwatch.jobs.bulk_load import REFUSED_LINES, order_history_bulk_load
 from keelwatch.jobs.enrichment import run_turn, take_readings
 from keelwatch.jobs.housekeeping import append_flagged_permits, purge_load_test
@@ -186,6 +186,19 @@ def test_a_larger_delivery_makes_more_tasks_and_not_larger_ones(store, configure
     assert max(values(store.read(UNIQUE_READINGS).groupBy(F.input_file_name()).count(), "count")) <= 200
 
 
+def test_only_the_days_that_readings_revise_are_joined_with_stored_totals(store, monkeypatch):
+    added, joined = totals._added, []
+    monkeypatch.setattr(totals, "_added", lambda *sides: joined.extend(sides) or added(*sides))
+    first = [reading(at=NOW - DAY), reading(), reading("quiet")]
+    second = [reading(at=NOW + days * DAY, vibracao_mm_s=4.0) for days in (-1, 0, 1)]
+    for rows in (first, second):
+        with store.transaction() as transaction:
+            totals.add_readings(transaction, frame(store.spark, TELEMETRY, rows))
+    assert [values(side, "tag") for side in joined] == [["M", "M"], ["M", "M"]]
+    daily = values(store.read(DAILY_TELEMETRY), "tag", "leituras", "vibracao_mm_s")
+    assert daily == [("M", 1, 4.0), ("M", 2, 3.0), ("M", 2, 3.0), ("quiet", 1, 2.0)]
+
+
 def test_a_bulk_load_numbers_by_opening_and_says_why_it_refuses(store, tmp_path):
     shared = ["equipamento_tag", "unidade", "tipo", "prioridade", "status", "origem", "titulo", "solicitante_id"]
     good = {column: order()[column] for column in shared} | {"data_abertura": NOW}

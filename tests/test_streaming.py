@@ -6,10 +6,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from keelwatch.functions.clock import DAY, HOUR, SECOND
 from keelwatch.jobs.gold import refresh_gold
 from keelwatch.jobs.master import equipment_search_with_fallback
+from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from keelwatch.plans.telemetry import equipment_trend_summary
 from keelwatch.schemas import EQUIPMENT_CHANGES, LINKED_REQUESTS, QUERY_LATENCY, STATUS_HISTORY, TELEMETRY
 from keelwatch.sources.store import Store
@@ -18,7 +20,7 @@ from keelwatch.streaming.audit import SEEN_EVENTS, stream_audit_validate, stream
 from keelwatch.streaming.handover import batch_stream_handover
 from keelwatch.streaming.read_load import stream_load_metrics
 from keelwatch.streaming.requests import stream_apply_requests
-from keelwatch.streaming.runner import Intake, StreamJob
+from keelwatch.streaming.runner import MAX_OPEN_FILES, OPEN_FILES_SETTING, Intake, StreamJob
 from keelwatch.streaming.sync import stream_sync_continuous
 from keelwatch.streaming.telemetry import stream_daily_telemetry, stream_degradation_alerts
 from tests.building import (
@@ -187,6 +189,26 @@ def test_a_live_loop_pauses_between_turns_until_its_time_is_up(store, tmp_path,
     assert (pauses, values(store.read(enrichment.TURN_REPORTS), "volta")) == ([60], [1, 2])
 
 
+@pytest.mark.parametrize(("count", "is_shuffled"), [(2, True), (20, False), (MAX_OPEN_FILES, True)])
+def test_a_large_batch_of_few_days_is_stored_unshuffled(store, tmp_path, configure, monkeypatch, count, is_shuffled):
+    configure({MAX_GROUP_ROWS_SETTING: "10", OPEN_FILES_SETTING: "0"})
+    parquet, writes = DataFrameWriter.parquet, []
+
+    def noting(writer, *arguments, **options):
+        rows = writer._df
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        writes.append(("Exchange" in plan, int(rows.sparkSession.conf.get(OPEN_FILES_SETTING))))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    readings = [reading(at=None), *(reading(at=NOW - age * DAY) for age in range(count))]
+    folder = write_tables(tmp_path / "source", telemetry=readings, equipment=[machine()])
+    enrichment.continuous_enrichment(store.spark, folder, target=store.root, intake=Intake(deliveries=1))
+    store.refresh()
+    assert writes[:2] == [(False, MAX_OPEN_FILES), (is_shuffled, MAX_OPEN_FILES)]
+    assert (store.read(TELEMETRY).count(), store.spark.conf.get(OPEN_FILES_SETTING)) == (count + 1, "0")
+
+
 def test_events_in_order_are_counted_without_reading_the_stored_ones(follow, monkeypatch):
     read, asked = Store.read, []
     monkeypatch.setattr(Store, "read", lambda self, table, **how: asked.append(table) or read(self, table, **how))
