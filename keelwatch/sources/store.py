@@ -190,16 +190,9 @@ class Store:
                 raise OSError(f"Could not move {part} into its table")
         return folders
 
-    def _location(self, folder: str) -> str:
-        return folder if _is_cloned(folder) else f"{self.root}/{folder}"
-
-    def _size(self, folder: str) -> int:
-        location = self._location(folder)
-        return Files(self.spark, location).size(location)
-
-    def _scan(self, table: Table, folders: list[str], days: Collection[date] | None = None) -> DataFrame:
+    def read_folders(self, table: Table, folders: list[str], days: Collection[date] | None = None) -> DataFrame:
         """The rows in the folders, with their change type and version. Partitions outside `days` aren't read."""
-        layout = self.layout(table).with_fields(*BOOKKEEPING_FIELDS)
+        layout = table.with_fields(*BOOKKEEPING_FIELDS)
         dated = [folder for folder in folders if layout.dated_by and not _is_cloned(folder)]
         plain = [folder for folder in folders if folder not in dated]
         parts = [self._scan_days(layout, dated, days)] if dated else []
@@ -210,6 +203,16 @@ class Store:
         defaults = {field.name: field.metadata["default"] for field in layout.fields if "default" in field.metadata}
         return rows.fillna(defaults) if defaults else rows
 
+    def _location(self, folder: str) -> str:
+        return folder if _is_cloned(folder) else f"{self.root}/{folder}"
+
+    def _size(self, folder: str) -> int:
+        location = self._location(folder)
+        return Files(self.spark, location).size(location)
+
+    def _scan(self, table: Table, folders: list[str], days: Collection[date] | None = None) -> DataFrame:
+        return self.read_folders(self.layout(table), folders, days)
+
     def _scan_days(self, layout: Table, folders: list[str], days: Collection[date] | None) -> DataFrame:
         rows = (
             self.spark.read.schema(layout.with_fields(*PARTITION_FIELDS).schema)
@@ -337,6 +340,12 @@ class Transaction:
             raise ValueError(f"{table.name} has no key by which to change rows")
         self._start(table, feed, TableState.patched)
 
+    def appended(self, table: Table) -> DataFrame:
+        """Wait for an append to the table and read its rows back, for further writes of the same commit."""
+        state = self._running[table.name].result()
+        rows = self.store.read_folders(_layout(table, state), [folder for folder in state.feed[-1:] if folder])
+        return rows.drop(CHANGE_TYPE, COMMIT_VERSION)
+
     def wait(self) -> dict[str, TableState]:
         """Wait for all writes, and return the new state of each table."""
         return self._states | {name: write.result() for name, write in self._running.items()}

@@ -12,7 +12,6 @@ from keelwatch.jobs.ingest import UNIQUE_READINGS, new_readings
 from keelwatch.jobs.serving import serving_side, sync
 from keelwatch.jobs.totals import add_readings, advance_windows, stored_drifts
 from keelwatch.operators.changes import any_difference
-from keelwatch.operators.scratch import checkpoint
 from keelwatch.schemas import DAILY_TELEMETRY, EQUIPMENT, EQUIPMENT_CHANGES, EQUIPMENT_HEALTH, TELEMETRY, Table
 from keelwatch.signals import VIBRATION
 from keelwatch.sources.store import Store, Transaction
@@ -61,9 +60,8 @@ def batch_stream_handover(
 
 def _take_in(transaction: Transaction, delivery: DataFrame, afresh: bool = False) -> None:
     """Store a delivery's new readings and add them to their days in one commit, so that the two never disagree."""
-    readings = checkpoint(new_readings(transaction.store, delivery))
-    transaction.append(UNIQUE_READINGS, readings)
-    add_readings(transaction, readings, afresh=afresh, rewrite=any_difference)
+    transaction.append(UNIQUE_READINGS, new_readings(transaction.store, delivery), in_place=True)
+    add_readings(transaction, transaction.appended(UNIQUE_READINGS), afresh=afresh, rewrite=any_difference)
 
 
 def _served_machines(serving: Store) -> DataFrame:

@@ -15,7 +15,7 @@ from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from keelwatch.plans.telemetry import equipment_trend_summary
 from keelwatch.schemas import EQUIPMENT_CHANGES, LINKED_REQUESTS, QUERY_LATENCY, STATUS_HISTORY, TELEMETRY
 from keelwatch.sources.store import Store
-from keelwatch.streaming import enrichment
+from keelwatch.streaming import enrichment, handover
 from keelwatch.streaming.audit import SEEN_EVENTS, stream_audit_validate, stream_live_backlog
 from keelwatch.streaming.handover import batch_stream_handover
 from keelwatch.streaming.read_load import stream_load_metrics
@@ -241,3 +241,21 @@ def test_live_streams_take_over_from_the_backfill_and_count_an_overlap_once(stor
         land(tmp_path / "landing/equipment_changes", EQUIPMENT_CHANGES, [change(1, "delete", "gone")])
         served = batch_stream_handover(store.spark, folder, target=store.root, intake=Intake(f"{tmp_path}/landing"))
         assert values(served) == [("M", "Machine M", "North", 36.3, "CRITICO", NOW, 2, 2, 4.0)]
+
+
+def test_days_are_summed_from_the_written_readings_and_committed_with_them(store, tmp_path, monkeypatch):
+    offered = []
+
+    def fail(transaction, readings, **options):
+        offered.append(readings)
+        raise OSError("made-up outage")
+
+    monkeypatch.setattr(handover, "add_readings", fail)
+    old = reading(at=NOW - 11 * DAY)
+    folder = write_tables(tmp_path / "source", telemetry=[old, old], equipment=[machine()])
+    with pytest.raises(OSError, match="made-up outage"):
+        batch_stream_handover(store.spark, folder, target=store.root)
+    store.refresh()
+    assert not store.exists(TELEMETRY)
+    assert values(offered[0], "tag") == ["M"]
+    assert [f"{store.root}/{TELEMETRY.name}/" in path for path in offered[0].inputFiles()] == [True]
