@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.functions.clock import utc_date
@@ -13,6 +13,7 @@ from keelwatch.functions.numbers import finite
 from keelwatch.jobs.gold import PREVIOUS_RUN
 from keelwatch.operators.ordering import first_per_key
 from keelwatch.operators.reshape import union_all
+from keelwatch.operators.scratch import checkpoint
 from keelwatch.operators.skew import sift_by_day
 from keelwatch.plans.telemetry import has_key, measured_days, usable_readings, with_finite_signals
 from keelwatch.schemas import EQUIPMENT, STRING, TELEMETRY, optional
@@ -99,9 +100,12 @@ def new_readings(store: Store, delivery: DataFrame) -> DataFrame:
     rivals = usable_readings(delivery).select("*", day, F.lit(True).alias("is_new"))
     days = measured_days(rivals)
     at_most = sum(days.values())
-    if not store.is_blank(UNIQUE_READINGS):
-        stored = store.read(UNIQUE_READINGS, days=days).select(*UNIQUE_READINGS.key, day, F.lit(False).alias("is_new"))
-        at_most += stored.count()
-        rivals = union_all([rivals, sift_by_day(stored, rivals, "tag", "day")])
+    if days and not store.is_blank(UNIQUE_READINGS):
+        stored, scanned = store.read(UNIQUE_READINGS, days=days).select(*UNIQUE_READINGS.key, day), Observation()
+        sifted = sift_by_day(stored.observe(scanned, F.count("*").alias("rows")), rivals, "tag", "day")
+        # `first_per_key` samples its rows twice before it shuffles them, and each pass would scan the days again.
+        keys = checkpoint(sifted.drop("day"))
+        at_most += scanned.get["rows"]
+        rivals = union_all([rivals, keys.select("*", day, F.lit(False).alias("is_new"))])
     order = ["is_new", "recebido_em", *map(F.asc_nulls_last, [*SIGNAL_COLUMNS, *LABELS])]
     return first_per_key(rivals, ["day", *UNIQUE_READINGS.key], order, at_most).where("is_new").drop("day", "is_new")

@@ -1,16 +1,19 @@
 """A Spark session tuned for the library. The jobs give the same results on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    TIMESTAMP_SETTING: "TIMESTAMP_MICROS",
     # Streams remember every machine and day, which is more than should live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,3 +33,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without `master`, spark-submit's choice stands."""
     builder = SparkSession.builder.appName("keelwatch").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def timestamp_statistics(spark: SparkSession) -> Iterator[None]:
+    """On any session, let the block write Parquet files that a filter on time can skip."""
+    before = spark.conf.get(TIMESTAMP_SETTING)
+    spark.conf.set(TIMESTAMP_SETTING, SETTINGS[TIMESTAMP_SETTING])
+    try:
+        yield
+    finally:
+        spark.conf.set(TIMESTAMP_SETTING, before)

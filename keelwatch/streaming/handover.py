@@ -13,6 +13,7 @@ from keelwatch.jobs.serving import serving_side, sync
 from keelwatch.jobs.totals import add_readings, advance_windows, stored_drifts
 from keelwatch.operators.changes import any_difference
 from keelwatch.schemas import DAILY_TELEMETRY, EQUIPMENT, EQUIPMENT_CHANGES, EQUIPMENT_HEALTH, TELEMETRY, Table
+from keelwatch.session import timestamp_statistics
 from keelwatch.signals import VIBRATION
 from keelwatch.sources.store import Store, Transaction
 from keelwatch.sources.tables import Source, read_tables, with_store
@@ -60,8 +61,11 @@ def batch_stream_handover(
 
 def _take_in(transaction: Transaction, delivery: DataFrame, afresh: bool = False) -> None:
     """Store a delivery's new readings and add them to their days in one commit, so that the two never disagree."""
-    transaction.append(UNIQUE_READINGS, new_readings(transaction.store, delivery), in_place=True)
-    add_readings(transaction, transaction.appended(UNIQUE_READINGS), afresh=afresh, rewrite=any_difference)
+    # With these statistics, `latest_arrival` skips the files whose readings are counted.
+    with timestamp_statistics(delivery.sparkSession):
+        transaction.append(UNIQUE_READINGS, new_readings(transaction.store, delivery), in_place=True)
+        appended = transaction.appended(UNIQUE_READINGS)
+    add_readings(transaction, appended, afresh=afresh, rewrite=any_difference)
 
 
 def _served_machines(serving: Store) -> DataFrame:

@@ -3,9 +3,12 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
+from keelwatch.schemas import TELEMETRY, Table
 from keelwatch.session import build_session
 from keelwatch.sources.store import Store
 from tests.rough_tables import write_rough_tables
@@ -81,3 +84,17 @@ def strained(configure: Callable[[dict[str, str]], None]) -> None:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def scanned_readings(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Accumulator:
+    """How many rows Spark's tasks have taken from `Store.read` of the telemetry, once per scan."""
+    read, scanned = Store.read, spark.sparkContext.accumulator(0)
+    count = F.udf(lambda: scanned.add(1) or True, "boolean").asNondeterministic()
+
+    def counting(store: Store, table: Table, **how) -> DataFrame:
+        rows = read(store, table, **how)
+        return rows.where(count()) if table.name == TELEMETRY.name else rows
+
+    monkeypatch.setattr(Store, "read", counting)
+    return scanned

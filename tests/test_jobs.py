@@ -177,6 +177,16 @@ def test_a_stored_reading_is_never_replaced(store):
     assert values(store.read(UNIQUE_READINGS), "leitura_em", "vibracao_mm_s") == [(NOW, 9.0), (NOW + HOUR, 2.0)]
 
 
+@pytest.mark.usefixtures("strained")
+def test_a_delivery_scans_the_stored_readings_of_its_days_once(store, scanned_readings):
+    stored = [reading(f"M{number}", NOW - age * DAY) for number in range(50) for age in (0, 1)]
+    keyless = [reading(None), reading(at=None)]
+    overlapping = [*keyless, *[reading("M0")] * 100, reading("new"), reading("new"), reading("")]
+    deliveries = [stored, overlapping, keyless, [], [reading(at=NOW + DAY)]]
+    assert [append_delivery(store, frame(store.spark, TELEMETRY, rows)) for rows in deliveries] == [100, 2, 0, 0, 1]
+    assert scanned_readings.value == 50
+
+
 @pytest.mark.parametrize("count", [300, 1_200])
 def test_a_larger_delivery_makes_more_tasks_and_not_larger_ones(store, configure, count):
     configure({MAX_GROUP_ROWS_SETTING: "10"})

@@ -2,8 +2,10 @@
 
 import threading
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -14,6 +16,7 @@ from keelwatch.jobs.master import equipment_search_with_fallback
 from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from keelwatch.plans.telemetry import equipment_trend_summary
 from keelwatch.schemas import EQUIPMENT_CHANGES, LINKED_REQUESTS, QUERY_LATENCY, STATUS_HISTORY, TELEMETRY
+from keelwatch.session import TIMESTAMP_SETTING
 from keelwatch.sources.store import Store
 from keelwatch.streaming import enrichment, handover
 from keelwatch.streaming.audit import SEEN_EVENTS, stream_audit_validate, stream_live_backlog
@@ -243,6 +246,16 @@ def test_live_streams_take_over_from_the_backfill_and_count_an_overlap_once(stor
         assert values(served) == [("M", "Machine M", "North", 36.3, "CRITICO", NOW, 2, 2, 4.0)]
 
 
+def test_stored_readings_can_be_skipped_by_their_arrival_on_any_session(store, tmp_path, configure):
+    configure({TIMESTAMP_SETTING: "INT96"})
+    folder = write_tables(tmp_path / "source", telemetry=drifting(), equipment=[machine()])
+    batch_stream_handover(store.spark, folder, target=store.root, intake=Intake(deliveries=1))
+    groups = (pq.read_metadata(path).row_group(0) for path in Path(store.root, TELEMETRY.name).rglob("*.parquet"))
+    arrivals = [group.column(TELEMETRY.columns.index("recebido_em")).statistics for group in groups]
+    assert {statistics and statistics.max for statistics in arrivals} == {NOW - 11 * DAY, NOW}
+    assert store.spark.conf.get(TIMESTAMP_SETTING) == "INT96"
+
+
 def test_days_are_summed_from_the_written_readings_and_committed_with_them(store, tmp_path, monkeypatch):
     offered = []
 
