personal_data: make the character filter before the patterns cheap

Symptom: Finding personal data took 637 CPU seconds a GB, nearly all in the two stages that search the texts.
Evidence: In a profile of the search, the filter that decides which patterns to try took 67 of 97 CPU seconds; it ran a class with ranges and a possessive repeat over every character.
Fix: List the same characters one by one and repeat them greedily, which Java runs as a table lookup in a plain loop; the pipeline's redaction uses the same filter.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 688 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5860 -> 1057 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 325 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,6 +1,7 @@
 """Candidate spans of personal data, and the labelers that vote on them."""
 
 import operator
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from keelwatch.llm.columns import excerpts, let, running, total
 
 CONTEXT_CHARS = 40
+DIGITS = "0123456789"
 
 # Gazetteers: common names in English, German, French and Spanish, capitalised words that aren't names, words of
 # sample values, and the public prefixes of mail providers, card networks and access keys.
@@ -64,7 +66,7 @@ def is_issued_ssn(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """Candidates are the leftmost matches of `pattern`, which isn't tried on a text without any of `needs`.
+    """Candidates are the leftmost matches of `pattern`, which isn't tried on a text without a character of `needs`.
 
     `cues` are words that announce one. A `certain` kind is personal data exactly when it `is_valid`.
     """
@@ -89,28 +91,28 @@ KINDS = (
         lambda value: F.lit(True),
         certain=True,
     ),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "0-9", "address|client|host|ip", has_byte_parts, certain=True),
-    Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", "0-9", "card|carte|karte|tarjeta|visa", passes_luhn, certain=True),
+    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", DIGITS, "address|client|host|ip", has_byte_parts, certain=True),
+    Kind("card", r"[0-9](?:[ -]?[0-9]){12,}+", DIGITS, "card|carte|karte|tarjeta|visa", passes_luhn, certain=True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", PHONE_CUES, has_phone_length, certain=True),
     Kind(
         "spelled_email",
         r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
-        r"\[(",
+        "[(",
         MAIL_CUES,
     ),
     Kind(
         "local_phone",
         r"(?=[\d(])(?<![\w+.-]|[\d)] )(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w|[ .-]\d)",
-        "0-9",
+        DIGITS,
         PHONE_CUES,
     ),
-    Kind("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", "0-9", "social security|ssn", is_issued_ssn),
-    Kind("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b", "0-9", "account|iban|konto", passes_mod_97),
+    Kind("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", DIGITS, "social security|ssn", is_issued_ssn),
+    Kind("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b", DIGITS, "account|iban|konto", passes_mod_97),
     Kind(
         "secret",
         r"""(?<![\w+-])(?=[A-Za-z_+-]*+\d)(?=[\d_+-]*+[A-Za-z])[\w+-]{16,}+(?!@)"""
         r"""|(?<=[:= "'])(?<=(?i:password|passwd|pwd) ?[:=] ?["']?)[^\s"']{6,}+""",
-        "0-9:=",
+        DIGITS + ":=",
         "bearer|key|passwd|password|pwd|secret|token",
     ),
     Kind(
@@ -130,11 +132,16 @@ def candidates(text: Column) -> Column:
     """
 
     def find(marks: Column) -> Column:
-        found = [F.when(marks.rlike(f"[{kind.needs}]" if kind.needs else ""), _matches(text, kind)) for kind in KINDS]
+        found = [
+            F.when(marks.rlike(f"[{re.escape(kind.needs)}]" if kind.needs else ""), _matches(text, kind))
+            for kind in KINDS
+        ]
         return F.flatten(F.filter(F.array(*found), lambda own: own.isNotNull()))
 
-    needed = "".join(dict.fromkeys(kind.needs for kind in KINDS))
-    return let(F.regexp_replace(text, f"[^{needed}]++", ""), find)
+    # Java looks listed characters up in one table and repeats them greedily in a plain loop. With ranges and a
+    # possessive repeat, this filter would cost more than the patterns that it spares.
+    needed = "".join(sorted({character for kind in KINDS for character in kind.needs}))
+    return let(F.regexp_replace(text, f"[^{re.escape(needed)}]+", ""), find)
 
 
 def _matches(text: Column, kind: Kind) -> Column:
