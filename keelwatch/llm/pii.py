personal_data: search each text once for training and judging

Symptom: The report read every document twice and took 468 CPU seconds a GB.
Evidence: Training and judging each ran all patterns over all texts, in two stages of 26 and 18 JVM CPU seconds.
Fix: Save the candidates on shared storage and give them to both steps through the new candidates_in option; callers that don't give it work as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 688 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5860 -> 1057 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.04 GB, longest task 71 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 325 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,7 +6,7 @@ classifier is trained on those. It also sees a span's kind, shape and preceding
 with the votes hidden, so that it can decide the spans that no labeler votes on.
 
 Texts are only ever touched by Spark's own expressions, and never shuffled: one scan counts the patterns of votes,
-and another applies the classifier.
+and another applies the classifier. A caller that saves the `candidates` and gives them to both needs only one.
 """
 
 from dataclasses import dataclass
@@ -54,15 +54,18 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-let(_ballot(candidate), logit)))
 
 
-def train_span_classifier(docs: DataFrame, *, max_patterns: int = 20_000) -> SpanClassifier:
+def train_span_classifier(
+    docs: DataFrame, *, max_patterns: int = 20_000, candidates_in: str | None = None
+) -> SpanClassifier:
     """Learn from the `text` of the rows. Without any candidates, the classifier is a majority vote.
 
     The accuracies come from all candidates: their distinct ballots are bounded by the labelers, not by the corpus.
     The classifier is fitted on the `max_patterns` most frequent combinations of features, weighted by their counts.
+    If the column `candidates_in` already holds each text's `candidates`, no text is read.
     """
     candidate = F.col("candidate")
     patterns = checkpoint(
-        docs.select(F.explode(candidates(whole_text())).alias("candidate"))
+        docs.select(F.explode(_candidates(candidates_in)).alias("candidate"))
         .withColumn("ballot", _ballot(candidate))
         .groupBy("ballot", _features(candidate, F.col("ballot")).alias("features"))
         .count()
@@ -92,16 +95,18 @@ def train_span_classifier(docs: DataFrame, *, max_patterns: int = 20_000) -> Spa
     return SpanClassifier(dict(zip(LABELERS, accuracies.tolist(), strict=True)), *weights)
 
 
-def find_personal_data(docs: DataFrame, classifier: SpanClassifier, *, threshold: float = 0.5) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, classifier: SpanClassifier, *, threshold: float = 0.5, candidates_in: str | None = None
+) -> DataFrame:
     """Add or replace `spans`: the `kind`, `start` and `end` (code points, end excluded) of personal data in `text`.
 
     Valid e-mail addresses, IP addresses, card numbers and international phone numbers are always reported. Other
     kinds are if the classifier gives them more than `threshold`. Spans are ordered by kind as in `KINDS`, then by
     start, and those of different kinds may overlap. A null or empty text has none. Rows are handled one by one, so
     repeated rows stay and other columns may hold anything. A text of any length is searched whole, and no rows give
-    no rows.
+    no rows. If the column `candidates_in` already holds each text's `candidates`, no text is read.
     """
-    return with_fields(docs, F.struct(_spans(whole_text(), classifier, threshold).alias("spans")))
+    return with_fields(docs, F.struct(_spans(_candidates(candidates_in), classifier, threshold).alias("spans")))
 
 
 def redact_personal_data(docs: DataFrame, classifier: SpanClassifier, *, threshold: float = 0.5) -> DataFrame:
@@ -130,16 +135,20 @@ def redact_personal_data(docs: DataFrame, classifier: SpanClassifier, *, thresho
     def start_first(span: Column) -> Column:
         return F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")))
 
-    by_start = F.sort_array(F.transform(_spans(whole_text(), classifier, threshold), start_first))
+    by_start = F.sort_array(F.transform(_spans(candidates(whole_text()), classifier, threshold), start_first))
     return with_text(docs, let(by_start, redact_any))
 
 
-def _spans(text: Column, classifier: SpanClassifier, threshold: float) -> Column:
+def _candidates(column: str | None) -> Column:
+    return F.col(column) if column else candidates(whole_text())
+
+
+def _spans(offered: Column, classifier: SpanClassifier, threshold: float) -> Column:
     def is_personal(candidate: Column) -> Column:
         is_certain = candidate["kind"].isin([kind.name for kind in KINDS if kind.certain])
         return F.when(is_certain, candidate["is_valid"]).otherwise(classifier.probability(candidate) > threshold)
 
-    found = F.filter(candidates(text), is_personal)
+    found = F.filter(offered, is_personal)
     return F.transform(found, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
 

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from keelwatch.llm.bpe import Vocabulary, encode_and_decode
 from keelwatch.llm.chat import format_conversations
-from keelwatch.llm.corpus import read_corpus_table
+from keelwatch.llm.corpus import read_corpus_table, whole_text
 from keelwatch.llm.decontamination import find_contamination
 from keelwatch.llm.language_model import score_documents
 from keelwatch.llm.near_duplicates import near_duplicate_classes
 from keelwatch.llm.pii import find_personal_data, train_span_classifier
-from keelwatch.llm.pii_labelers import KINDS
+from keelwatch.llm.pii_labelers import KINDS, candidates
 from keelwatch.llm.quality import assess_quality
 from keelwatch.llm.records import read_index, read_records, write_records
 from keelwatch.llm.repeats import remove_repeats
 from keelwatch.llm.url_filter import ALLOW, BLOCK, JUNK_RULES, Rule, judge_urls
-from keelwatch.operators.scratch import new_folder
+from keelwatch.operators.scratch import checkpoint, new_folder
 
 SITE_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -40,7 +40,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     docs, certain = _documents(spark, folder), [kind.name for kind in KINDS if kind.certain]
-    return find_personal_data(docs, train_span_classifier(docs)).select(
+    # Searching the texts is most of the work, so training and judging share one search.
+    searched = checkpoint(docs.select("doc_id", candidates(whole_text()).alias("candidates")))
+    classifier = train_span_classifier(searched, candidates_in="candidates")
+    return find_personal_data(searched, classifier, candidates_in="candidates").select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
