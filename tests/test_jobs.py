@@ -15,6 +15,7 @@ from keelwatch.jobs.ingest import BAD_READINGS, UNIQUE_READINGS, append_delivery
 from keelwatch.jobs.master import BAD_EXPORT_LINES, equipment_master_history, equipment_master_load
 from keelwatch.jobs.predictive import predictive_orders
 from keelwatch.jobs.serving import serving_side, sync_serving_copies
+from keelwatch.operators import skew
 from keelwatch.operators.skew import MAX_GROUP_ROWS_SETTING
 from keelwatch.plans.audit import check_transitions
 from keelwatch.plans.health import current_health
@@ -209,6 +210,25 @@ def test_only_the_days_that_readings_revise_are_joined_with_stored_totals(store,
     assert daily == [("M", 1, 4.0), ("M", 2, 3.0), ("M", 2, 3.0), ("quiet", 1, 2.0)]
 
 
+@pytest.mark.usefixtures("strained")
+def test_windows_scan_their_readings_once_and_still_find_the_hot_machine(store, scanned_readings, monkeypatch):
+    search, hot = skew._hot_fingerprints, []
+    monkeypatch.setattr(skew, "_hot_fingerprints", lambda *given: hot.append(search(*given)) or hot[-1])
+    on_both_edges = [reading("hot", NOW - 10 * DAY - HOUR), reading("hot")]
+    first = [*drifting(), *on_both_edges * 25, *[reading("busy")] * 30, reading(None), reading(at=None)]
+    for rows in (first, [reading("busy", vibracao_mm_s=33.0)], []):
+        readings = frame(store.spark, TELEMETRY, rows)
+        with store.transaction() as transaction:
+            transaction.append(TELEMETRY, readings)
+            totals.add_readings(transaction, readings)
+    totals.advance_windows(store, lambda days: store.read(TELEMETRY, days=days))
+    windows = values(store.read(totals.SIGNAL_WINDOWS), "tag", "base_vibracao_mm_s", "recente_vibracao_mm_s")
+    assert windows == [("M", 2.0, 2.0), ("busy", None, 3.0), ("hot", 2.0, 2.0)]
+    assert hot == [[store.spark.sql("SELECT xxhash64('hot')").first()[0]]]
+    # Of the 85 readings, one has no time and one lies on a whole day of its baseline.
+    assert scanned_readings.value == 83
+
+
 def test_a_bulk_load_numbers_by_opening_and_says_why_it_refuses(store, tmp_path):
     shared = ["equipamento_tag", "unidade", "tipo", "prioridade", "status", "origem", "titulo", "solicitante_id"]
     good = {column: order()[column] for column in shared} | {"data_abertura": NOW}

@@ -75,6 +75,13 @@ class TestUnderStrain:
         assert_same_rows(spread, facts.join(sizes, "key", how))
         assert largest_share(spread, F.col("count") == HOT_ROWS) <= HOT_ROWS / 2
 
+    def test_tallies_spread_a_hot_key_even_if_each_is_too_small_to_be_sure_of_a_draw(self, facts, configure):
+        configure({"spark.sql.shuffle.partitions": "16", skew.MAX_GROUP_ROWS_SETTING: "400"})
+        sizes, tallies = facts.groupBy("key").count(), facts.groupBy("key", F.expr("id div 6")).count()
+        spread = join_spread(facts, sizes, ["key"], "left", tallies)
+        assert_same_rows(spread, facts.join(sizes, "key", "left"))
+        assert largest_share(spread, F.col("count") == HOT_ROWS) <= HOT_ROWS / 2
+
     def test_nothing_is_broadcast_beyond_the_threshold(self, facts, capsys):
         assert "Broadcast" not in final_plan(join_summary(facts, facts.groupBy("key").count(), ["key"]), capsys)
         assert narrow_to(facts, facts.select("id").limit(1), at_most=1) is facts
